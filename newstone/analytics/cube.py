@@ -1,0 +1,84 @@
+"""Company tone at every level of detail, precomputed for dashboards."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from newstone.corpus import Corpus
+from newstone.functions.numbers import mean_tone, pooled_sums, tone_sums
+from newstone.operators.groups import middle_values
+from newstone.session import materialize
+from newstone.sources.inputs import DataDir
+
+ALL = "ALL"
+# What each dimension adds to ``grain`` when it is left out.
+GRAIN_BITS = {"record_day": 4, "scope": 2, "label": 1}
+CELL = ["grain", *GRAIN_BITS]
+
+
+def tone_cube(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Summarise company hits for every combination of day, scope and company.
+
+    Distinct counts and medians are exact. None of them gathers a cell's values in one place, not
+    even for the cell that holds every hit.
+    """
+    corpus = Corpus(spark, data_dir)
+    day = F.date_format("record_time", "yyyy-MM-dd").alias("record_day")
+    hits = materialize(
+        corpus.with_domain(corpus.company_hits()).select(
+            day, "scope", "label", "gkgrecordid", "domain", "tone"
+        )
+    )
+    volumes = (
+        _in_every_cell(hits)
+        .groupBy(*CELL, "domain")
+        .agg(*tone_sums(), F.count_if(F.col("tone") < 0).alias("n_negative"))
+        .groupBy(*CELL)
+        .agg(
+            *pooled_sums(),
+            F.sum("n_negative").alias("n_negative"),
+            F.count("domain").alias("n_domains"),
+        )
+    )
+    tones = hits.select(*GRAIN_BITS, F.col("tone").alias("value"), F.lit(1).alias("weight"))
+    return (
+        volumes.join(_record_counts(hits), CELL)
+        .join(middle_values(_in_every_cell(tones), CELL), CELL)
+        .select(
+            *CELL,
+            "n_articles",
+            "n_negative",
+            "n_records",
+            "n_domains",
+            mean_tone().alias("avg_tone"),
+            ((F.col("lower_middle") + F.col("upper_middle")) / 2).alias("median_tone"),
+        )
+    )
+
+
+def _record_counts(hits: DataFrame) -> DataFrame:
+    """Distinct records per cell, shuffling each id once rather than once for each of its cells."""
+    places = F.collect_set(F.struct(*GRAIN_BITS))
+    cells = F.array_distinct(F.flatten(F.transform(places, _cells_of)))
+    return (
+        hits.groupBy("gkgrecordid")
+        .agg(cells.alias("cells"))
+        .select(F.inline("cells"))
+        .groupBy(*CELL)
+        .agg(F.count("*").alias("n_records"))
+    )
+
+
+def _in_every_cell(rows: DataFrame) -> DataFrame:
+    measures = [name for name in rows.columns if name not in GRAIN_BITS]
+    return rows.select(*measures, F.inline(_cells_of(F.struct(*GRAIN_BITS))))
+
+
+def _cells_of(place: Column) -> Column:
+    def cell(grain: int) -> Column:
+        dimensions = [
+            (F.lit(ALL) if grain & bit else place[name]).alias(name)
+            for name, bit in GRAIN_BITS.items()
+        ]
+        return F.struct(F.lit(grain).alias("grain"), *dimensions)
+
+    return F.array(*[cell(grain) for grain in range(2 ** len(GRAIN_BITS))])

@@ -65,6 +65,11 @@ class Corpus:
             return stored
         return self.dictionary_of(self.table("entities"))
 
+    @cached_property
+    def ambiguous_companies(self) -> DataFrame:
+        """The rows of the ranking dictionary whose names also mean something else."""
+        return self.companies.where(F.col("kind") == "ambiguous")
+
     def dictionary_of(self, companies: DataFrame) -> DataFrame:
         """Any company list as a dictionary in which ambiguous names need market context."""
         return dictionaries.company_dictionary(companies, self.table("context_terms"))

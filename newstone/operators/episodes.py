@@ -1,0 +1,100 @@
+"""Patterns in time: spells of bad news, and domestic stories that reach foreign media."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from newstone.operators.runs import HOUR
+from newstone.settings import HOME
+
+ALERT_OPENS_AT = -3
+ALERT_CLEARS_ABOVE = -1
+PICKUP_SECONDS = 6 * HOUR
+
+
+def alerts(
+    stretches: DataFrame, opens_at: float = ALERT_OPENS_AT, clears_above: float = ALERT_CLEARS_ABOVE
+) -> DataFrame:
+    """Each company's alerts, from stretches of hours with their ``worst_tone``.
+
+    A stretch has a ``label``, a ``first_hour`` and ``n_hours``. It is a single hour, or an alert
+    that is still open. Good hours cut a company's history into spells, and a spell is an alert
+    from its first very bad stretch on.
+    """
+    tone, hour = F.col("worst_tone"), F.col("first_hour")
+    in_time = Window.partitionBy("label").orderBy(hour)
+    clears = tone > clears_above
+    spell = F.count_if(clears).over(in_time) - clears.cast("int")
+    opened = F.min(F.when(tone <= opens_at, hour)).over(Window.partitionBy("label", "spell"))
+    return (
+        stretches.withColumn("spell", spell)
+        .withColumn("opened_hour", opened)
+        .where(hour >= F.col("opened_hour"))
+        .groupBy("label", "opened_hour")
+        .agg(
+            F.max(F.when(clears, hour)).alias("cleared_hour"),
+            F.sum(F.when(~clears, F.col("n_hours"))).alias("n_hours"),
+            F.min(tone).alias("worst_tone"),
+        )
+    )
+
+
+def story_hours(articles: DataFrame, within: int = PICKUP_SECONDS) -> DataFrame:
+    """Copy articles to the hours, named by ``hour_end``, of the domestic stories they bear on.
+
+    A domestic article belongs to its own hour and needs no outlet. A foreign one belongs to every
+    hour in which a story that it picks up could have appeared.
+    """
+    at_home, second = F.col("scope") == HOME, F.unix_seconds("record_time")
+    earliest = F.when(at_home, second).otherwise(second - within)
+    hours = F.sequence(F.floor(earliest / HOUR), F.floor(second / HOUR))
+    return articles.withColumn("hour", F.explode(hours)).select(
+        "title",
+        F.timestamp_seconds((F.col("hour") + 1) * HOUR).alias("hour_end"),
+        F.when(~at_home, F.col("outlet")).alias("outlet"),
+        second.alias("second"),
+    )
+
+
+def pickups(sightings: DataFrame, within: int = PICKUP_SECONDS) -> DataFrame:
+    """For each domestic story, the foreign outlets that carried its title within the time limit.
+
+    ``sightings`` are the distinct rows of ``story_hours``. Stories are not paired with their
+    pickups, which would be quadratic for a stock title. Each foreign article instead opens and
+    closes the span of story times for which it is its outlet's first pickup, and a running sum
+    over the seconds of one title and hour reads off the number of outlets.
+    """
+    story, second, outlet = ["title", "hour_end"], F.col("second"), F.col("outlet")
+
+    def event(at: Column, change: int, seen_at: Column) -> Column:
+        return F.struct(at.alias("second"), F.lit(change).alias("change"), seen_at.alias("outlet"))
+
+    nobody = F.lit(None).cast("string")
+    opens = F.greatest(second - within, F.col("previous") + 1)
+    events = F.when(outlet.isNull(), F.array(event(second, 0, nobody))).otherwise(
+        F.array(event(opens, 1, nobody), event(second, 0, outlet), event(second + 1, -1, nobody))
+    )
+    forwards = Window.partitionBy(*story).orderBy(second)
+    backwards = Window.partitionBy(*story).orderBy(second.desc())
+    following = F.min(F.when(outlet.isNotNull(), F.struct(second, outlet))).over(backwards)
+    first = F.when(F.col("n_outlets") > 0, F.col("following"))
+    return (
+        sightings.withColumn(
+            "previous", F.lag(second).over(Window.partitionBy(*story, outlet).orderBy(second))
+        )
+        .select(*story, outlet.isNull().alias("is_story"), F.inline(events))
+        .groupBy(*story, second)
+        .agg(
+            F.sum("change").alias("change"),
+            F.min(outlet).alias("outlet"),
+            F.bool_or("is_story").alias("is_story"),
+        )
+        .withColumns({"n_outlets": F.sum("change").over(forwards), "following": following})
+        .where("is_story")
+        .select(
+            "title",
+            F.timestamp_seconds(second).alias("home_time"),
+            "n_outlets",
+            F.timestamp_seconds(first["second"]).alias("first_pickup"),
+            first["outlet"].alias("first_outlet"),
+        )
+    )

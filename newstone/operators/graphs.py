@@ -1,0 +1,174 @@
+"""Graph algorithms as joins and aggregations, checkpointed between steps."""
+
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from newstone.session import materialize
+
+MAX_SALTS = 1_024
+STEPS_PER_CHECKPOINT = 4
+WORD_BITS = 64
+
+
+class CoMentions:
+    """The network in which two names are linked by every row that lists both.
+
+    Links are never spelled out, because a list of k names holds k² of them. The network is kept
+    as memberships of names in distinct lists, and values flow from names to lists and back. The
+    memberships of a name are salted, so one that is in a third of all lists still joins evenly.
+    """
+
+    def __init__(self, rows: DataFrame, names: Column):
+        lists = (
+            rows.groupBy(F.array_sort(names).alias("names"))
+            .agg(F.count("*").alias("weight"))
+            .where(F.size("names") > 1)
+        )
+        self.memberships = materialize(
+            lists.withColumn("list_id", F.monotonically_increasing_id())
+            .withColumn("salt", F.spark_partition_id() % MAX_SALTS)
+            .withColumn("size", F.size("names"))
+            .select("list_id", "salt", "size", "weight", F.explode("names").alias("node"))
+        )
+        # Names that share their longest list get neighbouring numbers, which keeps bitmaps dense.
+        self.nodes = materialize(
+            self.memberships.groupBy("node")
+            .agg(
+                F.collect_set("salt").alias("salts"),
+                F.sum(F.col("weight") * (F.col("size") - 1)).alias("strength"),
+                F.max(F.struct("size", "list_id")).alias("longest"),
+            )
+            .repartition("longest")
+            .sortWithinPartitions("longest")
+            .select("node", "salts", "strength", F.monotonically_increasing_id().alias("number"))
+        )
+
+    def neighbour_counts(self) -> DataFrame:
+        """The exact ``n_links`` of each node, from the union of its lists' bitmaps."""
+        word = F.call_function("div", "number", F.lit(WORD_BITS))
+        bit = F.expr(f"shiftleft(1L, CAST(number % {WORD_BITS} AS INT))")
+        return (
+            self._on_memberships(self.nodes)
+            .groupBy("list_id", word.alias("word"))
+            .agg(F.bit_or(bit).alias("bits"), F.collect_list("node").alias("nodes"))
+            .groupBy("list_id")
+            .agg(
+                F.collect_list(F.struct("word", "bits")).alias("bitmap"),
+                F.flatten(F.collect_list("nodes")).alias("nodes"),
+            )
+            .select(F.explode("nodes").alias("node"), "bitmap")
+            .select("node", F.inline("bitmap"))
+            .groupBy("node", "word")
+            .agg(F.bit_count(F.bit_or("bits")).alias("n_set"))
+            .groupBy("node")
+            .agg((F.sum("n_set") - 1).alias("n_links"))
+        )
+
+    def page_rank(self, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
+        """The ``strength`` and weighted PageRank ``score`` of each node; scores average 1.
+
+        Chebyshev acceleration, which an undirected network allows, needs a third of the steps of
+        plain iteration. It stops when no node's equation is off by more than ``tolerance`` times
+        ``1 - damping``, which proves that every score is within ``tolerance``, relatively.
+        """
+        base = 1 - damping
+        score, previous, implied = F.col("score"), F.col("previous"), F.col("implied")
+        (mean_strength,) = self.nodes.agg(F.avg("strength")).first()
+        start = base + damping * F.col("strength") / (mean_strength or 1)
+        state = self.nodes.withColumns({"score": start, "previous": start})
+
+        share = score / F.col("strength")
+        from_others = F.sum(share).over(Window.partitionBy("list_id")) - share
+        momentum = 1.0
+        for step in count(1):
+            state = (
+                self._on_memberships(state)
+                .withColumn("inflow", F.col("weight") * from_others)
+                .groupBy("node", "strength", score, previous)
+                .agg(
+                    F.collect_set("salt").alias("salts"),
+                    (base + damping * F.sum("inflow")).alias("implied"),
+                )
+                .withColumns({"score": previous + momentum * (implied - previous), "previous": score})
+            )
+            momentum = 1 / (1 - damping**2 * (2 if step == 1 else momentum) / 4)
+            if step % STEPS_PER_CHECKPOINT == 0:
+                state = materialize(state)
+                if state.where(F.abs(implied - previous) > tolerance * base).isEmpty():
+                    return state.select("node", "strength", implied.alias("score"))
+
+    def communities(self, sweeps: int = 6, seed: int = 0) -> DataFrame:
+        """The ``strength`` and ``community`` of each node, by label propagation over the lists.
+
+        Each list votes, for each member, for the community that leads among its other members. A
+        node takes the community whose votes most exceed what chance would give it, as modularity
+        does, which keeps names that appear everywhere from swallowing the network. Half of the
+        nodes move in a sweep, since neighbours that moved together would merely swap.
+        """
+        state = self.nodes.withColumn("community", F.struct("strength", "node"))
+        (n_votes,) = self.memberships.agg(F.sum("weight")).first()
+        own, offer = F.col("community"), F.col("offer")
+        in_list = Window.partitionBy("list_id")
+        tally = F.struct(F.count("*").over(Window.partitionBy("list_id", own)).alias("n"), own)
+        runner_up = F.max(F.when(own != F.col("leader.community"), F.col("tally"))).over(in_list)
+        without_self = F.col("leader").withField("n", F.col("leader.n") - 1)
+        among_others = F.when(own == F.col("leader.community"), F.greatest(without_self, runner_up))
+        for sweep in range(sweeps):
+            votes = materialize(
+                self._on_memberships(state)
+                .withColumn("tally", tally)
+                .withColumn("leader", F.max("tally").over(in_list))
+                .withColumn("offer", among_others.otherwise(F.col("leader"))["community"])
+                .groupBy("node", offer)
+                .agg(F.sum("weight").alias("votes"))
+            )
+            popularity = votes.groupBy(offer).agg((F.sum("votes") / (n_votes or 1)).alias("chance"))
+            excess = F.col("votes") - F.col("n_rows") * F.col("chance")
+            moves = F.pmod(F.hash(F.lit(seed + sweep // 2), "node"), 2) == sweep % 2
+            choices = (
+                votes.where(moves)
+                .join(popularity, "offer")
+                .join(votes.groupBy("node").agg(F.sum("votes").alias("n_rows")), "node")
+                .groupBy("node")
+                .agg(F.max(F.struct(excess, offer))["offer"].alias("choice"))
+            )
+            state = materialize(
+                state.join(choices, "node", "left").select(
+                    "node", "salts", "strength", F.coalesce("choice", own).alias("community")
+                )
+            )
+        return state.select("node", "strength", own["node"].alias("community"))
+
+    def _on_memberships(self, values: DataFrame) -> DataFrame:
+        """Per-node values on each of the node's memberships, with every list in one partition."""
+        salted = values.withColumn("salt", F.explode("salts")).drop("salts")
+        return self.memberships.join(salted, ["node", "salt"]).repartition("list_id")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For each ``node`` of the links ``(a, b)``, a ``component`` value shared by all it can reach.
+
+    Every step merges the nodes that have the same lowest-hashed neighbour, which shrinks even a
+    long chain by a constant factor (Bögeholz, Brand and Todor, "In-database connected component
+    analysis", ICDE 2020).
+    """
+    links = materialize(links.select("a", "b").union(links.select("b", "a")))
+    components = None
+    for step in count():
+        def luck(column: str) -> Column:
+            return F.struct(F.xxhash64(F.lit(step), column).alias("hash"), F.col(column).alias("node"))
+
+        merged_into = F.min(F.least(luck("a"), luck("b")))["node"]
+        merges = materialize(links.groupBy("a").agg(merged_into).toDF("node", "component"))
+        components = merges if components is None else _rename(components, "component", merges)
+        links = _rename(_rename(links, "a", merges).distinct(), "b", merges)
+        links = materialize(links.where(F.col("a") != F.col("b")).distinct())
+        if links.isEmpty():
+            return components
+
+
+def _rename(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    joined = rows.join(merges.toDF(column, "merged"), column, "left")
+    return joined.withColumn(column, F.coalesce("merged", column)).select(rows.columns)

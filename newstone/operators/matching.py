@@ -17,8 +17,9 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StructType
 
+from newstone.functions.literals import EXACT_JSON, constant
 from newstone.functions.patterns import alternatives, java_regex
 from newstone.functions.text import lowered
 from newstone.settings import SEARCHED_FIELDS
@@ -26,8 +27,6 @@ from newstone.settings import SEARCHED_FIELDS
 MAX_INLINE_ROWS = 20_000
 GRAM_BYTES = 6
 
-_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-
 
 class Matcher:
     """Matches texts against a dictionary with a ``pattern`` and an optional ``context_pattern``.
@@ -46,7 +45,7 @@ class Matcher:
         self._boundaries = boundaries
         self._carried = dictionary.drop("pattern", "context_pattern").schema
         rules = dictionary.select(
-            F.to_json(F.struct(*self._carried.names), _JSON_OPTIONS).alias("carried"),
+            F.to_json(F.struct(*self._carried.names), EXACT_JSON).alias("carried"),
             alternatives(F.col("pattern"), boundaries).alias("names"),
             alternatives(F.col("context_pattern"), boundaries).alias("contexts"),
         ).limit(max_inline + 1).collect()
@@ -78,11 +77,11 @@ class Matcher:
 
     def _match_inline(self, rows: DataFrame, text: str) -> tuple[DataFrame, Column]:
         spellings, owners, contexts = _number_spellings(self._rules)
-        regex_of = _constant([spelling.regex for spelling in spellings], "array<string>")
-        owners_of = _constant(owners, "array<array<int>>")
-        contexts_of = _constant(contexts, "array<array<int>>")
+        regex_of = constant([spelling.regex for spelling in spellings], "array<string>")
+        owners_of = constant(owners, "array<array<int>>")
+        contexts_of = constant(contexts, "array<array<int>>")
         carried = [json.loads(rule.carried) for rule in self._rules]
-        carried_of = _constant(carried, ArrayType(self._carried))
+        carried_of = constant(carried, ArrayType(self._carried))
 
         def occurs(spelling: Column) -> Column:
             return regex_of[spelling].isNull() | F.regexp_like(F.col(text), regex_of[spelling])
@@ -131,7 +130,7 @@ class Matcher:
             .agg(F.collect_list(F.array_repeat(mention, F.col("rule.copies"))).alias("_found"))
         )
         mention_type = StructType(list(self._carried)).add("confirmed", BooleanType())
-        mentions = F.coalesce(F.flatten("_found"), _constant([], ArrayType(mention_type)))
+        mentions = F.coalesce(F.flatten("_found"), constant([], ArrayType(mention_type)))
         return keyed.join(found, "_text_key", "left"), mentions
 
 
@@ -216,8 +215,3 @@ def _grams(data: Column, widths: Sequence[int]) -> Column:
 
     distinct = F.array_distinct(F.concat(*[of_width(width) for width in widths]))
     return F.transform(distinct, lambda gram: F.unhex(gram))
-
-
-def _constant(values: list, data_type: DataType | str) -> Column:
-    """An array literal that Spark folds once, far cheaper than a call per element."""
-    return F.from_json(F.lit(json.dumps(values)), data_type, _JSON_OPTIONS)

@@ -56,6 +56,7 @@ def ranking_posts(run_rankings: DataFrame, wording: Wording = TURKISH) -> DataFr
         F.when(published, headline).alias("headline"),
         "scope",
         "direction",
+        "top_n",
     )
 
 

@@ -1,0 +1,99 @@
+"""Ridge regression on present-or-absent features, without intercept or rescaling."""
+
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from newstone.functions.literals import constant
+from newstone.operators.graphs import MAX_SALTS
+from newstone.session import materialize
+
+MAX_DENSE_FEATURES = 200_000
+MAX_ITERATIONS = 2_000
+
+
+def ridge_effects(
+    rows: DataFrame,
+    features: DataFrame,
+    penalty: float,
+    tolerance: float = 0.001,
+    max_dense: int = MAX_DENSE_FEATURES,
+) -> DataFrame:
+    """``features`` with the ``effect`` of each ``feature`` on the ``target`` of the rows.
+
+    The effects minimise the squared errors plus ``penalty`` times their own squares. A row lists
+    its distinct ``features``, of which those not in the second table are ignored. Both tables
+    are read repeatedly and should be materialized.
+
+    Up to ``max_dense`` features, the coefficients fit in one vector that MLlib ships to the
+    tasks. Beyond that they stay in a table and are found to within ``tolerance`` by joins.
+    """
+    n_rows, spread = rows.agg(F.count("*"), F.stddev_samp("target")).first()
+    vocabulary = sorted(name for (name,) in features.select("feature").take(max_dense + 1))
+    if not spread or not 0 < len(vocabulary) <= max_dense:
+        return features.join(_effects_by_joins(rows, features, penalty, tolerance), "feature")
+
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "features", "vector")
+    # MLlib averages the squared errors and divides the penalty by the spread of the target.
+    model = LinearRegression(
+        featuresCol="vector",
+        labelCol="target",
+        regParam=penalty * spread / n_rows,
+        fitIntercept=False,
+        standardization=False,
+        solver="l-bfgs",
+        tol=1e-13,
+        maxIter=MAX_ITERATIONS,
+    ).fit(encoder.transform(rows))
+    effects = [
+        {"feature": name, "effect": effect}
+        for name, effect in zip(vocabulary, model.coefficients.toArray().tolist())
+    ]
+    listed = F.inline(constant(effects, "array<struct<feature:string,effect:double>>"))
+    return features.join(rows.sparkSession.range(1).select(listed), "feature")
+
+
+def _effects_by_joins(
+    rows: DataFrame, features: DataFrame, penalty: float, tolerance: float
+) -> DataFrame:
+    """Conjugate gradients with a diagonal preconditioner, every vector being a table."""
+    entries = materialize(
+        rows.withColumn("row_id", F.monotonically_increasing_id())
+        .withColumn("salt", F.spark_partition_id() % MAX_SALTS)
+        .select("row_id", "salt", "target", F.explode("features").alias("feature"))
+    )
+    state = materialize(
+        entries.groupBy("feature")
+        .agg(
+            F.collect_set("salt").alias("salts"),
+            (F.count("*") + penalty).alias("diagonal"),
+            F.sum("target").alias("residual"),
+            F.lit(0.0).alias("effect"),
+            F.lit(0.0).alias("direction"),
+        )
+        .join(features, "feature", "left_semi")
+    )
+    residual, direction = F.col("residual"), F.col("direction")
+    scaled = residual / F.col("diagonal")
+    previous_size = float("inf")
+    for _ in range(MAX_ITERATIONS):
+        norm, size = state.agg(F.sqrt(F.sum(residual * residual)), F.sum(residual * scaled)).first()
+        # No eigenvalue of the system is below the penalty, so this bounds every effect's error.
+        if not norm or norm / penalty <= tolerance:
+            return state.select("feature", "effect")
+        state = state.withColumn("direction", scaled + size / previous_size * direction)
+        pushed = (
+            entries.join(state.withColumn("salt", F.explode("salts")), ["feature", "salt"])
+            .withColumn("fitted", F.sum(direction).over(Window.partitionBy("row_id")))
+            .groupBy("feature")
+            .agg(F.sum("fitted").alias("pushed"))
+        )
+        state = materialize(state.drop("pushed").join(pushed, "feature"))
+        response = F.col("pushed") + penalty * direction
+        step = size / state.agg(F.sum(direction * response)).first()[0]
+        state = state.withColumns(
+            {"effect": F.col("effect") + step * direction, "residual": residual - step * response}
+        )
+        previous_size = size
+    raise RuntimeError(f"Ridge regression did not converge in {MAX_ITERATIONS} iterations")

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newstone.functions.literals import constant
 from newstone.settings import DIRECTIONS, SCOPES, WINDOW_HOURS
 
 HOUR = 3_600
@@ -117,6 +118,15 @@ class Runs:
     def rankings(self) -> "Runs":
         return replace(self, slots=tuple(s for s in self.slots if s.job_type != GAUGE_JOB))
 
+    def ranking_windows(self) -> "Runs":
+        """One ranking run per distinct time and scope, as both directions see the same news."""
+        distinct = {
+            (slot.second, scope): slot
+            for slot in self.rankings().slots
+            for scope, _ in JOB_RESULTS[slot.job_type]
+        }
+        return replace(self, slots=tuple(distinct.values()))
+
     def grid(self, spark: SparkSession) -> DataFrame:
         """One row per result that is due: ``as_of``, ``job_type``, ``scope`` and ``direction``."""
         days = spark.range(_day_number(self.days.first), _day_number(self.days.last) + 1, 1, 1)
@@ -174,12 +184,12 @@ class Runs:
 
     def _results(self, days_ahead: int) -> Column:
         results = [
-            F.struct(*map(F.lit, (ahead * DAY + slot.second, slot.job_type, scope, direction)))
+            {"second": ahead * DAY + second, "job_type": job, "scope": scope, "direction": side}
             for ahead in range(days_ahead + 1)
-            for slot in self.slots
-            for scope, direction in JOB_RESULTS[slot.job_type]
+            for second, job in self.slots
+            for scope, side in JOB_RESULTS[job]
         ]
-        return F.array(*results).cast(_RESULTS_TYPE)
+        return constant(results, _RESULTS_TYPE)
 
 
 def hours_after(instant: Column | str, hours: Column | int) -> Column:

@@ -1,0 +1,47 @@
+"""An edit-distance join that compares only the pairs of texts which can be close."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_KEY = ["_length", "_piece", "_text"]
+
+
+def within_edits(
+    probes: DataFrame, probe: str, targets: DataFrame, target: str, max_edits: int
+) -> DataFrame:
+    """Every distinct pair of rows whose texts are at most ``max_edits`` apart, with ``distance``.
+
+    A target cut into ``max_edits + 1`` pieces keeps one of them intact under that many edits, and
+    in nearly the same place. Joining on those pieces therefore misses no pair (Li, Deng, Wang and
+    Feng, "Pass-Join", VLDB 2011).
+    """
+    pieces = max_edits + 1
+    piece, length, shift = F.col("_piece"), F.col("_length"), F.col("_shift")
+
+    def each(first: Column | int, last: Column | int) -> Column:
+        return F.explode(F.sequence(F.lit(first), F.lit(last)))
+
+    def cut(text: str, moved_by: Column | int) -> Column:
+        start, end = F.floor(piece * length / pieces), F.floor((piece + 1) * length / pieces)
+        return F.substr(text, (start + moved_by + 1).cast("int"), (end - start).cast("int"))
+
+    indexed = (
+        targets.withColumn("_length", F.length(target))
+        .withColumn("_piece", each(0, max_edits))
+        .withColumn("_text", cut(target, 0))
+    )
+    # Some intact piece has no more edits on either side of it than it has pieces there.
+    sought = (
+        probes.withColumn("_length", each(F.length(probe) - max_edits, F.length(probe) + max_edits))
+        .withColumn("_piece", each(0, max_edits))
+        .withColumn("_shift", each(-piece, piece))
+        .where(F.abs(F.length(probe) - length - shift) <= max_edits - piece)
+        .withColumn("_text", cut(probe, shift))
+    )
+    return (
+        sought.join(indexed, _KEY)
+        .drop(*_KEY, "_shift")
+        .withColumn("distance", F.levenshtein(probe, target))
+        .where(F.col("distance") <= max_edits)
+        .distinct()
+    )

@@ -40,7 +40,7 @@ def scheduled_posts(
         due = materialize(due.join(outbox.read(), RUN_KEY, "left_anti"))
         runs = replace(runs, days=Days.spanned_by(due, F.to_date("as_of")))
     if not runs.days.is_empty:
-        outbox.replace_partitions(_records(corpus.all_hits(), runs, due))
+        outbox.replace_partitions(_records(hits_of_runs(corpus, runs), due))
     return outbox.read()
 
 
@@ -49,12 +49,16 @@ def posts_to_publish(spark: SparkSession, output_dir: str) -> DataFrame:
     return publishable(OUTBOX.at(spark, output_dir).read())
 
 
-def _records(hits: DataFrame, runs: Runs, due: DataFrame) -> DataFrame:
+def hits_of_runs(corpus: Corpus, runs: Runs) -> DataFrame:
+    """The keyword hits of each gauge run and the company hits of each ranking run."""
+    suits_run = (F.col("job_type") == GAUGE_JOB) == (F.col("dictionary") == GAUGE)
+    return runs.assign(corpus.all_hits()).where(suits_run)
+
+
+def _records(hits: DataFrame, due: DataFrame) -> DataFrame:
     is_gauge = F.col("job_type") == GAUGE_JOB
     tones = materialize(
-        runs.assign(hits)
-        .where(is_gauge == (F.col("dictionary") == GAUGE))
-        .groupBy("job_type", *RANKING_KEY, "label")
+        hits.groupBy("job_type", *RANKING_KEY, "label")
         .agg(*tone_sums())
         .join(due, RUN_KEY, "left_semi")
     )

@@ -1,7 +1,7 @@
 """Default thresholds, vocabularies and wording. Operators take them as keyword arguments."""
 
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 HOME = "TR"
 ABROAD = "G20"
@@ -30,6 +30,9 @@ EXPECTED_KEYWORDS = 28
 
 # The instant that single-run jobs use when none is given. No job reads the clock.
 DEFAULT_AS_OF = datetime(2024, 1, 2, 22, tzinfo=timezone.utc)
+# Classifiers learn from records before this instant, unless given another, and score the rest.
+DEFAULT_TRAINING_END = datetime(2024, 1, 3, tzinfo=timezone.utc)
+DEFAULT_FIRST_FORECAST = date(2024, 1, 1)
 
 # The article fields in which names are looked for, in the order in which they are joined.
 SEARCHED_FIELDS = (

@@ -12,7 +12,7 @@ BAD_TONE = "bad_tone"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the nine record fields, the ``partition_date`` and a ``status`` to raw lines.
+    """Add the nine record fields, ``partition_date``, ``load_day`` and ``status`` to raw lines.
 
     The status names a line's first defect (``blank``, ``field_count``, ``bad_id`` or
     ``bad_tone``) and is ``loaded`` without one. Empty fields are null.
@@ -32,7 +32,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .withColumns(
             {name: null_if_empty(F.get(fields, index)) for index, name in enumerate(RECORD_FIELDS)}
         )
-        .withColumns({"status": status, "partition_date": F.to_date(record_time)})
+        .withColumns({
+            "status": status,
+            "partition_date": F.to_date(record_time),
+            "load_day": F.to_date("loaded_at"),
+        })
         .drop("fields")
     )
 

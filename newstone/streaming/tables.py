@@ -1,0 +1,177 @@
+"""Keep stored tables current as deliveries arrive. No row is ever too late for these jobs.
+
+Their memory never expires, so it lives in the tables rather than in a state store. Each batch is
+aggregated in parallel before it meets the stored rows, and is recorded so that it counts once.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from newstone.corpus import Corpus
+from newstone.functions.numbers import mean_tone, pooled_sums, tone_sums
+from newstone.functions.records import record_day
+from newstone.operators.articles import is_usable, normalise
+from newstone.operators.dictionaries import in_force_at
+from newstone.operators.domains import with_country
+from newstone.operators.matching import Matcher
+from newstone.operators.runs import hours_after
+from newstone.session import concurrently, materialize
+from newstone.settings import WINDOW_HOURS
+from newstone.sources import feed
+from newstone.sources.inputs import RECORD_FIELDS, SCHEMAS, DataDir
+from newstone.sources.tables import TableSpec
+from newstone.streaming.arrivals import for_each_batch, replay
+
+FEED_REPLAY_HOURS = 12
+
+FEED_HITS = TableSpec(
+    "feed_hits",
+    "gkgrecordid string, ticker string, line_id bigint, record_time timestamp, scope string, "
+    "tone double, countrycode string, batch bigint",
+    partition_by=("batch",),
+)
+SEEN_RECORDS = TableSpec(
+    "seen_records",
+    "gkgrecordid string, batch bigint, partition_date date",
+    partition_by=("partition_date", "batch"),
+)
+STREAM_QUARANTINE = TableSpec(
+    "stream_quarantine",
+    f"{SCHEMAS['feed_lines']}, status string, batch bigint",
+    partition_by=("batch",),
+)
+# ``sums`` has an element for each second of the latest day that has hits, so at most 86,401, and
+# one with a null time for everything older.
+BOARD = TableSpec(
+    "company_board",
+    "scope string, label string, n_articles bigint, avg_tone double, last_time timestamp, "
+    "n_recent bigint, recent_tone double, "
+    "sums array<struct<record_time:timestamp,n_articles:bigint,tone_sum:double>>",
+    partition_by=("scope",),
+)
+LIVE_DAILY_TONE = TableSpec(
+    "live_daily_tone",
+    "record_day date, ticker string, label string, n_articles bigint, tone_sum double",
+    partition_by=("record_day",),
+)
+
+
+def start_feed_hits(lines: DataFrame, corpus: Corpus, folder: str) -> StreamingQuery:
+    """Append the company hits of each record's first delivery, and quarantine broken lines.
+
+    A record id holds its day, so a batch is checked only against the ids of the days it touches.
+    """
+    matcher = Matcher(corpus.companies)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        parsed = feed.parse_lines(batch.dropna(subset="line_id"))
+        earliest = F.min(F.struct("loaded_at", "line_id", *RECORD_FIELDS[1:]))
+        offered = materialize(
+            parsed.where(feed.is_record())
+            .groupBy("partition_date", "gkgrecordid")
+            .agg(earliest.alias("line"))
+            .select("partition_date", "gkgrecordid", "line.*")
+        )
+        seen = SEEN_RECORDS.at(spark, folder).read_partitions_of(offered)
+        first = offered.join(seen.where(F.col("batch") < batch_id), "gkgrecordid", "left_anti")
+        hits = corpus.with_domain(matcher.hits(normalise(first).where(is_usable())))
+
+        def store(spec: TableSpec, rows: DataFrame) -> None:
+            spec.at(spark, folder).replace_partitions(rows.withColumn("batch", F.lit(batch_id)))
+
+        concurrently(
+            spark,
+            lambda: store(FEED_HITS, with_country(hits, corpus.outlet_lookup)),
+            lambda: store(SEEN_RECORDS, first),
+            lambda: store(STREAM_QUARANTINE, parsed.where(~feed.is_record())),
+        )
+
+    return for_each_batch(lines, folder, FEED_HITS.name, append)
+
+
+def start_board(news: DataFrame, corpus: Corpus, folder: str) -> StreamingQuery:
+    """Keep each company's running tone, and its tone in the 24 hours up to its latest article."""
+    by = ["scope", "label"]
+    hits = Matcher(corpus.companies).hits(normalise(news).where(is_usable()))
+    time = F.col("record_time")
+    is_recent = time >= hours_after(F.max(time).over(Window.partitionBy(*by)), -WINDOW_HOURS)
+    n_recent = F.sum(F.when(time.isNotNull(), F.col("n_articles")))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        board = BOARD.at(batch.sparkSession, folder)
+        if board.has_applied(str(batch_id)):
+            return
+        rows = (
+            board.read().select(*by, F.inline("sums"))
+            .union(batch.groupBy(*by, time).agg(*tone_sums()))
+            .withColumn("record_time", F.when(is_recent, time))
+            .groupBy(*by, time)
+            .agg(*pooled_sums())
+            .groupBy(*by)
+            .agg(
+                *pooled_sums(),
+                F.max(time).alias("last_time"),
+                n_recent.alias("n_recent"),
+                (F.sum(F.when(time.isNotNull(), F.col("tone_sum"))) / n_recent).alias("recent_tone"),
+                F.collect_list(F.struct(time, "n_articles", "tone_sum")).alias("sums"),
+            )
+        )
+        board.commit(rows.withColumn("avg_tone", mean_tone()), [str(batch_id)])
+
+    return for_each_batch(hits.select(*by, time, "tone"), folder, BOARD.name, upsert)
+
+
+def start_daily_tone(news: DataFrame, corpus: Corpus, folder: str) -> StreamingQuery:
+    """Keep daily company totals, matching each article with the dictionary of its arrival.
+
+    The edits are read again for every batch, so the dictionary can change while the job runs.
+    """
+    by = ["record_day", "ticker", "label"]
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        totals = LIVE_DAILY_TONE.at(batch.sparkSession, folder)
+        if totals.has_applied(str(batch_id)):
+            return
+        matcher = Matcher(corpus.dictionary_of(corpus.company_history()))
+        hits = matcher.hits(normalise(batch).where(is_usable()))
+        added = materialize(
+            hits.where(in_force_at(F.col("loaded_at")))
+            .groupBy(record_day(), "ticker", "label")
+            .agg(*tone_sums())
+        )
+        merged = totals.read_partitions_of(added).unionByName(added).groupBy(*by).agg(*pooled_sums())
+        totals.commit(merged, [str(batch_id)])
+
+    return for_each_batch(news, folder, LIVE_DAILY_TONE.name, upsert)
+
+
+def feed_hit_stream(
+    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
+) -> DataFrame:
+    """Replay the raw lines through the hit job, and return the hits of first deliveries."""
+    hits = replay(
+        start_feed_hits,
+        Corpus(spark, data_dir),
+        FEED_HITS,
+        output_dir,
+        table="feed_lines",
+        delivery_hours=FEED_REPLAY_HOURS,
+    )
+    return hits.drop("batch")
+
+
+def company_board_stream(
+    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
+) -> DataFrame:
+    """Replay the news through the board job, and return the board as it stands at the end."""
+    return replay(start_board, Corpus(spark, data_dir), BOARD, output_dir).drop("sums")
+
+
+def live_dictionary_stream(
+    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
+) -> DataFrame:
+    """Replay the news under a changing dictionary, and return the daily tone of each company."""
+    totals = replay(start_daily_tone, Corpus(spark, data_dir), LIVE_DAILY_TONE, output_dir)
+    return totals.withColumn("avg_tone", mean_tone()).drop("tone_sum")
