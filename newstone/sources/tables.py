@@ -61,9 +61,9 @@ class Table:
         """The stored rows of only those partitions into which ``rows`` fall."""
         if not self.spec.partition_by or not self.exists():
             return self.read()
-        column = self.spec.partition_by[0]
-        touched = [row[column] for row in rows.select(column).distinct().collect()]
-        return self.read().where(F.col(column).isin(touched))
+        partition = F.col(self.spec.partition_by[0]).cast("string")
+        touched = [value for (value,) in rows.select(partition).distinct().collect()]
+        return self.read().where(partition.isin(touched))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""

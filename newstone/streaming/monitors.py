@@ -85,7 +85,7 @@ def start_pickups(news: DataFrame, corpus: Corpus, folder: str) -> StreamingQuer
 
 
 def start_campaigns(
-    news: DataFrame, corpus: Corpus, folder: str, max_gap_hours: int = 3
+    news: DataFrame, corpus: Corpus, folder: str, *, max_gap_hours: int = 3
 ) -> StreamingQuery:
     """Report each series of articles by one outlet about one company, once it has ended."""
     clock = ArrivalClock.punctual(news)

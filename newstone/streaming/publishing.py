@@ -31,7 +31,7 @@ LIVE_RANKINGS = TableSpec(
 
 
 def start_gauges(
-    news: DataFrame, corpus: Corpus, folder: str, days: Days | None = None
+    news: DataFrame, corpus: Corpus, folder: str, *, days: Days | None = None
 ) -> StreamingQuery:
     """Append both gauges of each run on ``days`` to a table as soon as arrivals have passed its time."""
     runs = corpus.runs(days).gauges()
@@ -48,7 +48,7 @@ def start_gauges(
 
 
 def start_rankings(
-    news: DataFrame, corpus: Corpus, folder: str, days: Days | None = None
+    news: DataFrame, corpus: Corpus, folder: str, *, days: Days | None = None
 ) -> StreamingQuery:
     """Append each ranking's post and top ten, or its skip record, once arrivals have passed it."""
     runs = corpus.runs(days).rankings()
