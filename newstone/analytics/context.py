@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from newstone.corpus import Corpus
 from newstone.functions.patterns import java_regex
 from newstone.operators.dictionaries import market_wording
-from newstone.operators.groups import sample_per_group, with_groups
+from newstone.operators.groups import narrowed_to, sample_per_group, with_groups
 from newstone.operators.matching import Matcher, hit_values
 from newstone.operators.reviews import MENTION_KEY, verdicts
 from newstone.session import materialize
@@ -43,20 +43,18 @@ def context_rule_accuracy(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     A judged record counts once however often it was delivered, and no article filter applies.
     """
     corpus = Corpus(spark, data_dir)
+    judged = materialize(
+        verdicts(corpus.table("mention_reviews")).join(corpus.table("entities"), "ticker", "semi")
+    )
     records = (
-        Matcher(corpus.companies).annotate(corpus.articles.dropna(subset="gkgrecordid"))
+        Matcher(corpus.companies).annotate(narrowed_to(corpus.articles, judged, "gkgrecordid"))
         .select("gkgrecordid", F.explode_outer(hit_values("ticker")).alias("hit"))
         .groupBy("gkgrecordid")
         .agg(F.collect_set("hit").alias("hits"))
     )
-    cases = (
-        verdicts(corpus.table("mention_reviews"))
-        .join(corpus.table("entities"), "ticker", "left_semi")
-        .join(records, "gkgrecordid")
-    )
     found, meant = F.array_contains("hits", F.col("ticker")), F.col("verdict")
     true_pos = F.count_if(found & meant)
-    return cases.groupBy("ticker").agg(
+    return judged.join(records, "gkgrecordid").groupBy("ticker").agg(
         true_pos.alias("true_pos"),
         F.count_if(found & ~meant).alias("false_pos"),
         F.count_if(~found & meant).alias("false_neg"),

@@ -8,6 +8,7 @@ from newstone.functions.numbers import mean_tone, pooled_sums, tone_sums
 from newstone.functions.text import list_names
 from newstone.operators.articles import keep_financial, tone_within
 from newstone.operators.graphs import CoMentions
+from newstone.operators.groups import salted_join
 from newstone.session import materialize
 from newstone.sources.inputs import DataDir
 
@@ -52,7 +53,7 @@ def organisation_communities(spark: SparkSession, data_dir: DataDir, *, seed: in
         .withColumn("community_tone", mean_tone())
         .drop("n_articles", "tone_sum")
     )
-    return members.join(communities, "community").select(
+    return salted_join(members, communities, ["community"], spread_by="node").select(
         F.col("node").alias("organisation"),
         "n_rows",
         mean_tone().alias("avg_tone"),

@@ -12,7 +12,7 @@ from newstone.functions.text import list_names
 from newstone.operators.articles import keep_financial, keep_scopes, tone_within
 from newstone.session import output_folder
 from newstone.sources.inputs import DataDir
-from newstone.sources.tables import TableSpec
+from newstone.sources.tables import Layout, TableSpec
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -26,6 +26,7 @@ REACH_SUMMARIES = TableSpec(
     "reach_summaries",
     "label string, record_day date, n_articles bigint, domains binary, urls binary",
     partition_by=("record_day",),
+    layout=Layout.ONE_FILE_EACH,
 )
 
 

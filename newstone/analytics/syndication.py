@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from newstone.corpus import Corpus
 from newstone.operators.graphs import connected_components
-from newstone.operators.groups import first_per_group, middle_values
+from newstone.operators.groups import first_per_group, middle_values, salted_join
 from newstone.operators.matching import Matcher
 from newstone.session import materialize
 from newstone.settings import ABROAD
@@ -28,23 +28,25 @@ def syndication_spread(spark: SparkSession, data_dir: DataDir, *, min_outlets: i
             F.max("tone").alias("max_tone"),
         )
     )
-    stories = carriers.groupBy("title").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.count("*").alias("n_outlets"),
-        F.count_if(F.col("scope") == ABROAD).alias("n_abroad"),
-        F.min("joined").alias("first_time"),
-        F.min_by("outlet", F.struct("joined", "outlet")).alias("first_outlet"),
-        F.min("min_tone").alias("min_tone"),
-        F.max("max_tone").alias("max_tone"),
-    )
-    joins = carriers.select("title", F.unix_seconds("joined").alias("value"), F.lit(1).alias("weight"))
-    return (
-        stories.where(F.col("n_outlets") >= min_outlets)
-        .join(middle_values(joins, ["title"]), "title")
-        .select(
-            "title", "n_rows", "n_outlets", "n_abroad", "first_time", "first_outlet",
-            F.timestamp_seconds("lower_middle").alias("half_time"), "min_tone", "max_tone",
+    stories = materialize(
+        carriers.groupBy("title")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.count("*").alias("n_outlets"),
+            F.count_if(F.col("scope") == ABROAD).alias("n_abroad"),
+            F.min("joined").alias("first_time"),
+            F.min_by("outlet", F.struct("joined", "outlet")).alias("first_outlet"),
+            F.min("min_tone").alias("min_tone"),
+            F.max("max_tone").alias("max_tone"),
         )
+        .where(F.col("n_outlets") >= min_outlets)
+    )
+    joins = salted_join(carriers, stories.select("title"), ["title"], spread_by="outlet").select(
+        "title", F.unix_seconds("joined").alias("value"), F.lit(1).alias("weight")
+    )
+    return stories.join(middle_values(joins, ["title"]), "title").select(
+        "title", "n_rows", "n_outlets", "n_abroad", "first_time", "first_outlet",
+        F.timestamp_seconds("lower_middle").alias("half_time"), "min_tone", "max_tone",
     )
 
 
@@ -76,7 +78,7 @@ def outlet_networks(
         .agg(F.count("*").alias("n_titles"))
     )
     members = circles.select("*", F.posexplode("domains").alias("position", "domain"))
-    sizes = members.groupBy("domain").agg(F.sum("n_titles").alias("n_titles"))
+    sizes = materialize(members.groupBy("domain").agg(F.sum("n_titles").alias("n_titles")))
     shared = F.col("shared")
     links = (
         members.withColumn("a", F.explode(F.slice("domains", 1, F.col("position"))))
@@ -94,7 +96,7 @@ def outlet_networks(
     return (
         carried.select("domain").distinct()
         .join(sizes, "domain", "left")
-        .join(linked.join(networks, "component"), "domain", "left")
+        .join(salted_join(linked, networks, ["component"], spread_by="domain"), "domain", "left")
         .select(
             "domain",
             F.coalesce("network", "domain").alias("network"),

@@ -29,7 +29,8 @@ def java_regex(pattern: Column, boundaries: str = "ascii") -> Column:
     boundary is tested after its word, which lets Java skip through the text to that word.
     """
     word = WORD_CHARACTERS[boundaries].replace("\\", "\\\\")
-    word_first = F.regexp_replace(pattern, _BOUNDARY_THEN_WORD, f"$1(?<!{word}$1)")
+    linear = F.when(is_plain(pattern), _without_backtracking(pattern)).otherwise(pattern)
+    word_first = F.regexp_replace(linear, _BOUNDARY_THEN_WORD, f"$1(?<!{word}$1)")
     edge = f"$1(?:(?<={word})(?!{word})|(?<!{word})(?={word}))"
     return F.concat(F.lit("(?d)"), F.regexp_replace(word_first, _UNESCAPED_BOUNDARY, edge))
 
@@ -52,6 +53,16 @@ def without_boundaries(pattern: Column) -> Column:
     return F.regexp_replace(pattern, _UNESCAPED_BOUNDARY, "$1")
 
 
+def _without_backtracking(plain: Column) -> Column:
+    """Make ``a.*b`` take the earliest ``a`` of each line, then the earliest ``b``, and not retry.
+
+    No later choice could succeed where these fail, and retrying takes minutes on a long text.
+    """
+    from_line_start = F.regexp_replace(plain, r"[^|]*\.\*[^|]*", "(?:(?<!.).*$0)")
+    shortest = F.replace(from_line_start, F.lit(".?"), F.lit(".??"))
+    return F.replace(shortest, F.lit(".*"), F.lit(")(?>.*?"))
+
+
 def _longest(texts: Column) -> Column:
     by_length = F.transform(texts, lambda text: F.struct(F.length(text), text.alias("text")))
     return F.array_max(by_length)["text"]

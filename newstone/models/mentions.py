@@ -15,7 +15,7 @@ from newstone.operators.reviews import MENTION_KEY, verdicts
 from newstone.session import materialize, output_folder
 from newstone.settings import DEFAULT_TRAINING_END
 from newstone.sources.inputs import DataDir
-from newstone.sources.tables import TableSpec
+from newstone.sources.tables import Layout, TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +24,7 @@ MENTION_QUALITY = TableSpec(
     "mention_quality",
     "method string, n_cases bigint, auc double, precision double, recall double",
     file_format="json",
-    regroup=False,
+    layout=Layout.AS_IS,
 )
 
 

@@ -6,7 +6,7 @@ show what exists rather than what a run would use. Each field is matched by itse
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newstone.functions.numbers import total
@@ -54,11 +54,9 @@ def coverage_totals(coverage: DataFrame) -> DataFrame:
     )
 
 
-def covered_companies(coverage: DataFrame, scope: str = ABROAD) -> DataFrame:
-    """The companies that have any financial coverage in a scope."""
-    return coverage.where(
-        (F.col("scope") == scope) & (F.col("kind") == "company") & (F.col("with_filter") > 0)
-    )
+def is_covered_abroad() -> Column:
+    """Whether a row of ``keyword_coverage`` is a company with financial coverage abroad."""
+    return (F.col("scope") == ABROAD) & (F.col("kind") == "company") & (F.col("with_filter") > 0)
 
 
 def financial_counts(articles: DataFrame, days: Days, scopes: Sequence[str] = SCOPES) -> DataFrame:

@@ -5,9 +5,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newstone.operators.groups import MAX_SALTS, salted_join
 from newstone.session import materialize
 
-MAX_SALTS = 1_024
 STEPS_PER_CHECKPOINT = 4
 WORD_BITS = 64
 
@@ -102,44 +102,53 @@ class CoMentions:
     def communities(self, sweeps: int = 6, seed: int = 0) -> DataFrame:
         """The ``strength`` and ``community`` of each node, by label propagation over the lists.
 
-        Each list votes, for each member, for the community that leads among its other members. A
-        node takes the community whose votes most exceed what chance would give it, as modularity
-        does, which keeps names that appear everywhere from swallowing the network. Half of the
-        nodes move in a sweep, since neighbours that moved together would merely swap.
+        Each list offers a member two communities: its own, and the largest other one in the list.
+        A node takes the offer with the most link weight beyond what chance would give, which
+        raises modularity and keeps names that appear everywhere from swallowing the network.
+        Neighbours that moved together would merely swap, so moves towards a community with a
+        weaker founder are open to only half of the nodes in a sweep.
         """
-        state = self.nodes.withColumn("community", F.struct("strength", "node"))
-        (n_votes,) = self.memberships.agg(F.sum("weight")).first()
-        own, offer = F.col("community"), F.col("offer")
+        (total_strength,) = self.nodes.agg(F.sum("strength")).first()
+        strength, own, offer = F.col("strength"), F.col("own"), F.col("offer")
         in_list = Window.partitionBy("list_id")
-        tally = F.struct(F.count("*").over(Window.partitionBy("list_id", own)).alias("n"), own)
-        runner_up = F.max(F.when(own != F.col("leader.community"), F.col("tally"))).over(in_list)
-        without_self = F.col("leader").withField("n", F.col("leader.n") - 1)
-        among_others = F.when(own == F.col("leader.community"), F.greatest(without_self, runner_up))
+        tally = F.struct(
+            F.count("*").over(Window.partitionBy("list_id", own)).alias("n"), own.alias("offer")
+        )
+        leads = F.col("tally") == F.col("leader")
+        runner_up = F.max(F.when(~leads, F.col("tally"))).over(in_list)
+        offers = F.array(
+            F.col("tally").withField("n", F.col("tally.n") - 1),
+            F.when(leads, runner_up).otherwise(F.col("leader")),
+        )
+        others_volume = offer["volume"] - F.when(offer == own, strength).otherwise(0)
+        gain = F.col("links") - strength / (total_strength or 1) * others_volume
+
+        state = self.nodes.withColumn("founder", F.struct(strength, "node"))
         for sweep in range(sweeps):
-            votes = materialize(
-                self._on_memberships(state)
+            volumes = state.groupBy("founder").agg(F.sum(strength).alias("volume"))
+            best = F.max(F.struct(gain, offer))["offer"]["founder"]
+            has_turn = F.pmod(F.hash(F.lit(seed + sweep // 2), "node"), 2) == sweep % 2
+            may_move = (best > own["founder"]) | (has_turn & F.lit(sweep > 0))
+            state = materialize(
+                self._on_memberships(salted_join(state, volumes, ["founder"], spread_by="node"))
+                .withColumn("own", F.struct("founder", "volume"))
                 .withColumn("tally", tally)
                 .withColumn("leader", F.max("tally").over(in_list))
-                .withColumn("offer", among_others.otherwise(F.col("leader"))["community"])
-                .groupBy("node", offer)
-                .agg(F.sum("weight").alias("votes"))
-            )
-            popularity = votes.groupBy(offer).agg((F.sum("votes") / (n_votes or 1)).alias("chance"))
-            excess = F.col("votes") - F.col("n_rows") * F.col("chance")
-            moves = F.pmod(F.hash(F.lit(seed + sweep // 2), "node"), 2) == sweep % 2
-            choices = (
-                votes.where(moves)
-                .join(popularity, "offer")
-                .join(votes.groupBy("node").agg(F.sum("votes").alias("n_rows")), "node")
-                .groupBy("node")
-                .agg(F.max(F.struct(excess, offer))["offer"].alias("choice"))
-            )
-            state = materialize(
-                state.join(choices, "node", "left").select(
-                    "node", "salts", "strength", F.coalesce("choice", own).alias("community")
+                .withColumn("offers", F.array_compact(offers))
+                .select("node", "salt", strength, own, "weight", F.inline("offers"))
+                .groupBy("node", strength, own, offer)
+                .agg(
+                    F.sum(F.col("weight") * F.col("n")).alias("links"),
+                    F.collect_set("salt").alias("salts"),
+                )
+                .groupBy("node", strength, own)
+                .agg(
+                    F.max(F.when(offer == own, F.col("salts"))).alias("salts"),
+                    F.when(may_move, best).otherwise(own["founder"]).alias("founder"),
                 )
+                .drop("own")
             )
-        return state.select("node", "strength", own["node"].alias("community"))
+        return state.select("node", strength, F.col("founder.node").alias("community"))
 
     def _on_memberships(self, values: DataFrame) -> DataFrame:
         """Per-node values on each of the node's memberships, with every list in one partition."""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from newstone.session import materialize
 
+MAX_SALTS = 1_024
+MAX_BROADCAST_KEYS = 1_000_000
 MAX_SORTED_VALUES = 250_000
 MEDIAN_BINS = 4_096
 
@@ -18,6 +20,33 @@ def with_groups(rows: DataFrame, groups: DataFrame | None, by: Sequence[str]) ->
     return rows.unionByName(groups.select(*by), allowMissingColumns=True)
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join for when ``lookup`` may be large and one key may dominate ``rows``.
+
+    A key's rows are spread by a hash of ``spread_by``, and its lookup rows are copied to just the
+    salts that occur, so rare keys cost no copies. ``rows`` is read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), MAX_SALTS))
+    copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def narrowed_to(
+    rows: DataFrame, keys: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """Thin out ``rows`` ahead of costly work that an exact join with ``keys`` will follow.
+
+    Up to ``max_keys`` hashes of eight bytes are broadcast. Beyond that all rows pass, which is
+    cheaper than shuffling them.
+    """
+    hashes = keys.select(F.xxhash64(key).alias("_hash"))
+    if hashes.count() > max_keys:
+        return rows
+    return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")
+
+
 def first_per_group(
     rows: DataFrame,
     by: Sequence[str],
@@ -68,7 +97,7 @@ def middle_values(
     def narrow(ranges: DataFrame, bin_of_value: Column) -> DataFrame:
         before = F.sum("weight").over(Window.partitionBy(*by, "side").orderBy("bin")) - F.col("weight")
         return (
-            values.join(ranges.drop("weight"), list(by))
+            salted_join(values, ranges.drop("weight"), by, spread_by="value")
             .where(F.col("value").between(F.col("low"), F.col("high")))
             .groupBy(*by, "side", "position", bin_of_value.alias("bin"))
             .agg(*extent)

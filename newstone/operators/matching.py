@@ -22,6 +22,7 @@ from pyspark.sql.types import ArrayType, BooleanType, StructType
 from newstone.functions.literals import EXACT_JSON, constant
 from newstone.functions.patterns import alternatives, java_regex
 from newstone.functions.text import lowered
+from newstone.session import materialize
 from newstone.settings import SEARCHED_FIELDS
 
 MAX_INLINE_ROWS = 20_000
@@ -131,7 +132,8 @@ class Matcher:
         )
         mention_type = StructType(list(self._carried)).add("confirmed", BooleanType())
         mentions = F.coalesce(F.flatten("_found"), constant([], ArrayType(mention_type)))
-        return keyed.join(found, "_text_key", "left"), mentions
+        # Once materialized, this side can be copied when Spark splits the rows of a common text.
+        return keyed.join(materialize(found), "_text_key", "left"), mentions
 
 
 def has_hit() -> Column:

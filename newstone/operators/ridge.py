@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newstone.functions.literals import constant
-from newstone.operators.graphs import MAX_SALTS
+from newstone.operators.groups import MAX_SALTS
 from newstone.session import materialize
 
 MAX_DENSE_FEATURES = 200_000

@@ -1,12 +1,12 @@
 """Daily checks that the dictionary and the theme filter find what they should."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newstone.corpus import Corpus
+from newstone.functions.numbers import total
 from newstone.operators import coverage
 from newstone.operators.articles import keep_scopes
 from newstone.operators.dictionaries import without_broken_patterns
@@ -15,22 +15,25 @@ from newstone.operators.runs import Days
 from newstone.session import concurrently, materialize, output_folder
 from newstone.settings import HOME
 from newstone.sources.inputs import DataDir
-from newstone.sources.tables import TableSpec
+from newstone.sources.tables import Layout, TableSpec
 
 COMPANY_SAMPLES = TableSpec(
     "company_samples",
     "run_day date, ticker string, pick int, url string, themes_sample string, v2tone string",
     partition_by=("run_day",),
+    layout=Layout.ONE_FILE_EACH,
 )
 FINANCIAL_SAMPLES = TableSpec(
     "financial_samples",
     "run_day date, pick int, url string, tone_sample string, n_candidates bigint",
     partition_by=("run_day",),
+    layout=Layout.ONE_FILE_EACH,
 )
 FIELD_COMBINATIONS = TableSpec(
     "field_combinations",
     "run_day date, ticker string, flags string, found_in string, cnt bigint",
     partition_by=("run_day",),
+    layout=Layout.ONE_FILE_EACH,
 )
 
 
@@ -57,25 +60,24 @@ def coverage_diagnostic(
     corpus = Corpus(spark, data_dir)
     days = days or corpus.days
     counts = materialize(keyword_coverage(spark, data_dir, days=days))
-    at_home = keep_scopes(counts, [HOME])
-    terms = at_home.where(F.col("kind") == "term")
-    financial = coverage.financial_counts(corpus.articles, days, [HOME])
-    sections = [
-        ("terms_tr", terms),
-        ("watchlist_tr", at_home.where(F.col("kind") == "company")),
-        ("watchlist_g20", coverage.covered_companies(counts)),
-        ("totals", coverage.coverage_totals(terms).withColumn("label", F.lit("terms_tr"))),
-        ("totals", financial.withColumns(
-            {"label": F.lit("financial_tr"), "with_filter": F.col("n_articles")}
-        )),
-    ]
-    report = reduce(
-        lambda above, below: above.unionByName(below, allowMissingColumns=True),
-        [rows.withColumn("section", F.lit(name)) for name, rows in sections],
+    at_home, is_term = F.col("scope") == HOME, F.col("kind") == "term"
+    section = (
+        F.when(at_home & is_term, "terms_tr")
+        .when(at_home, "watchlist_tr")
+        .when(coverage.is_covered_abroad(), "watchlist_g20")
     )
-    return report.select(
-        "run_day", "section", "label", "no_filter", "with_filter", "pct", "all_dropped"
+    keywords = counts.select(
+        "run_day", section.alias("section"), "label", "no_filter", "with_filter", "pct",
+        "all_dropped",
     )
+    totals = (
+        coverage.financial_counts(corpus.articles, days, [HOME])
+        .unionByName(counts.where(at_home & is_term), allowMissingColumns=True)
+        .groupBy("run_day", F.lit("totals").alias("section"))
+        .agg(total("with_filter").alias("terms_tr"), total("n_articles").alias("financial_tr"))
+        .unpivot(["run_day", "section"], None, "label", "with_filter")
+    )
+    return keywords.dropna(subset="section").unionByName(totals, allowMissingColumns=True)
 
 
 def exploration_diagnostic(

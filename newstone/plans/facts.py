@@ -15,13 +15,14 @@ from newstone.operators.runs import Days
 from newstone.session import materialize, output_folder
 from newstone.sources.catalog import ARTICLES, HITS
 from newstone.sources.inputs import COMPANY_COLUMNS, DataDir
-from newstone.sources.tables import Table, TableSpec
+from newstone.sources.tables import Layout, Table, TableSpec
 
 DAILY_TONE = TableSpec(
     "daily_tone",
     "record_day date, scope string, label string, n_articles bigint, tone_sum double, "
     "min_tone double, max_tone double, n_loads bigint, last_load date",
     partition_by=("record_day",),
+    layout=Layout.ONE_FILE_EACH,
 )
 
 # Rows with equal ``text_key`` have the same searched text, and so hit the same companies.
@@ -124,10 +125,10 @@ def hit_table_rematch(
     """
     corpus, folder = Corpus(spark, data_dir), output_folder(spark, output_dir)
     hits = HITS_BY_TICKER.at(spark, folder)
-    if not hits.is_complete():
+    if not hits.has_applied("revision-0"):
         initial = corpus.table("entities")
         MATCHED_COMPANIES.at(spark, folder).replace(initial.withColumn("revision", F.lit(0)))
-        hits.replace(_keyed_hits(corpus, initial))
+        hits.replace(_keyed_hits(corpus, initial), changes=["revision-0"])
     if as_of is None:
         (micros,) = corpus.table("news").agg(F.unix_micros(F.max("loaded_at"))).first()
         as_of = datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=micros or 0)

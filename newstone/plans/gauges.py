@@ -12,17 +12,18 @@ from newstone.operators.posts import gauge_posts
 from newstone.operators.reports import gauge_reports
 from newstone.operators.runs import GAUGE_JOB, Days, Runs
 from newstone.plans.lookups import dictionary_audit, replace_outlet_lookup
-from newstone.session import materialize, output_folder
+from newstone.session import concurrently, materialize, output_folder
 from newstone.settings import DEFAULT_AS_OF
 from newstone.sources.catalog import GAUGE_REPORTS, OUTBOX
 from newstone.sources.inputs import DataDir
-from newstone.sources.tables import TableSpec
+from newstone.sources.tables import Layout, TableSpec
 
 GAUGE_HISTORY = TableSpec(
     "gauge_history",
     "as_of timestamp, scope string, gauge double, band string, dial double, n_articles bigint, "
     "n_keywords bigint, n_keywords_total bigint, low_volume boolean, run_day date",
     partition_by=("run_day",),
+    layout=Layout.ONE_FILE_EACH,
 )
 
 
@@ -52,14 +53,19 @@ def gauge_run(
     """
     corpus, folder = Corpus(spark, data_dir), output_folder(spark, output_dir)
     dictionaries.enforce(dictionary_audit(spark, data_dir))
-    replace_outlet_lookup(corpus.table("outlets"), folder)
-
     run = Runs.at(as_of, GAUGE_JOB)
+    tones, _ = concurrently(
+        spark,
+        lambda: materialize(run_keyword_tones(corpus, run)),
+        lambda: replace_outlet_lookup(corpus.table("outlets"), folder),
+    )
     due = run.grid(spark)
-    tones = materialize(run_keyword_tones(corpus, run))
     displayed = for_display(gauges(tones, due))
-    GAUGE_REPORTS.at(spark, folder).replace_partitions(gauge_reports(tones, due))
-    OUTBOX.at(spark, folder).replace_partitions(gauge_posts(displayed))
+    concurrently(
+        spark,
+        lambda: GAUGE_REPORTS.at(spark, folder).replace_partitions(gauge_reports(tones, due)),
+        lambda: OUTBOX.at(spark, folder).replace_partitions(gauge_posts(displayed)),
+    )
     return displayed.select("scope", "gauge", "band", "n_articles", "n_keywords", "n_keywords_total")
 
 

@@ -29,6 +29,7 @@ MERGED_LINES = TableSpec(
 )
 UNMERGED_LINES = TableSpec("unmerged_lines", REJECTED_LINE_COLUMNS, partition_by=("load_day",))
 UNMERGED_NEWS = TableSpec("unmerged_news", SCHEMAS["news"])
+INITIAL_NEWS = "initial-news"
 
 
 def feed_ingest(
@@ -71,7 +72,7 @@ def news_upsert(
     """
     corpus, folder = Corpus(spark, data_dir), output_folder(spark, output_dir)
     current = CURRENT_RECORDS.at(spark, folder)
-    if not current.is_complete():
+    if not current.has_applied(INITIAL_NEWS):
         store_records(corpus.table("news"), folder)
     merge_lines(corpus.table("feed_lines"), folder)
 
@@ -100,7 +101,8 @@ def store_records(news: DataFrame, folder: str) -> None:
     })
     dated = F.col("record_day").isNotNull()
     UNMERGED_NEWS.at(spark, folder).replace(versions.where(~dated))
-    CURRENT_RECORDS.at(spark, folder).replace(_latest_versions(versions.where(dated)))
+    latest = _latest_versions(versions.where(dated))
+    CURRENT_RECORDS.at(spark, folder).replace(latest, changes=[INITIAL_NEWS])
 
 
 def merge_lines(lines: DataFrame, folder: str) -> None:

@@ -8,15 +8,15 @@ from newstone.operators.domains import main_countries
 from newstone.session import output_folder
 from newstone.sources.catalog import DICTIONARIES, OUTLET_LOOKUP
 from newstone.sources.inputs import SCHEMAS, DataDir
-from newstone.sources.tables import TableSpec
+from newstone.sources.tables import Layout, TableSpec
 
-ACCEPTED_EDITS = TableSpec("accepted_edits", SCHEMAS["entity_edits"], regroup=False)
-REJECTED_EDITS = TableSpec("rejected_edits", SCHEMAS["entity_edits"], regroup=False)
+ACCEPTED_EDITS = TableSpec("accepted_edits", SCHEMAS["entity_edits"], layout=Layout.AS_IS)
+REJECTED_EDITS = TableSpec("rejected_edits", SCHEMAS["entity_edits"], layout=Layout.AS_IS)
 COMPANY_HISTORY = TableSpec(
     "company_history",
     "ticker string, version int, valid_from timestamp, valid_to timestamp, label string, "
     "pattern string, needs_context boolean",
-    regroup=False,
+    layout=Layout.AS_IS,
 )
 
 

@@ -22,11 +22,11 @@ from newstone.operators.ranking import (
 from newstone.operators.reports import ranking_report_name, ranking_reports
 from newstone.operators.runs import Days, Runs, ranking_job
 from newstone.plans.lookups import replace_outlet_lookup
-from newstone.session import materialize, output_folder
+from newstone.session import concurrently, materialize, output_folder
 from newstone.settings import DEFAULT_AS_OF, DIRECTIONS, SCOPES
 from newstone.sources.catalog import OUTBOX, RANKING_REPORTS
 from newstone.sources.inputs import DataDir
-from newstone.sources.tables import Table, TableSpec
+from newstone.sources.tables import Layout, Table, TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +37,7 @@ RANKING_HISTORY = TableSpec(
     "avg_tone double, top_domain string, n_domains bigint, single_source boolean, reason string, "
     "run_day date",
     partition_by=("run_day",),
+    layout=Layout.ONE_FILE_EACH,
 )
 
 
@@ -63,12 +64,17 @@ def ranking_run(
     run = Runs.at(as_of, *[ranking_job(scope, side) for scope in scopes for side in directions])
     corpus, folder = Corpus(spark, data_dir), output_folder(spark, output_dir)
     dictionaries.enforce(dictionaries.audit_companies(corpus.table("entities")))
-    replace_outlet_lookup(corpus.table("outlets"), folder)
-
-    results = materialize(rankings(run_company_stats(corpus, run), run.grid(spark)))
-    _warn_of_single_sources(results)
-    _file_reports(RANKING_REPORTS.at(spark, folder), results, run)
-    OUTBOX.at(spark, folder).replace_partitions(ranking_posts(results))
+    results, _ = concurrently(
+        spark,
+        lambda: materialize(rankings(run_company_stats(corpus, run), run.grid(spark))),
+        lambda: replace_outlet_lookup(corpus.table("outlets"), folder),
+    )
+    concurrently(
+        spark,
+        lambda: _warn_of_single_sources(results),
+        lambda: _file_reports(RANKING_REPORTS.at(spark, folder), results, run),
+        lambda: OUTBOX.at(spark, folder).replace_partitions(ranking_posts(results)),
+    )
     return ranking_rows(results).drop("as_of")
 
 

@@ -1 +1,2 @@
-SELECT kind, ticker, label, pattern, context_pattern FROM companies
+SELECT *, (SELECT count(*) FROM company_hits h WHERE h.ticker = c.ticker) AS n_hits
+FROM companies c

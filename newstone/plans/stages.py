@@ -11,6 +11,7 @@ from newstone.functions.numbers import mean_tone
 from newstone.operators import articles, coverage, ranking
 from newstone.operators.domains import keep_countries, main_countries
 from newstone.operators.gauge import GAUGE_KEY
+from newstone.operators.groups import with_groups
 from newstone.operators.matching import field_mentions
 from newstone.operators.posts import publishable
 from newstone.operators.ranking import RANKING_KEY
@@ -112,19 +113,22 @@ def hits_per_run(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def company_dictionary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """The ranking dictionary, with the context that each ambiguous name needs."""
-    companies = Corpus(spark, data_dir).companies
-    return companies.select("kind", "ticker", "label", "pattern", "context_pattern")
+    """The ranking dictionary, with the context that each name needs and the hits that it gets."""
+    corpus = Corpus(spark, data_dir)
+    columns = ("kind", "ticker", "label", "pattern", "context_pattern")
+    return _with_hit_counts(corpus, corpus.companies.select(*columns))
 
 
 def leading_companies(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """The index members on the watchlist."""
-    return Corpus(spark, data_dir).leaders
+    """The index members on the watchlist, with the keyword hits that each adds to the gauge."""
+    corpus = Corpus(spark, data_dir)
+    return _with_hit_counts(corpus, corpus.leaders)
 
 
 def keyword_dictionary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """The gauge dictionary: market terms and leading companies."""
-    return Corpus(spark, data_dir).keywords.select("kind", "ticker", "label", "pattern")
+    """The distinct market terms and leading companies of the gauge, with their hits."""
+    corpus = Corpus(spark, data_dir)
+    return _with_hit_counts(corpus, corpus.keywords.select("kind", "ticker", "label", "pattern"))
 
 
 def major_country_domains(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -225,7 +229,7 @@ def coverage_totals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def companies_covered_abroad(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The leading companies that have financial coverage abroad on each day."""
-    covered = coverage.covered_companies(keyword_coverage(spark, data_dir))
+    covered = keyword_coverage(spark, data_dir).where(coverage.is_covered_abroad())
     return covered.select("run_day", "label", "with_filter")
 
 
@@ -242,6 +246,12 @@ def leading_organisations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return coverage.leading_organisations(at_home, corpus.days)
 
 
+def _with_hit_counts(corpus: Corpus, dictionary: DataFrame) -> DataFrame:
+    entries = dictionary.withColumn("entry", F.struct("*"))
+    counts = with_groups(corpus.hits_of(entries), entries, ["entry"]).groupBy("entry")
+    return counts.agg(F.count("tone").alias("n_hits")).select("entry.*", "n_hits")
+
+
 def _company_tones(corpus: Corpus) -> DataFrame:
     return ranking.company_tones(corpus.runs().rankings().assign(corpus.company_hits()))
 

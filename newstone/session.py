@@ -10,7 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+MAX_CONCURRENT_ACTIONS = 8
 
 DEFAULT_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
@@ -32,14 +32,20 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings that every job relies on to a session that somebody else may have made.
 
-    Days and hours are UTC. A skewed join is split even when that costs another shuffle. On a
-    single machine, an unset number of shuffle partitions becomes the number of cores, because
-    streams keep one state store per partition and cannot merge small ones.
+    Days and hours are UTC, and a skewed join is split even when that costs another shuffle.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-    if _is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) is None:
-        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    if _is_local(spark):
+        # Streams cannot merge small partitions, and local files are cheap to list and open.
+        one_machine = {
+            "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+            "spark.sql.files.openCostInBytes": 256 * 1024,
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": 4_096,
+        }
+        for name, value in one_machine.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
     return spark
 
 
@@ -69,7 +75,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time, and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 

@@ -1,6 +1,6 @@
 """The stored tables that more than one job reads or writes."""
 
-from newstone.sources.tables import TableSpec
+from newstone.sources.tables import Layout, TableSpec
 
 _ARTICLE_FACTS = (
     "gkgrecordid string, partition_date date, loaded_at timestamp, record_time timestamp, "
@@ -29,18 +29,18 @@ ARTICLES = TableSpec(
     "articles",
     f"{_ARTICLE_FACTS}, financial boolean, usable boolean, search_text string",
     partition_by=("partition_date",),
-    regroup=False,
+    layout=Layout.AS_IS,
 )
 
 HITS = TableSpec(
     "hits",
     f"dictionary string, label string, ticker string, {_ARTICLE_FACTS}",
     partition_by=("partition_date",),
-    regroup=False,
+    layout=Layout.AS_IS,
 )
 
 OUTLET_LOOKUP = TableSpec(
-    "outlet_lookup", "domain string, countrycode string, cnt bigint", regroup=False
+    "outlet_lookup", "domain string, countrycode string, cnt bigint", layout=Layout.AS_IS
 )
 
 OUTBOX = TableSpec(
@@ -49,6 +49,7 @@ OUTBOX = TableSpec(
     "reason string, post_text string",
     partition_by=("run_tag", "job_type"),
     file_format="json",
+    layout=Layout.ONE_FILE_EACH,
 )
 
 GAUGE_REPORTS = TableSpec(
@@ -58,6 +59,7 @@ GAUGE_REPORTS = TableSpec(
     "per_keyword array<struct<label:string,scope:string,tone_avg:double,n_articles:bigint>>",
     partition_by=("run_tag",),
     file_format="json",
+    layout=Layout.ONE_FILE_EACH,
 )
 
 RANKING_REPORTS = TableSpec(
@@ -67,4 +69,5 @@ RANKING_REPORTS = TableSpec(
     f"top_n {_COMPANIES}, all_companies {_COMPANIES}",
     partition_by=("report",),
     file_format="json",
+    layout=Layout.ONE_FILE_EACH,
 )

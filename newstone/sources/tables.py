@@ -3,27 +3,37 @@
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from enum import Enum, auto
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from newstone.session import concurrently
 from newstone.sources.files import SharedPath
 
 
+class Layout(Enum):
+    """How rows are dealt to the tasks that write them."""
+
+    # No shuffle, for tables that mirror the layout of their input.
+    AS_IS = auto()
+    # Well-sized files: large partitions are split and small ones share a task.
+    BALANCED = auto()
+    # One file per partition, written in parallel. For partitions whose size is bounded.
+    ONE_FILE_EACH = auto()
+
+
 @dataclass(frozen=True)
 class TableSpec:
-    """The name, declared schema and layout of a stored table.
-
-    ``regroup`` shuffles rows into well-sized files first, splitting large partitions and merging
-    small ones. Tables that mirror the layout of their input turn it off and need no shuffle.
-    """
+    """The name, declared schema and layout of a stored table."""
 
     name: str
     schema: str
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
-    regroup: bool = True
+    layout: Layout = Layout.BALANCED
 
     def at(self, spark: SparkSession, folder: str) -> "Table":
         return Table(spark, self, SharedPath(spark, f"{folder.rstrip('/')}/{self.name}"))
@@ -41,10 +51,6 @@ class Table:
     def exists(self) -> bool:
         return self.path.exists()
 
-    def is_complete(self) -> bool:
-        """Whether a ``replace`` has run to its end."""
-        return (self.path / "_SUCCESS").exists()
-
     def partition_values(self) -> list[str]:
         """The stored values of the first partition column, as text."""
         prefix = f"{self.spec.partition_by[0]}="
@@ -65,10 +71,11 @@ class Table:
         touched = [value for (value,) in rows.select(partition).distinct().collect()]
         return self.read().where(partition.isin(touched))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
+    def replace(self, rows: DataFrame, changes: Sequence[str] = ()) -> None:
+        """Make ``rows`` the whole content of the table, and ``changes`` all that it has applied."""
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
         writer.save(str(self.path), mode="overwrite")
+        self._record(changes)
 
     def replace_partitions(self, rows: DataFrame, covering: Iterable[object] = ()) -> None:
         """Replace the partitions for which there are rows and leave the others alone.
@@ -81,10 +88,8 @@ class Table:
         old_files = {folder: (self.path / folder).children() for folder in stored}
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.save(str(self.path), mode="overwrite")
-        for folder, files in old_files.items():
-            if (self.path / folder).children() == files:
-                nothing = self._no_rows().drop(*self.spec.partition_by)
-                nothing.write.save(str(self.path / folder), self.spec.file_format, "overwrite")
+        stale = [name for name, files in old_files.items() if (self.path / name).children() == files]
+        concurrently(self.spark, *[partial(self._empty_partition, folder) for folder in stale])
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet, which also completes a broken append."""
@@ -116,19 +121,29 @@ class Table:
         manifest = json.loads((staged / "_ready").read_text())
         rows = self.spark.read.schema(self.schema).parquet(str(staged))
         self.replace_partitions(rows, manifest["covering"])
-        for change in manifest["changes"]:
-            (self.path / f"_journal/applied/{change}").write_text("")
+        self._record(manifest["changes"])
         (staged / "_ready").move_to(staged / "_published")
 
     def has_applied(self, change: str) -> bool:
-        """Whether a commit has taken the named change into account."""
+        """Whether the table has taken the named change into account."""
         self.recover()
         return (self.path / f"_journal/applied/{change}").exists()
 
+    def _record(self, changes: Sequence[str]) -> None:
+        for change in changes:
+            (self.path / f"_journal/applied/{change}").write_text("")
+
+    def _empty_partition(self, folder: str) -> None:
+        nothing = self._no_rows().drop(*self.spec.partition_by)
+        nothing.write.save(str(self.path / folder), self.spec.file_format, mode="overwrite")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(self.schema.names)
-        if self.spec.regroup:
+        if self.spec.layout is Layout.BALANCED:
             rows = rows.hint("rebalance", *self.spec.partition_by)
+        elif self.spec.layout is Layout.ONE_FILE_EACH:
+            n_tasks = self.spark.sparkContext.defaultParallelism
+            rows = rows.repartition(n_tasks, *self.spec.partition_by)
         writer = rows.write.format(self.spec.file_format).option("ignoreNullFields", False)
         return writer.partitionBy(*self.spec.partition_by)
 

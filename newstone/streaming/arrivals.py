@@ -19,7 +19,7 @@ from newstone.sources.tables import TableSpec
 # How far behind the latest arrival another one may be. It must be positive, because rows that
 # arrived at the same instant can be split over two deliveries.
 DISORDER_SECONDS = 1
-REPLAY_DELIVERY_HOURS = 240
+REPLAY_DELIVERY_HOURS = 14 * 24
 # Later than any record time, which has a four-digit year, and than any window around one.
 END_OF_TIME = 253_500_000_000
 
@@ -46,11 +46,10 @@ class ArrivalClock:
     def __init__(
         self, news: DataFrame, wait_minutes: int = 0, disorder_seconds: int = DISORDER_SECONDS
     ):
-        self.arrivals = news.withWatermark(
-            "loaded_at", f"{wait_minutes * 60 + disorder_seconds} seconds"
-        )
+        self._delay = wait_minutes * 60 + disorder_seconds
+        self._arrivals = news.withWatermark("loaded_at", f"{self._delay} seconds")
         # Besides reporting progress, the metric stops filters from moving ahead of the watermark.
-        counted = self.arrivals.observe("arrivals", F.count("*").alias("n_rows"))
+        counted = self._arrivals.observe("arrivals", F.count("*").alias("n_rows"))
         self.articles = normalise(counted).where(is_usable())
 
     @classmethod
@@ -60,9 +59,15 @@ class ArrivalClock:
         clock.articles = clock.articles.where(~is_late(minutes))
         return clock
 
+    def hours_passed(self) -> DataFrame:
+        """For every arrival, the last full ``hour`` that the clock has passed once it is in."""
+        reading = F.timestamp_add("SECOND", F.lit(-self._delay), "loaded_at")
+        return self._arrivals.select(F.date_trunc("hour", reading).alias("hour"))
+
     def closing_on(self, rows: DataFrame, column: str) -> DataFrame:
         """Make ``column`` the event time, so that groups on it close when the clock passes them."""
-        return rows.drop("loaded_at").withMetadata(column, self.arrivals.schema["loaded_at"].metadata)
+        watermark = self._arrivals.schema["loaded_at"].metadata
+        return rows.drop("loaded_at").withMetadata(column, watermark)
 
 
 def for_each_batch(

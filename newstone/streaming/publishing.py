@@ -1,5 +1,8 @@
 """Publish each scheduled run once, from what had arrived by its time, and never revise it."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,13 +41,12 @@ def start_gauges(
     clock = ArrivalClock(news)
     hits = Matcher(corpus.keywords).hits(clock.articles)
 
-    def publish(batch: DataFrame, _: int) -> None:
-        tones, due = _closed_runs(batch, runs)
+    def publish(tones: DataFrame, due: DataFrame) -> None:
         results = for_display(gauges(tones, due)).select("*", run_tag())
-        LIVE_GAUGES.at(batch.sparkSession, folder).append_new(results, GAUGE_KEY)
+        LIVE_GAUGES.at(corpus.spark, folder).append_new(results, GAUGE_KEY)
 
     sums = _sums_per_run(clock, hits, runs, [*GAUGE_KEY, "label"])
-    return for_each_batch(sums, folder, LIVE_GAUGES.name, publish)
+    return for_each_batch(sums, folder, LIVE_GAUGES.name, partial(_close_runs, runs, publish))
 
 
 def start_rankings(
@@ -55,14 +57,13 @@ def start_rankings(
     clock = ArrivalClock(news)
     hits = corpus.with_domain(Matcher(corpus.companies).hits(clock.articles))
 
-    def publish(batch: DataFrame, _: int) -> None:
-        per_domain, due = _closed_runs(batch, runs)
+    def publish(per_domain: DataFrame, due: DataFrame) -> None:
         stats = company_stats(per_domain).drop("top_domain", "single_source")
         posts = ranking_posts(rankings(stats, due))
-        LIVE_RANKINGS.at(batch.sparkSession, folder).append_new(posts, RANKING_KEY)
+        LIVE_RANKINGS.at(corpus.spark, folder).append_new(posts, RANKING_KEY)
 
     sums = _sums_per_run(clock, hits, runs, [*RANKING_KEY, "label", "domain"])
-    return for_each_batch(sums, folder, LIVE_RANKINGS.name, publish)
+    return for_each_batch(sums, folder, LIVE_RANKINGS.name, partial(_close_runs, runs, publish))
 
 
 def gauge_stream(
@@ -87,13 +88,17 @@ def _sums_per_run(clock: ArrivalClock, hits: DataFrame, runs: Runs, by: list[str
     the time to runs that have no hits and so would emit nothing.
     """
     in_time = runs.assign(hits).where(F.col("loaded_at") <= F.col("as_of")).select(*by, "tone")
-    marks = clock.arrivals.select(F.date_trunc("hour", "loaded_at").alias("as_of"))
+    marks = clock.hours_passed().toDF("as_of")
     rows = in_time.unionByName(marks, allowMissingColumns=True)
     return clock.closing_on(rows, "as_of").groupBy(*by).agg(*tone_sums())
 
 
-def _closed_runs(batch: DataFrame, runs: Runs) -> tuple[DataFrame, DataFrame]:
-    """The sums in a batch of ``_sums_per_run``, and all runs up to the time that it has reached."""
+def _close_runs(
+    runs: Runs, publish: Callable[[DataFrame, DataFrame], None], batch: DataFrame, _batch_id: int
+) -> None:
+    """Offer a batch's sums, with all runs up to the time that it has reached, for publishing."""
     batch = materialize(batch)
-    reached = batch.agg(F.max("as_of")).scalar()
-    return batch.dropna(subset="label"), runs.grid(batch.sparkSession).where(F.col("as_of") <= reached)
+    (reached,) = batch.agg(F.max(F.unix_seconds("as_of"))).first()
+    if reached is not None:
+        due = runs.grid(batch.sparkSession).where(F.unix_seconds("as_of") <= reached)
+        publish(batch.dropna(subset="label"), due)

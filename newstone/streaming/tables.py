@@ -13,14 +13,14 @@ from newstone.functions.numbers import mean_tone, pooled_sums, tone_sums
 from newstone.functions.records import record_day
 from newstone.operators.articles import is_usable, normalise
 from newstone.operators.dictionaries import in_force_at
-from newstone.operators.domains import with_country
+from newstone.operators.groups import salted_join
 from newstone.operators.matching import Matcher
 from newstone.operators.runs import hours_after
 from newstone.session import concurrently, materialize
 from newstone.settings import WINDOW_HOURS
 from newstone.sources import feed
 from newstone.sources.inputs import RECORD_FIELDS, SCHEMAS, DataDir
-from newstone.sources.tables import TableSpec
+from newstone.sources.tables import Layout, TableSpec
 from newstone.streaming.arrivals import for_each_batch, replay
 
 FEED_REPLAY_HOURS = 12
@@ -54,6 +54,7 @@ LIVE_DAILY_TONE = TableSpec(
     "live_daily_tone",
     "record_day date, ticker string, label string, n_articles bigint, tone_sum double",
     partition_by=("record_day",),
+    layout=Layout.ONE_FILE_EACH,
 )
 
 
@@ -76,14 +77,20 @@ def start_feed_hits(lines: DataFrame, corpus: Corpus, folder: str) -> StreamingQ
         )
         seen = SEEN_RECORDS.at(spark, folder).read_partitions_of(offered)
         first = offered.join(seen.where(F.col("batch") < batch_id), "gkgrecordid", "left_anti")
-        hits = corpus.with_domain(matcher.hits(normalise(first).where(is_usable())))
+
+        def located_hits() -> DataFrame:
+            hits = corpus.with_domain(matcher.hits(normalise(first).where(is_usable()))).select(
+                "gkgrecordid", "ticker", "line_id", "record_time", "scope", "tone", "domain"
+            )
+            lookup = corpus.outlet_lookup
+            return salted_join(materialize(hits), lookup, ["domain"], "line_id", how="left")
 
         def store(spec: TableSpec, rows: DataFrame) -> None:
             spec.at(spark, folder).replace_partitions(rows.withColumn("batch", F.lit(batch_id)))
 
         concurrently(
             spark,
-            lambda: store(FEED_HITS, with_country(hits, corpus.outlet_lookup)),
+            lambda: store(FEED_HITS, located_hits()),
             lambda: store(SEEN_RECORDS, first),
             lambda: store(STREAM_QUARANTINE, parsed.where(~feed.is_record())),
         )

@@ -58,6 +58,7 @@ def awkward_tables(seed: int = 0, size: int = 1_500) -> dict[str, list]:
     news = [_article(chance) for _ in range(size)]
     news += chance.choices(news, k=size // 20) + [news[0]] * 30
     news += [row | {"v2tone": f"{chance.randint(-3, 3)}"} for row in chance.sample(news, 30)]
+    news.append(article("Celik,4", v2persons="Ada Yazar,1;Berkan"))
     lines = [_line(chance, line_id, news) for line_id in chance.sample(range(1_000), 200)]
     reviews = [
         (review_id, row["gkgrecordid"] or "none", ticker, chance.choice([True, True, False, None]))

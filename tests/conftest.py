@@ -46,3 +46,9 @@ def inputs(tmp_path_factory) -> Callable[..., str]:
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request) -> str:
+    """Each of the two worlds in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
