@@ -14,7 +14,7 @@ WORD_CHARACTERS = {"ascii": r"\w", "unicode": r"[\p{L}\p{M}\p{Nd}_]"}
 _PLAIN = r"\A(?:[^\\.^$*+?()\[\]{}]++|\\b|\.[?*])*+\z"
 _WILDCARD_OR_BOUNDARY = r"\\b|\.[?*]"
 _UNESCAPED_BOUNDARY = r"(?<!\\)((?:\\\\)*)\\b"
-_BOUNDARY_THEN_WORD = r"\A\\b(\w++)(?![?*+{])"
+_BOUNDARY_THEN_WORD = r"(?<![^|])\\b([\p{L}\d&&[\x00-\uffff]]+)"
 
 
 def is_plain(pattern: Column) -> Column:
@@ -25,14 +25,13 @@ def is_plain(pattern: Column) -> Column:
 def java_regex(pattern: Column, boundaries: str = "ascii") -> Column:
     r"""The pattern for ``regexp_like``, with ``\b`` spelled out and ``.`` stopped by line feeds.
 
-    Java's own ``\b`` changes its meaning between releases, so it is never used. A leading
-    boundary is tested after its word, which lets Java skip through the text to that word.
+    Java's own ``\b`` changes its meaning between releases, so it is never used.
     """
     word = WORD_CHARACTERS[boundaries].replace("\\", "\\\\")
-    linear = F.when(is_plain(pattern), _without_backtracking(pattern)).otherwise(pattern)
-    word_first = F.regexp_replace(linear, _BOUNDARY_THEN_WORD, f"$1(?<!{word}$1)")
     edge = f"$1(?:(?<={word})(?!{word})|(?<!{word})(?={word}))"
-    return F.concat(F.lit("(?d)"), F.regexp_replace(word_first, _UNESCAPED_BOUNDARY, edge))
+    fast = F.when(is_plain(pattern), _words_first(_without_backtracking(pattern)))
+    spelled_out = F.regexp_replace(fast.otherwise(pattern), _UNESCAPED_BOUNDARY, edge)
+    return F.concat(F.lit("(?d)"), spelled_out)
 
 
 def alternatives(pattern: Column, boundaries: str = "ascii") -> Column:
@@ -53,6 +52,11 @@ def without_boundaries(pattern: Column) -> Column:
     return F.regexp_replace(pattern, _UNESCAPED_BOUNDARY, "$1")
 
 
+def _words_first(plain: Column) -> Column:
+    """Test a leading boundary after its word, which rules out most places far more cheaply."""
+    return F.regexp_replace(plain, _BOUNDARY_THEN_WORD, r"$1(?<=\\b$1)")
+
+
 def _without_backtracking(plain: Column) -> Column:
     """Make ``a.*b`` take the earliest ``a`` of each line, then the earliest ``b``, and not retry.
 

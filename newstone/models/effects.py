@@ -11,18 +11,19 @@ from newstone.session import materialize
 from newstone.sources.inputs import DataDir
 
 
-def outlet_adjusted_tone(spark: SparkSession, data_dir: DataDir, *, penalty: float = 5) -> DataFrame:
+def outlet_adjusted_tone(
+    spark: SparkSession, data_dir: DataDir, *, penalty: float = 5
+) -> DataFrame:
     """Separate each company's tone from the slant of the outlets that happen to cover it.
 
     A hit's tone is fitted as the overall mean plus a company effect plus an outlet effect. The
     penalty pulls the effects of rarely seen companies and outlets towards zero.
     """
-    hits = materialize(Corpus(spark, data_dir).company_hits().select("label", "outlet", "tone"))
-    (mean,) = hits.agg(F.avg("tone")).first()
     causes = F.array(F.concat(F.lit("company:"), "label"), F.concat(F.lit("outlet:"), "outlet"))
-    rows = hits.select("tone", (F.col("tone") - mean).alias("target"), causes.alias("features"))
+    hits = Corpus(spark, data_dir).company_hits()
+    observations = hits.select(F.lit("all").alias("period"), causes.alias("features"), "tone")
     kind_and_name = F.split("feature", ":", 2)
-    return ridge_effects(rows, materialize(_plain_means(rows)), penalty).select(
+    return tone_effects(observations, penalty).select(
         kind_and_name[0].alias("kind"),
         kind_and_name[1].alias("name"),
         F.col("n_rows").alias("n_articles"),
@@ -35,21 +36,36 @@ def theme_tone_effects(
     spark: SparkSession, data_dir: DataDir, *, penalty: float = 10, min_rows: int = 5
 ) -> DataFrame:
     """Estimate how much each theme moves an article's tone, given its day and its other themes."""
-    articles = materialize(
-        Corpus(spark, data_dir).usable_articles.select(
-            record_day(), "tone", list_names("v2themes").alias("features")
-        )
-    )
-    moods = articles.groupBy("record_day").agg(F.avg("tone").alias("mood"))
-    # One row per calendar day, however many articles there are.
-    rows = articles.join(F.broadcast(materialize(moods)), "record_day").withColumn(
-        "target", F.col("tone") - F.col("mood")
-    )
-    themes = materialize(_plain_means(articles).where(F.col("n_rows") >= min_rows))
-    return ridge_effects(rows, themes, penalty).withColumnRenamed("feature", "theme")
+    themes = F.sort_array(list_names("v2themes"))
+    articles = Corpus(spark, data_dir).usable_articles
+    observations = articles.select(record_day().alias("period"), themes.alias("features"), "tone")
+    return tone_effects(observations, penalty, min_rows).withColumnRenamed("feature", "theme")
+
 
+def tone_effects(observations: DataFrame, penalty: float, min_rows: int = 1) -> DataFrame:
+    """The ``n_rows``, ``avg_tone`` and ``effect`` of each feature that occurs often enough.
 
-def _plain_means(rows: DataFrame) -> DataFrame:
-    return rows.select(F.explode("features").alias("feature"), "tone").groupBy("feature").agg(
-        F.count("*").alias("n_rows"), F.avg("tone").alias("avg_tone")
+    What the effects explain is an observation's ``tone`` less the mean tone of its ``period``.
+    Observations with the same ``features`` are pooled before anything is fitted.
+    """
+    weight, tone_sum = F.sum("weight"), F.sum("tone_sum")
+    rows = materialize(
+        observations.groupBy("period", "features").agg(
+            F.count("*").alias("weight"), F.sum("tone").alias("tone_sum")
+        )
+    )
+    moods = rows.groupBy("period").agg((tone_sum / weight).alias("mood"))
+    features = materialize(
+        rows.withColumn("feature", F.explode("features"))
+        .groupBy("period", "feature")
+        .agg(weight.alias("weight"), tone_sum.alias("tone_sum"))
+        .join(moods, "period")
+        .groupBy("feature")
+        .agg(
+            weight.alias("n_rows"),
+            (tone_sum / weight).alias("avg_tone"),
+            (tone_sum - F.sum(F.col("weight") * F.col("mood"))).alias("target_sum"),
+        )
+        .where(F.col("n_rows") >= min_rows)
     )
+    return ridge_effects(rows, features, penalty).drop("target_sum")

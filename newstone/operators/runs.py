@@ -61,6 +61,11 @@ class Days:
     def is_empty(self) -> bool:
         return self.first > self.last
 
+    @property
+    def numbers(self) -> tuple[int, int]:
+        """The first and the last day, counted from 1970."""
+        return (self.first - _EPOCH).days, (self.last - _EPOCH).days
+
     def holds(self, day: Column) -> Column:
         return day.between(self.first, self.last)
 
@@ -129,7 +134,8 @@ class Runs:
 
     def grid(self, spark: SparkSession) -> DataFrame:
         """One row per result that is due: ``as_of``, ``job_type``, ``scope`` and ``direction``."""
-        days = spark.range(_day_number(self.days.first), _day_number(self.days.last) + 1, 1, 1)
+        first, last = self.days.numbers
+        days = spark.range(first, last + 1, numPartitions=1)
         as_of = F.timestamp_seconds(F.col("id") * DAY + F.col("second"))
         results = days.select("id", F.inline(self._results(days_ahead=0)))
         return results.select(as_of.alias("as_of"), "job_type", "scope", "direction")
@@ -147,37 +153,33 @@ class Runs:
         rows = rows.where(self._may_see(hours))
         if not misfiled:
             rows = rows.where(self.days.with_days_before(days_ahead).holds(F.col("partition_date")))
-        midnight = F.floor(F.unix_seconds("record_time") / DAY) * DAY
+        as_of = _day_of(F.unix_seconds("record_time")) * DAY + F.col("_run.second")
         return (
             rows.withColumn("_run", F.explode(self._results(days_ahead)))
-            .withColumns({
-                "as_of": F.timestamp_seconds(midnight + F.col("_run.second")),
-                "job_type": F.col("_run.job_type"),
-                "direction": F.col("_run.direction"),
-            })
+            .select(*rows.columns, F.timestamp_seconds(as_of).alias("as_of"), "_run")
             .where(
                 (F.col("_run.scope") == F.col("scope"))
                 & (in_time_span(hours) if misfiled else in_window(hours))
-                & self.days.holds(F.to_date("as_of"))
+                & _day_of(F.unix_seconds("as_of")).between(*self.days.numbers)
             )
-            .drop("_run")
+            .select(*rows.columns, "as_of", "_run.job_type", "_run.direction")
         )
 
     def count_between(self, start: Column, end: Column) -> Column:
         """The number of runs from ``start`` up to but excluding ``end``, both in epoch seconds."""
-        first, after_last = _day_number(self.days.first), _day_number(self.days.last) + 1
+        first, last = self.days.numbers
         count = F.lit(0).cast("bigint")
         for slot in self.slots:
             from_day = F.greatest(F.ceil((start - slot.second) / DAY), F.lit(first))
-            until_day = F.least(F.ceil((end - slot.second) / DAY), F.lit(after_last))
+            until_day = F.least(F.ceil((end - slot.second) / DAY), F.lit(last + 1))
             count += F.greatest(until_day - from_day, F.lit(0))
         return count
 
     def _may_see(self, hours: int) -> Column:
         """A test on the article alone, which Spark moves ahead of the costly matching."""
         seconds = [slot.second for slot in self.slots] or [0]
-        earliest = _day_number(self.days.first) * DAY + min(seconds) - hours * HOUR
-        latest = _day_number(self.days.last) * DAY + max(seconds)
+        first, last = self.days.numbers
+        earliest, latest = first * DAY + min(seconds) - hours * HOUR, last * DAY + max(seconds)
         scopes = {scope for slot in self.slots for scope, _ in JOB_RESULTS[slot.job_type]}
         in_time = F.unix_seconds("record_time").between(earliest, latest)
         return F.col("scope").isin(sorted(scopes)) & in_time
@@ -205,9 +207,11 @@ def in_time_span(hours: Column | int = WINDOW_HOURS) -> Column:
 
 def in_window(hours: Column | int = WINDOW_HOURS) -> Column:
     """Whether a row is in the time span of ``as_of`` and filed under a day that the span touches."""
-    first_day = F.to_date(hours_after("as_of", -hours))
-    return in_time_span(hours) & F.col("partition_date").between(first_day, F.to_date("as_of"))
+    end = F.unix_seconds("as_of")
+    touched = F.unix_date("partition_date").between(_day_of(end - hours * HOUR), _day_of(end))
+    return in_time_span(hours) & touched
 
 
-def _day_number(day: date) -> int:
-    return (day - _EPOCH).days
+def _day_of(seconds: Column) -> Column:
+    """The number of a UTC day. Arithmetic is several times cheaper than a cast through a zone."""
+    return F.floor(seconds / DAY)

@@ -8,7 +8,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from newstone.corpus import Corpus
 from newstone.models import articles, linear
@@ -88,10 +87,16 @@ def test_theme_effects_are_the_ridge_solution(spark, data_dir):
 @pytest.mark.parametrize("max_dense", [100, 2], ids=["one vector", "joins"])
 def test_both_ridge_strategies_reach_the_minimum(spark, max_dense):
     cases = [(3.0, ["a", "b"])] * 4 + [(-2.0, ["b", "c", "ignored"]), (1.0, ["c"]), (5.0, [])]
-    table = spark.createDataFrame(cases, "target double, features array<string>")
-    features = spark.range(1).select(F.explode(F.lit(["a", "b", "c"])).alias("feature"))
+    table = spark.createDataFrame(
+        [(4, ["a", "b"]), (1, ["b", "c", "ignored"]), (1, ["c"]), (1, [])],
+        "weight long, features array<string>",
+    )
+    features = spark.createDataFrame(
+        [("a", 4, 12.0), ("b", 5, 10.0), ("c", 2, -1.0)],
+        "feature string, n_rows long, target_sum double",
+    )
     expected = exact_ridge([(target, set(names) - {"ignored"}) for target, names in cases], 2)
-    found = dict(rows(ridge_effects(table, features, 2, max_dense=max_dense)))
+    found = dict(rows(ridge_effects(table, features, 2, max_dense=max_dense), "feature", "effect"))
     assert found == pytest.approx(expected, abs=0.001)
 
 
