@@ -3,7 +3,7 @@
 import math
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newstone.corpus import Corpus
@@ -16,7 +16,9 @@ from newstone.session import materialize
 from newstone.sources.inputs import DataDir
 
 
-def company_co_mentions(spark: SparkSession, data_dir: DataDir, *, min_shared: int = 2) -> DataFrame:
+def company_co_mentions(
+    spark: SparkSession, data_dir: DataDir, *, min_shared: int = 2
+) -> DataFrame:
     """Find the companies that appear in the same articles, with their joint tone and lift.
 
     Articles with the same set of companies are pooled first. Partners are then listed within

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newstone.corpus import Corpus
+from newstone.functions.literals import single_row
 from newstone.functions.text import list_names, lowered
 from newstone.operators.articles import keep_scopes, tone_within
 from newstone.operators.groups import first_per_group, with_groups
@@ -32,7 +33,8 @@ def filter_funnel(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         "n_financial": F.col("financial"),
     }
     survivors = corpus.articles.withColumns(dict(zip(layers, accumulate(layers.values(), and_))))
-    searched = survivors.withColumn("search_text", F.when(F.col("n_financial"), F.col("search_text")))
+    text = F.when(F.col("n_financial"), F.col("search_text"))
+    searched = survivors.withColumn("search_text", text)
     return (
         Matcher(corpus.companies).annotate(searched)
         .fillna({"scope": NO_SCOPE})
@@ -67,7 +69,7 @@ def theme_term_attribution(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         .withColumn("term", F.explode("terms"))
         .select("term", F.size("terms").alias("n_terms"), starts_a_word.alias("starts_a_word"))
     )
-    listed = spark.range(1).select(F.explode(terms).alias("term"))
+    listed = single_row(spark).select(F.explode(terms).alias("term"))
     counts = with_groups(admissions, listed, ["term"]).groupBy("term").agg(
         F.count("n_terms").alias("n_rows"),
         F.count_if(F.col("n_terms") == 1).alias("n_sole"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newstone.corpus import Corpus
+from newstone.functions.literals import single_row
 from newstone.functions.numbers import mean_tone, pooled_sums, varies
 from newstone.functions.records import record_hour
 from newstone.operators.bootstrap import gauge_intervals
@@ -32,13 +33,13 @@ def outlet_influence(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         own.groupBy(*GAUGE_KEY, "label")
         .agg(*pooled_sums())
         .withColumn("mean", F.when(F.col("n_articles") >= MIN_KEYWORD_ARTICLES, mean_tone()))
-        .withColumns({"sum_of_means": F.sum("mean").over(run), "n_means": F.count("mean").over(run)})
+        .withColumn("sum_of_means", F.sum("mean").over(run))
+        .withColumn("n_means", F.count("mean").over(run))
         .withColumnsRenamed({"n_articles": "n_all", "tone_sum": "sum_all"})
     )
     n_others = F.col("n_all") - F.col("n_articles")
-    mean_of_others = F.when(
-        n_others >= MIN_KEYWORD_ARTICLES, F.try_divide(F.col("sum_all") - F.col("tone_sum"), n_others)
-    )
+    sum_others = F.col("sum_all") - F.col("tone_sum")
+    mean_of_others = F.when(n_others >= MIN_KEYWORD_ARTICLES, F.try_divide(sum_others, n_others))
     n_left = F.max("n_means") - F.count("mean") + F.count(mean_of_others)
     sum_left = F.max("sum_of_means") + F.sum(F.zeroifnull(mean_of_others) - F.zeroifnull("mean"))
     return own.join(keywords, [*GAUGE_KEY, "label"]).groupBy(*GAUGE_KEY, "outlet").agg(
@@ -96,14 +97,18 @@ def scope_lead_lag(spark: SparkSession, data_dir: DataDir, *, max_lag: int = 12)
         .agg(F.avg(tone).alias("tone"))
         .select("*", lags)
         .groupBy("lag_hours", hour_abroad.alias("hour_abroad"))
-        .agg(F.max(F.when(at_home, tone)).alias("home"), F.max(F.when(~at_home, tone)).alias("abroad"))
+        .agg(
+            F.max(F.when(at_home, tone)).alias("home"),
+            F.max(F.when(~at_home, tone)).alias("abroad"),
+        )
         .dropna()
     )
     defined = (F.count("home") >= MIN_CORRELATED_HOURS) & varies("home") & varies("abroad")
     pearson = F.try_divide(
         F.covar_pop("home", "abroad"), F.stddev_pop("home") * F.stddev_pop("abroad")
     )
-    return with_groups(pairs, spark.range(1).select(lags), ["lag_hours"]).groupBy("lag_hours").agg(
+    every_lag = single_row(spark).select(lags)
+    return with_groups(pairs, every_lag, ["lag_hours"]).groupBy("lag_hours").agg(
         F.count("home").alias("n_pairs"), F.when(defined, pearson).alias("correlation")
     )
 

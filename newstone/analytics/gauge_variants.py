@@ -74,7 +74,9 @@ def gauge_parameter_sweep(
     hits = runs.assign(Matcher(corpus.keywords).hits(articles), max(window_hours))
     shortest = F.coalesce(*[F.when(in_window(hours), hours) for hours in sorted(window_hours)])
     tightest = F.coalesce(*[F.when(tone_within(limit), limit) for limit in sorted(tone_limits)])
-    pools = hits.groupBy(*GAUGE_KEY, "label", shortest.alias("shortest"), tightest.alias("tightest"))
+    pools = hits.groupBy(
+        *GAUGE_KEY, "label", shortest.alias("shortest"), tightest.alias("tightest")
+    )
 
     def each(values: Sequence[int]) -> Column:
         return F.explode(F.lit(sorted(set(values))))

@@ -42,10 +42,13 @@ def feed_gaps(spark: SparkSession, data_dir: DataDir, *, slot_minutes: int = 15)
     corpus = Corpus(spark, data_dir)
     width = slot_minutes * 60
     slot_start = F.floor(F.unix_seconds("record_time") / width) * width
-    filled = keep_scopes(corpus.articles).select("scope", slot_start.alias("end")).distinct().dropna()
+    slots = keep_scopes(corpus.articles).select("scope", slot_start.alias("end"))
+    in_time = Window.partitionBy("scope").orderBy("end")
     start, end = F.col("start"), F.col("end")
     return (
-        filled.withColumn("start", F.lag(end).over(Window.partitionBy("scope").orderBy(end)) + width)
+        slots.distinct()
+        .dropna()
+        .withColumn("start", F.lag(end).over(in_time) + width)
         .where(start < end)
         .select(
             "scope",

@@ -80,10 +80,11 @@ def rank_movement(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     corpus = Corpus(spark, data_dir)
     runs = corpus.runs().rankings()
     series = ["scope", "direction", "label", F.hour("as_of")]
+    within_stay = Window.partitionBy(*series, "stay").orderBy("as_of")
     places = (
         top_companies(company_tones(runs.assign(corpus.company_hits())))
         .withColumn("stay", stretch_id(F.unix_date(F.to_date("as_of")), series))
-        .withColumn("streak", F.row_number().over(Window.partitionBy(*series, "stay").orderBy("as_of")))
+        .withColumn("streak", F.row_number().over(within_stay))
     )
     today = F.col("age") == 0
     compared = (

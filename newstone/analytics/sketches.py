@@ -57,7 +57,8 @@ def approx_company_reach(
 def rolling_reach(summaries: DataFrame, span_days: int) -> DataFrame:
     """Merge stored daily summaries over the ``span_days`` that end on each ``record_day``."""
     span_ends = F.sequence("record_day", F.date_add("record_day", span_days - 1))
-    return summaries.withColumn("record_day", F.explode(span_ends)).groupBy("label", "record_day").agg(
+    in_spans = summaries.withColumn("record_day", F.explode(span_ends))
+    return in_spans.groupBy("label", "record_day").agg(
         F.sum("n_articles").alias("n_articles"),
         F.hll_sketch_estimate(F.hll_union_agg("domains")).alias("approx_domains"),
         F.hll_sketch_estimate(F.hll_union_agg("urls")).alias("approx_urls"),
@@ -76,9 +77,8 @@ def approx_tone_quantiles(
         F.count("*").alias("n_rows"),
         F.count_if(~tone_within()).alias("n_extreme"),
     )
-    return groups.select(
-        "partition_date", "scope", F.inline(F.arrays_zip("pct", "tone_value")), "n_rows", "n_extreme"
-    )
+    percentiles = F.inline(F.arrays_zip("pct", "tone_value"))
+    return groups.select("partition_date", "scope", percentiles, "n_rows", "n_extreme")
 
 
 def approx_frequent_names(

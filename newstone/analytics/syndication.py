@@ -12,7 +12,9 @@ from newstone.settings import ABROAD
 from newstone.sources.inputs import DataDir
 
 
-def syndication_spread(spark: SparkSession, data_dir: DataDir, *, min_outlets: int = 3) -> DataFrame:
+def syndication_spread(
+    spark: SparkSession, data_dir: DataDir, *, min_outlets: int = 3
+) -> DataFrame:
     """Trace each company story that several outlets carried under the same title.
 
     Gives who had it first, when half of its outlets had it, and how far its tone varied.

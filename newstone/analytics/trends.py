@@ -64,7 +64,8 @@ def company_daily_trend(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
     on_news_days = F.when(has_news, F.try_divide(decayed("tone_sum"), decayed("n_articles")))
     n_week = F.sum("n_articles").over(week)
-    return daily.withColumn("earlier", earlier.over(series.rangeBetween(-DECAY_HORIZON_DAYS, 0))).select(
+    horizon = series.rangeBetween(-DECAY_HORIZON_DAYS, 0)
+    return daily.withColumn("earlier", earlier.over(horizon)).select(
         *by,
         "n_articles",
         mean_tone().alias("avg_tone"),
@@ -80,7 +81,8 @@ def tone_anomalies(spark: SparkSession, data_dir: DataDir, *, min_z: float = 2.0
     Days with a single hit have no tone, and a day needs three such earlier tones to be scored.
     """
     daily = company_tones(Corpus(spark, data_dir).company_hits(), [record_day()]).where(qualifies())
-    week = Window.partitionBy("label").orderBy(F.unix_date("record_day")).rangeBetween(-WEEK_DAYS, -1)
+    series = Window.partitionBy("label").orderBy(F.unix_date("record_day"))
+    week = series.rangeBetween(-WEEK_DAYS, -1)
     tone = F.col("avg_tone")
     mean, spread = F.avg(tone).over(week), F.stddev_samp(tone).over(week)
     z_score = F.when(
@@ -102,7 +104,7 @@ def tone_anomalies(spark: SparkSession, data_dir: DataDir, *, min_z: float = 2.0
 def news_bursts(
     spark: SparkSession, data_dir: DataDir, *, min_articles: int = 3, factor: int = 3
 ) -> DataFrame:
-    """Find the stretches of hours in which a company has ``factor`` times its usual share of hits."""
+    """Find the stretches of hours in which a company has many times its usual share of hits."""
     hits = Corpus(spark, data_dir).company_hits()
     hourly = materialize(hits.groupBy("label", record_hour()).agg(*tone_sums()))
     n_here = F.col("n_articles")

@@ -2,7 +2,7 @@
 
 import json
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -13,3 +13,8 @@ EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 def constant(values: list, data_type: DataType | str) -> Column:
     """An array literal that Spark folds once, far cheaper to build than one per element."""
     return F.from_json(F.lit(json.dumps(values)), data_type, EXACT_JSON)
+
+
+def single_row(spark: SparkSession) -> DataFrame:
+    """One row to select literals from, in one partition and without a trip through Python."""
+    return spark.range(1, numPartitions=1)

@@ -44,7 +44,8 @@ def alternatives(pattern: Column, boundaries: str = "ascii") -> Column:
         regex = F.when(~literal, java_regex(alternative, boundaries))
         return F.struct(anchor.alias("anchor"), regex.alias("regex"))
 
-    return F.transform(F.when(~plain, F.array(pattern)).otherwise(F.split(pattern, r"\|")), describe)
+    spellings = F.when(~plain, F.array(pattern)).otherwise(F.split(pattern, r"\|"))
+    return F.transform(spellings, describe)
 
 
 def without_boundaries(pattern: Column) -> Column:

@@ -1,5 +1,6 @@
 """What the raw fields of an article say about its time, tone, scope, host and subject."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -25,7 +26,8 @@ def record_time(record_id: Column | str) -> Column:
 def tone(scores: Column | str) -> Column:
     """The first of the comma-separated scores; null unless it is a finite decimal number."""
     value = F.regexp_extract(scores, _LEADING_NUMBER, 1).try_cast("double")
-    return F.when(F.abs(value) < float("inf"), value)
+    # The remainder leaves a finite number as it is and turns an overflow into NaN.
+    return F.nanvl(value % math.inf, F.lit(None).cast("double"))
 
 
 def scope(outlet: Column, home_suffix: str = HOME_SUFFIX) -> Column:
@@ -39,9 +41,9 @@ def host(url: Column | str) -> Column:
     return null_if_empty(F.regexp_extract(lowered(F.trim(url)), _URL_HOST, 1))
 
 
-def is_financial(themes: Column | str, terms: Sequence[str] = THEME_TERMS) -> Column:
+def is_financial(themes: Column, terms: Sequence[str] = THEME_TERMS) -> Column:
     """Whether the themes contain a financial term anywhere, even inside another word."""
-    return contains_any(lowered(themes), terms)
+    return contains_any(themes, terms)
 
 
 def is_late(minutes: int = LATE_AFTER_MINUTES) -> Column:

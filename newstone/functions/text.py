@@ -12,7 +12,11 @@ from newstone.settings import SEARCHED_FIELDS
 def lowered(text: Column | str) -> Column:
     """Lower case in which both ``İ`` and ``I`` give a plain ``i``, whatever the JVM's locale."""
     plain = F.lit("i")
-    return F.lower(F.replace(F.replace(text, F.lit("İ"), plain), F.lit("I"), plain))
+    undotted = F.replace(text, F.lit("İ"), plain)
+    # Spark settles this test while planning, so only a Turkish JVM pays for the second pass.
+    keeps_the_dot = F.lower(F.lit("IŞ")) == "iş"
+    without_capital_i = F.replace(undotted, F.lit("I"), plain)
+    return F.lower(F.when(keeps_the_dot, undotted).otherwise(without_capital_i))
 
 
 def joined_text(fields: Sequence[str] = SEARCHED_FIELDS) -> Column:
@@ -21,8 +25,15 @@ def joined_text(fields: Sequence[str] = SEARCHED_FIELDS) -> Column:
 
 
 def contains_any(text: Column, terms: Sequence[str]) -> Column:
-    """Whether any term occurs anywhere in the text; false for a null text."""
-    return F.coalesce(text.rlike("|".join(map(re.escape, terms)) or "(?!)"), F.lit(False))
+    """Whether any term occurs anywhere in the lowered text; false for a null text.
+
+    This runs on every article. ASCII text needs no lowering, and a look at three letters rules
+    out most places before the terms are tried one by one.
+    """
+    openings = "".join(f"[{re.escape(''.join(sorted(set(nth))))}]" for nth in list(zip(*terms))[:3])
+    regex = f"(?i)(?={openings})(?:{'|'.join(map(re.escape, terms)) or '(?!)'})"
+    searched = F.when(F.octet_length(text) == F.length(text), text).otherwise(lowered(text))
+    return F.coalesce(searched.rlike(regex), F.lit(False))
 
 
 def list_names(items: Column | str) -> Column:

@@ -41,7 +41,7 @@ def financial_relevance_model(
         _wording_tokens().alias("tokens"), F.col("financial").alias("target")
     )
     model = linear.train_classifier(examples, penalty)
-    linear.save_model(model, output_folder(spark, output_dir), RELEVANCE_MODEL)
+    linear.save_model(spark, model, output_folder(spark, output_dir), RELEVANCE_MODEL)
     scored = score_relevance(model, articles.where(~earlier))
     return scored.select("gkgrecordid", "financial", "probability")
 
@@ -66,7 +66,7 @@ def missing_tone_model(
         _tone_tokens().alias("tokens"), F.col("tone").alias("target")
     )
     model = linear.train_regressor(examples, penalty)
-    linear.save_model(model, output_folder(spark, output_dir), TONE_MODEL)
+    linear.save_model(spark, model, output_folder(spark, output_dir), TONE_MODEL)
     wanted = articles.where(F.col("tone").isNull() | (tone_within() & held_out))
     return estimate_tone(model, wanted).select("gkgrecordid", "tone", "predicted_tone")
 

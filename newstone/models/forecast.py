@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newstone.corpus import Corpus
-from newstone.functions.literals import constant
+from newstone.functions.literals import constant, single_row
 from newstone.functions.numbers import mean_tone, tone_sums
 from newstone.functions.records import record_day
 from newstone.operators.ranking import qualifies
@@ -49,7 +49,8 @@ def company_tone_forecast(
         hits.groupBy("label", record_day())
         .agg(*tone_sums())
         .withColumn("actual", mean_tone() - market_tone)
-        .withColumns({"naive": F.lag("actual").over(series), "x": F.array(*map(shrunk_mean, LOOKBACKS))})
+        .withColumn("naive", F.lag("actual").over(series))
+        .withColumn("x", F.array(*map(shrunk_mean, LOOKBACKS)))
         .where(qualifies() & F.col("naive").isNotNull())
     )
     x = [F.col("x")[index] for index in range(len(LOOKBACKS))]
@@ -64,7 +65,7 @@ def company_tone_forecast(
     forecast = sum(value * F.col("weights")[index] for index, value in enumerate(x))
     return (
         cases.where(F.col("record_day") >= first_day)
-        .join(spark.range(1).select(F.inline(weights)), "record_day")
+        .join(single_row(spark).select(F.inline(weights)), "record_day")
         .select("label", "record_day", "actual", "naive", forecast.alias("forecast"))
     )
 
@@ -75,6 +76,7 @@ def _walk_forward(daily_moments: Sequence[Row], penalty: float) -> list[dict]:
     xx, xy = penalty * np.eye(size), np.full(size, penalty / size)
     fitted = []
     for day in daily_moments:
-        fitted.append({"record_day": str(day.record_day), "weights": np.linalg.solve(xx, xy).tolist()})
+        weights = np.linalg.solve(xx, xy)
+        fitted.append({"record_day": str(day.record_day), "weights": weights.tolist()})
         xx, xy = xx + day.xx, xy + day.xy
     return fitted

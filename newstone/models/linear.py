@@ -5,10 +5,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newstone.functions.literals import single_row
 from newstone.session import materialize
+from newstone.sources.files import SharedPath
 
 HASHED_FEATURES = 2**16
 MAX_ITERATIONS = 25
@@ -23,7 +25,8 @@ def tagged(tag: str, values: Column) -> Column:
 
 def facts(**values: Column) -> Column:
     """One ``name=value`` token for each single value; a null gives the bare name."""
-    return F.array(*[F.concat_ws("=", F.lit(tag), value.cast("string")) for tag, value in values.items()])
+    tokens = [F.concat_ws("=", F.lit(tag), value.cast("string")) for tag, value in values.items()]
+    return F.array(*tokens)
 
 
 def train_classifier(examples: DataFrame, penalty: float) -> PipelineModel:
@@ -55,9 +58,9 @@ def with_prediction(model: Model, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select(*rows.columns, prediction.alias("prediction"))
 
 
-def save_model(model: PipelineModel, folder: str, name: str) -> None:
+def save_model(spark: SparkSession, model: PipelineModel, folder: str, name: str) -> None:
     """Store a model under its name, replacing the one trained before."""
-    model.write().overwrite().save(f"{folder}/models/{name}")
+    model.write().overwrite().save(SharedPath(spark, f"{folder}/models/{name}").claim())
 
 
 def load_model(folder: str, name: str) -> PipelineModel:
@@ -66,7 +69,7 @@ def load_model(folder: str, name: str) -> PipelineModel:
 
 
 def _with_blank_examples(examples: DataFrame, targets: list[float]) -> DataFrame:
-    blank = examples.sparkSession.range(1, numPartitions=1).select(F.array(), F.explode(F.lit(targets)))
+    blank = single_row(examples.sparkSession).select(F.array(), F.explode(F.lit(targets)))
     return materialize(examples.select("tokens", F.col("target").cast("double"))).union(blank)
 
 

@@ -3,7 +3,6 @@
 import logging
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,7 +49,7 @@ def mention_disambiguation_model(
     earlier = F.col("record_time") < training_end
     examples = mentions.where(earlier).select("tokens", F.col("verdict").alias("target")).dropna()
     model = linear.train_classifier(examples, penalty)
-    linear.save_model(model, folder, MENTION_MODEL)
+    linear.save_model(spark, model, folder, MENTION_MODEL)
 
     scored = linear.with_probability(model, mentions.where(~earlier))
     quality = MENTION_QUALITY.at(spark, folder)
@@ -67,7 +66,12 @@ def describe_mentions(articles: DataFrame, ambiguous: DataFrame) -> DataFrame:
     themes = list_names(lowered("v2themes"))
     families = F.transform(themes, lambda theme: F.substring_index(theme, "_", 1))
     tokens = F.concat(
-        linear.facts(**{name: F.col(name) for name in ("ticker", "confirmed", "financial", "scope")}),
+        linear.facts(
+            ticker=F.col("ticker"),
+            confirmed=F.col("confirmed"),
+            financial=F.col("financial"),
+            scope=F.col("scope"),
+        ),
         linear.tagged("theme", themes),
         linear.tagged("family", families),
         linear.tagged("word", words("title")),

@@ -4,10 +4,11 @@ from functools import partial, reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newstone.corpus import Corpus
+from newstone.functions.numbers import total
 from newstone.models.linear import MAX_ITERATIONS, with_probability
 from newstone.operators.domains import with_country
 from newstone.session import concurrently, materialize
@@ -23,18 +24,18 @@ def domestic_outlet_model(
 ) -> DataFrame:
     """Estimate from its articles how likely each domain without the home ending is domestic.
 
-    The traits of a domain are the shares of its articles that were translated, that use home
-    letters in the title or in names, and that are financial. Domains are dealt into folds, and
-    each is scored by a model of the other folds, so its own lookup entry never plays a part.
+    The traits of a domain are the share of its articles that were translated, and the shares of
+    words with home letters in its titles and in the names of persons and organisations. Domains
+    are dealt into folds, and each is scored by a model of the other folds, so its own lookup entry
+    never plays a part.
     """
     corpus = Corpus(spark, data_dir)
     signs = [
-        F.col("gkgrecordid").contains("-T"),
-        *[F.col(field).rlike(HOME_LETTERS) for field in ("title", "v2persons", "v2organizations")],
-        F.col("financial"),
+        F.col("gkgrecordid").contains("-T").cast("double"),
+        *[_home_word_share(field) for field in ("title", "v2persons", "v2organizations")],
     ]
-    # Counting one article more on either side keeps small domains away from 0 and 1.
-    traits = F.array(*[(F.count_if(sign) + 1) / (F.count(sign) + 2) for sign in signs])
+    # One undecided article more keeps the traits of small domains away from 0 and 1.
+    traits = F.array(*[(total(sign) + 0.5) / (F.count(sign) + 1) for sign in signs])
     profiles = (
         corpus.with_domain(corpus.articles)
         .groupBy("domain")
@@ -60,3 +61,8 @@ def domestic_outlet_model(
 
     scored = concurrently(spark, *[partial(score, fold) for fold in range(folds)])
     return reduce(DataFrame.union, scored).select("domain", "n_rows", "is_domestic", "probability")
+
+
+def _home_word_share(field: str) -> Column:
+    n_home_words = F.regexp_count(field, F.lit(rf"{HOME_LETTERS}\p{{L}}*"))
+    return F.try_divide(n_home_words, F.regexp_count(field, F.lit(r"\p{L}+")))

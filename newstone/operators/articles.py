@@ -34,7 +34,7 @@ def normalise(
         "record_time": records.record_time("gkgrecordid"),
         "scope": records.scope(F.col("sourcecommonname"), home_suffix),
         "tone": tone,
-        "financial": records.is_financial("v2themes", theme_terms),
+        "financial": records.is_financial(F.col("v2themes"), theme_terms),
         "title": page_title("extras"),
         "search_text": joined_text(searched_fields),
     })

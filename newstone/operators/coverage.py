@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newstone.functions.literals import single_row
 from newstone.functions.numbers import total
 from newstone.functions.text import first_item
 from newstone.operators.articles import keep_financial, keep_scopes
@@ -63,7 +64,7 @@ def financial_counts(articles: DataFrame, days: Days, scopes: Sequence[str] = SC
     """The number of financial articles per day and scope, whatever they mention."""
     by = ["run_day", "scope"]
     daily = keep_financial(keep_scopes(articles, scopes)).groupBy("partition_date", "scope").count()
-    listed = articles.sparkSession.range(1).select(days.each().alias("run_day"))
+    listed = single_row(articles.sparkSession).select(days.each().alias("run_day"))
     listed = listed.withColumn("scope", F.explode(F.lit(list(scopes))))
     return with_groups(days.assign(daily), listed, by).groupBy(*by).agg(
         total("count").alias("n_articles")

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newstone.functions.literals import single_row
 from newstone.functions.numbers import total
 from newstone.functions.patterns import is_plain, java_regex
 from newstone.functions.text import lowered
@@ -73,7 +74,7 @@ def without_broken_patterns(dictionary: DataFrame) -> DataFrame:
     for label, pattern in unusual.toLocalIterator():
         trial = F.regexp_like(F.lit(""), java_regex(F.lit(pattern)))
         try:
-            dictionary.sparkSession.range(1).select(trial).collect()
+            single_row(dictionary.sparkSession).select(trial).collect()
         except PySparkException:
             log.warning("Skipping keyword %r: its pattern %r cannot be evaluated", label, pattern)
             broken.append(pattern)

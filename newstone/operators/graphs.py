@@ -91,7 +91,9 @@ class CoMentions:
                     F.collect_set("salt").alias("salts"),
                     (base + damping * F.sum("inflow")).alias("implied"),
                 )
-                .withColumns({"score": previous + momentum * (implied - previous), "previous": score})
+                .withColumns(
+                    {"score": previous + momentum * (implied - previous), "previous": score}
+                )
             )
             momentum = 1 / (1 - damping**2 * (2 if step == 1 else momentum) / 4)
             if step % STEPS_PER_CHECKPOINT == 0:
@@ -166,10 +168,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(links.select("a", "b").union(links.select("b", "a")))
     components = None
     for step in count():
-        def luck(column: str) -> Column:
-            return F.struct(F.xxhash64(F.lit(step), column).alias("hash"), F.col(column).alias("node"))
-
-        merged_into = F.min(F.least(luck("a"), luck("b")))["node"]
+        merged_into = F.min(F.least(_shuffled("a", step), _shuffled("b", step)))["node"]
         merges = materialize(links.groupBy("a").agg(merged_into).toDF("node", "component"))
         components = merges if components is None else _rename(components, "component", merges)
         links = _rename(_rename(links, "a", merges).distinct(), "b", merges)
@@ -178,6 +177,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             return components
 
 
+def _shuffled(node: str, step: int) -> Column:
+    """A key that puts nodes in a different random order at every step."""
+    return F.struct(F.xxhash64(F.lit(step), node).alias("hash"), F.col(node).alias("node"))
+
+
 def _rename(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     joined = rows.join(merges.toDF(column, "merged"), column, "left")
     return joined.withColumn(column, F.coalesce("merged", column)).select(rows.columns)

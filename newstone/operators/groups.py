@@ -95,7 +95,8 @@ def middle_values(
     ]
 
     def narrow(ranges: DataFrame, bin_of_value: Column) -> DataFrame:
-        before = F.sum("weight").over(Window.partitionBy(*by, "side").orderBy("bin")) - F.col("weight")
+        in_order = Window.partitionBy(*by, "side").orderBy("bin")
+        before = F.sum("weight").over(in_order) - F.col("weight")
         return (
             salted_join(values, ranges.drop("weight"), by, spread_by="value")
             .where(F.col("value").between(F.col("low"), F.col("high")))

@@ -108,7 +108,7 @@ class Matcher:
             )
             .agg(F.count("*").cast("int").alias("copies"))
             .select(F.struct("*").alias("rule"), F.inline(alternatives(F.col("pattern"))))
-            .select("rule", F.substring(F.col("anchor").cast("binary"), 1, GRAM_BYTES).alias("gram"))
+            .select("rule", F.col("anchor").cast("binary").substr(1, GRAM_BYTES).alias("gram"))
         )
         widths = [width for (width,) in rules.select(F.length("gram")).distinct().collect()]
         keyed = rows.withColumn("_text_key", F.sha2(F.col(text), 256))
@@ -180,7 +180,7 @@ def _number_spellings(
     confirming = [spelling for rule in rules for spelling in rule.contexts or ()]
     spellings = list(dict.fromkeys([*named_by, *confirming]))
     number = {spelling: position for position, spelling in enumerate(spellings)}
-    contexts = [rule.contexts and [number[spelling] for spelling in rule.contexts] for rule in rules]
+    contexts = [rule.contexts and [number[found] for found in rule.contexts] for rule in rules]
     return spellings, [named_by[spelling] for spelling in spellings], contexts
 
 

@@ -28,7 +28,7 @@ def ridge_effects(
     tolerance: float = 0.001,
     max_dense: int = MAX_DENSE_FEATURES,
 ) -> DataFrame:
-    """``features`` with the ``effect`` that minimises squared errors plus penalised squared effects.
+    """``features`` with the ``effect`` that minimises squared errors plus penalised squares.
 
     A row lists its distinct ``features`` and stands for ``weight`` equal observations. The second
     table has each ``feature`` that is to be fitted, with the number ``n_rows`` and the summed
@@ -56,15 +56,15 @@ def _solve_with_vectors(
             columns = pc.index_in(batch["features"].flatten(), names)
             owners = pc.list_parent_indices(batch["features"]).filter(columns.is_valid())
             block = {"owners": owners, "columns": columns.drop_null(), "weights": batch["weight"]}
-            yield pa.record_batch(
-                {part: [values.to_numpy().astype(np.int64).tobytes()] for part, values in block.items()}
-            )
+            yield pa.record_batch({
+                name: [part.to_numpy().astype(np.int64).tobytes()] for name, part in block.items()
+            })
 
     def respond(direction: np.ndarray) -> np.ndarray:
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros(len(direction))
             for block in (block for batch in batches for block in batch.to_pylist()):
-                owners, columns, weights = (np.frombuffer(part, np.int64) for part in block.values())
+                owners, columns, weights = (np.frombuffer(raw, np.int64) for raw in block.values())
                 fitted = weights * np.bincount(owners, direction[columns], len(weights))
                 sums += np.bincount(columns, fitted[owners], len(sums))
             yield pa.record_batch({"column": np.flatnonzero(sums), "sum": sums[sums != 0]})

@@ -78,7 +78,7 @@ class Days:
         return F.explode(F.array().cast("array<date>") if self.is_empty else days)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Copy each row to the ``run_day``s that read it: the day it is filed under and the next."""
+        """Copy each row to each ``run_day`` that reads it: its own partition date and the next."""
         filed = F.col("partition_date")
         return (
             rows.where(self.with_days_before(1).holds(filed))
@@ -104,8 +104,8 @@ class Runs:
     @classmethod
     def scheduled(cls, schedule: DataFrame, days: Days) -> "Runs":
         """The runs of a posting schedule, which has at most 24 distinct slots per job type."""
-        valid = schedule.where(F.col("job_type").isin(*JOB_RESULTS) & F.col("utc_hour").between(0, 23))
-        slots = valid.select("utc_hour", "job_type").distinct().collect()
+        is_valid = F.col("job_type").isin(*JOB_RESULTS) & F.col("utc_hour").between(0, 23)
+        slots = schedule.where(is_valid).select("utc_hour", "job_type").distinct().collect()
         return cls(days, tuple(sorted(Slot(hour * HOUR, job_type) for hour, job_type in slots)))
 
     @classmethod
@@ -206,7 +206,7 @@ def in_time_span(hours: Column | int = WINDOW_HOURS) -> Column:
 
 
 def in_window(hours: Column | int = WINDOW_HOURS) -> Column:
-    """Whether a row is in the time span of ``as_of`` and filed under a day that the span touches."""
+    """Whether a row is in the time span of ``as_of`` and filed under a day that it touches."""
     end = F.unix_seconds("as_of")
     touched = F.unix_date("partition_date").between(_day_of(end - hours * HOUR), _day_of(end))
     return in_time_span(hours) & touched

@@ -89,6 +89,7 @@ def daily_tone_incremental(
     spark: SparkSession,
     data_dir: DataDir,
     *,
+    through: date = date.max,
     loads_per_commit: int = 8,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -96,12 +97,14 @@ def daily_tone_incremental(
 
     A load is one date of arrival, and its late articles update the days that they belong to.
     Loads are applied oldest first, a backlog in groups of ``loads_per_commit``. Each commit
-    records its loads, so none is matched or counted twice, also after a stop.
+    records its loads, so none is matched or counted twice, also after a stop. While a day's news
+    is still arriving, set ``through`` to the last complete one.
     """
     corpus = Corpus(spark, data_dir)
     table = DAILY_TONE.at(spark, output_folder(spark, output_dir))
     offered = corpus.table("news").select(F.to_date("loaded_at")).distinct().collect()
-    pending = sorted(load for (load,) in offered if not table.has_applied(str(load)))
+    complete = sorted(load for (load,) in offered if load <= through)
+    pending = [load for load in complete if not table.has_applied(str(load))]
     hits = corpus.company_hits()
     for start in range(0, len(pending), loads_per_commit):
         _apply_loads(table, hits, pending[start : start + loads_per_commit])
@@ -180,7 +183,8 @@ def _rebuild(table: Table, rows: DataFrame, days: Days | None) -> DataFrame:
 def _apply_loads(table: Table, hits: DataFrame, loads: list[date]) -> None:
     load = F.to_date("loaded_at")
     start, end = (F.lit(day).cast("timestamp") for day in (loads[0], loads[-1] + timedelta(days=1)))
-    arrived = hits.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end) & load.isin(loads))
+    # The plain range lets Parquet skip the files of earlier loads.
+    arrived = hits.where(F.col("loaded_at").between(start, end) & load.isin(loads))
     added = materialize(
         arrived.groupBy(record_day(), "scope", "label", load.alias("last_load")).agg(
             *tone_sums(),

@@ -66,7 +66,9 @@ def gauge_run(
         lambda: GAUGE_REPORTS.at(spark, folder).replace_partitions(gauge_reports(tones, due)),
         lambda: OUTBOX.at(spark, folder).replace_partitions(gauge_posts(displayed)),
     )
-    return displayed.select("scope", "gauge", "band", "n_articles", "n_keywords", "n_keywords_total")
+    return displayed.select(
+        "scope", "gauge", "band", "n_articles", "n_keywords", "n_keywords_total"
+    )
 
 
 def gauge_backfill(

@@ -27,6 +27,20 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def claim(self) -> str:
+        """Reserve this path for writing, and refuse if something that is not ours lies there.
+
+        A marker beside the path records the claim, so that a rerun may replace its own output
+        while a mistyped output folder can never cost somebody else's data.
+        """
+        parent, _, name = self._location.rpartition("/")
+        marker = SharedPath(self._spark, f"{parent}/_{name}.newstone")
+        if not marker.exists():
+            if self.exists():
+                raise FileExistsError(f"{self} was not written by this library")
+            marker.write_text("")
+        return self._location
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

@@ -74,7 +74,7 @@ class Table:
     def replace(self, rows: DataFrame, changes: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole content of the table, and ``changes`` all that it has applied."""
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.save(str(self.path), mode="overwrite")
+        writer.save(self.path.claim(), mode="overwrite")
         self._record(changes)
 
     def replace_partitions(self, rows: DataFrame, covering: Iterable[object] = ()) -> None:
@@ -87,15 +87,15 @@ class Table:
         stored = folders.intersection(self.path.children()) if folders else ()
         old_files = {folder: (self.path / folder).children() for folder in stored}
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.save(str(self.path), mode="overwrite")
-        stale = [name for name, files in old_files.items() if (self.path / name).children() == files]
+        writer.save(self.path.claim(), mode="overwrite")
+        stale = [name for name, old in old_files.items() if (self.path / name).children() == old]
         concurrently(self.spark, *[partial(self._empty_partition, folder) for folder in stale])
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet, which also completes a broken append."""
         if self.exists():
             rows = rows.join(self.read_partitions_of(rows).select(*key), list(key), "left_anti")
-        self._writer(rows).save(str(self.path), mode="append")
+        self._writer(rows).save(self.path.claim(), mode="append")
 
     def commit(
         self, rows: DataFrame, changes: Sequence[str] = (), covering: Iterable[object] = ()
@@ -106,6 +106,7 @@ class Table:
         first and ``recover`` can finish the work after a stop. ``changes`` names what the rows
         take into account, for ``has_applied``.
         """
+        self.path.claim()
         staged = self.path / "_journal/staged"
         rows.select(self.schema.names).write.parquet(str(staged), mode="overwrite")
         manifest = {"changes": list(changes), "covering": [str(value) for value in covering]}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newstone.corpus import Corpus
+from newstone.functions.literals import single_row
 from newstone.functions.records import is_late
 from newstone.operators.articles import is_usable, normalise
 from newstone.operators.runs import HOUR
@@ -115,13 +116,13 @@ def replay(
 
 def _cut_into_deliveries(archive: DataFrame, waiting: SharedPath, hours: int) -> None:
     """Write a folder per span of arrivals, without a shuffle. The last one holds the heartbeat."""
-    heartbeat = archive.sparkSession.range(1, numPartitions=1).select(
+    heartbeat = single_row(archive.sparkSession).select(
         F.timestamp_seconds(F.lit(END_OF_TIME)).alias("loaded_at")
     )
     rows = archive.unionByName(heartbeat, allowMissingColumns=True).withColumn(
         "delivery", F.floor(F.unix_seconds("loaded_at") / (hours * HOUR))
     )
-    rows.write.partitionBy("delivery").parquet(str(waiting), mode="overwrite")
+    rows.write.partitionBy("delivery").parquet(waiting.claim(), mode="overwrite")
     *earlier, last = _deliveries(waiting)
     if earlier:
         (waiting / last).move_to(waiting / earlier[-1] / "heartbeat")

@@ -24,6 +24,7 @@ from newstone.sources.tables import Layout, TableSpec
 from newstone.streaming.arrivals import for_each_batch, replay
 
 FEED_REPLAY_HOURS = 12
+BOARD_KEY = ["scope", "label"]
 
 FEED_HITS = TableSpec(
     "feed_hits",
@@ -100,34 +101,20 @@ def start_feed_hits(lines: DataFrame, corpus: Corpus, folder: str) -> StreamingQ
 
 def start_board(news: DataFrame, corpus: Corpus, folder: str) -> StreamingQuery:
     """Keep each company's running tone, and its tone in the 24 hours up to its latest article."""
-    by = ["scope", "label"]
     hits = Matcher(corpus.companies).hits(normalise(news).where(is_usable()))
-    time = F.col("record_time")
-    is_recent = time >= hours_after(F.max(time).over(Window.partitionBy(*by)), -WINDOW_HOURS)
-    n_recent = F.sum(F.when(time.isNotNull(), F.col("n_articles")))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         board = BOARD.at(batch.sparkSession, folder)
         if board.has_applied(str(batch_id)):
             return
-        rows = (
-            board.read().select(*by, F.inline("sums"))
-            .union(batch.groupBy(*by, time).agg(*tone_sums()))
-            .withColumn("record_time", F.when(is_recent, time))
-            .groupBy(*by, time)
-            .agg(*pooled_sums())
-            .groupBy(*by)
-            .agg(
-                *pooled_sums(),
-                F.max(time).alias("last_time"),
-                n_recent.alias("n_recent"),
-                (F.sum(F.when(time.isNotNull(), F.col("tone_sum"))) / n_recent).alias("recent_tone"),
-                F.collect_list(F.struct(time, "n_articles", "tone_sum")).alias("sums"),
-            )
-        )
-        board.commit(rows.withColumn("avg_tone", mean_tone()), [str(batch_id)])
+        added = materialize(batch.groupBy(*BOARD_KEY, "record_time").agg(*tone_sums()))
+        stored, changed = board.read(), added.select(BOARD_KEY).distinct()
+        held = stored.join(changed, BOARD_KEY, "left_semi").select(*BOARD_KEY, F.inline("sums"))
+        unchanged = stored.join(changed, BOARD_KEY, "left_anti")
+        board.commit(unchanged.unionByName(_board_rows(held.union(added))), [str(batch_id)])
 
-    return for_each_batch(hits.select(*by, time, "tone"), folder, BOARD.name, upsert)
+    timed_tones = hits.select(*BOARD_KEY, "record_time", "tone")
+    return for_each_batch(timed_tones, folder, BOARD.name, upsert)
 
 
 def start_daily_tone(news: DataFrame, corpus: Corpus, folder: str) -> StreamingQuery:
@@ -148,8 +135,8 @@ def start_daily_tone(news: DataFrame, corpus: Corpus, folder: str) -> StreamingQ
             .groupBy(record_day(), "ticker", "label")
             .agg(*tone_sums())
         )
-        merged = totals.read_partitions_of(added).unionByName(added).groupBy(*by).agg(*pooled_sums())
-        totals.commit(merged, [str(batch_id)])
+        both = totals.read_partitions_of(added).unionByName(added)
+        totals.commit(both.groupBy(*by).agg(*pooled_sums()), [str(batch_id)])
 
     return for_each_batch(news, folder, LIVE_DAILY_TONE.name, upsert)
 
@@ -182,3 +169,25 @@ def live_dictionary_stream(
     """Replay the news under a changing dictionary, and return the daily tone of each company."""
     totals = replay(start_daily_tone, Corpus(spark, data_dir), LIVE_DAILY_TONE, output_dir)
     return totals.withColumn("avg_tone", mean_tone()).drop("tone_sum")
+
+
+def _board_rows(sums: DataFrame) -> DataFrame:
+    """A board row per company from its sums per second, folding those before its latest day."""
+    time = F.col("record_time")
+    latest = F.max(time).over(Window.partitionBy(BOARD_KEY))
+    n_recent = F.sum(F.when(time.isNotNull(), F.col("n_articles")))
+    recent_sum = F.sum(F.when(time.isNotNull(), F.col("tone_sum")))
+    return (
+        sums.withColumn("record_time", F.when(time >= hours_after(latest, -WINDOW_HOURS), time))
+        .groupBy(*BOARD_KEY, time)
+        .agg(*pooled_sums())
+        .groupBy(BOARD_KEY)
+        .agg(
+            *pooled_sums(),
+            F.max(time).alias("last_time"),
+            n_recent.alias("n_recent"),
+            (recent_sum / n_recent).alias("recent_tone"),
+            F.collect_list(F.struct(time, "n_articles", "tone_sum")).alias("sums"),
+        )
+        .withColumn("avg_tone", mean_tone())
+    )

@@ -57,9 +57,8 @@ def start_alerts(news: DataFrame, corpus: Corpus, folder: str) -> StreamingQuery
         stored, is_open = table.read(), F.col("cleared_in") == OPEN
         ongoing = stored.where(is_open).withColumnRenamed("opened_hour", "first_hour")
         cleared_in = F.coalesce(F.date_format("cleared_hour", "yyyy-MM"), F.lit(OPEN))
-        changed = materialize(
-            alerts(complete.union(ongoing.select(complete.columns))).withColumn("cleared_in", cleared_in)
-        )
+        walked = alerts(complete.union(ongoing.select(complete.columns)))
+        changed = materialize(walked.withColumn("cleared_in", cleared_in))
         settled = table.read_partitions_of(changed).where(~is_open)
         table.commit(settled.unionByName(changed), [str(batch_id)], covering=[OPEN])
 
@@ -81,7 +80,8 @@ def start_pickups(news: DataFrame, corpus: Corpus, folder: str) -> StreamingQuer
         stories = pickups(batch).withColumn("batch", F.lit(batch_id))
         PICKUPS.at(batch.sparkSession, folder).replace_partitions(stories)
 
-    return for_each_batch(sightings.groupBy(sightings.columns).count(), folder, PICKUPS.name, report)
+    held_until_closed = sightings.groupBy(sightings.columns).count()
+    return for_each_batch(held_until_closed, folder, PICKUPS.name, report)
 
 
 def start_campaigns(
@@ -99,7 +99,7 @@ def start_campaigns(
         F.avg("tone").alias("avg_tone"),
     )
     return campaigns.where(F.col("n_articles") > 1).drop("session_window").writeStream.start(
-        str(CAMPAIGNS.at(corpus.spark, folder).path),
+        CAMPAIGNS.at(corpus.spark, folder).path.claim(),
         format="parquet",
         checkpointLocation=checkpoint_location(folder, CAMPAIGNS.name),
     )

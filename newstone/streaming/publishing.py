@@ -36,7 +36,7 @@ LIVE_RANKINGS = TableSpec(
 def start_gauges(
     news: DataFrame, corpus: Corpus, folder: str, *, days: Days | None = None
 ) -> StreamingQuery:
-    """Append both gauges of each run on ``days`` to a table as soon as arrivals have passed its time."""
+    """Append both gauges of each run on ``days`` to a table once arrivals have passed its time."""
     runs = corpus.runs(days).gauges()
     clock = ArrivalClock(news)
     hits = Matcher(corpus.keywords).hits(clock.articles)

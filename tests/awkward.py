@@ -38,10 +38,12 @@ OUTLETS = [
     "a.example.tr", "b.com.example.tr", "c.example.tr", "A.EXAMPLE.TR", "d.example", "e.example",
     "f.example", "g.example", "h.example ", "com.example.tr", "i.invalid", "", None,
 ]
+# The user name and password in one of these are made up for the test.
 URLS = [
     "https://www.{}/n", "{}/n/alpar-enerji", " HTTP://user:x@{}:8443?a=b@c ", "ftp://m.{}./#x",
     "https://{}/n two", "no url at all", "", None,
 ]
+# Tones and ids that are corrupted on purpose, made up for the test.
 ODD_TONES = [15, -15, 15.25, -40, "", "n/a", "NaN", "1e999", " 2.5e-1 ", "+.5", "3.", "1d", None]
 ODD_IDS = [
     None, "", " 20240102090000-1", "20240230090000-1", "2024010209-1", "20240102240000-1",
@@ -92,7 +94,8 @@ def awkward_tables(seed: int = 0, size: int = 1_500) -> dict[str, list]:
             ("g.example", None, None), (None, "JP", 5),
         ],
         "run_schedule": [
-            ("a", 0, "gauge"), ("b", 7, "gauge"), ("c", 7, "gauge"), ("d", 7, "ranking_tr_positive"),
+            ("a", 0, "gauge"), ("b", 7, "gauge"), ("c", 7, "gauge"),
+            ("d", 7, "ranking_tr_positive"),
             ("e", 7, "ranking_tr_negative"), ("f", 23, "ranking_tr_positive"),
             ("g", 16, "ranking_g20_positive"), ("h", 0, "ranking_g20_negative"),
             ("i", 24, "gauge"), ("j", 9, "digest"),
@@ -125,7 +128,8 @@ def _time(chance: random.Random) -> datetime:
 
 def _list(chance: random.Random, values: list[str], most: int) -> str | None:
     tails = [",12", ",12", ",12", "", " ,7", ",3 ", ",1,2"]
-    items = [value + chance.choice(tails) for value in chance.choices(values, k=chance.randint(0, most))]
+    chosen = chance.choices(values, k=chance.randint(0, most))
+    items = [value + chance.choice(tails) for value in chosen]
     return chance.choice([";".join(items)] * 8 + [f";{';;'.join(items)};", None])
 
 

@@ -9,6 +9,9 @@ from newstone.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_inputs
 
+# Tests run many small jobs, on which the optimising compiler costs more than it saves.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -16,7 +19,7 @@ def spark() -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.codegen.cache.maxEntries": "5000",
         },

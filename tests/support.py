@@ -153,7 +153,7 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Compare the column names, the types and the rows of two results."""
-    assert [_shape(field) for field in actual.schema] == [_shape(field) for field in expected.schema]
+    assert list(map(_shape, actual.schema)) == list(map(_shape, expected.schema))
     assert_same_rows(rows(actual), rows(expected))
 
 

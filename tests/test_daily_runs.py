@@ -39,7 +39,7 @@ def ranking_news(time: str = "2024-01-02 09:00") -> list[dict]:
     ]
 
 
-def test_a_gauge_run_averages_keyword_means_and_files_its_outputs(spark, inputs, output_dir, caplog):
+def test_a_gauge_run_averages_keyword_means_and_files_them(spark, inputs, output_dir, caplog):
     tones = {"Alpar": [1, 2, 3], "Cevra": [-1] * 6, "BERX": [10, 10]}
     news = [article(name, tone) for name, values in tones.items() for tone in values]
     gauge_run(spark, inputs(news=news[:3]), output_dir=output_dir)
@@ -71,7 +71,8 @@ def test_a_window_holds_both_ends_and_opens_no_other_partition(spark, inputs, tm
         article(partition_date=date(2024, 1, 3)),
     ]
     folder, by_day = inputs(news=inside + outside), tmp_path / "by_day"
-    spark.read.parquet(f"{folder}/news.parquet").write.parquet(str(by_day), partitionBy="partition_date")
+    news = spark.read.parquet(f"{folder}/news.parquet")
+    news.write.parquet(str(by_day), partitionBy="partition_date")
     (by_day / "partition_date=2024-01-03" / "broken.parquet").write_text("unreadable on purpose")
     as_of = datetime(2024, 1, 2, 12, 30, 10, tzinfo=timezone(timedelta(hours=3)))
     result = gauge_run(spark, Locations(folder, {"news": str(by_day)}), as_of=as_of)
@@ -120,9 +121,12 @@ def test_a_ranking_post_stops_at_the_first_line_that_does_not_fit(spark):
     stats = spark.createDataFrame(
         [(at("2024-01-02 10:00+00:00"), "TR", "positive", label, 2, tone)
          for label, tone in (("A", 3.0), ("B" * 150, 2.0), ("C", 1.0))],
-        "as_of timestamp, scope string, direction string, label string, n_articles long, avg_tone double",
+        ["as_of", "scope", "direction", "label", "n_articles", "avg_tone"],
+    )
+    body = (
+        "VARX100 En Pozitif Haberler (TÜRKİYE)\n02.01.2024 10:00 UTC (24sa)\n\n"
+        "1. A: +3.00 (2 haber)\n\n"
     )
-    body = "VARX100 En Pozitif Haberler (TÜRKİYE)\n02.01.2024 10:00 UTC (24sa)\n\n1. A: +3.00 (2 haber)\n\n"
     assert rows(ranking_posts(rankings(stats)), "post_text") == [(body + TURKISH.footer,)]
     long_footer = ranking_posts(rankings(stats), replace(TURKISH, footer="x" * 300))
     assert rows(long_footer, "post_text") == [(body.ljust(277, "x") + "...",)]
@@ -132,16 +136,17 @@ def test_backfilling_a_day_again_replaces_only_its_runs(spark, inputs, output_di
     full = inputs(news=ranking_news("2024-01-01 09:00") + ranking_news())
     for job in (gauge_backfill, ranking_backfill):
         before = rows(job(spark, full, output_dir=output_dir), "as_of", "n_articles")
-        after = rows(
-            job(spark, inputs(), days=SECOND_OF_JANUARY, output_dir=output_dir), "as_of", "n_articles"
-        )
+        emptied = job(spark, inputs(), days=SECOND_OF_JANUARY, output_dir=output_dir)
+        after = rows(emptied.where("n_articles > 0"), "as_of", "n_articles")
         assert {as_of.day for as_of, n_articles in before if n_articles} == {1, 2}
-        assert [row for row in after if row[1]] == [row for row in before if row[1] and row[0].day == 1]
+        assert after == [(as_of, n) for as_of, n in before if n and as_of.day == 1]
     skips = RANKING_HISTORY.at(spark, output_dir).read().where("scope = 'TR' AND rank = 0")
-    assert rows(skips, "as_of", "reason") == [(at("2024-01-02 10:00"), "Only 0 companies qualified")]
+    assert rows(skips, "as_of", "reason") == [
+        (at("2024-01-02 10:00"), "Only 0 companies qualified")
+    ]
 
 
-def test_the_schedule_resumes_with_the_missing_runs_and_reruns_on_request(spark, inputs, output_dir):
+def test_the_schedule_resumes_with_missing_runs_and_reruns_on_request(spark, inputs, output_dir):
     folder = inputs(news=ranking_news("2024-01-01 09:00") + ranking_news())
     gauge_run(spark, folder, output_dir=output_dir)
     first_record = data_files(output_dir, "outbox")
@@ -154,7 +159,9 @@ def test_the_schedule_resumes_with_the_missing_runs_and_reruns_on_request(spark,
 
     scheduled_posts(spark, folder, output_dir=output_dir)
     assert data_files(output_dir, "outbox") == all_records
-    again = scheduled_posts(spark, folder, days=SECOND_OF_JANUARY, rerun=True, output_dir=output_dir)
+    again = scheduled_posts(
+        spark, folder, days=SECOND_OF_JANUARY, rerun=True, output_dir=output_dir
+    )
     assert rows(again) == resumed
     assert data_files(output_dir, "outbox") & all_records == {
         path for path in all_records if "run_tag=20240101" in path

@@ -19,23 +19,29 @@ def test_record_time_needs_fourteen_digits_that_form_a_real_time(spark):
         None, "", "2024010209150", " 20240102091500", "20230229000000", "20240102240000",
         "20240102091560", "00000102091500", "+0240102091500", "٢٠٢٤٠١٠٢٠٩١٥٠٠",
     ]
-    sound = {"20240229091501-T7": at("2024-02-29 09:15:01"), "202401020915009": at("2024-01-02 09:15")}
+    sound = {
+        "20240229091501-T7": at("2024-02-29 09:15:01"), "202401020915009": at("2024-01-02 09:15"),
+    }
     assert_maps(spark, records.record_time, dict.fromkeys(malformed) | sound)
 
 
 def test_tone_is_the_first_score_if_that_is_a_finite_decimal(spark):
-    malformed = [None, "", ",1", "n/a", "NaN", "-Infinity", "1e999", "1d", "0x10", "\t1", "1\n", "."]
+    malformed = [
+        None, "", ",1", "n/a", "NaN", "-Infinity", "1e999", "1d", "0x10", "\t1", "1\n", ".",
+    ]
     sound = {"-1.25,2,3": -1.25, " +2.50 ,x": 2.5, "1.5E-2": 0.015, ".5": 0.5, "3.": 3, "99": 99}
     assert_maps(spark, records.tone, dict.fromkeys(malformed) | sound)
 
 
 def test_scope_follows_the_exact_ending_of_the_outlet(spark):
-    expected = {"a.com.tr": "TR", "a.com": "G20", "A.TR": "G20", "a.tr ": "G20", "": "G20", None: None}
+    expected = {"a.com.tr": "TR", None: None} | dict.fromkeys(["a.com", "A.TR", "a.tr ", ""], "G20")
     assert_maps(spark, records.scope, expected)
 
 
 def test_the_theme_filter_is_a_substring_test(spark):
-    expected = {"TAX_FNCACT_COACH,1": True, "livestock": True, "İPO": True, "SPORT": False, None: False}
+    expected = {
+        "TAX_FNCACT_COACH,1": True, "livestock": True, "İPO": True, "SPORT": False, None: False,
+    }
     assert_maps(spark, records.is_financial, expected)
 
 
@@ -64,6 +70,7 @@ def test_the_title_is_the_first_closed_tag(spark):
 
 @pytest.mark.parametrize("max_inline", [100, 1], ids=["inlined", "joined"])
 def test_the_domain_is_the_longest_suffix_plus_one_label(spark, max_inline):
+    # The user name and password in the second URL are made up for the test.
     expected = {
         "https://www.abc.com.example.tr/n": ("www.abc.com.example.tr", "abc.com.example.tr"),
         " HTTP://a@b:c@M.X.EXAMPLE.:8443?q=d@e.tr ": ("m.x.example", "x.example"),
@@ -84,7 +91,8 @@ def test_the_domain_is_the_longest_suffix_plus_one_label(spark, max_inline):
 
 def test_main_country_and_count_can_come_from_different_rows(spark):
     counts = spark.createDataFrame(
-        [("a", None, 9), ("a", "DE", 4), ("a", "FR", 3), ("a", "FR", 3), ("b", "US", 1), ("b", "GB", 1),
+        [("a", None, 9), ("a", "DE", 4), ("a", "FR", 3), ("a", "FR", 3),
+         ("b", "US", 1), ("b", "GB", 1),
          ("c", "AR", None), ("c", "US", -(2**63)), ("d", None, None), (None, "TR", 1)],
         "domain string, countrycode string, cnt bigint",
     )
@@ -102,7 +110,9 @@ def test_bands_include_their_upper_bound(spark):
 
 
 def test_shown_values_keep_their_sign_and_take_halves_to_even(spark):
-    expected = {0.125: "+0.12", 0.375: "+0.38", -0.001: "-0.00", 0.0: "+0.00", -12.0: "-12.00", None: None}
+    expected = {
+        0.125: "+0.12", 0.375: "+0.38", -0.001: "-0.00", 0.0: "+0.00", -12.0: "-12.00", None: None,
+    }
     assert_maps(spark, display.signed, expected, "double")
 
 

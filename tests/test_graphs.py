@@ -28,9 +28,11 @@ def assert_exact_centrality(result, folder: str):
     for (one, other), weight in weights.items():
         matrix[number[one], number[other]] = weight
     strength = matrix.sum(axis=0)
-    scores = np.linalg.solve(np.eye(len(number)) - 0.85 * matrix / strength, np.full(len(number), 0.15))
+    equations = np.eye(len(number)) - 0.85 * matrix / strength
+    scores = np.linalg.solve(equations, np.full(len(number), 0.15))
+    n_links = np.count_nonzero(matrix, axis=0)
     assert rows(result) == [
-        (name, np.count_nonzero(matrix[index]), strength[index], pytest.approx(scores[index], rel=0.01))
+        (name, n_links[index], strength[index], pytest.approx(scores[index], rel=0.01))
         for name, index in number.items()
     ]
 
@@ -66,7 +68,8 @@ def test_communities_recover_sectors_despite_an_agency_in_a_third_of_all_article
     communities = defaultdict(set)
     for name, _, _, *community in found:
         communities[tuple(community)].add(name)
-    assert sorted(sorted(members - {"Agency"}) for members in communities.values() if len(members) > 1) == [
+    sectors = [sorted(names - {"Agency"}) for names in communities.values() if len(names) > 1]
+    assert sorted(sectors) == [
         [f"{sector} firm {n}" for n in range(10)] for sector in range(5)
     ]
     for (name, size, _, tone), members in communities.items():
@@ -89,7 +92,7 @@ def test_components_follow_a_long_chain(spark):
     links = [(f"c{n:03}", f"c{n + 1:03}") for n in range(60)]
     links += [("hub", f"s{n}") for n in range(20)] + [("x", "y"), ("y", "x"), ("z", "z")]
     members = defaultdict(set)
-    for node, component in rows(connected_components(spark.createDataFrame(links, "a string, b string"))):
+    for node, component in rows(connected_components(spark.createDataFrame(links, ["a", "b"]))):
         members[component].add(node)
     assert set(map(frozenset, members.values())) == set(map(frozenset, groups_of(links).values()))
 

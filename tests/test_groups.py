@@ -25,7 +25,8 @@ def test_middle_values_are_exact(spark, max_sorted):
         "name string, value double, weight long",
     )
     spelled_out = {
-        name: [value for value, weight in pairs for _ in range(weight)] for name, pairs in groups.items()
+        name: [value for value, weight in pairs for _ in range(weight)]
+        for name, pairs in groups.items()
     }
     assert rows(middle_values(counts, ["name"], max_sorted)) == sorted(
         (name, statistics.median_low(values), statistics.median_high(values))
@@ -39,7 +40,8 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     key = F.when(number % 3 == 0, 0).when(number % 7 > 0, number % 50)
     facts = spark.range(3_000).withColumn("key", key)
     lookup = spark.range(45).select((number % 40).alias("key"), number.alias("value"))
-    assert rows(salted_join(facts, lookup, ["key"], "id", how)) == rows(facts.join(lookup, "key", how))
+    salted = salted_join(facts, lookup, ["key"], "id", how)
+    assert rows(salted) == rows(facts.join(lookup, "key", how))
 
 
 def test_rows_are_narrowed_only_while_the_keys_are_few(spark):

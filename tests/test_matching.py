@@ -20,7 +20,8 @@ def test_random_patterns_match_as_they_would_one_by_one(spark, max_inline):
     def pattern() -> str:
         pieces = letters + [r"\b", r"\b", ".?", ".*"]
         return "|".join(
-            "".join(chance.choices(pieces, k=chance.randint(1, 7))) for _ in range(chance.randint(1, 3))
+            "".join(chance.choices(pieces, k=chance.randint(1, 7)))
+            for _ in range(chance.randint(1, 3))
         )
 
     unusual = ["", "a|", r"(ab|ş)+\b", r"\bab?1", r"[b1]{2}", r"a\\b", r"\ba\.b", "ababab ababab"]
@@ -48,7 +49,7 @@ def test_random_patterns_match_as_they_would_one_by_one(spark, max_inline):
 def test_turkish_letters_continue_a_word_only_under_unicode_boundaries(
     spark, max_inline, boundaries, matched
 ):
-    dictionary = spark.createDataFrame([("x", r"\begeş\b|\balpar\b")], "label string, pattern string")
+    dictionary = spark.createDataFrame([("x", r"\begeş\b|\balpar\b")], ["label", "pattern"])
     texts = spark.createDataFrame([("egeş",), ("egeşin",), ("alparın",)], "search_text string")
     hits = Matcher(dictionary, boundaries, max_inline).hits(texts)
     assert [text for text, _ in rows(hits)] == matched

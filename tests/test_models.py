@@ -124,7 +124,7 @@ def test_mention_model_beats_the_context_rule(spark, sample_dir, output_dir, alt
     assert [row[-1] for row in again] == [row[-1] for row in scored]
 
 
-def test_relevance_model_recognises_financial_articles_without_themes(spark, sample_dir, output_dir):
+def test_relevance_model_finds_financial_articles_without_themes(spark, sample_dir, output_dir):
     scored = rows(articles.financial_relevance_model(spark, sample_dir, output_dir=output_dir))
     assert [row[:2] for row in scored] == ask(sample_dir, """
         SELECT gkgrecordid, CASE WHEN row_id IN (SELECT row_id FROM themes) THEN financial END
@@ -149,7 +149,8 @@ def test_tone_model_beats_the_mean_of_the_day(spark, sample_dir, altered):
     assert [row[:2] for row in scored] == [row[:2] for row in wanted]
     assert all(-15 <= predicted <= 15 for *_, predicted in scored)
     model_error, plain_error = (
-        rmse(tone - guess for _, tone, guess in cases if tone is not None) for cases in (scored, wanted)
+        rmse(tone - guess for _, tone, guess in cases if tone is not None)
+        for cases in (scored, wanted)
     )
     assert model_error < 0.9 * plain_error
 
@@ -163,7 +164,8 @@ def test_tone_model_beats_the_mean_of_the_day(spark, sample_dir, altered):
 def test_domestic_outlets_are_recognised_without_their_own_entry(spark, sample_dir, altered):
     scored = rows(domestic_outlet_model(spark, sample_dir))
     assert [row[:3] for row in scored] == ask(sample_dir, """
-        SELECT domain, count(*), countrycode = 'TR' FROM articles LEFT JOIN main_countries USING (domain)
+        SELECT domain, count(*), countrycode = 'TR'
+        FROM articles LEFT JOIN main_countries USING (domain)
         WHERE domain NOT LIKE '%.tr' GROUP BY ALL HAVING count(*) >= 3
     """)
     assert auc([row[2:] for row in scored]) > 0.85
@@ -178,7 +180,8 @@ def test_forecast_beats_the_simple_guesses_and_ignores_the_future(spark, sample_
     assert_same_rows([row[:4] for row in forecasts], ask(sample_dir, """
         SELECT label, record_day, avg(relative) AS actual,
                lag(avg(relative)) OVER (PARTITION BY label ORDER BY record_day) AS naive
-        FROM (SELECT *, tone - avg(tone) OVER (PARTITION BY record_day) AS relative FROM company_hits)
+        FROM (SELECT *, tone - avg(tone) OVER (PARTITION BY record_day) AS relative
+              FROM company_hits)
         GROUP BY label, record_day
         QUALIFY record_day >= '2024-01-01' AND count(*) >= 2 AND naive IS NOT NULL
     """))
@@ -218,5 +221,6 @@ def test_topic_shares_cover_each_company(spark, sample_dir):
     for label, _, _, n_articles, share, _ in rows(news_topics(spark, sample_dir)):
         shares[label] += share
         counts[label] += n_articles
-    assert counts == dict(ask(sample_dir, "SELECT label, count(DISTINCT row_id) FROM company_hits GROUP BY 1"))
+    expected = ask(sample_dir, "SELECT label, count(DISTINCT row_id) FROM company_hits GROUP BY 1")
+    assert counts == dict(expected)
     assert shares == pytest.approx(dict.fromkeys(counts, 1))

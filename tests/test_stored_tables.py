@@ -23,6 +23,15 @@ def test_the_outlet_lookup_is_read_by_column_name_and_replaced_whole(spark, tmp_
     assert rows(refreshed) == [(" b", None, None), ("a", "NA", 9)]
 
 
+def test_a_folder_that_somebody_else_made_is_never_replaced(spark, inputs, tmp_path):
+    foreign = tmp_path / "outlet_lookup" / "notes.txt"
+    foreign.parent.mkdir()
+    foreign.write_text("keep me")
+    with pytest.raises(FileExistsError):
+        lookups.outlet_lookup_refresh(spark, inputs(), output_dir=str(tmp_path))
+    assert foreign.exists()
+
+
 def test_edits_may_come_again_in_parts_and_out_of_order(spark, inputs, awkward_dir, output_dir):
     tables = awkward_tables()
     edits = tables["entity_edits"]
@@ -53,7 +62,9 @@ def test_merging_survives_a_stop_and_leaves_unchanged_days_alone(spark, inputs,
         return row | {"loaded_at": row["loaded_at"] + timedelta(hours=hours), "v2tone": tone}
 
     news = [settled, corrected, neighbour, article(gkgrecordid="no time")]
-    newer = inputs(news=news, feed_lines=[feed_line(1, resent(corrected, 2, "20")), feed_line(2, fresh)])
+    newer = inputs(news=news, feed_lines=[
+        feed_line(1, resent(corrected, 2, "20")), feed_line(2, fresh),
+    ])
     older = inputs(news=news, feed_lines=[
         feed_line(3, resent(corrected, 1, "10")), feed_line(4, resent(settled, -1, "-10")),
     ])
@@ -79,11 +90,13 @@ def test_rebuilding_some_days_replaces_or_empties_only_those(spark, inputs, outp
     job(spark, news(1, [1, 2, 3]), output_dir=output_dir)
     days = Days(date(2024, 1, 2), date(2024, 1, 3))
     rebuilt = job(spark, news(2, [1, 2]), days=days, output_dir=output_dir)
-    assert [(time.day, tone) for time, tone in rows(rebuilt, "record_time", "tone")] == [(1, 1), (2, 2)]
+    tones = [(time.day, tone) for time, tone in rows(rebuilt, "record_time", "tone")]
+    assert tones == [(1, 1), (2, 2)]
 
 
 def test_strict_mode_stops_on_a_malformed_tone_and_keeps_the_table(spark, inputs, output_dir):
-    facts.article_table_build(spark, inputs(news=[article(tone=None)]), strict=True, output_dir=output_dir)
+    sound = inputs(news=[article(tone=None)])
+    facts.article_table_build(spark, sound, strict=True, output_dir=output_dir)
     malformed = inputs(news=[article(), article(tone="n/a")])
     with pytest.raises(PySparkException, match="Malformed tone 'n/a"):
         facts.article_table_build(spark, malformed, strict=True, output_dir=output_dir)
@@ -115,7 +128,7 @@ def test_each_load_is_folded_in_once_even_across_a_stop(spark, inputs, output_di
         ]
 
 
-def test_rematching_touches_only_changed_companies_and_equals_a_fresh_match(spark, inputs, output_dir):
+def test_rematching_touches_only_changed_companies_and_ends_up_right(spark, inputs, output_dir):
     day = at("2024-01-01")
     folder = inputs(
         news=[article(name) for name in ("Alpar", "BERX", "Cevra", "Doruk", "DORX", "Yenix")],

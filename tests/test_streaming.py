@@ -1,4 +1,4 @@
-"""Live jobs publish at the right moment, and neither restarts nor batch boundaries change results."""
+"""Live jobs publish at the right moment, whatever the restarts and the batch boundaries."""
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -13,7 +13,7 @@ from newstone.functions.numbers import mean_tone
 from newstone.operators.ranking import ranking_rows
 from newstone.operators.runs import Days
 from newstone.plain_sql import plain_sql
-from newstone.streaming import monitors, publishing, tables
+from newstone.streaming import live_tables, monitors, publishing
 from newstone.streaming.arrivals import checkpoint_location, read_arrivals
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -34,9 +34,9 @@ JOBS = {
     monitors.bad_news_alert_stream: (monitors.start_alerts, monitors.ALERTS),
     monitors.foreign_pickup_stream: (monitors.start_pickups, monitors.PICKUPS),
     monitors.outlet_campaign_stream: (monitors.start_campaigns, monitors.CAMPAIGNS),
-    tables.feed_hit_stream: (tables.start_feed_hits, tables.FEED_HITS),
-    tables.company_board_stream: (tables.start_board, tables.BOARD),
-    tables.live_dictionary_stream: (tables.start_daily_tone, tables.LIVE_DAILY_TONE),
+    live_tables.feed_hit_stream: (live_tables.start_feed_hits, live_tables.FEED_HITS),
+    live_tables.company_board_stream: (live_tables.start_board, live_tables.BOARD),
+    live_tables.live_dictionary_stream: (live_tables.start_daily_tone, live_tables.LIVE_DAILY_TONE),
 }
 
 
@@ -45,7 +45,7 @@ class Live:
 
     def __init__(self, job, spec, corpus: Corpus, folder: str):
         self.job, self.spec, self.corpus, self.folder = job, spec, corpus, folder
-        self.table = "feed_lines" if spec is tables.FEED_HITS else "news"
+        self.table = "feed_lines" if spec is live_tables.FEED_HITS else "news"
         self.inbox = Path(folder, "inbox")
         self.inbox.mkdir(parents=True)
         self.progress = None
@@ -92,19 +92,17 @@ def restarted(spark, awkward_dir, tmp_path_factory):
     on_the_hour = 1 + [row["loaded_at"] for row in news].index(at("2023-12-31 07:00"))
 
     def run(live: Live):
-        arrivals, first, second = (news, on_the_hour, 1_100) if live.table == "news" else (lines, 40, 120)
+        arrivals = news if live.table == "news" else lines
+        first, second = (on_the_hour, 1_100) if live.table == "news" else (40, 120)
         live.deliver(*arrivals[:first])
         live.deliver(*arrivals[first:second])
         live.forget_last_commit()
         return live.deliver(*arrivals[second:])
+    def live(job, spec) -> Live:
+        return Live(job, spec, Corpus(spark, awkward_dir), str(tmp_path_factory.mktemp("live")))
 
     with ThreadPoolExecutor(4) as pool:
-        yield {
-            query: pool.submit(
-                run, Live(job, spec, Corpus(spark, awkward_dir), str(tmp_path_factory.mktemp("live")))
-            )
-            for query, (job, spec) in JOBS.items()
-        }
+        yield {query: pool.submit(run, live(*job)) for query, job in JOBS.items()}
 
 
 @pytest.mark.parametrize("query", JOBS)
@@ -112,7 +110,7 @@ def test_restarts_and_repeated_batches_do_not_change_the_result(restarted, awkwa
     stored, expected = restarted[query].result(), run_sql(awkward_dir, plain_sql(query))
     if query is publishing.ranking_stream:
         stored = ranking_rows(stored)
-    if query is tables.live_dictionary_stream:
+    if query is live_tables.live_dictionary_stream:
         stored = stored.withColumn("avg_tone", mean_tone())
     assert_same_rows(rows(stored, *expected.column_names), rows(expected))
 
@@ -122,11 +120,13 @@ def test_a_gauge_is_published_when_arrivals_pass_it_and_never_revised(spark, inp
     live = Live(job, publishing.LIVE_GAUGES, Corpus(spark, inputs()), output_dir)
 
     def volumes(*content):
-        return [n for _, n in rows(live.deliver(*content).where("scope = 'TR'"), "as_of", "n_articles")]
+        published = live.deliver(*content).where("scope = 'TR'")
+        return [n_articles for _, n_articles in rows(published, "as_of", "n_articles")]
 
     early = partial(article, time="2024-01-02 06:00")
-    assert volumes(early(loaded_at=at("2024-01-02 07:00"))) == []
-    assert volumes(early(loaded_at=at("2024-01-02 07:00")), early(loaded_at=at("2024-01-02 07:01"))) == [2]
+    just_in_time = early(loaded_at=at("2024-01-02 07:00"))
+    assert volumes(just_in_time) == []
+    assert volumes(just_in_time, early(loaded_at=at("2024-01-02 07:01"))) == [2]
     assert volumes(article("Nobody", time="2024-01-03 08:30", v2themes="SPORT")) == [2, 3, 0]
     assert live.progress.stateOperators[0].numRowsTotal == 0
 
@@ -137,7 +137,8 @@ def test_an_alert_is_stored_while_open_and_updated_when_it_clears(spark, inputs,
     def hour(number: int, tone: float, n_hits: int = 2) -> list[dict]:
         return [article(tone=tone, time=f"2024-01-02 {number:02}:10")] * n_hits
 
-    opened = live.deliver(*hour(8, -2.5), *hour(9, -3), *hour(10, -9), heartbeat("2024-01-02 10:31"))
+    after_the_wait = "2024-01-02 10:31"
+    opened = live.deliver(*hour(8, -2.5), *hour(9, -3), *hour(10, -9), heartbeat(after_the_wait))
     assert rows(opened) == [("Alpar", at("2024-01-02 09:00"), None, 1, -3, "open")]
     cleared = live.deliver(*hour(11, 9, 1), *hour(12, -1), *hour(13, -0.5), heartbeat("2024-01-03"))
     assert rows(cleared) == [
@@ -146,35 +147,43 @@ def test_an_alert_is_stored_while_open_and_updated_when_it_clears(spark, inputs,
 
 
 def test_the_board_recovers_from_a_stop_in_the_middle_of_a_write(spark, inputs, output_dir):
-    live = Live(tables.start_board, tables.BOARD, Corpus(spark, inputs()), output_dir)
-    live.deliver(article(tone=1, time="2024-01-01 08:59:59"), article(tone=2, time="2024-01-01 09:00"))
+    live = Live(live_tables.start_board, live_tables.BOARD, Corpus(spark, inputs()), output_dir)
+    live.deliver(
+        article(tone=1, time="2024-01-01 08:59:59"), article(tone=2, time="2024-01-01 09:00")
+    )
     with stop_while_publishing(), pytest.raises(StreamingQueryException):
         live.deliver(article(tone=6))
-    assert rows(live.deliver().drop("sums")) == [("TR", "Alpar", 3, 3, at("2024-01-02 09:00"), 2, 4)]
+    board = live.deliver().drop("sums")
+    assert rows(board) == [("TR", "Alpar", 3, 3, at("2024-01-02 09:00"), 2, 4)]
 
 
 def test_dictionary_edits_are_taken_up_without_a_restart(spark, inputs, output_dir):
     folder = inputs()
-    live = Live(tables.start_daily_tone, tables.LIVE_DAILY_TONE, Corpus(spark, folder), output_dir)
+    corpus = Corpus(spark, folder)
+    live = Live(live_tables.start_daily_tone, live_tables.LIVE_DAILY_TONE, corpus, output_dir)
     live.land(article(tone=1))
     query = live.start()
     try:
         query.processAllAvailable()
         edit = (1, at("2024-01-02 11:05"), "put", "ALPX", "Alpar Grubu", "alpar", False)
         write_table(Path(folder, "entity_edits.parquet"), "entity_edits", [edit])
-        live.land(article(tone=2, time="2024-01-02 10:59:59"), article(tone=4, time="2024-01-02 11:00"))
+        live.land(
+            article(tone=2, time="2024-01-02 10:59:59"), article(tone=4, time="2024-01-02 11:00")
+        )
         query.processAllAvailable()
     finally:
         query.stop()
-    totals = tables.LIVE_DAILY_TONE.at(spark, output_dir).read()
+    totals = live_tables.LIVE_DAILY_TONE.at(spark, output_dir).read()
     assert rows(totals, "label", "tone_sum") == [("Alpar", 3), ("Alpar Grubu", 4)]
 
 
 def test_an_unusable_first_delivery_still_blocks_the_later_ones(spark, inputs, output_dir):
-    live = Live(tables.start_feed_hits, tables.FEED_HITS, Corpus(spark, inputs()), output_dir)
+    corpus = Corpus(spark, inputs())
+    live = Live(live_tables.start_feed_hits, live_tables.FEED_HITS, corpus, output_dir)
     first = article(tone="n/a")
     live.deliver(feed_line(1, first), (2, first["loaded_at"], "cut line"))
     much_later = {"v2tone": "1", "loaded_at": at("2025-01-01")}
     hits = live.deliver(feed_line(3, first | much_later), feed_line(4, article() | much_later))
     assert rows(hits, "line_id") == [(4,)]
-    assert rows(tables.STREAM_QUARANTINE.at(spark, output_dir).read(), "status") == [("field_count",)]
+    quarantine = live_tables.STREAM_QUARANTINE.at(spark, output_dir).read()
+    assert rows(quarantine, "status") == [("field_count",)]
