@@ -21,8 +21,9 @@ def organisation_centrality(
     ``n_links`` counts its distinct partners and ``strength`` all its joint mentions.
     """
     articles = keep_financial(Corpus(spark, data_dir).articles)
-    network = CoMentions(articles, list_names("v2organizations"))
-    ranked = network.page_rank(tolerance=tolerance).join(network.neighbour_counts(), "node")
+    with CoMentions(articles, list_names("v2organizations")) as network:
+        scores = network.page_rank(tolerance=tolerance)
+    ranked = scores.join(network.neighbour_counts(), "node")
     return ranked.select(F.col("node").alias("organisation"), "n_links", "strength", "score")
 
 
@@ -41,7 +42,8 @@ def organisation_communities(spark: SparkSession, data_dir: DataDir, *, seed: in
         .groupBy("node")
         .agg(F.count("*").alias("n_rows"), *tone_sums())
     )
-    members = materialize(CoMentions(articles, names).communities(seed=seed).join(coverage, "node"))
+    with CoMentions(articles, names) as network:
+        members = materialize(network.communities(seed=seed).join(coverage, "node"))
     communities = (
         members.groupBy("community")
         .agg(

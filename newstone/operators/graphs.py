@@ -18,6 +18,9 @@ class CoMentions:
     Links are never spelled out, because a list of k names holds k² of them. The network is kept
     as memberships of names in distinct lists, and values flow from names to lists and back. The
     memberships of a name are salted, so one that is in a third of all lists still joins evenly.
+
+    Used as a context manager, it caches the memberships by name, so that the steps of an
+    algorithm do not shuffle them for the join again.
     """
 
     def __init__(self, rows: DataFrame, names: Column):
@@ -26,7 +29,7 @@ class CoMentions:
             .agg(F.count("*").alias("weight"))
             .where(F.size("names") > 1)
         )
-        self.memberships = materialize(
+        memberships = materialize(
             lists.withColumn("list_id", F.monotonically_increasing_id())
             .withColumn("salt", F.spark_partition_id() % MAX_SALTS)
             .withColumn("size", F.size("names"))
@@ -34,7 +37,7 @@ class CoMentions:
         )
         # Names that share their longest list get neighbouring numbers, which keeps bitmaps dense.
         self.nodes = materialize(
-            self.memberships.groupBy("node")
+            memberships.groupBy("node")
             .agg(
                 F.collect_set("salt").alias("salts"),
                 F.sum(F.col("weight") * (F.col("size") - 1)).alias("strength"),
@@ -44,6 +47,14 @@ class CoMentions:
             .sortWithinPartitions("longest")
             .select("node", "salts", "strength", F.monotonically_increasing_id().alias("number"))
         )
+        self.memberships = memberships.repartition("node", "salt")
+
+    def __enter__(self) -> "CoMentions":
+        self.memberships.persist()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.memberships.unpersist()
 
     def neighbour_counts(self) -> DataFrame:
         """The exact ``n_links`` of each node, from the union of its lists' bitmaps."""

@@ -37,9 +37,10 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     if _is_local(spark):
-        # Streams cannot merge small partitions, and local files are cheap to list and open.
+        # Streams cannot merge small partitions. Local tasks, files and listings are all cheap.
         one_machine = {
             "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": 128 * 1024,
             "spark.sql.files.openCostInBytes": 256 * 1024,
             "spark.sql.sources.parallelPartitionDiscovery.threshold": 4_096,
         }

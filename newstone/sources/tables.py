@@ -13,6 +13,10 @@ from pyspark.sql.types import StructType
 from newstone.session import concurrently
 from newstone.sources.files import SharedPath
 
+# In capitals, because Spark would capitalise the "i" wrongly under a Turkish locale.
+_WHOLE_TABLE = {"partitionOverwriteMode": "STATIC"}
+_WRITTEN_PARTITIONS = {"partitionOverwriteMode": "DYNAMIC"}
+
 
 class Layout(Enum):
     """How rows are dealt to the tasks that write them."""
@@ -73,7 +77,7 @@ class Table:
 
     def replace(self, rows: DataFrame, changes: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole content of the table, and ``changes`` all that it has applied."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
+        writer = self._writer(rows).options(**_WHOLE_TABLE)
         writer.save(self.path.claim(), mode="overwrite")
         self._record(changes)
 
@@ -86,7 +90,7 @@ class Table:
         folders = {f"{self.spec.partition_by[0]}={value}" for value in covering}
         stored = folders.intersection(self.path.children()) if folders else ()
         old_files = {folder: (self.path / folder).children() for folder in stored}
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(rows).options(**_WRITTEN_PARTITIONS)
         writer.save(self.path.claim(), mode="overwrite")
         stale = [name for name, old in old_files.items() if (self.path / name).children() == old]
         concurrently(self.spark, *[partial(self._empty_partition, folder) for folder in stale])

@@ -190,4 +190,5 @@ def _board_rows(sums: DataFrame) -> DataFrame:
             F.collect_list(F.struct(time, "n_articles", "tone_sum")).alias("sums"),
         )
         .withColumn("avg_tone", mean_tone())
+        .drop("tone_sum")
     )
