@@ -53,13 +53,13 @@ def article_table_build(
 ) -> DataFrame:
     """Store every article with its time, scope, domain, tone, filter flags and searched text.
 
-    Nothing is filtered and nothing is shuffled. Only ``days`` are replaced if given. With
-    ``strict``, a malformed tone stops the job and leaves the table as it was.
+    Nothing is filtered and nothing is shuffled. Only ``days`` are replaced, or else the days
+    that the input spans. With ``strict``, a malformed tone stops the job and changes nothing.
     """
     corpus = Corpus(spark, data_dir)
     articles = normalise(corpus.table("news"), strict=strict).withColumn("usable", is_usable())
     table = ARTICLES.at(spark, output_folder(spark, output_dir))
-    return _rebuild(table, corpus.with_domain(articles), days).select(
+    return _rebuild(table, corpus.with_domain(articles), days or corpus.days).select(
         "gkgrecordid", "partition_date", "record_time", "scope", "host", "domain", "tone",
         "financial", "usable", "search_text",
     )
@@ -74,13 +74,13 @@ def hit_table_build(
 ) -> DataFrame:
     """Match the usable articles against both dictionaries in one pass and store the hits.
 
-    Only ``days`` are replaced if given. Jobs that are pointed at this table through
-    ``Locations.prebuilt`` no longer read any text.
+    Only ``days`` are replaced, or else the days that the input spans. Jobs that are pointed at
+    this table through ``Locations.prebuilt`` no longer read any text.
     """
     corpus = Corpus(spark, data_dir)
     hits = corpus.hits_of(dictionaries.both_dictionaries(corpus.keywords, corpus.companies))
     table = HITS.at(spark, output_folder(spark, output_dir))
-    return _rebuild(table, corpus.with_domain(hits), days).select(
+    return _rebuild(table, corpus.with_domain(hits), days or corpus.days).select(
         "dictionary", "label", "ticker", "gkgrecordid", "record_time", "scope", "domain", "tone"
     )
 
@@ -172,11 +172,8 @@ def update_hits(corpus: Corpus, companies: DataFrame, folder: str) -> DataFrame:
     return reports.read().where(F.col("revision") == revision).drop("revision")
 
 
-def _rebuild(table: Table, rows: DataFrame, days: Days | None) -> DataFrame:
-    if days is None:
-        table.replace_partitions(rows, covering=table.partition_values())
-    else:
-        table.replace_partitions(rows.where(days.holds(F.col("partition_date"))), covering=days)
+def _rebuild(table: Table, rows: DataFrame, days: Days) -> DataFrame:
+    table.replace_partitions(rows.where(days.holds(F.col("partition_date"))), covering=days)
     return table.read()
 
 

@@ -55,11 +55,6 @@ class Table:
     def exists(self) -> bool:
         return self.path.exists()
 
-    def partition_values(self) -> list[str]:
-        """The stored values of the first partition column, as text."""
-        prefix = f"{self.spec.partition_by[0]}="
-        return [name[len(prefix) :] for name in self.path.children() if name.startswith(prefix)]
-
     def read(self) -> DataFrame:
         """The stored rows under the declared schema; none if nothing was written yet."""
         if not self.exists():

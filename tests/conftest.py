@@ -1,16 +1,31 @@
+"""Shared fixtures. Small Spark jobs leave most cores idle, so independent tests overlap."""
+
+import inspect
 import os
+import tempfile
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from pathlib import Path
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from newstone.session import build_session
+from newstone.sources.inputs import Locations
+from newstone.sources.tables import Table
 from tests.awkward import awkward_tables
-from tests.support import write_inputs
+from tests.support import Stopped, at, write_inputs
 
 # Tests run many small jobs, on which the optimising compiler costs more than it saves.
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# A test that asks for any other fixture, such as one that captures or patches, runs alone.
+SHAREABLE = {
+    "spark", "sample_dir", "awkward_dir", "blank_dir", "data_dir", "inputs", "altered",
+    "output_dir",
+}
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +33,7 @@ def spark() -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.codegen.cache.maxEntries": "5000",
@@ -36,14 +51,40 @@ def sample_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
-    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+def awkward_dir(inputs) -> str:
+    return inputs(**awkward_tables())
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
+def blank_dir(inputs) -> str:
+    """News in which every column that may be null is null."""
+    day = at("2024-01-02")
+    return inputs(news=[{"partition_date": day.date(), "loaded_at": day}] * 3)
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request) -> str:
+    """Each of the two worlds in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="session")
 def inputs(tmp_path_factory) -> Callable[..., str]:
     """Write the given tables, and defaults for the others, into a new folder."""
-    return lambda **tables: write_inputs(tmp_path_factory.mktemp("inputs"), **tables)
+    base = tmp_path_factory.mktemp("inputs")
+    return lambda **tables: write_inputs(Path(tempfile.mkdtemp(dir=base)), **tables)
+
+
+@pytest.fixture(scope="session")
+def altered(sample_dir, inputs) -> Callable[..., Locations]:
+    """The sample data with some values of each row of one table replaced."""
+
+    def alter(table: str, change: Callable[[dict], dict]) -> Locations:
+        content = pq.read_table(f"{sample_dir}/{table}.parquet").to_pylist()
+        folder = inputs(**{table: [row | change(row) for row in content]})
+        return Locations(sample_dir, {table: f"{folder}/{table}.parquet"})
+
+    return alter
 
 
 @pytest.fixture
@@ -51,7 +92,60 @@ def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")
 
 
-@pytest.fixture(params=["sample", "awkward"])
-def data_dir(request) -> str:
-    """Each of the two worlds in turn."""
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture
+def stop_while_publishing() -> AbstractContextManager:
+    """Stop a commit at its worst moment: the old partitions are gone and the new ones not there."""
+
+    def lose_partitions_and_stop(table: Table) -> None:
+        staged = table.path / "_journal/staged"
+        if (staged / "_ready").exists():
+            pending = table.spark.read.parquet(str(staged))
+            doomed = {row[table.spec.partition_by[0]] for row in pending.collect()}
+            table.replace_partitions(pending.limit(0), covering=doomed)
+            raise Stopped
+
+    return mock.patch.object(Table, "recover", lose_partitions_and_stop)
+
+
+@pytest.fixture(scope="session")
+def overlapping(request, spark, tmp_path_factory) -> Iterator[dict[pytest.Item, Future]]:
+    """Start all the selected tests that may overlap."""
+
+    def argument(item: pytest.Function, name: str):
+        if name == "output_dir":
+            return str(tmp_path_factory.mktemp("job") / "output")
+        if name == "data_dir":
+            return request.getfixturevalue(f"{_parameters(item)[name]}_dir")
+        return _parameters(item)[name] if name not in SHAREABLE else request.getfixturevalue(name)
+
+    pool = ThreadPoolExecutor(os.cpu_count())
+    yield {
+        item: pool.submit(item.function, *[argument(item, name) for name in _arguments(item)])
+        for item in request.session.items
+        if "overlapping" in item.fixturenames
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
+    for item in items:
+        fixtures = set(_arguments(item)) - set(_parameters(item))
+        if item.path.parent == Path(__file__).parent and {"spark"} <= fixtures <= SHAREABLE:
+            item.fixturenames = [*item.fixturenames, "overlapping"]
+    items.sort(key=lambda item: "overlapping" not in item.fixturenames)
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Give an overlapping test the outcome of its run in the pool instead of calling it again."""
+    if "overlapping" not in pyfuncitem.funcargs:
+        return None
+    pyfuncitem.funcargs["overlapping"][pyfuncitem].result()
+    return True
+
+
+def _arguments(item: pytest.Function) -> list[str]:
+    return list(inspect.signature(item.function).parameters)
+
+
+def _parameters(item: pytest.Function) -> dict:
+    return item.callspec.params if hasattr(item, "callspec") else {}

@@ -2,10 +2,8 @@
 
 import itertools
 import math
-from contextlib import AbstractContextManager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
-from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -14,7 +12,6 @@ from pyspark.sql import DataFrame
 
 from newstone.plain_sql import shared_terms
 from newstone.sources.inputs import RECORD_FIELDS, SCHEMAS
-from newstone.sources.tables import Table
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -103,22 +100,6 @@ class Stopped(Exception):
     """Stands for the sudden end of a job."""
 
 
-def stop_while_publishing() -> AbstractContextManager:
-    """Stop a commit at its worst moment: the old partitions are gone and the new ones not there."""
-    recover = Table.recover
-
-    def lose_partitions_and_stop(table: Table) -> None:
-        staged = table.path / "_journal/staged"
-        if not (staged / "_ready").exists():
-            return recover(table)
-        pending = table.spark.read.parquet(str(staged))
-        doomed = {row[table.spec.partition_by[0]] for row in pending.collect()}
-        table.replace_partitions(pending.limit(0), covering=doomed)
-        raise Stopped
-
-    return mock.patch.object(Table, "recover", lose_partitions_and_stop)
-
-
 def data_files(folder: str, table: str) -> set[str]:
     """The files of a stored table's partitions. Every write gives its files new names."""
     return {str(path) for path in Path(folder, table).glob("*=*/**/part-*")}

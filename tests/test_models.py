@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 
 from newstone.corpus import Corpus
@@ -17,8 +16,7 @@ from newstone.models.mentions import mention_disambiguation_model
 from newstone.models.outlets import domestic_outlet_model
 from newstone.models.topics import news_topics
 from newstone.operators.ridge import ridge_effects
-from newstone.sources.inputs import Locations
-from tests.support import article, ask, assert_same_rows, rows, write_table
+from tests.support import article, ask, assert_same_rows, rows
 
 
 def auc(cases: list[tuple]) -> float:
@@ -40,18 +38,6 @@ def exact_ridge(cases: list[tuple], penalty: float) -> dict:
     return dict(zip(names, np.linalg.solve(normal, design.T @ targets)))
 
 
-@pytest.fixture
-def altered(sample_dir, tmp_path):
-    """The sample data with each row of one table passed through a function."""
-
-    def alter(table, change) -> Locations:
-        content = pq.read_table(f"{sample_dir}/{table}.parquet").to_pylist()
-        write_table(tmp_path / "altered.parquet", table, [row | change(row) for row in content])
-        return Locations(sample_dir, {table: str(tmp_path / "altered.parquet")})
-
-    return alter
-
-
 def test_company_and_outlet_effects_are_the_ridge_solution(spark, data_dir):
     hits = ask(data_dir, "SELECT tone - avg(tone) OVER (), label, outlet FROM company_hits")
     effects = exact_ridge([(t, {("company", a), ("outlet", b)}) for t, a, b in hits], 5)

@@ -10,7 +10,7 @@ from newstone.plans import facts, ingest, lookups, stages
 from newstone.sources.catalog import ARTICLES
 from newstone.sources.inputs import Locations
 from tests.awkward import awkward_tables
-from tests.support import Stopped, article, at, data_files, feed_line, rows, stop_while_publishing
+from tests.support import Stopped, article, at, data_files, feed_line, rows
 
 
 def test_the_outlet_lookup_is_read_by_column_name_and_replaced_whole(spark, tmp_path, output_dir):
@@ -54,7 +54,9 @@ def test_loading_lines_again_adds_only_the_new_ones(spark, inputs, output_dir):
     assert rows(quarantine, "raw_line") == [(None,), ("cut\tline",)]
 
 
-def test_merging_survives_a_stop_and_leaves_unchanged_days_alone(spark, inputs, output_dir):
+def test_merging_survives_a_stop_and_leaves_unchanged_days_alone(
+    spark, inputs, output_dir, stop_while_publishing
+):
     settled = article(tone=1, time="2024-01-01 09:00")
     corrected, neighbour, fresh = article(tone=2), article(tone=3), article(tone=4)
 
@@ -70,7 +72,7 @@ def test_merging_survives_a_stop_and_leaves_unchanged_days_alone(spark, inputs,
     ])
     ingest.news_upsert(spark, inputs(news=news), output_dir=output_dir)
     first_day = {path for path in data_files(output_dir, "current_records") if "01-01" in path}
-    with stop_while_publishing(), pytest.raises(Stopped):
+    with stop_while_publishing, pytest.raises(Stopped):
         ingest.news_upsert(spark, newer, output_dir=output_dir)
     ingest.news_upsert(spark, newer, output_dir=output_dir)
     merged = ingest.news_upsert(spark, older, output_dir=output_dir)
@@ -92,6 +94,7 @@ def test_rebuilding_some_days_replaces_or_empties_only_those(spark, inputs, outp
     rebuilt = job(spark, news(2, [1, 2]), days=days, output_dir=output_dir)
     tones = [(time.day, tone) for time, tone in rows(rebuilt, "record_time", "tone")]
     assert tones == [(1, 1), (2, 2)]
+    assert rows(job(spark, news(3, [4]), output_dir=output_dir), "tone") == [(1,), (2,), (3,)]
 
 
 def test_strict_mode_stops_on_a_malformed_tone_and_keeps_the_table(spark, inputs, output_dir):
@@ -107,19 +110,22 @@ def test_later_jobs_can_run_from_the_stored_tables_alone(spark, inputs, awkward_
     lookups.dictionary_build(spark, awkward_dir, output_dir=output_dir)
     facts.article_table_build(spark, awkward_dir, output_dir=output_dir)
     without_sources = Locations(inputs(entities=[], market_terms=[]), prebuilt=output_dir)
-    facts.hit_table_build(spark, without_sources, output_dir=output_dir)
+    all_days = Days(date(2023, 12, 1), date(2024, 1, 31))
+    facts.hit_table_build(spark, without_sources, days=all_days, output_dir=output_dir)
     for query in (stages.company_hits, stages.keyword_hits):
         result = query(spark, without_sources)
         assert all("/hits/" in path for path in result.inputFiles())
         assert rows(result) == rows(query(spark, awkward_dir))
 
 
-def test_each_load_is_folded_in_once_even_across_a_stop(spark, inputs, output_dir):
+def test_each_load_is_folded_in_once_even_across_a_stop(
+    spark, inputs, output_dir, stop_while_publishing
+):
     late = article(tone=5, loaded_at=at("2024-01-04 00:00"))
     facts.daily_tone_incremental(spark, inputs(news=[article(tone=1)]), output_dir=output_dir)
     # The first load now reads differently, which would show if it were matched again.
     grown = inputs(news=[article(tone=-9), late, article(tone=7, time="2024-01-05 09:00")])
-    with stop_while_publishing(), pytest.raises(Stopped):
+    with stop_while_publishing, pytest.raises(Stopped):
         facts.daily_tone_incremental(spark, grown, loads_per_commit=1, output_dir=output_dir)
     for _ in range(2):
         assert rows(facts.daily_tone_incremental(spark, grown, output_dir=output_dir)) == [
@@ -128,7 +134,9 @@ def test_each_load_is_folded_in_once_even_across_a_stop(spark, inputs, output_di
         ]
 
 
-def test_rematching_touches_only_changed_companies_and_ends_up_right(spark, inputs, output_dir):
+def test_rematching_touches_only_changed_companies_and_ends_up_right(
+    spark, inputs, output_dir, stop_while_publishing
+):
     day = at("2024-01-01")
     folder = inputs(
         news=[article(name) for name in ("Alpar", "BERX", "Cevra", "Doruk", "DORX", "Yenix")],
@@ -139,7 +147,7 @@ def test_rematching_touches_only_changed_companies_and_ends_up_right(spark, inpu
             (4, day, "put", "YENX", "Yenix", "yenix", False),
         ],
     )
-    with stop_while_publishing(), pytest.raises(Stopped):
+    with stop_while_publishing, pytest.raises(Stopped):
         facts.hit_table_rematch(spark, folder, output_dir=output_dir)
     untouched = {path for path in data_files(output_dir, "hits_by_ticker") if "ALPX" in path}
     report = rows(facts.hit_table_rematch(spark, folder, output_dir=output_dir))

@@ -1,6 +1,5 @@
 """Live jobs publish at the right moment, whatever the restarts and the batch boundaries."""
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -16,16 +15,7 @@ from newstone.plain_sql import plain_sql
 from newstone.streaming import live_tables, monitors, publishing
 from newstone.streaming.arrivals import checkpoint_location, read_arrivals
 from tests.awkward import awkward_tables
-from tests.support import (
-    article,
-    assert_same_rows,
-    at,
-    feed_line,
-    rows,
-    run_sql,
-    stop_while_publishing,
-    write_table,
-)
+from tests.support import article, assert_same_rows, at, feed_line, rows, run_sql, write_table
 
 # Each replayed query with the live job behind it and the table that the job writes.
 JOBS = {
@@ -82,32 +72,22 @@ def heartbeat(time: str) -> dict:
     return {"loaded_at": at(time)}
 
 
-@pytest.fixture(scope="module")
-def restarted(spark, awkward_dir, tmp_path_factory):
-    """Each job's table after three deliveries, with restarts and one batch that is run twice."""
-    content = awkward_tables()
-    news = sorted(content["news"], key=lambda row: row["loaded_at"]) + [heartbeat("9999-12-31")]
-    lines = sorted(content["feed_lines"], key=lambda line: (line[1], line[0]))
-    # The first cut falls between two rows that arrived exactly at the time of a run.
-    on_the_hour = 1 + [row["loaded_at"] for row in news].index(at("2023-12-31 07:00"))
-
-    def run(live: Live):
-        arrivals = news if live.table == "news" else lines
-        first, second = (on_the_hour, 1_100) if live.table == "news" else (40, 120)
-        live.deliver(*arrivals[:first])
-        live.deliver(*arrivals[first:second])
-        live.forget_last_commit()
-        return live.deliver(*arrivals[second:])
-    def live(job, spec) -> Live:
-        return Live(job, spec, Corpus(spark, awkward_dir), str(tmp_path_factory.mktemp("live")))
-
-    with ThreadPoolExecutor(4) as pool:
-        yield {query: pool.submit(run, live(*job)) for query, job in JOBS.items()}
-
-
 @pytest.mark.parametrize("query", JOBS)
-def test_restarts_and_repeated_batches_do_not_change_the_result(restarted, awkward_dir, query):
-    stored, expected = restarted[query].result(), run_sql(awkward_dir, plain_sql(query))
+def test_restarts_and_a_repeated_batch_change_nothing(spark, awkward_dir, output_dir, query):
+    live, content = Live(*JOBS[query], Corpus(spark, awkward_dir), output_dir), awkward_tables()
+    if live.table == "news":
+        arrivals = sorted(content["news"], key=lambda row: row["loaded_at"])
+        # The first cut falls between two rows that arrived exactly at the time of a run.
+        first = 1 + [row["loaded_at"] for row in arrivals].index(at("2023-12-31 07:00"))
+        arrivals, second = arrivals + [heartbeat("9999-12-31")], 1_100
+    else:
+        arrivals = sorted(content["feed_lines"], key=lambda line: (line[1], line[0]))
+        first, second = 40, 120
+
+    live.deliver(*arrivals[:first])
+    live.deliver(*arrivals[first:second])
+    live.forget_last_commit()
+    stored, expected = live.deliver(*arrivals[second:]), run_sql(awkward_dir, plain_sql(query))
     if query is publishing.ranking_stream:
         stored = ranking_rows(stored)
     if query is live_tables.live_dictionary_stream:
@@ -146,12 +126,14 @@ def test_an_alert_is_stored_while_open_and_updated_when_it_clears(spark, inputs,
     ]
 
 
-def test_the_board_recovers_from_a_stop_in_the_middle_of_a_write(spark, inputs, output_dir):
+def test_the_board_recovers_from_a_stop_in_the_middle_of_a_write(
+    spark, inputs, output_dir, stop_while_publishing
+):
     live = Live(live_tables.start_board, live_tables.BOARD, Corpus(spark, inputs()), output_dir)
     live.deliver(
         article(tone=1, time="2024-01-01 08:59:59"), article(tone=2, time="2024-01-01 09:00")
     )
-    with stop_while_publishing(), pytest.raises(StreamingQueryException):
+    with stop_while_publishing, pytest.raises(StreamingQueryException):
         live.deliver(article(tone=6))
     board = live.deliver().drop("sums")
     assert rows(board) == [("TR", "Alpar", 3, 3, at("2024-01-02 09:00"), 2, 4)]
