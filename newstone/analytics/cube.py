@@ -28,18 +28,18 @@ def tone_cube(spark: SparkSession, data_dir: DataDir) -> DataFrame:
             day, "scope", "label", "gkgrecordid", "domain", "tone"
         )
     )
+    sums = [*pooled_sums(), F.sum("n_negative").alias("n_negative")]
+    per_domain = hits.groupBy(*GRAIN_BITS, "domain").agg(
+        *tone_sums(), F.count_if(F.col("tone") < 0).alias("n_negative")
+    )
     volumes = (
-        _in_every_cell(hits)
+        _in_every_cell(per_domain)
         .groupBy(*CELL, "domain")
-        .agg(*tone_sums(), F.count_if(F.col("tone") < 0).alias("n_negative"))
+        .agg(*sums)
         .groupBy(*CELL)
-        .agg(
-            *pooled_sums(),
-            F.sum("n_negative").alias("n_negative"),
-            F.count("domain").alias("n_domains"),
-        )
+        .agg(*sums, F.count("domain").alias("n_domains"))
     )
-    tones = hits.select(*GRAIN_BITS, F.col("tone").alias("value"), F.lit(1).alias("weight"))
+    tones = hits.groupBy(*GRAIN_BITS, "tone").count().toDF(*GRAIN_BITS, "value", "weight")
     return (
         volumes.join(_record_counts(hits), CELL)
         .join(middle_values(_in_every_cell(tones), CELL), CELL)

@@ -77,20 +77,13 @@ def outlet_networks(
         .agg(F.array_sort(F.collect_list("domain")).alias("domains"))
         .where(F.size("domains") <= max_carriers)
         .groupBy("domains")
-        .agg(F.count("*").alias("n_titles"))
-    )
-    members = circles.select("*", F.posexplode("domains").alias("position", "domain"))
-    sizes = materialize(members.groupBy("domain").agg(F.sum("n_titles").alias("n_titles")))
-    shared = F.col("shared")
-    links = (
-        members.withColumn("a", F.explode(F.slice("domains", 1, F.col("position"))))
-        .groupBy("a", F.col("domain").alias("b"))
-        .agg(F.sum("n_titles").alias("shared"))
-        .where(shared >= min_shared)
-        .join(sizes.toDF("a", "n_a"), "a")
-        .join(sizes.toDF("b", "n_b"), "b")
-        .where(100 * shared >= min_overlap_percent * (F.col("n_a") + F.col("n_b") - shared))
+        .agg(F.count("*").alias("n_common"))
+        .withColumn("circle", F.monotonically_increasing_id())
     )
+    members = circles.select("circle", "n_common", F.explode("domains").alias("domain"))
+    sizes = materialize(members.groupBy("domain").agg(F.sum("n_common").alias("n_titles")))
+    sized = salted_join(members, sizes, ["domain"], spread_by="circle")
+    links = _overlapping(sized, min_shared, min_overlap_percent)
     linked = materialize(connected_components(links).withColumnRenamed("node", "domain"))
     networks = linked.groupBy("component").agg(
         F.min("domain").alias("network"), F.count("*").alias("network_size")
@@ -106,3 +99,29 @@ def outlet_networks(
             F.zeroifnull("n_titles").alias("n_titles"),
         )
     )
+
+
+def _overlapping(members: DataFrame, min_shared: int, min_percent: int) -> DataFrame:
+    """The domains ``(a, b)`` with enough titles in common, from the circles that carry a title.
+
+    Two domains share at most the titles of the smaller one, so only those of comparable size are
+    candidates. A giant is thus never paired with the many small outlets that copy it.
+    """
+    a, b, shared = F.col("a"), F.col("b"), F.col("shared")
+    by_size = F.array_sort(F.collect_list(F.struct("n_titles", "domain")))
+    comparable = F.filter(
+        F.slice("domains", 1, F.col("position")),
+        lambda smaller: 100 * smaller["n_titles"] >= min_percent * b["n_titles"],
+    )
+    return (
+        members.where(F.col("n_titles") >= min_shared)
+        .groupBy("circle", "n_common")
+        .agg(by_size.alias("domains"))
+        .select("*", F.posexplode("domains").alias("position", "b"))
+        .select("n_common", b, F.explode(comparable).alias("a"))
+        .groupBy(a, b)
+        .agg(F.sum("n_common").alias("shared"))
+        .where(shared >= min_shared)
+        .where(100 * shared >= min_percent * (a["n_titles"] + b["n_titles"] - shared))
+        .select(a["domain"].alias("a"), b["domain"].alias("b"))
+    )
