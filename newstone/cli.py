@@ -93,10 +93,12 @@ def _add_command(add_parser: Callable, job: Callable) -> argparse.ArgumentParser
     command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY:
+            required = parameter.default is parameter.empty
             command.add_argument(
                 f"--{name.replace('_', '-')}",
+                required=required,
                 default=parameter.default,
-                help="default: %(default)s",
+                help=None if required else "default: %(default)s",
                 **_option_form(parameter.annotation),
             )
     return command

@@ -33,9 +33,7 @@ LIVE_RANKINGS = TableSpec(
 )
 
 
-def start_gauges(
-    news: DataFrame, corpus: Corpus, folder: str, *, days: Days | None = None
-) -> StreamingQuery:
+def start_gauges(news: DataFrame, corpus: Corpus, folder: str, *, days: Days) -> StreamingQuery:
     """Append both gauges of each run on ``days`` to a table once arrivals have passed its time."""
     runs = corpus.runs(days).gauges()
     clock = ArrivalClock(news)
@@ -49,9 +47,7 @@ def start_gauges(
     return for_each_batch(sums, folder, LIVE_GAUGES.name, partial(_close_runs, runs, publish))
 
 
-def start_rankings(
-    news: DataFrame, corpus: Corpus, folder: str, *, days: Days | None = None
-) -> StreamingQuery:
+def start_rankings(news: DataFrame, corpus: Corpus, folder: str, *, days: Days) -> StreamingQuery:
     """Append each ranking's post and top ten, or its skip record, once arrivals have passed it."""
     runs = corpus.runs(days).rankings()
     clock = ArrivalClock(news)
@@ -70,7 +66,8 @@ def gauge_stream(
     spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
 ) -> DataFrame:
     """Replay the news through the live gauge job, and return what it would have published."""
-    published = replay(start_gauges, Corpus(spark, data_dir), LIVE_GAUGES, output_dir)
+    corpus = Corpus(spark, data_dir)
+    published = replay(partial(start_gauges, days=corpus.days), corpus, LIVE_GAUGES, output_dir)
     return published.drop("band", "dial", "low_volume", "run_tag")
 
 
@@ -78,7 +75,9 @@ def ranking_stream(
     spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
 ) -> DataFrame:
     """Replay the news through the live ranking job, and return its ranks and skip records."""
-    return ranking_rows(replay(start_rankings, Corpus(spark, data_dir), LIVE_RANKINGS, output_dir))
+    corpus = Corpus(spark, data_dir)
+    outbox = replay(partial(start_rankings, days=corpus.days), corpus, LIVE_RANKINGS, output_dir)
+    return ranking_rows(outbox)
 
 
 def _sums_per_run(clock: ArrivalClock, hits: DataFrame, runs: Runs, by: list[str]) -> DataFrame:

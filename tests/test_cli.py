@@ -29,6 +29,12 @@ def test_the_help_lists_batch_and_live_jobs(capsys):
     assert all(name in listing for name in [*cli.batch_jobs(), *cli.live_jobs()])
 
 
+def test_a_live_gauge_must_be_told_which_days_to_publish(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["start_gauges", "--data", "in", "--inbox", "inbox", "--output-dir", "out"])
+    assert "required: --days" in capsys.readouterr().err
+
+
 def test_jobs_write_under_the_folder_that_the_session_names():
     cluster = mock.Mock(**{"conf.get.return_value": "hdfs:///shared/"})
     assert session.output_folder(cluster, None).startswith("hdfs:///shared/newstone-")

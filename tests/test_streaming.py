@@ -75,6 +75,8 @@ def heartbeat(time: str) -> dict:
 @pytest.mark.parametrize("query", JOBS)
 def test_restarts_and_a_repeated_batch_change_nothing(spark, awkward_dir, output_dir, query):
     live, content = Live(*JOBS[query], Corpus(spark, awkward_dir), output_dir), awkward_tables()
+    if query in (publishing.gauge_stream, publishing.ranking_stream):
+        live.job = partial(live.job, days=live.corpus.days)
     if live.table == "news":
         arrivals = sorted(content["news"], key=lambda row: row["loaded_at"])
         # The first cut falls between two rows that arrived exactly at the time of a run.
