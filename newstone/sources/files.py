@@ -1,4 +1,6 @@
-"""Small operations on whichever file system Spark writes to. Nothing here deletes."""
+"""Small operations on whichever file system Spark writes to."""
+
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,10 @@ class SharedPath:
     def __truediv__(self, child: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self._location}/{child}")
 
+    def uri(self) -> str:
+        """The path with the scheme and authority of its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -49,9 +55,12 @@ class SharedPath:
             raise OSError(f"Could not move {self} to {target}")
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._files.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -61,3 +70,14 @@ class SharedPath:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+
+class ScratchFolder(SharedPath):
+    """A new folder with a random name, which is the only kind of path that can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/newstone-scratch-{uuid.uuid4().hex}")
+        self.make_folder()
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)

@@ -130,7 +130,7 @@ def overlapping(request, spark, tmp_path_factory) -> Iterator[dict[pytest.Item,
 def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
     for item in items:
         fixtures = set(_arguments(item)) - set(_parameters(item))
-        if item.path.parent == Path(__file__).parent and {"spark"} <= fixtures <= SHAREABLE:
+        if Path(__file__).parent in item.path.parents and {"spark"} <= fixtures <= SHAREABLE:
             item.fixturenames = [*item.fixturenames, "overlapping"]
     items.sort(key=lambda item: "overlapping" not in item.fixturenames)
 
