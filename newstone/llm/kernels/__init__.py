@@ -1,0 +1 @@
+"""Array code for one bounded batch, block or shard. The operators run it inside Spark tasks."""

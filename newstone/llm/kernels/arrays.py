@@ -1,0 +1,118 @@
+"""Flat views of Arrow columns, ragged ranges, and 64-bit hashes of byte strings."""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+# The mask that keeps the first n bytes of a little-endian word, for n from 0 to 8.
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
+
+def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a string or binary column without nulls, and the bounds of its values."""
+    values = values.cast(pa.large_binary())
+    if not len(values):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(values) + 1, values.offset * 8)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def binary_column(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The parts of an array between consecutive bounds, as a binary column over the same memory."""
+    offsets = bounds.astype(np.int64) * data.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def list_column(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
+    """The values between consecutive bounds, as a list column."""
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def bounds_of(lengths: np.ndarray) -> np.ndarray:
+    """Where parts of these lengths start when laid end to end, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """The concatenation of ``arange(start, start + length)`` for each start and length."""
+    bounds = bounds_of(lengths)
+    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+
+
+def owners(lengths: np.ndarray) -> np.ndarray:
+    """For each element of parts of these lengths, the number of its part."""
+    return np.repeat(np.arange(len(lengths)), lengths)
+
+
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """True for the first row, and for each that differs from the row before in some column."""
+    changed = np.zeros(len(columns[0]), bool)
+    changed[:1] = True
+    for column in columns:
+        changed[1:] |= column[1:] != column[:-1]
+    return changed
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values."""
+    values = np.sort(values)
+    return values[changes(values)]
+
+
+def true_runs(mask: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the maximal runs of True that cross none of the bounds."""
+    continued = np.zeros(len(mask) + 1, bool)
+    np.logical_and(mask[1:], mask[:-1], out=continued[1:-1])
+    continued[bounds] = False
+    starts = np.flatnonzero(mask & ~continued[:-1])
+    return starts, np.flatnonzero(mask & ~continued[1:]) + 1 - starts
+
+
+def word_view(data: np.ndarray) -> np.ndarray:
+    """At each byte, and at the end, the next eight bytes as one number, padded with zeros."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finaliser: a bijection in which every input bit affects every output bit."""
+    values = values ^ (values >> np.uint64(30))
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> np.uint64(27)
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> np.uint64(31)
+    return values
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of each span."""
+    words = word_view(data)
+    hashes = scramble(words[starts] & FIRST_BYTES[np.minimum(lengths, 8)])
+    long = np.flatnonzero(lengths > 8)
+    n_more = (lengths[long] - 1) // 8
+    span, offset = np.repeat(long, n_more), ranges(1, n_more) * 8
+    more = words[starts[span] + offset] & FIRST_BYTES[np.minimum(lengths[span] - offset, 8)]
+    more = scramble(more + offset.astype(np.uint64) * GOLDEN)
+    hashes[long] += np.add.reduceat(more, bounds_of(n_more)[:-1])
+    return hashes + lengths.astype(np.uint64) * GOLDEN
+
+
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, rows: int
+) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by a numeric key into about ``rows`` rows, splitting no key."""
+    pending = None
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            part = batch.slice(at, rows)
+            pending = part if pending is None else pa.concat_batches([pending, part])
+            last_start = np.flatnonzero(changes(pending[key].to_numpy()))[-1]
+            if last_start:
+                yield pending.slice(0, last_start)
+                pending = pending.slice(last_start)
+    if pending is not None:
+        yield pending
