@@ -1,0 +1,92 @@
+"""Byte-pair merges on many words at once."""
+
+import heapq
+
+import numpy as np
+
+from newstone.llm.kernels.arrays import bounds_of, changes, owners, ranges
+
+NO_MERGE = np.iinfo(np.int32).max
+# A word takes as many rounds as merges, so the cost of rounds is quadratic in its length.
+MAX_ROUND_SYMBOLS = 128
+
+
+class MergeTable:
+    """For pairs of symbols, the rank of their merge (lowest first) and the merged symbol."""
+
+    def __init__(self, merges: dict[tuple[int, int], tuple[int, int]]):
+        self._merges = merges
+        pairs = sorted(merges)
+        beyond_all = np.iinfo(np.int64).max
+        self._keys = np.array([left << 32 | right for left, right in pairs] + [beyond_all])
+        outcomes = np.array([merges[pair] for pair in pairs] + [(NO_MERGE, -1)])
+        self._ranks, self._results = outcomes.T.copy()
+
+    def merge(
+        self, symbols: np.ndarray, lengths: np.ndarray, max_round_symbols: int = MAX_ROUND_SYMBOLS
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Merge words that lie end to end; return the final symbols and the word of each.
+
+        A word always merges its pair of lowest rank next, the leftmost if there are several. The
+        rare very long word follows the same rule through a heap.
+        """
+        word, bounds = owners(lengths), bounds_of(lengths)
+        short = (lengths <= max_round_symbols)[word]
+        parts = self._merge_in_rounds(symbols[short], word[short])
+        for long in np.flatnonzero(lengths > max_round_symbols):
+            merged = self._merge_by_heap(symbols[bounds[long] : bounds[long + 1]].tolist())
+            parts.append((np.array(merged), np.full(len(merged), long)))
+        symbols, word = map(np.concatenate, zip((symbols[:0], word[:0]), *parts))
+        order = np.argsort(word, kind="stable")
+        return symbols[order], word[order]
+
+    def _merge_in_rounds(
+        self, symbols: np.ndarray, word: np.ndarray
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Merge one pair in every word per round, and set finished words aside."""
+        finished = []
+        pair = self._pairs_at(np.arange(len(symbols)), symbols, word)
+        while len(symbols):
+            starts = np.flatnonzero(changes(word))
+            best = np.minimum.reduceat(self._ranks[pair] << 32 | np.arange(len(pair)), starts)
+            is_done = best >> 32 == NO_MERGE
+            done = ranges(starts[is_done], np.diff(starts, append=len(word))[is_done])
+            finished.append((symbols[done], word[done]))
+            merged = best[~is_done] & 0xFFFFFFFF
+            symbols[merged] = self._results[pair[merged]]
+            stays = np.ones(len(symbols), bool)
+            stays[done] = stays[merged + 1] = False
+            merged = np.cumsum(stays)[merged] - 1
+            symbols, word, pair = symbols[stays], word[stays], pair[stays]
+            stale = np.concatenate([merged[merged > 0] - 1, merged])
+            pair[stale] = self._pairs_at(stale, symbols, word)
+        return finished
+
+    def _pairs_at(self, at: np.ndarray, symbols: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The table row of the pair that starts at each place; the last row stands for none."""
+        after = np.minimum(at + 1, len(symbols) - 1)
+        keys = symbols[at] << 32 | symbols[after]
+        rows = np.searchsorted(self._keys, keys)
+        exists = (self._keys[rows] == keys) & (word[at] == word[after]) & (after > at)
+        return np.where(exists, rows, len(self._keys) - 1)
+
+    def _merge_by_heap(self, word: list[int]) -> list[int]:
+        symbols = [None, *word, None]
+        before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
+        heap: list[tuple[int, int, int]] = []
+
+        def offer(at: int) -> None:
+            if merge := self._merges.get((symbols[at], symbols[after[at]])):
+                heapq.heappush(heap, (merge[0], at, merge[1]))
+
+        for at in range(1, len(symbols) - 1):
+            offer(at)
+        while heap:
+            rank, at, result = heapq.heappop(heap)
+            gone = after[at]
+            if self._merges.get((symbols[at], symbols[gone])) == (rank, result):
+                symbols[at], symbols[gone] = result, None
+                after[at], before[after[gone]] = after[gone], at
+                offer(before[at])
+                offer(at)
+        return [symbol for symbol in symbols if symbol is not None]

@@ -1,0 +1,220 @@
+"""An adaptive context-mixing range coder for one block of token ids.
+
+Three models predict each id: order 0 with a frequency for every id, and orders 1 and 2 each with
+the id that has lately followed the last one or two. Their predictions are mixed linearly, with
+weights learned for each combination of the two orders' confidence. Everything starts afresh in
+each block and uses integers only, so any block decodes alone and alike on every machine.
+
+A block is cut into lanes of consecutive ids. Each lane has its own range coder and all share the
+models, so one array operation codes an id in every lane.
+
+Layout, little-endian: a header; the deflated gaps between the block's distinct ids and word counts
+of the lanes; the lanes' 32-bit words; a CRC-32 of all that. The header has a CRC-32 of the ids.
+"""
+
+import struct
+import zlib
+from math import isqrt
+
+import numpy as np
+
+from newstone.llm.kernels.arrays import bounds_of, distinct
+
+MAX_BLOCK_IDS = 1 << 20
+
+# Magic, ids, distinct ids, bytes of the deflated tables, CRC-32 of the ids.
+_HEADER = struct.Struct("<4s4I")
+_MAGIC = b"NRC1"
+_WEIGHT_BITS = 8
+# A coder's range stays from 2**30 to 2**62, and is widened by one word when it falls short.
+_FLOOR_BITS = 30
+_WORD_BITS = 32
+_CONFIDENCE_BITS = 4
+_ORDER2_BITS = 18
+# The confidence in a prediction after a miss and after a hit, by the confidence before.
+_NEXT_CONFIDENCE = np.array([[max(c - 1, 0), min(c + 3, 15)] for c in range(16)], np.int32).ravel()
+
+
+class CorruptBlock(ValueError):
+    """The bytes are not a block as it was written."""
+
+
+class _Mixture:
+    """The models of one block: ``predict``, ``symbol_at`` if decoding, ``interval``, ``learn``."""
+
+    def __init__(self, n_symbols: int, n_lanes: int):
+        self._slot_bits = max(16, (n_symbols - 1).bit_length() + 2)
+        self.total_bits = self._slot_bits + _WEIGHT_BITS
+        self._counts = np.ones(n_symbols, np.int64)
+        # Each entry holds the predicted symbol above its confidence.
+        self._tables = np.zeros(n_symbols + (1 << _ORDER2_BITS), np.int32)
+        self._contexts = np.zeros((2, n_lanes), np.int64)
+        self._contexts[1] = n_symbols
+        # Per situation, how often neither order, order 1, order 2 and both were right.
+        self._outcomes = np.tile([8, 1, 1, 0], (2 << 2 * _CONFIDENCE_BITS, 1))
+        self._unlearned: list[tuple[np.ndarray, np.ndarray]] = []
+        self._n_steps = 0
+        self._rebuild()
+
+    def predict(self) -> None:
+        entries = self._tables.take(self._contexts)
+        self._guesses = entries >> _CONFIDENCE_BITS
+        self._confidence = entries & (1 << _CONFIDENCE_BITS) - 1
+        pair = self._confidence[0] << _CONFIDENCE_BITS | self._confidence[1]
+        self._situation = (pair * 2 + (self._guesses[0] == self._guesses[1])).astype(np.int64)
+        self._spikes = self._guess_weights.take(self._situation, axis=1)
+        self._rest = self._rest_weights.take(self._situation)
+
+    def interval(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and size of each lane's symbol in its mixed distribution."""
+        narrow = symbols.astype(np.int32)
+        self._hits = self._guesses == narrow
+        below, own = self._spikes * (self._guesses < narrow), self._spikes * self._hits
+        start = self._rest * self._starts.take(symbols) + below[0] + below[1]
+        return start, self._rest * self._sizes.take(symbols) + own[0] + own[1]
+
+    def symbol_at(self, targets: np.ndarray) -> np.ndarray:
+        """The symbol whose interval holds each target: take out the guesses, then use order 0."""
+        if self._slots is None:
+            self._slots = np.repeat(np.arange(len(self._sizes), dtype=np.int32), self._sizes)
+        into = targets - self._rest * self._starts.take(self._guesses)
+        second_is_lower = self._guesses[1] < self._guesses[0]
+        into[0] -= self._spikes[1] * second_is_lower
+        into[1] -= self._spikes[0] * ~second_is_lower
+        into = np.minimum(np.maximum(into, 0), self._spikes)
+        return self._slots.take((targets - into[0] - into[1]) // self._rest, mode="clip")
+
+    def learn(self, symbols: np.ndarray) -> None:
+        confidence = _NEXT_CONFIDENCE.take(self._confidence * 2 + self._hits)
+        replaced = (symbols.astype(np.int32) - self._guesses) * (self._confidence == 0)
+        entries = (self._guesses + replaced) << _CONFIDENCE_BITS | confidence
+        self._tables.put(self._contexts, entries)
+        pair = (self._contexts[0] * 0x9E3779B1 >> 8) + symbols
+        self._contexts[1] = (pair & (1 << _ORDER2_BITS) - 1) + len(self._counts)
+        self._contexts[0] = symbols
+        hits = self._hits.view(np.uint8)
+        self._unlearned.append((symbols, self._situation * 4 + (hits[0] + 2 * hits[1])))
+        self._n_steps += 1
+        # Frequencies and weights move fast at first and are refreshed ever more rarely.
+        if len(self._unlearned) > min(self._n_steps // 4, 63):
+            seen, outcomes = map(np.concatenate, zip(*self._unlearned))
+            self._unlearned.clear()
+            self._counts += 8 * np.bincount(seen, minlength=len(self._counts))
+            self._outcomes += np.bincount(outcomes, minlength=self._outcomes.size).reshape(-1, 4)
+            self._rebuild()
+
+    def _rebuild(self) -> None:
+        spare = (1 << self._slot_bits) - len(self._counts)
+        self._sizes = (self._counts * spare // self._counts.sum() + 1).astype(np.int32)
+        self._starts = bounds_of(self._sizes).astype(np.int32)
+        self._slots = None
+        _, first, second, both = self._outcomes.T
+        whole = 1 << _WEIGHT_BITS
+        weights = np.stack([first, second + both]) * (whole - 1) // self._outcomes.sum(axis=1)
+        self._rest_weights = (whole - weights.sum(axis=0)).astype(np.int32)
+        self._guess_weights = (weights << self._slot_bits).astype(np.int32)
+
+
+def encode_block(ids: np.ndarray) -> bytes:
+    """Compress from one to ``MAX_BLOCK_IDS`` unsigned 32-bit ids."""
+    if not 0 < len(ids) <= MAX_BLOCK_IDS:
+        raise ValueError(f"A block holds from 1 to {MAX_BLOCK_IDS} ids")
+    ids = np.ascontiguousarray(ids, "<u4")
+    alphabet, symbols = _dense(ids)
+    n_lanes = max(1, min(4 * isqrt(len(ids)), len(ids) // 64))
+    lanes = np.pad(symbols, (0, -len(ids) % n_lanes), "edge").reshape(n_lanes, -1)
+    words, n_words = _encode_lanes(lanes.T.copy(), len(alphabet))
+    tables = np.concatenate([np.diff(alphabet, prepend=0), n_words]).astype("<u4")
+    tables = zlib.compress(tables.tobytes(), 1)
+    header = _HEADER.pack(_MAGIC, len(ids), len(alphabet), len(tables), zlib.crc32(ids))
+    body = header + tables + words.astype("<u4").tobytes()
+    return body + zlib.crc32(body).to_bytes(4, "little")
+
+
+def decode_block(block: bytes) -> np.ndarray:
+    """The ids of a block. Raises ``CorruptBlock`` if either checksum fails."""
+    body = memoryview(block)[:-4]
+    if block[:4] != _MAGIC or zlib.crc32(body).to_bytes(4, "little") != block[-4:]:
+        raise CorruptBlock("The block's bytes do not match their checksum")
+    _, n_ids, n_symbols, table_bytes, checksum = _HEADER.unpack_from(body)
+    tables_end = _HEADER.size + table_bytes
+    tables = np.frombuffer(zlib.decompress(body[_HEADER.size : tables_end]), "<u4")
+    alphabet, n_words = np.cumsum(tables[:n_symbols], dtype="<u4"), tables[n_symbols:]
+    words = np.frombuffer(body[tables_end:], "<u4").astype(np.int64)
+    steps = _decode_lanes(words, n_words, -(-n_ids // len(n_words)), n_symbols)
+    ids = alphabet.take(steps).T.ravel()[:n_ids]
+    if zlib.crc32(ids) != checksum:
+        raise CorruptBlock("The decoded ids do not match their checksum")
+    return ids
+
+
+def _dense(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct ids, and each id's place among them."""
+    if ids.max() >= 4 * MAX_BLOCK_IDS:
+        alphabet = distinct(ids)
+        return alphabet, np.searchsorted(alphabet, ids)
+    present = np.zeros(ids.max() + 1, bool)
+    present[ids] = True
+    return np.flatnonzero(present), (np.cumsum(present, dtype=np.int32) - 1).take(ids)
+
+
+def _encode_lanes(steps: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all lanes end to end, and how many each lane has."""
+    n_lanes = steps.shape[1]
+    model = _Mixture(n_symbols, n_lanes)
+    floor = 1 << _FLOOR_BITS
+    low, width = np.zeros(n_lanes, np.int64), np.full(n_lanes, floor << _WORD_BITS)
+    emitted = []
+    for step in steps:
+        symbols = step.astype(np.int64)
+        model.predict()
+        start, size = model.interval(symbols)
+        width >>= model.total_bits
+        low += width * start
+        width *= size
+        short = np.flatnonzero(width < floor)
+        settled = low[short]
+        emitted.append((short, settled >> _FLOOR_BITS))
+        low[short] = (settled & floor - 1) << _WORD_BITS
+        width[short] <<= _WORD_BITS
+        model.learn(symbols)
+    emitted.append((np.arange(n_lanes), (low + floor - 1) >> _FLOOR_BITS))
+    lanes, words = map(np.concatenate, zip(*emitted))
+    words = words[np.argsort(lanes.astype(np.uint16), kind="stable")]
+    # A lane's code is a fraction below one, so no carry leaves the lane's first word.
+    carrying = np.flatnonzero(words >> _WORD_BITS)
+    while len(carrying):
+        words[carrying] -= 1 << _WORD_BITS
+        words[carrying - 1] += 1
+        carrying = carrying[words[carrying - 1] >> _WORD_BITS > 0] - 1
+    return words, np.bincount(lanes)
+
+
+def _decode_lanes(
+    words: np.ndarray, n_words: np.ndarray, n_steps: int, n_symbols: int
+) -> np.ndarray:
+    n_lanes = len(n_words)
+    model = _Mixture(n_symbols, n_lanes)
+    floor, lag = 1 << _FLOOR_BITS, _WORD_BITS - _FLOOR_BITS
+    bounds = bounds_of(n_words)
+    words = np.insert(words, bounds[1:], 0)
+    # The coder looks at 62 bits, so what it reads next straddles two words.
+    refills = (words[:-1] & (1 << lag) - 1) << _FLOOR_BITS | words[1:] >> lag
+    cursor = bounds[:-1] + np.arange(n_lanes) + 1
+    code = words[cursor - 1] << _FLOOR_BITS | words[cursor] >> lag
+    width = np.full(n_lanes, floor << _WORD_BITS)
+    steps = np.empty((n_steps, n_lanes), np.int32)
+    for step in steps:
+        model.predict()
+        width >>= model.total_bits
+        step[:] = model.symbol_at((code.view(np.uint64) // width.view(np.uint64)).astype(np.int32))
+        symbols = step.astype(np.int64)
+        start, size = model.interval(symbols)
+        code -= width * start
+        width *= size
+        short = np.flatnonzero(width < floor)
+        code[short] = code[short] << _WORD_BITS | refills[cursor[short]]
+        cursor[short] += 1
+        width[short] <<= _WORD_BITS
+        model.learn(symbols)
+    return steps
