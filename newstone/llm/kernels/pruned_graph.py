@@ -1,0 +1,123 @@
+"""A robust-pruned proximity graph over one shard of vectors.
+
+The construction is Vamana (Subramanya et al., "DiskANN", 2019), with points inserted in growing
+batches so that many searches and prunings advance in each array operation.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from newstone.llm.kernels.arrays import changes, distinct, owners, ranges
+
+_ROWS_AT_ONCE = 256
+
+
+@dataclass(frozen=True)
+class Graph:
+    """Directed ``edges`` between ``points``; a point's unused edges lead back to itself."""
+
+    points: np.ndarray
+    edges: np.ndarray
+    entries: np.ndarray
+
+    @classmethod
+    def build(cls, points: np.ndarray, degree: int, beam: int, relaxation: float) -> "Graph":
+        """Link distinct points. Every one of them can be reached from the ``entries``."""
+        medoid = _squared(points - points.mean(axis=0)).argmin()
+        loops = np.repeat(np.arange(len(points), dtype=np.int32)[:, None], degree, axis=1)
+        graph = cls(points, loops, np.array([medoid]))
+        waiting = np.random.default_rng(0).permutation(np.delete(np.arange(len(points)), medoid))
+        n_linked = 1
+        while len(waiting):
+            batch, waiting = np.split(waiting, [min(n_linked, _ROWS_AT_ONCE)])
+            graph._prune(batch, graph.search(points[batch], beam), relaxation)
+            graph._link_back(batch, relaxation)
+            n_linked += len(batch)
+        return cls(points, graph.edges, graph._entries_reaching_all())
+
+    def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
+        """For each query the ``beam`` nearest points that it finds, nearest first, or -1.
+
+        The nearest point of the beam that is not yet expanded is expanded until there is none.
+        """
+        found = np.full((len(queries), beam), -1, np.int32)
+        seen = np.zeros((len(queries), len(self.points)), bool)
+        # A beam entry packs distance, point and a last bit for "expanded", so one sort orders it.
+        nothing = np.iinfo(np.int64).max
+        beams = np.full((len(queries), beam), nothing)
+        active = np.arange(len(queries))
+        offered = np.broadcast_to(self.entries, (len(queries), len(self.entries)))
+        while len(active):
+            row, column = np.nonzero(~seen[active[:, None], offered])
+            query, point = active[row], offered[row, column].astype(np.int64)
+            seen[query, point] = True
+            distances = _squared(self.points[point] - queries[query]).astype(np.float32)
+            entries = np.full(offered.shape, nothing)
+            entries[row, column] = distances.view(np.int32).astype(np.int64) << 32 | point << 1
+            beams = np.sort(np.hstack([beams, entries]), axis=1)[:, :beam]
+            nearest = (beams & 1).argmin(axis=1)
+            is_done = beams[np.arange(len(active)), nearest] & 1 == 1
+            done = beams[is_done]
+            found[active[is_done]] = np.where(done == nothing, -1, (done & 0xFFFFFFFF) >> 1)
+            active, beams, nearest = active[~is_done], beams[~is_done], nearest[~is_done]
+            expanded = np.arange(len(active)), nearest
+            beams[expanded] |= 1
+            offered = self.edges[(beams[expanded] & 0xFFFFFFFF) >> 1]
+        return found
+
+    def _prune(self, nodes: np.ndarray, candidates: np.ndarray, relaxation: float) -> None:
+        """Give nodes their nearest candidates, but none that a chosen one is much closer to."""
+        rows = np.arange(len(nodes))
+        offsets = self.points[candidates] - self.points[nodes, None]
+        lengths = _squared(offsets)
+        products = offsets @ offsets.transpose(0, 2, 1)
+        open_lengths = np.where((candidates < 0) | (candidates == nodes[:, None]), np.inf, lengths)
+        for slot in range(self.edges.shape[1]):
+            best = open_lengths.argmin(axis=1)
+            exists = np.isfinite(open_lengths[rows, best])
+            self.edges[nodes, slot] = np.where(exists, candidates[rows, best], nodes)
+            from_best = lengths + lengths[rows, best, None] - 2 * products[rows, best]
+            open_lengths[relaxation**2 * from_best <= lengths] = np.inf
+            open_lengths[rows, best] = np.inf
+
+    def _link_back(self, batch: np.ndarray, relaxation: float) -> None:
+        """Offer each new edge to its target in reverse; a target with too many is pruned."""
+        degree = self.edges.shape[1]
+        sources, targets = np.repeat(batch, degree), self.edges[batch].ravel()
+        order = np.flatnonzero(sources != targets)
+        order = order[np.argsort(targets[order], kind="stable")]
+        sources, targets = sources[order], targets[order]
+        while len(targets):
+            starts = np.flatnonzero(changes(targets))
+            nodes, counts = targets[starts], np.diff(starts, append=len(targets))
+            row, column = owners(counts), ranges(0, counts)
+            now = column <= degree // 2
+            offers = np.repeat(nodes[:, None], column[now].max() + 1, axis=1)
+            offers[row[now], column[now]] = sources[now]
+            candidates = np.hstack([self.edges[nodes], offers])
+            is_loop = candidates == nodes[:, None]
+            candidates = np.take_along_axis(candidates, is_loop.argsort(1, kind="stable"), 1)
+            self.edges[nodes] = candidates[:, :degree]
+            full = np.flatnonzero((~is_loop).sum(axis=1) > degree)
+            for at in range(0, len(full), _ROWS_AT_ONCE):
+                some = full[at : at + _ROWS_AT_ONCE]
+                self._prune(nodes[some], candidates[some], relaxation)
+            sources, targets = sources[~now], targets[~now]
+
+    def _entries_reaching_all(self) -> np.ndarray:
+        """Pruning can cut the last edge to a point; a search then has to start there too."""
+        reached = np.zeros(len(self.points), bool)
+        entries, frontier = [], self.entries
+        while len(frontier):
+            entries.extend(frontier)
+            while len(frontier):
+                reached[frontier] = True
+                frontier = distinct(self.edges[frontier].ravel())
+                frontier = frontier[~reached[frontier]]
+            frontier = np.flatnonzero(~reached)[:1]
+        return np.array(entries, np.int32)
+
+
+def _squared(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("...d,...d->...", vectors, vectors)
