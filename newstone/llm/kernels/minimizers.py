@@ -1,0 +1,73 @@
+"""Cutting texts into runs of windows that share a minimizer, so that equal windows can meet."""
+
+import numpy as np
+
+from newstone.llm.kernels.arrays import GOLDEN, changes, distinct, ranges, scramble, word_view
+
+MAX_RUN_WINDOWS = 128
+_CHUNK_BYTES = 15_000
+
+
+def anchor_runs(
+    data: np.ndarray, bounds: np.ndarray, window: int, anchor_bytes: int
+) -> tuple[np.ndarray, ...]:
+    """Divide the windows of each text into runs: ``text, anchor, start, n_windows``.
+
+    The anchor of a window is the smallest hash of ``anchor_bytes`` consecutive bytes in it, which
+    depends on nothing outside the window. Starts count from the beginning of their text. A run whose
+    anchor no other run has holds no window that occurs twice.
+    """
+    stops = bounds[1:] - window + 1
+    long_enough = bounds[:-1] < stops
+    if not long_enough.any():
+        return tuple(np.zeros((4, 0), np.int64))
+    moves, anchors, recurrences = _anchor_changes(data, window, anchor_bytes)
+    starts = distinct(np.concatenate([moves, bounds[:-1][long_enough]]))
+    # A run in which the anchor recurs may repeat itself, so it is cut in two.
+    recurrences = recurrences[~np.isin(recurrences, bounds)]
+    cuts = recurrences[changes(np.searchsorted(starts, recurrences))]
+    starts = distinct(np.concatenate([starts, cuts]))
+    text = np.searchsorted(bounds, starts, "right") - 1
+    sizes = np.minimum(np.append(starts[1:], len(data)), stops[text]) - starts
+    # Windows that cross into the next text have no parts, and periodic text has several.
+    n_parts = -(-np.maximum(sizes, 0) // MAX_RUN_WINDOWS)
+    skipped = ranges(0, n_parts) * MAX_RUN_WINDOWS
+    starts, text = np.repeat(starts, n_parts) + skipped, np.repeat(text, n_parts)
+    return (
+        text,
+        scramble(anchors[np.searchsorted(moves, starts, "right") - 1]).view(np.int64),
+        starts - bounds[text],
+        np.minimum(np.repeat(sizes, n_parts) - skipped, MAX_RUN_WINDOWS),
+    )
+
+
+def _anchor_changes(data: np.ndarray, window: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
+    """The windows with a new anchor, those anchors, and the windows in which the anchor recurs."""
+    found = []
+    for at in range(0, len(data) - window + 1, _CHUNK_BYTES):
+        first = max(at - 1, 0)
+        hashes = _substring_hashes(data[first : at + _CHUNK_BYTES + window - 1], anchor_bytes)
+        lowest = hashes
+        for step in _doubling_steps(1, window - anchor_bytes + 1):
+            lowest = np.minimum(lowest[:-step], lowest[step:])
+        moves = np.flatnonzero(changes(lowest))[at - first :]
+        recurrences = np.flatnonzero(hashes[: len(lowest) - 1] == lowest[1:]) + 1
+        found.append((moves + first, lowest[moves], recurrences + first))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    covered = 8 if length >= 8 else 1
+    hashes = (word_view(data)[:-8] if covered == 8 else data) * GOLDEN
+    for step in _doubling_steps(covered, length):
+        hashes = ((hashes >> np.uint64(29)) ^ hashes)[:-step] * GOLDEN + hashes[step:]
+    return hashes
+
+
+def _doubling_steps(covered: int, length: int) -> list[int]:
+    """By how much to extend a span, at most doubling it each time, until it has this length."""
+    steps = []
+    while covered < length:
+        steps.append(min(covered, length - covered))
+        covered += steps[-1]
+    return steps

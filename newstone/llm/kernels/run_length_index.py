@@ -1,0 +1,117 @@
+"""A run-length compressed Burrows-Wheeler index of one shard of text pieces.
+
+It keeps the suffix array only at the ends of the transform's runs (Gagie, Navarro and Prezza,
+"Optimal-time text indexing in BWT-runs bounded space", 2018). Matching statistics are streamed
+backwards through it, and text is compared only where a run boundary breaks the current match
+(Boucher et al., "PHONI", 2021).
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+
+from newstone.llm.kernels.arrays import FIRST_BYTES, bounds_of, changes, ranges, word_view
+
+# The bytes by which suffixes are sorted at first; the eighth byte of the key holds their length.
+_KEY_BYTES = 7
+
+
+class RunLengthIndex:
+    """Indexes pieces that lie end to end in ``data``. No match crosses the end of a piece.
+
+    Positions refer to the pieces with one terminator after each; piece i starts at ``starts[i]``.
+    """
+
+    def __init__(self, data: np.ndarray, bounds: np.ndarray):
+        self._lengths = np.diff(bounds)
+        self.starts = bounds[:-1] + np.arange(len(self._lengths))
+        text = np.insert(data, bounds[1:], 0)
+        self.size = len(text)
+        self._words = word_view(text)
+        self._left = (-ranges(-self._lengths, self._lengths + 1)).astype(np.int32)
+
+        suffixes = self._suffix_array()
+        transform = np.where(self._left > 0, text.astype(np.int16), -1)[suffixes - 1]
+        is_head = changes(transform) | (transform < 0)
+        heads = np.flatnonzero(is_head)
+        self.n_runs = len(heads)
+        run_lengths = np.diff(heads, append=self.size)
+        by_symbol = np.argsort(transform[heads], kind="stable")
+        # A step back in the text adds to a row a shift that is the same for its whole run.
+        self._shifts = np.empty(self.n_runs, np.int32)
+        self._shifts[by_symbol] = bounds_of(run_lengths[by_symbol])[:-1] - heads[by_symbol]
+        # For each run, the suffix at the end of the run before it with the same symbol.
+        run_ends = suffixes[heads + run_lengths - 1][by_symbol]
+        # The greatest terminator is the last one, which stands before suffix 0 in the cycle.
+        run_ends[len(self._lengths) - 1] = 0
+        self._samples = np.empty(self.n_runs, np.int32)
+        self._samples[by_symbol] = np.roll(run_ends, 1)
+        padded = np.pad(is_head, (0, -self.size % 64))
+        self._head_bits = np.packbits(padded, bitorder="little").view("<u8")
+        self._heads_before = bounds_of(np.bitwise_count(self._head_bits))
+
+    def matching_statistics(self, cap: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Stream all pieces backwards at once, yielding ``positions, rows, sources, lengths``.
+
+        Each suffix is matched with the one just before it in sorted order, which starts at the
+        source. Lengths stop at ``cap``.
+        """
+        rows = np.argsort(-self._lengths, kind="stable")
+        descending = self._lengths[rows]
+        positions = self.starts[rows] + descending
+        sources, lengths = np.maximum(self.starts[rows] - 1, 0), np.zeros(len(rows), np.int64)
+        for n_active in np.searchsorted(-descending, -np.arange(descending.max(initial=0))):
+            rows = rows[:n_active]
+            bits = self._head_bits[rows >> 6] << (63 - (rows & 63)).astype(np.uint64)
+            runs = self._heads_before[rows >> 6] + np.bitwise_count(bits) - 1
+            rows = rows + self._shifts[runs]
+            positions, sources = positions[:n_active] - 1, sources[:n_active] - 1
+            lengths = np.minimum(lengths[:n_active] + 1, cap)
+            broken = np.flatnonzero(bits >> np.uint64(63))
+            sources[broken] = (self._samples[runs[broken]] - 1) % self.size
+            lengths[broken] = self._common_prefix(positions[broken], sources[broken], cap)
+            yield positions, rows, sources, lengths
+
+    def repeated(self, window: int) -> np.ndarray:
+        """For each position, whether the ``window`` bytes there also start at a smaller one."""
+        own, source = np.full((2, self.size), -1, np.int32)
+        for positions, rows, sources, lengths in self.matching_statistics(window):
+            long = np.flatnonzero(lengths == window)
+            own[rows[long]], source[rows[long]] = positions[long], sources[long]
+        # Long matches in consecutive rows chain all occurrences of one string.
+        rows = np.flatnonzero(own >= 0)
+        opens_chain = np.diff(rows, prepend=-2) > 1
+        ends = np.stack([own[rows], source[rows]])
+        earliest = np.minimum.reduceat(ends.min(axis=0), np.flatnonzero(opens_chain))
+        is_repeated = np.zeros(self.size, bool)
+        is_repeated[ends[ends > earliest[np.cumsum(opens_chain) - 1]]] = True
+        return is_repeated
+
+    def _common_prefix(self, first: np.ndarray, second: np.ndarray, cap: int) -> np.ndarray:
+        limits = np.minimum(np.minimum(self._left[first], self._left[second]), cap)
+        lengths = np.zeros(len(first), np.int64)
+        active = np.arange(len(first))
+        for offset in range(0, cap, 8):
+            differing = self._words[first[active] + offset] ^ self._words[second[active] + offset]
+            lengths[active] += np.bitwise_count(~differing & (differing - np.uint64(1))) >> 3
+            active = active[(differing == 0) & (limits[active] > offset + 8)]
+            if not len(active):
+                break
+        return np.minimum(lengths, limits)
+
+    def _suffix_array(self) -> np.ndarray:
+        """Prefix doubling on the suffixes that are still tied. Terminators sort by position."""
+        known = np.minimum(self._left, _KEY_BYTES)
+        keys = (self._words[:-1] & FIRST_BYTES[known]).byteswap() | known.astype(np.uint64)
+        suffixes, rank = np.arange(self.size), np.empty(self.size, np.int64)
+        rows, depth = np.arange(self.size), _KEY_BYTES
+        while len(rows):
+            order = np.argsort(keys, kind="stable")
+            tied = suffixes[rows] = suffixes[rows][order]
+            opens_group = changes(keys[order]) | (self._left[tied] < depth)
+            rank[tied] = np.maximum.accumulate(rows * opens_group)
+            unsettled = ~(opens_group & np.append(opens_group[1:], True))
+            rows, tied = rows[unsettled], tied[unsettled]
+            keys = rank[tied] * self.size + rank[tied + depth]
+            depth *= 2
+        return suffixes

@@ -1,0 +1,177 @@
+"""Documents as bags of sentences with sparse word features, and the noisy-or model over them."""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from newstone.llm.kernels.arrays import (
+    FIRST_BYTES,
+    GOLDEN,
+    changes,
+    distinct,
+    flat_bytes,
+    owners,
+    scramble,
+    span_hashes,
+    true_runs,
+    word_view,
+)
+
+# Besides each word, its beginnings and endings of these lengths in bytes are features, so that
+# inflections and compounds share their evidence.
+PREFIX_BYTES = (3, 4, 5, 6, 7, 8)
+SUFFIX_BYTES = (4, 6)
+_FILTER_BITS = 20
+
+_IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
+_ENDS_SENTENCE = np.array([chr(byte) in ".!?\n" for byte in range(256)])
+
+
+class Sentences:
+    """The words and sentences of a batch of texts.
+
+    A sentence is a run of words without ``.``, ``!``, ``?``, ``。`` or a line feed between them.
+    ``text`` holds the text of each sentence, and ``of_word`` the sentence of each word.
+    """
+
+    def __init__(self, texts: pa.Array):
+        self._data, self._bounds = data, bounds = flat_bytes(texts)
+        in_word, is_stop = _IN_WORD[data], _ENDS_SENTENCE[data]
+        # These bytes begin the general and the ideographic punctuation marks.
+        marks = np.flatnonzero((data[:-2] | 1 == 0xE3) & (data[1:-1] == 0x80))
+        in_word[marks[:, None] + np.arange(3)] = False
+        is_stop[marks] = (data[marks] == 0xE3) & (data[marks + 2] == 0x82)
+        self._starts, self._lengths = true_runs(in_word, bounds)
+        opens = np.zeros(len(self._starts) + 1, bool)
+        opens[np.searchsorted(self._starts, np.flatnonzero(is_stop))] = True
+        opens[np.searchsorted(self._starts, bounds)] = True
+        self._first_words = np.flatnonzero(opens)
+        self.of_word = owners(np.diff(self._first_words))
+        self.text = np.searchsorted(bounds, self._starts[self._first_words[:-1]], "right") - 1
+
+    @classmethod
+    def lowered(cls, texts: pa.Array) -> "Sentences":
+        """The same sentences in lower case, from which features are taken."""
+        return cls(pc.utf8_lower(texts))
+
+    def spans(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each sentence's first word starts and its last ends, in code points of its text."""
+        last = self._first_words[1:] - 1
+        offsets = np.stack([
+            self._bounds[self.text],
+            self._starts[self._first_words[:-1]],
+            self._starts[last] + self._lengths[last],
+        ])
+        continuations = np.flatnonzero(self._data & 0xC0 == 0x80)
+        origin, start, end = offsets - np.searchsorted(continuations, offsets)
+        return start - origin, end - origin
+
+    def features(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each kind of feature, the sentences in which one occurs and its 64-bit id."""
+        starts, lengths = self._starts, self._lengths
+        yield self.of_word, scramble(span_hashes(self._data, starts, lengths))
+        words = word_view(self._data)
+        for kind, size in enumerate(PREFIX_BYTES + SUFFIX_BYTES, 1):
+            longer = np.flatnonzero(lengths > size)
+            at = starts[longer]
+            if kind > len(PREFIX_BYTES):
+                at += lengths[longer] - size
+            salt = np.uint64(kind * int(GOLDEN) % 2**64)
+            yield self.of_word[longer], scramble((words[at] & FIRST_BYTES[size]) + salt)
+
+    def features_per_text(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each kind, the distinct features of each text: the texts' numbers and the ids."""
+        for sentences, ids in self.features():
+            text = self.text[sentences]
+            for part in np.split(ids, np.flatnonzero(changes(text))[1:]):
+                part.sort()
+            is_new = changes(text, ids)
+            yield text[is_new], ids[is_new]
+
+    def occurrences(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted distinct pairs of a sentence and a place in a sorted array of features."""
+        shift = np.uint64(64 - _FILTER_BITS)
+        may_be_known = np.zeros(1 << _FILTER_BITS, bool)
+        may_be_known[vocabulary >> shift] = True
+        pairs = []
+        for sentences, ids in self.features():
+            maybe = np.flatnonzero(may_be_known[(ids >> shift).view(np.int64)])
+            places = np.searchsorted(vocabulary[:-1], ids[maybe])
+            is_known = vocabulary[places] == ids[maybe]
+            pairs.append(sentences[maybe[is_known]] << 32 | places[is_known])
+        pairs = distinct(np.concatenate(pairs))
+        return pairs >> 32, pairs & 0xFFFFFFFF
+
+
+@dataclass(frozen=True)
+class Bags:
+    """Labelled documents: per document ``labels``, ``weights`` and ``n_sentences``.
+
+    Each occurrence of a feature has its ``document``, its ``sentence`` there and its ``feature``,
+    sorted in that order. Sentences without features differ in nothing and are only counted.
+    """
+
+    labels: np.ndarray
+    weights: np.ndarray
+    n_sentences: np.ndarray
+    document: np.ndarray
+    sentence: np.ndarray
+    feature: np.ndarray
+
+
+def fit_noisy_or(
+    bags: Bags, n_features: int, penalty: float, tolerance: float
+) -> tuple[np.ndarray, float, float]:
+    """Weights that are never negative, the bias of a sentence, and the logit of the leak.
+
+    A document is clean only if every sentence and the leak are, so its hazard, -log P(clean), is
+    the sum of softplus(logit) over them. Adam lowers the weighted log loss plus ``penalty`` times
+    the sum of the weights, until fifty steps gain less than ``tolerance`` of it.
+    """
+    opens_sentence = changes(bags.document, bags.sentence)
+    sentence, document = np.cumsum(opens_sentence) - 1, bags.document[opens_sentence]
+    n_documents = len(bags.labels)
+    n_plain = bags.n_sentences - np.bincount(document, minlength=n_documents)
+
+    def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        weights, bias, leak = parameters[:-2], parameters[-2], parameters[-1]
+        logits = bias + np.bincount(sentence, weights[bags.feature], len(document))
+        hazard = np.bincount(document, softplus(logits), n_documents)
+        hazard = hazard + n_plain * softplus(bias) + softplus(leak)
+        toxic = -np.expm1(-hazard)
+        loss = bags.weights @ np.where(bags.labels, -np.log(toxic), hazard)
+        slope = bags.weights * np.where(bags.labels, 1 - 1 / toxic, 1)
+        by_sentence = slope[document] * sigmoid(logits)
+        gradient = np.concatenate([
+            np.bincount(bags.feature, by_sentence[sentence], n_features) + penalty,
+            [by_sentence.sum() + slope @ n_plain * sigmoid(bias), slope.sum() * sigmoid(leak)],
+        ])
+        return loss + penalty * weights.sum(), gradient
+
+    parameters = np.append(np.zeros(n_features), [-6.0, -6.0])
+    lowest = np.append(np.zeros(n_features), [-14.0, -14.0])
+    mean, square = np.zeros((2, len(parameters)))
+    earlier_loss = np.inf
+    for step in count(1):
+        loss, gradient = loss_and_gradient(parameters)
+        if step % 50 == 0:
+            if not earlier_loss - loss > tolerance * max(loss, 1):
+                return parameters[:-2], float(parameters[-2]), float(parameters[-1])
+            earlier_loss = loss
+        mean += 0.1 * (gradient - mean)
+        square += 0.05 * (gradient**2 - square)
+        # The 1 keeps features with little evidence slow, so the common ones explain labels first.
+        move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1)
+        parameters = np.maximum(parameters - 0.2 * move, lowest)
+
+
+def softplus(logits: np.ndarray | float) -> np.ndarray:
+    return np.logaddexp(0, logits)
+
+
+def sigmoid(logits: np.ndarray | float) -> np.ndarray:
+    return 1 / (1 + np.exp(-logits))
