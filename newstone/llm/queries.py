@@ -1,0 +1,141 @@
+"""Each operator on a whole table of a data folder, with a compact result that can be audited."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from newstone.llm import (
+    near_duplicates,
+    neighbours,
+    packing,
+    personal_data,
+    repeats,
+    sentence_pieces,
+    sharding,
+    token_files,
+    toxicity,
+)
+from newstone.llm.documents import whole_text
+from newstone.llm.tokens import tokenizer_file
+from newstone.session import output_folder, prepare
+
+N_SHARDS = 40
+SEQUENCE_TOKENS = 2048
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The Parquet table of that name in the folder."""
+    return prepare(spark).read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def compressed_token_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as range-coded token files, and describe each as it is read back."""
+    path = f"{output_folder(spark, output_dir)}/tokens"
+    documents = read_table(spark, data_dir, "documents")
+    token_files.write_token_files(documents, path, tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest among all embeddings, for each one whose id is divisible by 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % 100 == 0)
+    return neighbours.search(neighbours.build_index(embeddings), queries, k=10)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document repeat earlier text, and a digest of what is left."""
+    found = repeats.find_repeats(read_table(spark, data_dir, "documents"))
+    data, spans = whole_text().cast("binary"), F.col("repeats")
+    n_removed = F.aggregate(spans, F.lit(0), lambda n, span: n + (span["end"] - span["start"]))
+    return found.select(
+        "doc_id",
+        F.length(data).cast("long").alias("n_bytes"),
+        n_removed.cast("long").alias("n_removed"),
+        F.size(spans).cast("long").alias("n_spans"),
+        F.sha2(repeats.kept_bytes(data, spans), 256).alias("kept_sha256"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and a digest of the seeds, and all spans, discovered ones included."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    seeds = F.filter("spans", lambda span: span["seed"])
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(seeds, lambda span: span["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *[count_of(kind).alias(f"n_{kind}") for kind in personal_data.KINDS],
+        F.sha2(personal_data.spans_as_text(seeds), 256).alias("base_sha256"),
+        personal_data.spans_as_text(F.col("spans")).alias("spans"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies to which each document belongs, and whether it is the one kept."""
+    return near_duplicates.find_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and slot of each document, with its size as a record with a 16-byte header."""
+    data = whole_text().cast("binary")
+    records = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.length(data).cast("long") + 16).alias("size"),
+        F.crc32(data).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+    )
+    assigned = sharding.assign_shards(records, N_SHARDS)
+    return assigned.withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def document_pieces(documents: DataFrame) -> DataFrame:
+    """The documents' byte-level tokens in pieces that fit a sequence, each with a checksum."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    pieces = packing.cut_pieces(documents, tokenizer, end_id=0, capacity=SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in the training sequences."""
+    pieces = document_pieces(read_table(spark, data_dir, "documents"))
+    return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
+
+
+def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of the text that they decode to."""
+    documents = read_table(spark, data_dir, "documents")
+    return sentence_pieces.round_trip(documents, tokenizer_file("piece_bpe_32k.model")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def is_held_out() -> Column:
+    """Whether ``doc_id`` is in the quarter whose labels are kept for evaluation."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that a model may learn from."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model that has not seen the held-out labels."""
+    documents = read_table(spark, data_dir, "documents")
+    model = toxicity.train(documents, training_labels(spark, data_dir))
+    return model.score(documents).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        F.to_json("sentences").alias("offending_sentences"),
+    )
