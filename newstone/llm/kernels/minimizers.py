@@ -14,8 +14,8 @@ def anchor_runs(
     """Divide the windows of each text into runs: ``text, anchor, start, n_windows``.
 
     The anchor of a window is the smallest hash of ``anchor_bytes`` consecutive bytes in it, which
-    depends on nothing outside the window. Starts count from the beginning of their text. A run whose
-    anchor no other run has holds no window that occurs twice.
+    depends on nothing outside the window. Starts count from the beginning of their text. If no
+    other run has the anchor of a run, none of its windows occurs twice.
     """
     stops = bounds[1:] - window + 1
     long_enough = bounds[:-1] < stops

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from newstone.llm.documents import KEY, attach, attached, detach, keyed_texts
 from newstone.llm.expressions import between, gaps, let, quotient
 from newstone.llm.workspace import Workspace, store
+from newstone.operators.groups import salted_join
 from newstone.session import prepare
 
 _NO_SPANS = "array<struct<kind:string,start:int,end:int,seed:boolean,confidence:double>>"
@@ -135,7 +136,8 @@ def _span_lists(documents: DataFrame, bootstrap: Bootstrap) -> DataFrame:
         mentions = work.store(_mentions(keyed_texts(documents)))
         seeds = mentions.where(F.col("kind") != _CANDIDATE)
         candidates = mentions.where(F.col("kind") == _CANDIDATE).drop("kind")
-        discovered = candidates.join(_known_instances(mentions, bootstrap, work), "instance")
+        known = _known_instances(mentions, bootstrap, work)
+        discovered = salted_join(candidates, known, ["instance"], spread_by="doc")
         spans = seeds.withColumns({"confidence": F.lit(1.0), "seed": F.lit(True)}).unionByName(
             discovered.withColumn("seed", F.lit(False))
         )
@@ -208,13 +210,12 @@ def _known_instances(mentions: DataFrame, bootstrap: Bootstrap, work: Workspace)
     """The ``kind`` and ``confidence`` of each ``instance`` that is a seed or was discovered.
 
     Scoring repeats until a step discovers nothing. Only distinct pairs of a pattern and an instance
-    are joined, and adaptive execution splits the partitions of the frequent ones.
+    are joined, with a salt that spreads the frequent ones over tasks.
     """
     edges = mentions.select(F.explode("patterns").alias("pattern"), "instance").distinct()
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("n_instances"))
-    edges = work.store(
-        edges.join(sizes.where(F.col("n_instances") > bootstrap.min_support), "pattern")
-    )
+    large_enough = sizes.where(F.col("n_instances") > bootstrap.min_support)
+    edges = work.store(salted_join(edges, large_enough, ["pattern"], spread_by="instance"))
     known = work.store(
         mentions.where(F.col("kind") != _CANDIDATE)
         .groupBy("instance")
@@ -222,7 +223,7 @@ def _known_instances(mentions: DataFrame, bootstrap: Bootstrap, work: Workspace)
     )
     while True:
         trusted = (
-            edges.join(known, "instance")
+            salted_join(edges, known, ["instance"], spread_by="pattern")
             .groupBy("pattern", "n_instances", "kind")
             .agg(F.count("*").alias("support"), F.sum("confidence").alias("evidence"))
             .withColumn("confidence", F.round(F.col("evidence") / (F.col("n_instances") + 1), 9))
@@ -230,7 +231,7 @@ def _known_instances(mentions: DataFrame, bootstrap: Bootstrap, work: Workspace)
             .where(F.col("confidence") >= bootstrap.min_confidence)
         )
         discovered = work.store(
-            edges.join(trusted, "pattern")
+            salted_join(edges, trusted, ["pattern"], spread_by="instance")
             .groupBy("instance")
             .agg(F.max(F.struct("confidence", "kind")).alias("best"))
             .join(known, "instance", "left_anti")
