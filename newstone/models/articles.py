@@ -25,6 +25,8 @@ def financial_relevance_model(
     *,
     training_end: datetime = DEFAULT_TRAINING_END,
     penalty: float = 5,
+    hash_buckets: int = linear.HASH_BUCKETS,
+    tolerance: float = linear.TOLERANCE,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Learn to tell financial articles by their titles and names, for those that lack themes.
@@ -40,7 +42,7 @@ def financial_relevance_model(
     examples = articles.where(earlier & has_themes).select(
         _wording_tokens().alias("tokens"), F.col("financial").alias("target")
     )
-    model = linear.train_classifier(examples, penalty)
+    model = linear.train_classifier(examples, linear.Fit(penalty, hash_buckets, tolerance))
     linear.save_model(spark, model, output_folder(spark, output_dir), RELEVANCE_MODEL)
     scored = score_relevance(model, articles.where(~earlier))
     return scored.select("gkgrecordid", "financial", "probability")
@@ -53,7 +55,13 @@ def score_relevance(model: PipelineModel, articles: DataFrame) -> DataFrame:
 
 
 def missing_tone_model(
-    spark: SparkSession, data_dir: DataDir, *, penalty: float = 20, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    penalty: float = 20,
+    hash_buckets: int = linear.HASH_BUCKETS,
+    tolerance: float = linear.TOLERANCE,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Estimate a tone for articles without one, from their words, themes, outlet and day.
 
@@ -65,7 +73,7 @@ def missing_tone_model(
     examples = articles.where(tone_within() & ~held_out).select(
         _tone_tokens().alias("tokens"), F.col("tone").alias("target")
     )
-    model = linear.train_regressor(examples, penalty)
+    model = linear.train_regressor(examples, linear.Fit(penalty, hash_buckets, tolerance))
     linear.save_model(spark, model, output_folder(spark, output_dir), TONE_MODEL)
     wanted = articles.where(F.col("tone").isNull() | (tone_within() & held_out))
     return estimate_tone(model, wanted).select("gkgrecordid", "tone", "predicted_tone")

@@ -1,5 +1,7 @@
 """Linear models over hashed tokens. Their size is fixed, whatever the size of the vocabulary."""
 
+from dataclasses import dataclass
+
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -12,12 +14,28 @@ from newstone.functions.literals import single_row
 from newstone.session import materialize
 from newstone.sources.files import SharedPath
 
-HASHED_FEATURES = 2**16
-MAX_ITERATIONS = 25
+HASH_BUCKETS = 2**18
+TOLERANCE = 1e-4
+# Spark wants a limit on iterations. With this one, only the tolerance ends a fit.
+UNTIL_CONVERGED = 2**31 - 1
 # Sums over partitions differ in their last bits from run to run; predictions should not.
 PREDICTION_DECIMALS = 6
 
 
+@dataclass(frozen=True)
+class Fit:
+    """How a model is fitted.
+
+    ``penalty`` weighs the squared coefficients. Tokens are hashed into ``hash_buckets`` of them,
+    best several times as many as there are common tokens. The optimiser stops when the loss or its
+    gradient changes by less than ``tolerance``, relatively.
+    """
+
+    penalty: float
+    hash_buckets: int = HASH_BUCKETS
+    tolerance: float = TOLERANCE
+
+
 def tagged(tag: str, values: Column) -> Column:
     """An array of values as tokens that cannot be confused with those of another tag."""
     return F.transform(values, lambda value: F.concat_ws("=", F.lit(tag), value))
@@ -29,21 +47,22 @@ def facts(**values: Column) -> Column:
     return F.array(*tokens)
 
 
-def train_classifier(examples: DataFrame, penalty: float) -> PipelineModel:
-    """Logistic regression from ``tokens`` to a boolean ``target``, with an L2 ``penalty``.
+def train_classifier(examples: DataFrame, fit: Fit) -> PipelineModel:
+    """Logistic regression from ``tokens`` to a boolean ``target``.
 
     One blank example of each class is added, so that a small or one-sided sample still gives
     finite odds, and an empty one gives even odds.
     """
     examples = _with_blank_examples(examples, [0.0, 1.0])
-    return _train(LogisticRegression(regParam=penalty / examples.count()), examples)
+    return _train(LogisticRegression(regParam=fit.penalty / examples.count()), examples, fit)
 
 
-def train_regressor(examples: DataFrame, penalty: float) -> PipelineModel:
+def train_regressor(examples: DataFrame, fit: Fit) -> PipelineModel:
     """Ridge regression from ``tokens`` to a numeric ``target``; without examples it predicts 0."""
     examples = _with_blank_examples(examples, [-1.0, 1.0])
     size, spread = examples.agg(F.count("*"), F.stddev_samp("target")).first()
-    return _train(LinearRegression(regParam=penalty * spread / size, solver="l-bfgs"), examples)
+    learner = LinearRegression(regParam=fit.penalty * spread / size, solver="l-bfgs")
+    return _train(learner, examples, fit)
 
 
 def with_probability(model: Model, rows: DataFrame) -> DataFrame:
@@ -73,9 +92,13 @@ def _with_blank_examples(examples: DataFrame, targets: list[float]) -> DataFrame
     return materialize(examples.select("tokens", F.col("target").cast("double"))).union(blank)
 
 
-def _train(learner: LogisticRegression | LinearRegression, examples: DataFrame) -> PipelineModel:
+def _train(
+    learner: LogisticRegression | LinearRegression, examples: DataFrame, fit: Fit
+) -> PipelineModel:
     hasher = HashingTF(
-        inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
+        inputCol="tokens", outputCol="features", numFeatures=fit.hash_buckets, binary=True
+    )
+    learner.setParams(
+        labelCol="target", standardization=False, maxIter=UNTIL_CONVERGED, tol=fit.tolerance
     )
-    learner.setParams(labelCol="target", standardization=False, maxIter=MAX_ITERATIONS)
     return PipelineModel([hasher, learner.fit(hasher.transform(examples))])

@@ -33,6 +33,8 @@ def mention_disambiguation_model(
     *,
     training_end: datetime = DEFAULT_TRAINING_END,
     penalty: float = 5,
+    hash_buckets: int = linear.HASH_BUCKETS,
+    tolerance: float = linear.TOLERANCE,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Estimate for each later mention of an ambiguous name that the company is really meant.
@@ -48,7 +50,7 @@ def mention_disambiguation_model(
     )
     earlier = F.col("record_time") < training_end
     examples = mentions.where(earlier).select("tokens", F.col("verdict").alias("target")).dropna()
-    model = linear.train_classifier(examples, penalty)
+    model = linear.train_classifier(examples, linear.Fit(penalty, hash_buckets, tolerance))
     linear.save_model(spark, model, folder, MENTION_MODEL)
 
     scored = linear.with_probability(model, mentions.where(~earlier))

@@ -4,12 +4,13 @@ import json
 import random
 from collections import Counter, defaultdict
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from newstone.corpus import Corpus
-from newstone.models import articles, linear
+from newstone.models import articles, linear, topics
 from newstone.models.effects import outlet_adjusted_tone, theme_tone_effects
 from newstone.models.forecast import company_tone_forecast
 from newstone.models.mentions import mention_disambiguation_model
@@ -210,3 +211,25 @@ def test_topic_shares_cover_each_company(spark, sample_dir):
     expected = ask(sample_dir, "SELECT label, count(DISTINCT row_id) FROM company_hits GROUP BY 1")
     assert counts == dict(expected)
     assert shares == pytest.approx(dict.fromkeys(counts, 1))
+
+
+def test_topics_learn_from_all_articles_and_all_common_terms(spark):
+    documents = spark.range(100_000).selectExpr("array('common', string(id)) AS terms")
+    with (
+        mock.patch.object(topics, "LDA", side_effect=InterruptedError) as learner,
+        mock.patch.object(topics, "CountVectorizer", wraps=topics.CountVectorizer) as encoder,
+        pytest.raises(InterruptedError),
+    ):
+        topics.assign_topics(documents, n_topics=2, steps=20, seed=0)
+    fit = learner.call_args.kwargs
+    assert fit["subsamplingRate"] * fit["maxIter"] >= 1
+    assert encoder.call_args.kwargs["minDF"] == 10 and encoder.call_args.kwargs["vocabSize"] > 10**9
+
+
+def test_a_fit_goes_on_until_it_meets_its_tolerance(spark):
+    examples = spark.range(400).selectExpr(
+        "array(string(id % 7), concat('b', id % 61), concat('c', id % 97)) AS tokens",
+        "hash(id) > 0 AS target",
+    )
+    model = linear.train_classifier(examples, linear.Fit(0.01, hash_buckets=512, tolerance=1e-6))
+    assert model.stages[-1].numFeatures == 512 and model.stages[-1].summary.totalIterations > 30
