@@ -9,6 +9,7 @@ from newstone.functions.records import is_late
 from newstone.functions.text import null_if_empty
 from newstone.operators.articles import keep_scopes, tone_within
 from newstone.operators.domains import with_country
+from newstone.operators.groups import value_of
 from newstone.operators.runs import HOUR
 from newstone.session import materialize
 from newstone.settings import HOME, HOME_COUNTRY, WINDOW_HOURS
@@ -73,7 +74,7 @@ def scope_country_mismatch(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return (
         with_country(domains, corpus.outlet_lookup)
         .where((F.col("scope") == HOME) != (F.col("countrycode") == HOME_COUNTRY))
-        .join(scope_sizes, "scope")
+        .withColumn("n_scope", value_of(scope_sizes, "scope"))
         .select(
             "domain",
             "scope",

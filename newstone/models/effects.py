@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from newstone.corpus import Corpus
 from newstone.functions.records import record_day
 from newstone.functions.text import list_names
+from newstone.operators.groups import value_of
 from newstone.operators.ridge import ridge_effects
 from newstone.session import materialize
 from newstone.sources.inputs import DataDir
@@ -59,7 +60,7 @@ def tone_effects(observations: DataFrame, penalty: float, min_rows: int = 1) ->
         rows.withColumn("feature", F.explode("features"))
         .groupBy("period", "feature")
         .agg(weight.alias("weight"), tone_sum.alias("tone_sum"))
-        .join(moods, "period")
+        .withColumn("mood", value_of(moods, "period"))
         .groupBy("feature")
         .agg(
             weight.alias("n_rows"),

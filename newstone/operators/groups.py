@@ -9,8 +9,10 @@ from newstone.session import materialize
 
 MAX_SALTS = 1_024
 MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_SORTED_VALUES = 250_000
 MEDIAN_BINS = 4_096
+_BYTES_PER_ENTRY = 64
 
 
 def with_groups(rows: DataFrame, groups: DataFrame | None, by: Sequence[str]) -> DataFrame:
@@ -47,6 +49,25 @@ def narrowed_to(
     return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")
 
 
+def split_by_keys(
+    rows: DataFrame, keys: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose string ``key`` is among the distinct ``keys``, and the others, unsorted.
+
+    Keys that fit into ``max_bytes`` are broadcast, so the rows stay in place. More are hash-joined.
+    """
+    keys = keys.select(key)
+    (size,) = keys.agg(F.sum(F.octet_length(key) + _BYTES_PER_ENTRY)).first()
+    keys = F.broadcast(keys) if (size or 0) <= max_bytes else keys.hint("shuffle_hash")
+    return rows.join(keys, key, "left_semi"), rows.join(keys, key, "left_anti")
+
+
+def value_of(pairs: DataFrame, key: str) -> Column:
+    """Look a column up in a few (key, value) rows, such as one per scope or day, without a join."""
+    entries = pairs.dropna(subset=pairs.columns[0]).agg(F.collect_list(F.struct("*")).alias("all"))
+    return F.try_element_at(entries.select(F.map_from_entries("all")).scalar(), F.col(key))
+
+
 def first_per_group(
     rows: DataFrame,
     by: Sequence[str],
