@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newstone.corpus import Corpus
-from newstone.functions.numbers import mean_tone, pooled_sums, tone_sums
+from newstone.functions.numbers import pooled_sums, tone_sums
 from newstone.operators.groups import middle_values
 from newstone.session import materialize
 from newstone.sources.inputs import DataDir
@@ -32,40 +32,32 @@ def tone_cube(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     per_domain = hits.groupBy(*GRAIN_BITS, "domain").agg(
         *tone_sums(), F.count_if(F.col("tone") < 0).alias("n_negative")
     )
-    volumes = (
+    tones = hits.groupBy(*GRAIN_BITS, "tone").count().toDF(*GRAIN_BITS, "value", "weight")
+    # The three kinds of measure meet in one aggregation, so nothing is joined.
+    return (
         _in_every_cell(per_domain)
         .groupBy(*CELL, "domain")
         .agg(*sums)
+        .unionByName(_record_cells(hits), allowMissingColumns=True)
+        .unionByName(middle_values(_in_every_cell(tones), CELL), allowMissingColumns=True)
         .groupBy(*CELL)
-        .agg(*sums, F.count("domain").alias("n_domains"))
-    )
-    tones = hits.groupBy(*GRAIN_BITS, "tone").count().toDF(*GRAIN_BITS, "value", "weight")
-    return (
-        volumes.join(_record_counts(hits), CELL)
-        .join(middle_values(_in_every_cell(tones), CELL), CELL)
-        .select(
-            *CELL,
-            "n_articles",
-            "n_negative",
-            "n_records",
-            "n_domains",
-            mean_tone().alias("avg_tone"),
-            ((F.col("lower_middle") + F.col("upper_middle")) / 2).alias("median_tone"),
+        .agg(
+            F.sum("n_articles").alias("n_articles"),
+            F.sum("n_negative").alias("n_negative"),
+            F.count("gkgrecordid").alias("n_records"),
+            F.count("domain").alias("n_domains"),
+            (F.sum("tone_sum") / F.sum("n_articles")).alias("avg_tone"),
+            F.max((F.col("lower_middle") + F.col("upper_middle")) / 2).alias("median_tone"),
         )
     )
 
 
-def _record_counts(hits: DataFrame) -> DataFrame:
-    """Distinct records per cell, shuffling each id once rather than once for each of its cells."""
+def _record_cells(hits: DataFrame) -> DataFrame:
+    """Each record in each of its cells, shuffling an id once rather than once for each cell."""
     places = F.collect_set(F.struct(*GRAIN_BITS))
     cells = F.array_distinct(F.flatten(F.transform(places, _cells_of)))
-    return (
-        hits.groupBy("gkgrecordid")
-        .agg(cells.alias("cells"))
-        .select(F.inline("cells"))
-        .groupBy(*CELL)
-        .agg(F.count("*").alias("n_records"))
-    )
+    records = hits.groupBy("gkgrecordid").agg(cells.alias("cells"))
+    return records.select("gkgrecordid", F.inline("cells"))
 
 
 def _in_every_cell(rows: DataFrame) -> DataFrame:

@@ -15,8 +15,7 @@ from newstone.sources.inputs import DataDir
 
 WEEK_DAYS = 7
 MIN_BASELINE_DAYS = 3
-# Halved this often, even the largest count is below the precision of a double next to one hit.
-DECAY_HORIZON_DAYS = 128
+DAILY_DECAY = 0.5
 
 
 def whole_market_tone(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -50,31 +49,42 @@ def company_daily_trend(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         .groupBy(*by)
         .agg(*tone_sums(), F.unix_date("record_day").alias("day"))
     )
-    series = Window.partitionBy("label", "scope").orderBy("day")
-    week = series.rangeBetween(1 - WEEK_DAYS, 0)
-    has_news = F.col("n_articles") > 0
-    earlier = F.collect_list(F.when(has_news, F.struct("day", "n_articles", "tone_sum")))
-
-    def decayed(measure: str) -> Column:
-        return F.aggregate(
-            "earlier",
-            F.lit(0.0),
-            lambda so_far, then: so_far + then[measure] * F.pow(0.5, F.col("day") - then["day"]),
-        )
-
-    on_news_days = F.when(has_news, F.try_divide(decayed("tone_sum"), decayed("n_articles")))
+    days = F.sort_array(F.collect_list(F.struct("day", "record_day", "n_articles", "tone_sum")))
+    series = daily.groupBy("label", "scope").agg(days.alias("days"))
+    week = Window.partitionBy("label", "scope").orderBy("day").rangeBetween(1 - WEEK_DAYS, 0)
     n_week = F.sum("n_articles").over(week)
-    horizon = series.rangeBetween(-DECAY_HORIZON_DAYS, 0)
-    return daily.withColumn("earlier", earlier.over(horizon)).select(
+    return series.select("label", "scope", F.inline(_with_decayed_tone(F.col("days")))).select(
         *by,
         "n_articles",
         mean_tone().alias("avg_tone"),
         n_week.alias("n_7d"),
         F.try_divide(F.sum("tone_sum").over(week), n_week).alias("tone_7d"),
-        F.last(on_news_days, ignorenulls=True).over(series).alias("tone_decayed"),
+        "tone_decayed",
     )
 
 
+def _with_decayed_tone(days: Column) -> Column:
+    """Carry the decayed weight and mean of all hits so far along an array of consecutive days.
+
+    The mean is carried, and not the sum, so that it outlasts a weight that has decayed to zero.
+    """
+
+    def state(weight: Column, mean: Column) -> Column:
+        return F.struct(weight.alias("weight"), mean.alias("mean"))
+
+    def next_day(states: Column, day: Column) -> Column:
+        before = F.element_at(states, -1)
+        carried = before["weight"] * DAILY_DECAY
+        weight = carried + day["n_articles"]
+        mean = (F.zeroifnull(before["mean"]) * carried + day["tone_sum"]) / weight
+        mean = F.when(day["n_articles"] > 0, mean).otherwise(before["mean"])
+        return F.concat(states, F.array(state(weight, mean)))
+
+    states = F.aggregate(days, F.array(state(F.lit(0.0), F.lit(None).cast("double"))), next_day)
+    means = F.slice(states["mean"], 2, F.size(days))
+    return F.zip_with(days, means, lambda day, mean: day.withField("tone_decayed", mean))
+
+
 def tone_anomalies(spark: SparkSession, data_dir: DataDir, *, min_z: float = 2.0) -> DataFrame:
     """Score each company's daily tone against its own previous week and flag unusual days.
 
