@@ -67,19 +67,26 @@ class Graph:
         return found
 
     def _prune(self, nodes: np.ndarray, candidates: np.ndarray, relaxation: float) -> None:
-        """Give nodes their nearest candidates, but none that a chosen one is much closer to."""
+        """Give nodes their nearest candidates, but none that a chosen one is much closer to.
+
+        Candidates in a new direction go first, so that near ones cannot crowd out the far edges
+        between clusters. The relaxed rule then fills the slots that are left.
+        """
         rows = np.arange(len(nodes))
         offsets = self.points[candidates] - self.points[nodes, None]
         lengths = _squared(offsets)
         products = offsets @ offsets.transpose(0, 2, 1)
         open_lengths = np.where((candidates < 0) | (candidates == nodes[:, None]), np.inf, lengths)
+        novel_lengths = open_lengths.copy()
         for slot in range(self.edges.shape[1]):
-            best = open_lengths.argmin(axis=1)
+            best = novel_lengths.argmin(axis=1)
+            best = np.where(novel_lengths[rows, best] < np.inf, best, open_lengths.argmin(axis=1))
             exists = np.isfinite(open_lengths[rows, best])
             self.edges[nodes, slot] = np.where(exists, candidates[rows, best], nodes)
             from_best = lengths + lengths[rows, best, None] - 2 * products[rows, best]
             open_lengths[relaxation**2 * from_best <= lengths] = np.inf
-            open_lengths[rows, best] = np.inf
+            novel_lengths[from_best <= lengths] = np.inf
+            open_lengths[rows, best] = novel_lengths[rows, best] = np.inf
 
     def _link_back(self, batch: np.ndarray, relaxation: float) -> None:
         """Offer each new edge to its target in reverse; a target with too many is pruned."""

@@ -47,6 +47,13 @@ def test_pruning_keeps_diverse_edges_and_relaxation_keeps_more():
     assert strict.search(np.array([[77.2]], np.float32), 8)[0, :3].tolist() == [77, 78, 76]
 
 
+def test_a_narrow_beam_finds_its_way_between_far_clusters():
+    draw = np.random.default_rng(0)
+    points = np.repeat(draw.normal(0, 3, (20, 64)), 100, axis=0) + draw.normal(size=(2000, 64))
+    graph = Graph.build(points.astype(np.float32), 32, 64, 1.2)
+    assert np.mean(graph.search(graph.points[::10], 32)[:, 0] == np.arange(0, 2000, 10)) >= 0.97
+
+
 def test_every_point_is_reachable_even_with_too_few_edges():
     points = np.random.default_rng(0).normal(size=(300, 8)).astype(np.float32)
     assert sorted(Graph.build(points, 2, 4, 1.2).search(points[:1], 300)[0]) == list(range(300))
