@@ -6,6 +6,7 @@ the words that a worker has not seen are merged together in vectorised rounds.
 
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from newstone.llm.documents import attached, detach, spare_name, whole_text
-from newstone.llm.kernels.arrays import binary_column, bounds_of, flat_bytes, list_column, ranges
+from newstone.llm.kernels.arrays import (
+    binary_column,
+    bounds_of,
+    distinct,
+    flat_bytes,
+    list_column,
+    ranges,
+)
 from newstone.llm.kernels.merges import MergeTable
 from newstone.llm.kernels.word_cache import WordCache
 from newstone.llm.workspace import prepare
@@ -57,6 +65,8 @@ class PieceModel:
             for cut in range(1, len(piece))
             if piece[:cut] in known and piece[cut:] in known
         })
+        adjacent = {ord(a) << 32 | ord(b) for piece in pieces for a, b in pairwise(piece)}
+        self._adjacent = np.array(sorted(adjacent))
         self._cache = WordCache(self._encode_words)
 
         spans_words = any(" " in piece.lstrip(" ") for piece in pieces)
@@ -90,9 +100,13 @@ class PieceModel:
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         texts = [_valid_text(word) for word in words.to_numpy(zero_copy_only=False)]
-        code_points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
-        lengths = np.fromiter(map(len, texts), np.int64)
-        symbols, word = self._merges.merge(self._symbols[code_points].astype(np.int64), lengths)
+        points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.int64)
+        bounds = bounds_of(np.fromiter(map(len, texts), np.int64))
+        # No merge joins characters that no piece holds side by side, which cuts unspaced text up.
+        pairs = points[:-1] << 32 | points[1:]
+        apart = self._adjacent.take(np.searchsorted(self._adjacent, pairs), mode="clip") != pairs
+        cuts = distinct(np.concatenate([bounds, np.flatnonzero(apart) + 1]))
+        symbols, part = self._merges.merge(self._symbols[points].astype(np.int64), np.diff(cuts))
 
         unknown = np.flatnonzero(symbols >= self._n_pieces)
         spelled = [chr(symbol - self._n_pieces).encode() for symbol in symbols[unknown].tolist()]
@@ -101,7 +115,7 @@ class PieceModel:
         ids, starts = np.repeat(symbols, n_ids).astype("<u4"), bounds_of(n_ids)
         fallback = self._byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
         ids[ranges(starts[unknown], n_ids[unknown])] = fallback
-        return binary_column(ids, starts[np.searchsorted(word, np.arange(len(words) + 1))])
+        return binary_column(ids, starts[np.searchsorted(cuts[part], bounds)])
 
 
 def encode(text: Column | str, model_path: str) -> Column:
