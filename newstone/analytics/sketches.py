@@ -10,7 +10,7 @@ from newstone.corpus import Corpus
 from newstone.functions.records import record_day
 from newstone.functions.text import list_names
 from newstone.operators.articles import keep_financial, keep_scopes, tone_within
-from newstone.session import output_folder
+from newstone.session import materialize, output_folder
 from newstone.sources.inputs import DataDir
 from newstone.sources.tables import Layout, TableSpec
 
@@ -20,6 +20,8 @@ REGISTER_BITS = 14
 RANK_ACCURACY = 10_000
 # A frequent-items sketch that tracks m items miscounts by at most this many times total / m.
 FREQUENT_ITEMS_ERROR = 3.5
+TRACKED_NAMES = 100_000
+# The largest such sketch that Spark offers.
 MAX_TRACKED_NAMES = 1_000_000
 
 REACH_SUMMARIES = TableSpec(
@@ -87,33 +89,36 @@ def approx_frequent_names(
     *,
     min_share: float = 0.01,
     max_error: float = 0.0025,
-    max_tracked: int = MAX_TRACKED_NAMES,
+    tracked: int = TRACKED_NAMES,
 ) -> DataFrame:
     """Find the names that occur in at least ``min_share`` of a scope's financial articles.
 
     Counts are off by at most ``max_error`` of the articles, so names slightly below the share may
-    show too. The long tail is never shuffled: each task sends one frequent-items sketch, sized
-    from the length of the name lists. If no sketch could be that accurate, names are counted.
+    show too. The long tail is never shuffled: each task sends one sketch of ``tracked`` names. If
+    the lists turn out too long for that size to keep the bound, the pass is repeated with a larger
+    sketch, and if no sketch is large enough the job says so.
     """
     articles = keep_financial(keep_scopes(Corpus(spark, data_dir).articles))
-    n_items = F.regexp_count(F.coalesce("allnames", F.lit("")), F.lit(";")) + 1
-    scopes = articles.groupBy("scope").agg(F.count("*"), F.avg(n_items)).collect()
-    names_per_article = max((mean for _, _, mean in scopes), default=1)
+    names = articles.select("scope", F.posexplode_outer(list_names("allnames")))
+    scopes = materialize(
+        names.groupBy("scope").agg(
+            F.call_function("approx_top_k", "col", F.lit(tracked), F.lit(tracked)).alias("top"),
+            F.count_if(F.zeroifnull("pos") == 0).alias("n_scope"),
+            F.count("col").alias("n_names"),
+        )
+    )
+    (names_per_article,) = scopes.agg(F.max(F.col("n_names") / F.col("n_scope"))).first()
     # Twice the size that the bound asks for, to leave a margin on both sides of the threshold.
-    tracked = math.ceil(2 * FREQUENT_ITEMS_ERROR * names_per_article / max_error)
-
-    names = articles.select("scope", F.explode(list_names("allnames")).alias("item"))
-    if tracked <= max_tracked:
-        sketch = F.call_function("approx_top_k", "item", F.lit(tracked), F.lit(tracked))
-        counts = names.groupBy("scope").agg(sketch.alias("top")).select("scope", F.inline("top"))
-    else:
-        counts = names.groupBy("scope", "item").count()
-    n_scope = F.lit(None)
-    for scope, size, _ in scopes:
-        n_scope = F.when(F.col("scope") == scope, size).otherwise(n_scope)
-    return counts.select(
-        "scope",
-        F.col("item").alias("name"),
-        F.col("count").alias("approx_rows"),
-        n_scope.cast("bigint").alias("n_scope"),
-    ).where(F.col("approx_rows") >= (min_share - max_error) * F.col("n_scope"))
+    needed = math.ceil(2 * FREQUENT_ITEMS_ERROR * (names_per_article or 0) / max_error)
+    if needed > MAX_TRACKED_NAMES:
+        raise ValueError(f"An error of {max_error} needs a sketch of {needed} names; allow more")
+    if needed > tracked:
+        return approx_frequent_names(
+            spark, data_dir, min_share=min_share, max_error=max_error, tracked=needed
+        )
+    return (
+        scopes.select("scope", F.inline("top"), "n_scope")
+        .toDF("scope", "name", "approx_rows", "n_scope")
+        .dropna()
+        .where(F.col("approx_rows") >= (min_share - max_error) * F.col("n_scope"))
+    )

@@ -1,5 +1,7 @@
 """Bootstrap intervals for gauges, with the resampling spread over tasks."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from newstone.functions.display import clipped
 from newstone.functions.numbers import pooled_sums
 from newstone.operators.gauge import GAUGE_KEY, gauges
+from newstone.operators.groups import salted_join
 from newstone.session import materialize
 from newstone.settings import TONE_LIMIT
 
@@ -26,32 +29,29 @@ def gauge_intervals(
 
     An article has a ``tone`` and the sorted ``labels`` of its hits, and is drawn as a whole.
     Equal articles are pooled into weighted cells, and a run's cells are split into blocks of
-    bounded size. A run of one block is resampled exactly. Larger runs give each article an
-    independent Poisson weight, which is the same in the limit and needs no word between tasks.
+    bounded size. Each draw takes exactly ``n_rows`` articles, however many blocks there are.
     """
     cells = materialize(
-        articles.groupBy(*GAUGE_KEY, "labels", "tone").agg(F.count("*").alias("weight"))
+        articles.groupBy(*GAUGE_KEY, "labels", "tone")
+        .agg(F.count("*").alias("weight"))
+        .withColumn("cell", F.xxhash64("labels", "tone"))
     )
     sizes = cells.groupBy(*GAUGE_KEY).agg(
         F.sum("weight").alias("n_rows"), F.ceil(F.count("*") / cells_per_block).alias("n_blocks")
     )
 
-    def resample(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+    def resample(key: tuple, block: pd.DataFrame, layout: pd.DataFrame) -> pd.DataFrame:
         """Each label's hits and tone sum in the sample itself, followed by those of each draw."""
-        as_of, scope, n_blocks, block_seed = key
+        as_of, scope, run_seed, number = key
         block = block.sort_values("cell", ignore_index=True)
         labels = block["labels"].explode()
         hits = pd.get_dummies(labels, dtype=float).groupby(level=0).sum()
         measures = np.hstack([hits.to_numpy(), hits.to_numpy() * block[["tone"]].to_numpy()])
         weights = block["weight"].to_numpy()
-        random = np.random.default_rng(int(block_seed) % 2**63)
+        [numbers], [block_weights] = layout["numbers"], layout["weights"]
+        place = int(np.searchsorted(numbers, number))
         sums = [weights[np.newaxis] @ measures]
-        for done in range(0, draws, DRAWS_AT_ONCE):
-            count = min(DRAWS_AT_ONCE, draws - done)
-            if n_blocks == 1:
-                drawn = random.multinomial(weights.sum(), weights / weights.sum(), size=count)
-            else:
-                drawn = random.poisson(weights, size=(count, len(weights)))
+        for drawn in block_draws(weights, block_weights, place, int(run_seed) % 2**63, draws):
             sums.append(drawn.astype(float) @ measures)
         counts, tones = np.split(np.vstack(sums).T, 2)
         return pd.DataFrame({
@@ -62,13 +62,24 @@ def gauge_intervals(
             "tone_sum": list(tones),
         })
 
-    block_seed = F.xxhash64(F.lit(seed), *GAUGE_KEY, F.pmod("cell", "n_blocks"))
+    block_key = [*GAUGE_KEY, "run_seed", "block"]
+    blocks = materialize(
+        salted_join(cells, sizes.drop("n_rows"), GAUGE_KEY, spread_by="cell").withColumns(
+            {"run_seed": F.xxhash64(F.lit(seed), *GAUGE_KEY), "block": F.pmod("cell", "n_blocks")}
+        )
+    )
+    listed = F.sort_array(F.collect_list(F.struct("block", "weight")))
+    layouts = materialize(
+        blocks.groupBy(block_key)
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy(*GAUGE_KEY, "run_seed")
+        .agg(listed["block"].alias("numbers"), listed["weight"].alias("weights"))
+        .withColumn("block", F.explode("numbers"))
+    )
     by = [*GAUGE_KEY, "draw"]
     tones = (
-        cells.join(sizes.drop("n_rows"), list(GAUGE_KEY))
-        .withColumn("cell", F.xxhash64("labels", "tone"))
-        .withColumn("block_seed", block_seed)
-        .groupBy(*GAUGE_KEY, "n_blocks", "block_seed")
+        blocks.groupBy(block_key)
+        .cogroup(layouts.groupBy(block_key))
         .applyInPandas(
             resample,
             "as_of timestamp, scope string, label string, n_articles array<double>, "
@@ -87,3 +98,18 @@ def gauge_intervals(
         clipped(ends[1], TONE_LIMIT).alias("gauge_high"),
     )
     return sizes.drop("n_blocks").join(intervals.dropna(subset="gauge"), list(GAUGE_KEY))
+
+
+def block_draws(
+    weights: np.ndarray, block_weights: np.ndarray, block: int, run_seed: int, draws: int
+) -> Iterator[np.ndarray]:
+    """How often each cell of one block is drawn, for some draws at a time.
+
+    All blocks of a run repeat the same seeded multinomial, which divides each draw among them, so
+    they agree without a word between tasks. Each then divides its part among its own cells.
+    """
+    shared, own = np.random.default_rng([run_seed, 1]), np.random.default_rng([run_seed, 2, block])
+    n_rows = block_weights.sum()
+    for done in range(0, draws, DRAWS_AT_ONCE):
+        parts = shared.multinomial(n_rows, block_weights / n_rows, min(DRAWS_AT_ONCE, draws - done))
+        yield own.multinomial(parts[:, block], weights / weights.sum())
