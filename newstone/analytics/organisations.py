@@ -7,7 +7,7 @@ from newstone.corpus import Corpus
 from newstone.functions.numbers import mean_tone, pooled_sums, tone_sums
 from newstone.functions.text import list_names
 from newstone.operators.articles import keep_financial, tone_within
-from newstone.operators.graphs import CoMentions
+from newstone.operators.graphs import MODULARITY_TOLERANCE, CoMentions
 from newstone.operators.groups import salted_join
 from newstone.session import materialize
 from newstone.sources.inputs import DataDir
@@ -27,12 +27,19 @@ def organisation_centrality(
     return ranked.select(F.col("node").alias("organisation"), "n_links", "strength", "score")
 
 
-def organisation_communities(spark: SparkSession, data_dir: DataDir, *, seed: int = 0) -> DataFrame:
+def organisation_communities(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    tolerance: float = MODULARITY_TOLERANCE,
+    seed: int = 0,
+) -> DataFrame:
     """Group the organisations that keep appearing together, and give each group its news tone.
 
     Returns one row per organisation that is ever mentioned with another. A community is named
     after its best connected member, and its tone is the mean over the mentions of all members,
-    leaving out missing and extreme tones.
+    leaving out missing and extreme tones. The search ends when modularity gains less than
+    ``tolerance``.
     """
     articles = keep_financial(Corpus(spark, data_dir).articles)
     names = list_names("v2organizations")
@@ -43,7 +50,7 @@ def organisation_communities(spark: SparkSession, data_dir: DataDir, *, seed: in
         .agg(F.count("*").alias("n_rows"), *tone_sums())
     )
     with CoMentions(articles, names) as network:
-        members = materialize(network.communities(seed=seed).join(coverage, "node"))
+        members = materialize(network.communities(tolerance, seed).join(coverage, "node"))
     communities = (
         members.groupBy("community")
         .agg(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newstone.corpus import Corpus
-from newstone.operators.graphs import connected_components
+from newstone.operators.components import connected_components
 from newstone.operators.groups import first_per_group, middle_values, salted_join
 from newstone.operators.matching import Matcher
 from newstone.session import materialize

@@ -1,5 +1,6 @@
 """Graph algorithms as joins and aggregations, checkpointed between steps."""
 
+import math
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,7 @@ from newstone.session import materialize
 
 STEPS_PER_CHECKPOINT = 4
 WORD_BITS = 64
+MODULARITY_TOLERANCE = 0.0005
 
 
 class CoMentions:
@@ -45,7 +47,7 @@ class CoMentions:
             )
             .repartition("longest")
             .sortWithinPartitions("longest")
-            .select("node", "salts", "strength", F.monotonically_increasing_id().alias("number"))
+            .withColumn("number", F.monotonically_increasing_id())
         )
         self.memberships = memberships.repartition("node", "salt")
 
@@ -57,24 +59,28 @@ class CoMentions:
         self.memberships.unpersist()
 
     def neighbour_counts(self) -> DataFrame:
-        """The exact ``n_links`` of each node, from the union of its lists' bitmaps."""
+        """The exact ``n_links`` of each node: its longest list, and the rest of its other lists.
+
+        That rest is a union of bitmaps. So a long list is copied only to members that have a longer
+        one, and those are salted, which spreads the copying over tasks.
+        """
         word = F.call_function("div", "number", F.lit(WORD_BITS))
         bit = F.expr(f"shiftleft(1L, CAST(number % {WORD_BITS} AS INT))")
+        members = materialize(self._on_memberships(self.nodes))
+        bitmaps = members.groupBy("list_id", word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+        in_shorter = members.where(F.col("list_id") != F.col("longest.list_id"))
+        reached = (
+            salted_join(in_shorter, bitmaps, ["list_id"], spread_by="node")
+            .groupBy("node", F.col("longest.list_id").alias("list_id"), "word")
+            .agg(F.bit_or("bits").alias("reached"))
+        )
+        beyond = F.col("reached").bitwiseAND(F.bitwise_not(F.zeroifnull("bits")))
         return (
-            self._on_memberships(self.nodes)
-            .groupBy("list_id", word.alias("word"))
-            .agg(F.bit_or(bit).alias("bits"), F.collect_list("node").alias("nodes"))
-            .groupBy("list_id")
-            .agg(
-                F.collect_list(F.struct("word", "bits")).alias("bitmap"),
-                F.flatten(F.collect_list("nodes")).alias("nodes"),
-            )
-            .select(F.explode("nodes").alias("node"), "bitmap")
-            .select("node", F.inline("bitmap"))
-            .groupBy("node", "word")
-            .agg(F.bit_count(F.bit_or("bits")).alias("n_set"))
+            reached.join(bitmaps, ["list_id", "word"], "left")
+            .select("node", F.bit_count(beyond).alias("n_links"))
+            .union(self.nodes.select("node", F.col("longest.size") - 1))
             .groupBy("node")
-            .agg((F.sum("n_set") - 1).alias("n_links"))
+            .agg(F.sum("n_links").alias("n_links"))
         )
 
     def page_rank(self, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -112,14 +118,15 @@ class CoMentions:
                 if state.where(F.abs(implied - previous) > tolerance * base).isEmpty():
                     return state.select("node", "strength", implied.alias("score"))
 
-    def communities(self, sweeps: int = 6, seed: int = 0) -> DataFrame:
+    def communities(self, tolerance: float = MODULARITY_TOLERANCE, seed: int = 0) -> DataFrame:
         """The ``strength`` and ``community`` of each node, by label propagation over the lists.
 
         Each list offers a member two communities: its own, and the largest other one in the list.
         A node takes the offer with the most link weight beyond what chance would give, which
         raises modularity and keeps names that appear everywhere from swallowing the network.
         Neighbours that moved together would merely swap, so moves towards a community with a
-        weaker founder are open to only half of the nodes in a sweep.
+        weaker founder are open to only half of the nodes in a sweep. Sweeps go on until two in a
+        row raise modularity by less than ``tolerance``, and the best division is returned.
         """
         (total_strength,) = self.nodes.agg(F.sum("strength")).first()
         strength, own, offer = F.col("strength"), F.col("own"), F.col("offer")
@@ -137,7 +144,9 @@ class CoMentions:
         gain = F.col("links") - strength / (total_strength or 1) * others_volume
 
         state = self.nodes.withColumn("founder", F.struct(strength, "node"))
-        for sweep in range(sweeps):
+        fit = F.sum(F.when(offer == own, gain - strength * strength / (total_strength or 1)))
+        highest, best_state = [-math.inf] * 2, state
+        for sweep in count():
             volumes = state.groupBy("founder").agg(F.sum(strength).alias("volume"))
             best = F.max(F.struct(gain, offer))["offer"]["founder"]
             has_turn = F.pmod(F.hash(F.lit(seed + sweep // 2), "node"), 2) == sweep % 2
@@ -158,41 +167,20 @@ class CoMentions:
                 .agg(
                     F.max(F.when(offer == own, F.col("salts"))).alias("salts"),
                     F.when(may_move, best).otherwise(own["founder"]).alias("founder"),
+                    own["founder"]["node"].alias("community"),
+                    fit.alias("fit"),
                 )
                 .drop("own")
             )
-        return state.select("node", strength, F.col("founder.node").alias("community"))
+            # A sweep measures the communities that it started from.
+            modularity = (state.agg(F.sum("fit")).first()[0] or 0) / (total_strength or 1)
+            if modularity > highest[-1]:
+                best_state = state
+            highest.append(max(highest[-1], modularity))
+            if highest[-1] - highest[-3] <= tolerance:
+                return best_state.select("node", strength, "community")
 
     def _on_memberships(self, values: DataFrame) -> DataFrame:
         """Per-node values on each of the node's memberships, with every list in one partition."""
         salted = values.withColumn("salt", F.explode("salts")).drop("salts")
         return self.memberships.join(salted, ["node", "salt"]).repartition("list_id")
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """For each ``node`` of the links ``(a, b)``, a ``component`` value shared by all it can reach.
-
-    Every step merges the nodes that have the same lowest-hashed neighbour, which shrinks even a
-    long chain by a constant factor (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", ICDE 2020).
-    """
-    links = materialize(links.select("a", "b").union(links.select("b", "a")))
-    components = None
-    for step in count():
-        merged_into = F.min(F.least(_shuffled("a", step), _shuffled("b", step)))["node"]
-        merges = materialize(links.groupBy("a").agg(merged_into).toDF("node", "component"))
-        components = merges if components is None else _rename(components, "component", merges)
-        links = _rename(_rename(links, "a", merges).distinct(), "b", merges)
-        links = materialize(links.where(F.col("a") != F.col("b")).distinct())
-        if links.isEmpty():
-            return components
-
-
-def _shuffled(node: str, step: int) -> Column:
-    """A key that puts nodes in a different random order at every step."""
-    return F.struct(F.xxhash64(F.lit(step), node).alias("hash"), F.col(node).alias("node"))
-
-
-def _rename(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = rows.join(merges.toDF(column, "merged"), column, "left")
-    return joined.withColumn(column, F.coalesce("merged", column)).select(rows.columns)

@@ -9,7 +9,7 @@ import pytest
 
 from newstone.analytics.organisations import organisation_centrality, organisation_communities
 from newstone.analytics.syndication import outlet_networks
-from newstone.operators.graphs import connected_components
+from newstone.operators.components import connected_components
 from tests.support import article, ask, rows
 
 
@@ -58,6 +58,13 @@ def test_centrality_of_a_star_a_chain_and_a_very_long_list(spark, inputs):
     assert_exact_centrality(organisation_centrality(spark, folder), folder)
 
 
+def test_centrality_with_overlapping_lists_of_thousands_of_names(spark, inputs):
+    lists = [range(3_000), range(2_500, 4_500), [0, 4_000]]
+    news = [article(";".join(f"Member {n}" for n in numbers)) for numbers in lists]
+    found = rows(organisation_centrality(spark, inputs(news=news)), "n_links")
+    assert Counter(n for (n,) in found) == {2999: 2499, 3000: 1, 4499: 500, 1999: 1499, 2000: 1}
+
+
 def test_communities_recover_sectors_despite_an_agency_in_a_third_of_all_articles(spark, inputs):
     chance, news = random.Random(0), [article("Alone"), article(None)]
     for number in range(900):
@@ -94,7 +101,7 @@ def test_components_follow_a_long_chain(spark):
     members = defaultdict(set)
     for node, component in rows(connected_components(spark.createDataFrame(links, ["a", "b"]))):
         members[component].add(node)
-    assert set(map(frozenset, members.values())) == set(map(frozenset, groups_of(links).values()))
+    assert members == {min(group): group for group in groups_of(links).values() if len(group) > 1}
 
 
 def assert_exact_networks(result, folder: str):
