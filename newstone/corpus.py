@@ -1,8 +1,12 @@
 """The inputs of a job, and the first steps from them that nearly every job shares."""
 
+from collections.abc import Callable
+from dataclasses import replace
+from datetime import date, datetime
 from functools import cached_property
+from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newstone.operators import dictionaries
@@ -12,8 +16,9 @@ from newstone.operators.matching import Matcher
 from newstone.operators.runs import Days, Runs
 from newstone.session import prepare
 from newstone.sources.catalog import ARTICLES, DICTIONARIES, HITS, OUTLET_LOOKUP
+from newstone.sources.files import SharedPath
 from newstone.sources.inputs import DataDir, Locations, read_input
-from newstone.sources.tables import TableSpec
+from newstone.sources.tables import Table, TableSpec
 
 
 class Corpus:
@@ -22,29 +27,57 @@ class Corpus:
     def __init__(self, spark: SparkSession, data_dir: DataDir):
         self.spark = prepare(spark)
         self.locations = data_dir if isinstance(data_dir, Locations) else Locations(str(data_dir))
+        self.settings = self.locations.settings
 
     def table(self, name: str) -> DataFrame:
         """An input table as it is now, under its declared schema."""
         return read_input(self.spark, name, self.locations.path(name))
 
+    def normalise(self, news: DataFrame, strict: bool = False) -> DataFrame:
+        """Any news rows with their derived columns, under the job's settings."""
+        return normalise(
+            news,
+            strict=strict,
+            home_suffix=self.settings.home_suffix,
+            theme_terms=self.settings.theme_terms,
+            searched_fields=self.settings.searched_fields,
+        )
+
+    def is_usable(self) -> Column:
+        """Whether an article is financial and has a time, a scope and a plausible tone."""
+        return is_usable(self.settings.tone_limit)
+
+    def usable(self, news: DataFrame) -> DataFrame:
+        """The usable articles among any news rows."""
+        return self.normalise(news).where(self.is_usable())
+
+    def matcher(self, dictionary: DataFrame) -> Matcher:
+        """A matcher for any dictionary."""
+        return Matcher(dictionary, max_inline=self.settings.max_inline_rules)
+
     @cached_property
     def articles(self) -> DataFrame:
         """Every news row with its raw and derived columns."""
-        return normalise(self.table("news"))
+        return self.normalise(self.table("news"))
 
     @cached_property
     def usable_articles(self) -> DataFrame:
         """The financial articles that have a time, a scope and a plausible tone."""
-        return self.articles.where(is_usable())
+        return self.articles.where(self.is_usable())
 
     @cached_property
     def days(self) -> Days:
         """Every date from the first to the last under which news is filed."""
-        return Days.spanned_by(self.table("news"))
+        return Days.around(self._news_per_day)
 
     def runs(self, days: Days | None = None) -> Runs:
         """The scheduled runs on the given days, or else on all days."""
-        return Runs.scheduled(self.table("run_schedule"), days or self.days)
+        runs = Runs.scheduled(self.table("run_schedule"), days or self.days)
+        return replace(runs, hours=self.settings.window_hours)
+
+    def run_at(self, as_of: datetime, *job_types: str) -> Runs:
+        """One run of each job type at an instant."""
+        return replace(Runs.at(as_of, *job_types), hours=self.settings.window_hours)
 
     @cached_property
     def leaders(self) -> DataFrame:
@@ -54,14 +87,14 @@ class Corpus:
     @cached_property
     def keywords(self) -> DataFrame:
         """The dictionary of the gauge."""
-        if (stored := self._stored_dictionary(dictionaries.GAUGE)) is not None:
+        if (stored := self._stored_dictionary(dictionaries.GAUGE, "market_terms")) is not None:
             return stored
         return dictionaries.keyword_dictionary(self.table("market_terms"), self.leaders)
 
     @cached_property
     def companies(self) -> DataFrame:
         """The dictionary of the rankings."""
-        if (stored := self._stored_dictionary(dictionaries.RANKING)) is not None:
+        if (stored := self._stored_dictionary(dictionaries.RANKING, "entities")) is not None:
             return stored
         return self.dictionary_of(self.table("entities"))
 
@@ -81,45 +114,103 @@ class Corpus:
     @cached_property
     def outlet_lookup(self) -> DataFrame:
         """The main country of each domain."""
-        stored = self._stored(OUTLET_LOOKUP)
-        return main_countries(self.table("outlets")) if stored is None else stored
+        stored = self._prebuilt(OUTLET_LOOKUP)
+        return main_countries(self.table("outlets")) if stored is None else stored.read()
 
     def keyword_hits(self) -> DataFrame:
         """One row per usable article and gauge keyword that it mentions."""
-        if (stored := self._stored(HITS)) is not None:
-            return stored.where(F.col("dictionary") == dictionaries.GAUGE)
+        if self._prebuilt(HITS):
+            return self.all_hits().where(F.col("dictionary") == dictionaries.GAUGE)
         return self.hits_of(self.keywords)
 
     def company_hits(self) -> DataFrame:
         """One row per usable article and index member that it is confirmed to mention."""
-        if (stored := self._stored(HITS)) is not None:
-            return stored.where(F.col("dictionary") == dictionaries.RANKING)
+        if self._prebuilt(HITS):
+            return self.all_hits().where(F.col("dictionary") == dictionaries.RANKING)
         return self.hits_of(self.companies)
 
     def all_hits(self) -> DataFrame:
         """Keyword hits and company hits from a single pass, told apart by ``dictionary``."""
-        if (stored := self._stored(HITS)) is not None:
-            return stored
-        return self.hits_of(dictionaries.both_dictionaries(self.keywords, self.companies))
+        return self._stored_or_computed(HITS, lambda: self.hits_of(self.both_dictionaries))
+
+    @cached_property
+    def both_dictionaries(self) -> DataFrame:
+        """The keywords and the companies, told apart by ``dictionary``."""
+        return dictionaries.both_dictionaries(self.keywords, self.companies)
 
     def hits_of(self, dictionary: DataFrame) -> DataFrame:
         """The hits of any dictionary in the usable articles."""
-        stored = self._stored(ARTICLES)
-        articles = self.usable_articles if stored is None else stored.where("usable")
-        return Matcher(dictionary).hits(articles)
+        articles = self._stored_or_computed(
+            ARTICLES, lambda: self.articles.withColumn("usable", self.is_usable())
+        )
+        return self.matcher(dictionary).hits(articles.where("usable").drop("usable"))
 
     def with_domain(self, rows: DataFrame) -> DataFrame:
         """Rows with ``host`` and ``domain``. Apply it to hits, which are fewer than articles."""
         return rows if "domain" in rows.columns else with_domain(rows, self.table("suffixes"))
 
-    def _stored_dictionary(self, name: str) -> DataFrame | None:
-        stored = self._stored(DICTIONARIES)
+    def provenance(self, spec: TableSpec) -> dict[str, list]:
+        """What each day of the article or the hit table would be built from now.
+
+        That is a digest of the settings and dictionaries, and the day's number of news rows.
+        """
+        sizes = {str(day): n_rows for day, n_rows in self._news_per_day.items()}
+        if spec is HITS and (articles := self._prebuilt(ARTICLES)):
+            current, built = self._rules_digest(ARTICLES), articles.state()
+            sizes = {day: n for day, (rules, n) in built.items() if rules == current} | sizes
+        rules = self._rules_digest(spec)
+        return {day: [rules, n_rows] for day, n_rows in sizes.items()}
+
+    @cached_property
+    def _news_per_day(self) -> dict[date, int]:
+        return dict(self.table("news").groupBy("partition_date").count().dropna().collect())
+
+    @cached_property
+    def _dictionary_checksum(self) -> str:
+        checksum = F.sum(F.xxhash64("*").cast("decimal(38)"))
+        return str(self.both_dictionaries.agg(checksum).first()[0])
+
+    def _rules_digest(self, spec: TableSpec) -> str:
+        names = "home_suffix", "theme_terms", "searched_fields", "tone_limit"
+        rules = [getattr(self.settings, name) for name in names]
+        if spec is HITS:
+            rules.append(self._dictionary_checksum)
+        return sha256(repr(rules).encode()).hexdigest()[:16]
+
+    def _stored_or_computed(self, spec: TableSpec, compute: Callable[[], DataFrame]) -> DataFrame:
+        """The stored rows of the days that are up to date, and computed rows for all others."""
+        table = self._prebuilt(spec)
+        if table is None:
+            return compute()
+        built, now, rules = table.state(), self.provenance(spec), self._rules_digest(spec)
+        if lost := [day for day, (old, _) in built.items() if old != rules and day not in now]:
+            raise ValueError(
+                f"{table.path} was built with other settings or dictionaries, and the news of "
+                f"{min(lost)} to {max(lost)} is no longer there to be read again"
+            )
+        current = {day for day, origin in built.items() if now.get(day, origin) == origin}
+
+        def is_among(days: set[str]) -> Column:
+            return F.col("partition_date").isin(sorted(map(date.fromisoformat, days)))
+
+        stored = table.read().where(is_among(current))
+        if missing := now.keys() - current:
+            computed = self.with_domain(compute().where(is_among(missing)))
+            return stored.union(computed.select(stored.columns))
+        return stored
+
+    def _stored_dictionary(self, name: str, source: str) -> DataFrame | None:
+        """The stored dictionary, if the list from which it was built is gone or empty."""
+        stored = self._prebuilt(DICTIONARIES)
         if stored is None:
             return None
-        return stored.where(F.col("dictionary") == name).drop("dictionary")
+        source_path = SharedPath(self.spark, self.locations.path(source))
+        if source_path.exists() and not self.table(source).isEmpty():
+            return None
+        return stored.read().where(F.col("dictionary") == name).drop("dictionary")
 
-    def _stored(self, spec: TableSpec) -> DataFrame | None:
+    def _prebuilt(self, spec: TableSpec) -> Table | None:
         if self.locations.prebuilt is None:
             return None
         table = spec.at(self.spark, self.locations.prebuilt)
-        return table.read() if table.exists() else None
+        return table if table.exists() else None

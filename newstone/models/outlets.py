@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from newstone.corpus import Corpus
 from newstone.functions.numbers import total
-from newstone.models.linear import MAX_ITERATIONS, with_probability
+from newstone.models.linear import TOLERANCE, UNTIL_CONVERGED, with_probability
 from newstone.operators.domains import with_country
 from newstone.session import concurrently, materialize
-from newstone.settings import HOME_COUNTRY, HOME_SUFFIX
+from newstone.settings import HOME_COUNTRY
 from newstone.sources.inputs import DataDir
 
 # The letters that Turkish has and English lacks.
@@ -20,7 +20,12 @@ HOME_LETTERS = "[çğıöşüÇĞİÖŞÜ]"
 
 
 def domestic_outlet_model(
-    spark: SparkSession, data_dir: DataDir, *, min_rows: int = 3, folds: int = 3
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    min_rows: int = 3,
+    folds: int = 3,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Estimate from its articles how likely each domain without the home ending is domestic.
 
@@ -40,7 +45,8 @@ def domestic_outlet_model(
         corpus.with_domain(corpus.articles)
         .groupBy("domain")
         .agg(F.count("*").alias("n_rows"), traits.alias("traits"))
-        .where((F.col("n_rows") >= min_rows) & ~F.col("domain").endswith(HOME_SUFFIX))
+        .where(F.col("n_rows") >= min_rows)
+        .where(~F.col("domain").endswith(corpus.settings.home_suffix))
     )
     domains = materialize(
         with_country(profiles, corpus.outlet_lookup).withColumns({
@@ -56,8 +62,8 @@ def domestic_outlet_model(
         features = array_to_vector(F.col("traits")).alias("features")
         known = domains.where(~in_fold).select("traits", "is_domestic").dropna().union(neutral)
         examples = known.select(features, F.col("is_domestic").cast("double").alias("label"))
-        model = LogisticRegression(regParam=0.01, maxIter=MAX_ITERATIONS, tol=1e-4).fit(examples)
-        return with_probability(model, domains.where(in_fold).select("*", features))
+        learner = LogisticRegression(regParam=0.01, maxIter=UNTIL_CONVERGED, tol=tolerance)
+        return with_probability(learner.fit(examples), domains.where(in_fold).select("*", features))
 
     scored = concurrently(spark, *[partial(score, fold) for fold in range(folds)])
     return reduce(DataFrame.union, scored).select("domain", "n_rows", "is_domestic", "probability")

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from newstone.functions.display import band, clipped, rounded
 from newstone.functions.numbers import mean_tone, tone_sums, total
 from newstone.operators.groups import with_groups
-from newstone.settings import DIAL_LIMIT, MIN_GAUGE_ARTICLES, MIN_KEYWORD_ARTICLES, TURKISH, Wording
+from newstone.settings import (
+    DIAL_LIMIT,
+    MIN_GAUGE_ARTICLES,
+    MIN_KEYWORD_ARTICLES,
+    TURKISH,
+    Settings,
+    Wording,
+)
 
 GAUGE_KEY = ("as_of", "scope")
 
@@ -71,3 +78,9 @@ def for_display(
         "dial": clipped(F.col("gauge"), DIAL_LIMIT),
         "low_volume": F.col("n_articles") < min_volume,
     })
+
+
+def published_gauges(tones: DataFrame, due: DataFrame, settings: Settings) -> DataFrame:
+    """The gauges of the runs in ``due`` as readers see them under these settings."""
+    values = gauges(tones, due, min_articles=settings.min_keyword_articles)
+    return for_display(values, settings.min_gauge_articles, settings.wording)

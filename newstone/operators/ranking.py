@@ -13,6 +13,7 @@ from newstone.settings import (
     MIN_RANKED_COMPANIES,
     POSITIVE,
     RANKING_LENGTH,
+    Settings,
 )
 
 RANKING_KEY = ("as_of", "scope", "direction")
@@ -140,6 +141,12 @@ def rankings(
     )
 
 
+def published_rankings(stats: DataFrame, due: DataFrame | None, settings: Settings) -> DataFrame:
+    """``rankings`` with the length and the minimums of these settings."""
+    minimums = settings.min_company_articles, settings.min_ranked_companies
+    return rankings(stats, due, settings.ranking_length, *minimums)
+
+
 def ranking_rows(run_rankings: DataFrame) -> DataFrame:
     """``rankings`` as one row per rank. A skipped run has a single row: rank 0 and its reason."""
     places = run_rankings.select(*RANKING_KEY, "reason", F.posexplode_outer("top_n"))

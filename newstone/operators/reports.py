@@ -3,19 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newstone import settings
 from newstone.functions.display import rounded, run_tag
 from newstone.functions.numbers import mean_tone
 from newstone.operators.gauge import GAUGE_KEY, gauge_measures
 from newstone.operators.groups import with_groups
 from newstone.operators.posts import ranking_job_type
+from newstone.settings import ABROAD, HOME, Settings
 
 
-def gauge_reports(tones: DataFrame, due: DataFrame) -> DataFrame:
+def gauge_reports(tones: DataFrame, due: DataFrame, settings: Settings) -> DataFrame:
     """One record per gauge run in ``due``: settings, both gauges and every keyword's row."""
     keyword = F.struct("label", "scope", mean_tone().alias("tone_avg"), "n_articles")
     per_scope = with_groups(tones, due, GAUGE_KEY).groupBy(*GAUGE_KEY).agg(
-        *gauge_measures(),
+        *gauge_measures(settings.min_keyword_articles),
         F.array_sort(F.collect_list(F.when(F.col("label").isNotNull(), keyword))).alias("keywords"),
     )
     summary = F.struct(
@@ -24,16 +24,16 @@ def gauge_reports(tones: DataFrame, due: DataFrame) -> DataFrame:
     by_scope = F.array_sort(F.collect_list(F.struct("scope", "keywords")))
     return per_scope.groupBy("as_of").agg(
         run_tag(),
-        *_shared_settings(),
-        F.lit(settings.MIN_GAUGE_ARTICLES).alias("min_articles_total"),
-        F.lit(settings.MIN_KEYWORD_ARTICLES).alias("min_articles_per_keyword"),
-        F.max(F.when(F.col("scope") == settings.HOME, summary)).alias("turkey"),
-        F.max(F.when(F.col("scope") == settings.ABROAD, summary)).alias("g20"),
+        *_shared_settings(settings),
+        F.lit(settings.min_gauge_articles).alias("min_articles_total"),
+        F.lit(settings.min_keyword_articles).alias("min_articles_per_keyword"),
+        F.max(F.when(F.col("scope") == HOME, summary)).alias("turkey"),
+        F.max(F.when(F.col("scope") == ABROAD, summary)).alias("g20"),
         F.flatten(by_scope["keywords"]).alias("per_keyword"),
     )
 
 
-def ranking_reports(run_rankings: DataFrame) -> DataFrame:
+def ranking_reports(run_rankings: DataFrame, settings: Settings) -> DataFrame:
     """One record per ranking that was not skipped: settings, totals, top list and all companies."""
     lists = [
         F.transform(name, lambda company: company.dropFields("single_source")).alias(name)
@@ -44,8 +44,8 @@ def ranking_reports(run_rankings: DataFrame) -> DataFrame:
         "scope",
         "direction",
         ranking_report_name(),
-        *_shared_settings(),
-        F.lit(settings.MIN_COMPANY_ARTICLES).alias("min_articles"),
+        *_shared_settings(settings),
+        F.lit(settings.min_company_articles).alias("min_articles"),
         "total_companies_qualified",
         "total_articles",
         *lists,
@@ -57,11 +57,11 @@ def ranking_report_name() -> Column:
     return F.concat_ws("_", ranking_job_type(), run_tag()).alias("report")
 
 
-def _shared_settings() -> list[Column]:
+def _shared_settings(settings: Settings) -> list[Column]:
     return [
-        F.lit(settings.WINDOW_HOURS).alias("window_hours"),
-        F.lit(settings.TONE_LIMIT).alias("tone_winsorize"),
-        F.lit(settings.HOME_SUFFIX).alias("home_suffix"),
-        F.lit(list(settings.SEARCHED_FIELDS)).alias("fields_searched"),
-        F.lit(list(settings.THEME_TERMS)).alias("theme_terms"),
+        F.lit(settings.window_hours).alias("window_hours"),
+        F.lit(settings.tone_limit).alias("tone_winsorize"),
+        F.lit(settings.home_suffix).alias("home_suffix"),
+        F.lit(list(settings.searched_fields)).alias("fields_searched"),
+        F.lit(list(settings.theme_terms)).alias("theme_terms"),
     ]

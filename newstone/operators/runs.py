@@ -5,7 +5,7 @@ matched once and then copied to the few windows that hold it.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta, timezone
 from typing import NamedTuple
@@ -51,8 +51,18 @@ class Days:
     @classmethod
     def spanned_by(cls, rows: DataFrame, column: Column | str = "partition_date") -> "Days":
         """From the least to the greatest date in a column."""
-        first, last = rows.agg(F.min(column), F.max(column)).first()
-        return cls(first, last) if first else cls(_EPOCH + timedelta(days=1), _EPOCH)
+        return cls.around([day for day in rows.agg(F.min(column), F.max(column)).first() if day])
+
+    @classmethod
+    def around(cls, days: Collection[date]) -> "Days":
+        """From the least to the greatest of some dates."""
+        return cls(min(days), max(days)) if days else cls(_EPOCH + timedelta(days=1), _EPOCH)
+
+    @classmethod
+    def touched_by(cls, as_of: datetime, hours: int) -> "Days":
+        """The dates of the window up to an instant; an instant without a zone is UTC."""
+        end = as_of.astimezone(timezone.utc) if as_of.tzinfo else as_of
+        return cls((end - timedelta(hours=hours)).date(), end.date())
 
     def __iter__(self) -> Iterator[date]:
         return (self.first + timedelta(days=n) for n in range((self.last - self.first).days + 1))
@@ -100,6 +110,7 @@ class Runs:
 
     days: Days
     slots: tuple[Slot, ...]
+    hours: int = WINDOW_HOURS
 
     @classmethod
     def scheduled(cls, schedule: DataFrame, days: Days) -> "Runs":
@@ -141,7 +152,7 @@ class Runs:
         return results.select(as_of.alias("as_of"), "job_type", "scope", "direction")
 
     def assign(
-        self, rows: DataFrame, hours: int = WINDOW_HOURS, *, misfiled: bool = False
+        self, rows: DataFrame, hours: int | None = None, *, misfiled: bool = False
     ) -> DataFrame:
         """Copy each row to the runs of its scope whose window holds it.
 
@@ -149,6 +160,7 @@ class Runs:
         ``as_of``, both ends included, and reads only the daily partitions that it touches. With
         ``misfiled`` it also takes the rows that were filed under another day.
         """
+        hours = self.hours if hours is None else hours
         days_ahead = math.ceil(hours / 24)
         rows = rows.where(self._may_see(hours))
         if not misfiled:

@@ -2,25 +2,24 @@
 
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newstone.corpus import Corpus
 from newstone.functions.numbers import mean_tone, pooled_sums, tone_sums, total
 from newstone.functions.records import record_day
 from newstone.operators import dictionaries
-from newstone.operators.articles import is_usable, normalise
-from newstone.operators.matching import Matcher
 from newstone.operators.runs import Days
 from newstone.session import materialize, output_folder
 from newstone.sources.catalog import ARTICLES, HITS
 from newstone.sources.inputs import COMPANY_COLUMNS, DataDir
+from newstone.sources.loads import Loads, RewrittenLoad, arrived_between, arrived_in, grown_loads
 from newstone.sources.tables import Layout, Table, TableSpec
 
 DAILY_TONE = TableSpec(
     "daily_tone",
     "record_day date, scope string, label string, n_articles bigint, tone_sum double, "
-    "min_tone double, max_tone double, n_loads bigint, last_load date",
+    "min_tone double, max_tone double, loads array<date>",
     partition_by=("record_day",),
     layout=Layout.ONE_FILE_EACH,
 )
@@ -29,17 +28,18 @@ DAILY_TONE = TableSpec(
 HITS_BY_TICKER = TableSpec(
     "hits_by_ticker",
     "ticker string, label string, gkgrecordid string, text_key binary, record_time timestamp, "
-    "scope string, tone double",
+    "scope string, tone double, loaded_at timestamp",
     partition_by=("ticker",),
 )
 MATCHED_COMPANIES = TableSpec(
     "matched_companies", f"{COMPANY_COLUMNS}, revision int", ("revision",)
 )
+# The report on a revision adds up its steps: the update itself, and each intake of later loads.
 REMATCH_REPORTS = TableSpec(
     "rematch_reports",
-    "ticker string, change_kind string, n_kept bigint, n_gained bigint, n_lost bigint, "
-    "old_tone double, new_tone double, revision int",
-    partition_by=("revision",),
+    "ticker string, change_kind string, n_kept bigint, n_old bigint, n_new bigint, "
+    "old_sum double, new_sum double, revision int, step int",
+    partition_by=("step",),
 )
 
 
@@ -57,9 +57,10 @@ def article_table_build(
     that the input spans. With ``strict``, a malformed tone stops the job and changes nothing.
     """
     corpus = Corpus(spark, data_dir)
-    articles = normalise(corpus.table("news"), strict=strict).withColumn("usable", is_usable())
+    articles = corpus.normalise(corpus.table("news"), strict)
+    articles = articles.withColumn("usable", corpus.is_usable())
     table = ARTICLES.at(spark, output_folder(spark, output_dir))
-    return _rebuild(table, corpus.with_domain(articles), days or corpus.days).select(
+    return _rebuild(corpus, table, articles, days or corpus.days).select(
         "gkgrecordid", "partition_date", "record_time", "scope", "host", "domain", "tone",
         "financial", "usable", "search_text",
     )
@@ -78,9 +79,9 @@ def hit_table_build(
     this table through ``Locations.prebuilt`` no longer read any text.
     """
     corpus = Corpus(spark, data_dir)
-    hits = corpus.hits_of(dictionaries.both_dictionaries(corpus.keywords, corpus.companies))
+    hits = corpus.hits_of(corpus.both_dictionaries)
     table = HITS.at(spark, output_folder(spark, output_dir))
-    return _rebuild(table, corpus.with_domain(hits), days or corpus.days).select(
+    return _rebuild(corpus, table, hits, days or corpus.days).select(
         "dictionary", "label", "ticker", "gkgrecordid", "record_time", "scope", "domain", "tone"
     )
 
@@ -97,20 +98,24 @@ def daily_tone_incremental(
 
     A load is one date of arrival, and its late articles update the days that they belong to.
     Loads are applied oldest first, a backlog in groups of ``loads_per_commit``. Each commit
-    records its loads, so none is matched or counted twice, also after a stop. While a day's news
-    is still arriving, set ``through`` to the last complete one.
+    records how far each load reached, so no row is matched or counted twice, also after a stop,
+    and the rest of a load that was still arriving is folded in by the next run. Loads after
+    ``through`` wait. If rows appear before the point that a load had reached, the job stops.
     """
     corpus = Corpus(spark, data_dir)
     table = DAILY_TONE.at(spark, output_folder(spark, output_dir))
-    offered = corpus.table("news").select(F.to_date("loaded_at")).distinct().collect()
-    complete = sorted(load for (load,) in offered if load <= through)
-    pending = [load for load in complete if not table.has_applied(str(load))]
+    known = table.state()
+    grown = grown_loads(corpus.table("news"), known)
+    pending = [(load, extent) for load, extent in grown.items() if load <= through.isoformat()]
     hits = corpus.company_hits()
     for start in range(0, len(pending), loads_per_commit):
-        _apply_loads(table, hits, pending[start : start + loads_per_commit])
+        loads = dict(pending[start : start + loads_per_commit])
+        _fold_in(table, hits.where(arrived_between(known, loads)), known | loads)
+        known |= loads
     return table.read().select(
         "record_day", "scope", "label", "n_articles", mean_tone().alias("avg_tone"),
-        "min_tone", "max_tone", "n_loads", "last_load",
+        "min_tone", "max_tone", F.size("loads").cast("bigint").alias("n_loads"),
+        F.array_max("loads").alias("last_load"),
     )
 
 
@@ -123,113 +128,155 @@ def hit_table_rematch(
 ) -> DataFrame:
     """Bring stored company hits in line with the dictionary at ``as_of``, or at the last arrival.
 
-    The first run stores the hits of the unedited company list. Returns the latest update's
-    report: for each changed company, the hits that it kept, gained and lost.
+    The first run stores the hits of the unedited company list, and later ones first take in the
+    news that has arrived since. If earlier loads were rewritten, the table starts afresh. Returns
+    the latest update's report over all news: the hits each changed company kept, gained and lost.
     """
-    corpus, folder = Corpus(spark, data_dir), output_folder(spark, output_dir)
-    hits = HITS_BY_TICKER.at(spark, folder)
-    if not hits.has_applied("revision-0"):
-        initial = corpus.table("entities")
-        MATCHED_COMPANIES.at(spark, folder).replace(initial.withColumn("revision", F.lit(0)))
-        hits.replace(_keyed_hits(corpus, initial), changes=["revision-0"])
-    if as_of is None:
-        (micros,) = corpus.table("news").agg(F.unix_micros(F.max("loaded_at"))).first()
-        as_of = datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=micros or 0)
-    return update_hits(corpus, dictionaries.companies_at(corpus.company_history(), as_of), folder)
-
-
-def update_hits(corpus: Corpus, companies: DataFrame, folder: str) -> DataFrame:
-    """Move the stored hits to a new company list, touching only the tickers that differ.
-
-    New and redefined companies are matched, renamed ones relabelled and removed ones emptied.
-    The report and the new list are written first and count only once the hits are committed, so
-    an update that is stopped or repeated does no harm.
+    corpus = Corpus(spark, data_dir)
+    stored = StoredHits(corpus, output_folder(spark, output_dir))
+    stored.take_in_news()
+    as_of = as_of or stored.last_arrival()
+    stored.move_to(dictionaries.companies_at(corpus.company_history(), as_of))
+    return stored.report()
+
+
+class StoredHits:
+    """Company hits by ticker, with the company list and the loads that they were matched from.
+
+    Reports and lists are written first and count only once the hit table's state names their step
+    and revision, so an update that is stopped or repeated does no harm.
     """
-    hits, lists, reports = (
-        spec.at(corpus.spark, folder)
-        for spec in (HITS_BY_TICKER, MATCHED_COMPANIES, REMATCH_REPORTS)
-    )
-    revision = 0
-    while hits.has_applied(f"revision-{revision + 1}"):
-        revision += 1
-    companies = materialize(companies)
-    matched = lists.read().where(F.col("revision") == revision)
-    changes = materialize(dictionaries.company_changes(matched, companies))
-    tickers = [ticker for (ticker,) in changes.select("ticker").collect()]
-    if tickers:
-        revision += 1
+
+    def __init__(self, corpus: Corpus, folder: str):
+        self._corpus = corpus
+        self._hits, self._lists, self._reports = (
+            spec.at(corpus.spark, folder)
+            for spec in (HITS_BY_TICKER, MATCHED_COMPANIES, REMATCH_REPORTS)
+        )
+
+    def take_in_news(self) -> None:
+        """Match the rows that have arrived since, and add them to the report on the last update."""
+        state = self._hits.state()
+        try:
+            grown = grown_loads(self._corpus.table("news"), state.get("loads", {}))
+        except RewrittenLoad:
+            state, grown = {}, grown_loads(self._corpus.table("news"), {})
+        if not state:
+            self._start(grown)
+        elif grown:
+            arrived, revision = arrived_between(state["loads"], grown), state["revision"]
+            before, current = self._list(max(revision - 1, 0)), self._list(revision)
+            changes = materialize(dictionaries.company_changes(before, current))
+            old = self._match(before.join(changes, "ticker", "left_semi"), arrived)
+            new = materialize(self._match(current, arrived))
+            state = self._reported(state, changes, old, new.join(changes, "ticker", "left_semi"))
+            self._hits.append_new(new, ["ticker", "gkgrecordid", "loaded_at"])
+            self._hits.record_state(state | {"loads": state["loads"] | grown})
+
+    def move_to(self, companies: DataFrame) -> None:
+        """Change to a new company list, touching only the tickers that differ.
+
+        New and redefined companies are matched, renamed ones relabelled and removed ones emptied.
+        """
+        state, companies = self._hits.state(), materialize(companies)
+        matched, revision = self._list(state["revision"]), state["revision"] + 1
+        changes = materialize(dictionaries.company_changes(matched, companies))
+        tickers = [ticker for (ticker,) in changes.select("ticker").collect()]
+        if not tickers:
+            return
         kind = F.col("change_kind")
-        old = hits.read().where(F.col("ticker").isin(tickers))
+        old = self._hits.read().where(F.col("ticker").isin(tickers))
         renamed = changes.where(kind == "label").select("ticker", "label")
         redefined = companies.join(changes.where(kind.isin("added", "rule")), "ticker", "left_semi")
-        new = materialize(
-            _keyed_hits(corpus, redefined).unionByName(old.drop("label").join(renamed, "ticker"))
+        rematched = self._match(redefined, arrived_in(state["loads"]))
+        new = materialize(rematched.unionByName(old.drop("label").join(renamed, "ticker")))
+        state = self._reported(state | {"revision": revision}, changes, old, new)
+        listed = companies.withColumn("revision", F.lit(revision))
+        self._lists.replace_partitions(listed, covering=[revision])
+        self._hits.commit(new, covering=tickers, state=state)
+
+    def last_arrival(self) -> datetime:
+        """When the latest row that was taken in arrived."""
+        micros = max((latest for _, latest in self._hits.state()["loads"].values()), default=0)
+        return datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=micros)
+
+    def report(self) -> DataFrame:
+        """For each company that the latest update changed, the hits it kept, gained and lost."""
+        state = self._hits.state()
+        counts = (F.col("revision") == state["revision"]) & (F.col("step") <= state["step"])
+        return self._reports.read().where(counts).groupBy("ticker", "change_kind").agg(
+            total("n_kept").alias("n_kept"),
+            (total("n_new") - total("n_kept")).alias("n_gained"),
+            (total("n_old") - total("n_kept")).alias("n_lost"),
+            F.try_divide(F.sum("old_sum"), F.sum("n_old")).alias("old_tone"),
+            F.try_divide(F.sum("new_sum"), F.sum("n_new")).alias("new_tone"),
         )
-        numbered = {"revision": F.lit(revision)}
-        reports.replace_partitions(_gains_and_losses(changes, old, new).withColumns(numbered))
-        lists.replace_partitions(companies.withColumns(numbered))
-        hits.commit(new, [f"revision-{revision}"], covering=tickers)
-    return reports.read().where(F.col("revision") == revision).drop("revision")
+
+    def _start(self, loads: Loads) -> None:
+        initial = self._corpus.table("entities")
+        self._hits.replace(self._match(initial, arrived_in(loads)))
+        self._lists.replace(initial.withColumn("revision", F.lit(0)))
+        self._hits.record_state({"revision": 0, "step": 0, "loads": loads})
+
+    def _list(self, revision: int) -> DataFrame:
+        return self._lists.read().where(F.col("revision") == revision).drop("revision")
+
+    def _match(self, companies: DataFrame, arrived: Column) -> DataFrame:
+        matcher = self._corpus.matcher(self._corpus.dictionary_of(companies))
+        hits = matcher.hits(self._corpus.usable_articles.where(arrived))
+        keyed = hits.withColumn("text_key", F.unhex(F.md5("search_text")))
+        return keyed.select(self._hits.schema.names)
+
+    def _reported(self, state: dict, changes: DataFrame, old: DataFrame, new: DataFrame) -> dict:
+        """Write the next step of the report, and return the state under which it counts."""
+        step = state["step"] + 1
+        numbers = {"revision": F.lit(state["revision"]), "step": F.lit(step)}
+        sums = _compared(changes, old, new).withColumns(numbers)
+        self._reports.replace_partitions(sums, covering=[step])
+        return state | {"step": step}
 
 
-def _rebuild(table: Table, rows: DataFrame, days: Days) -> DataFrame:
-    table.replace_partitions(rows.where(days.holds(F.col("partition_date"))), covering=days)
+def _rebuild(corpus: Corpus, table: Table, rows: DataFrame, days: Days) -> DataFrame:
+    """Replace some days. They count as missing until their provenance is recorded again."""
+    rebuilt = set(map(str, days))
+    others = {day: origin for day, origin in table.state().items() if day not in rebuilt}
+    origins = {day: new for day, new in corpus.provenance(table.spec).items() if day in rebuilt}
+    table.record_state(others)
+    rows = corpus.with_domain(rows).where(days.holds(F.col("partition_date")))
+    table.replace_partitions(rows, covering=days)
+    table.record_state(others | origins)
     return table.read()
 
 
-def _apply_loads(table: Table, hits: DataFrame, loads: list[date]) -> None:
-    load = F.to_date("loaded_at")
-    start, end = (F.lit(day).cast("timestamp") for day in (loads[0], loads[-1] + timedelta(days=1)))
-    # The plain range lets Parquet skip the files of earlier loads.
-    arrived = hits.where(F.col("loaded_at").between(start, end) & load.isin(loads))
+def _fold_in(table: Table, hits: DataFrame, state: Loads) -> None:
+    key = ["record_day", "scope", "label"]
     added = materialize(
-        arrived.groupBy(record_day(), "scope", "label", load.alias("last_load")).agg(
+        hits.groupBy(record_day(), "scope", "label").agg(
             *tone_sums(),
             F.min("tone").alias("min_tone"),
             F.max("tone").alias("max_tone"),
-            F.lit(1).alias("n_loads"),
+            F.collect_set(F.to_date("loaded_at")).alias("loads"),
         )
     )
-    merged = (
-        table.read_partitions_of(added)
-        .unionByName(added)
-        .groupBy("record_day", "scope", "label")
-        .agg(
-            *pooled_sums(),
-            F.min("min_tone").alias("min_tone"),
-            F.max("max_tone").alias("max_tone"),
-            F.sum("n_loads").alias("n_loads"),
-            F.max("last_load").alias("last_load"),
-        )
+    merged = table.read_partitions_of(added).unionByName(added).groupBy(key).agg(
+        *pooled_sums(),
+        F.min("min_tone").alias("min_tone"),
+        F.max("max_tone").alias("max_tone"),
+        F.array_distinct(F.flatten(F.collect_list("loads"))).alias("loads"),
     )
-    table.commit(merged, changes=[str(day) for day in loads])
-
-
-def _keyed_hits(corpus: Corpus, companies: DataFrame) -> DataFrame:
-    hits = Matcher(corpus.dictionary_of(companies)).hits(corpus.usable_articles)
-    text_key = F.unhex(F.md5("search_text")).alias("text_key")
-    return hits.select("ticker", "label", "gkgrecordid", text_key, "record_time", "scope", "tone")
+    table.commit(merged, state=state)
 
 
-def _gains_and_losses(changes: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+def _compared(changes: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per changed ticker, the number and the tone sum of old and new hits, and those in both."""
     both = old.select("ticker", "text_key", F.col("tone").alias("old")).unionByName(
         new.select("ticker", "text_key", F.col("tone").alias("new")), allowMissingColumns=True
     )
-    per_ticker = (
-        both.groupBy("ticker", "text_key")
-        .agg(
-            F.least(F.count("old"), F.count("new")).alias("n_kept"),
-            *[F.count(side).alias(f"n_{side}") for side in ("old", "new")],
-            *[F.sum(side).alias(side) for side in ("old", "new")],
-        )
-        .unionByName(changes, allowMissingColumns=True)
-        .groupBy("ticker")
-    )
-    return per_ticker.agg(
-        F.max("change_kind").alias("change_kind"),
-        total("n_kept").alias("n_kept"),
-        (total("n_new") - total("n_kept")).alias("n_gained"),
-        (total("n_old") - total("n_kept")).alias("n_lost"),
-        F.try_divide(F.sum("old"), F.sum("n_old")).alias("old_tone"),
-        F.try_divide(F.sum("new"), F.sum("n_new")).alias("new_tone"),
+    per_text = both.groupBy("ticker", "text_key").agg(
+        F.least(F.count("old"), F.count("new")).alias("n_kept"),
+        *[F.count(side).alias(f"n_{side}") for side in ("old", "new")],
+        *[F.sum(side).alias(f"{side}_sum") for side in ("old", "new")],
     )
+    sums = [F.sum(name).alias(name) for name in per_text.columns[2:]]
+    per_ticker = per_text.unionByName(changes, allowMissingColumns=True).groupBy("ticker")
+    return per_ticker.agg(F.max("change_kind").alias("change_kind"), *sums)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from newstone.corpus import Corpus
 from newstone.operators import dictionaries
-from newstone.operators.gauge import for_display, gauges, keyword_tones
+from newstone.operators.gauge import keyword_tones, published_gauges
 from newstone.operators.posts import gauge_posts
 from newstone.operators.reports import gauge_reports
 from newstone.operators.runs import GAUGE_JOB, Days, Runs
 from newstone.plans.lookups import dictionary_audit, replace_outlet_lookup
 from newstone.session import concurrently, materialize, output_folder
-from newstone.settings import DEFAULT_AS_OF
+from newstone.settings import run_time
 from newstone.sources.catalog import GAUGE_REPORTS, OUTBOX
 from newstone.sources.inputs import DataDir
 from newstone.sources.tables import Layout, TableSpec
@@ -35,14 +35,15 @@ def run_keyword_tones(corpus: Corpus, runs: Runs) -> DataFrame:
 def displayed_gauges(corpus: Corpus, days: Days | None = None) -> DataFrame:
     """Both gauges of every scheduled gauge run, as readers see them."""
     runs = corpus.runs(days).gauges()
-    return for_display(gauges(run_keyword_tones(corpus, runs), runs.grid(corpus.spark)))
+    tones = run_keyword_tones(corpus, runs)
+    return published_gauges(tones, runs.grid(corpus.spark), corpus.settings)
 
 
 def gauge_run(
     spark: SparkSession,
     data_dir: DataDir,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Measure the mood of domestic and international media in the 24 hours up to ``as_of``.
@@ -52,19 +53,20 @@ def gauge_run(
     them. Returns one row per scope.
     """
     corpus, folder = Corpus(spark, data_dir), output_folder(spark, output_dir)
+    run = corpus.run_at(run_time(as_of, output_dir), GAUGE_JOB)
     dictionaries.enforce(dictionary_audit(spark, data_dir))
-    run = Runs.at(as_of, GAUGE_JOB)
     tones, _ = concurrently(
         spark,
         lambda: materialize(run_keyword_tones(corpus, run)),
         lambda: replace_outlet_lookup(corpus.table("outlets"), folder),
     )
-    due = run.grid(spark)
-    displayed = for_display(gauges(tones, due))
+    due, settings = run.grid(spark), corpus.settings
+    displayed = published_gauges(tones, due, settings)
+    reports, posts = gauge_reports(tones, due, settings), gauge_posts(displayed, settings.wording)
     concurrently(
         spark,
-        lambda: GAUGE_REPORTS.at(spark, folder).replace_partitions(gauge_reports(tones, due)),
-        lambda: OUTBOX.at(spark, folder).replace_partitions(gauge_posts(displayed)),
+        lambda: GAUGE_REPORTS.at(spark, folder).replace_partitions(reports),
+        lambda: OUTBOX.at(spark, folder).replace_partitions(posts),
     )
     return displayed.select(
         "scope", "gauge", "band", "n_articles", "n_keywords", "n_keywords_total"
@@ -102,7 +104,8 @@ def gauge_report_archive(
     corpus = Corpus(spark, data_dir)
     runs = corpus.runs(days).gauges()
     archive = GAUGE_REPORTS.at(spark, output_folder(spark, output_dir))
-    archive.replace_partitions(gauge_reports(run_keyword_tones(corpus, runs), runs.grid(spark)))
+    tones = run_keyword_tones(corpus, runs)
+    archive.replace_partitions(gauge_reports(tones, runs.grid(spark), corpus.settings))
     return archive.read().select(
         "as_of", "window_hours", "min_articles_total", "min_articles_per_keyword",
         "tone_winsorize", "turkey", "g20", "per_keyword",
@@ -113,4 +116,6 @@ def gauge_post_text(
     spark: SparkSession, data_dir: DataDir, *, days: Days | None = None
 ) -> DataFrame:
     """Compose the text to publish for every gauge run, runs without news included."""
-    return gauge_posts(displayed_gauges(Corpus(spark, data_dir), days)).select("as_of", "post_text")
+    corpus = Corpus(spark, data_dir)
+    posts = gauge_posts(displayed_gauges(corpus, days), corpus.settings.wording)
+    return posts.select("as_of", "post_text")

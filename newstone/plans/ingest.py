@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from newstone.corpus import Corpus
 from newstone.functions import records
+from newstone.operators.groups import split_by_keys
 from newstone.session import concurrently, materialize, output_folder
 from newstone.sources import feed
 from newstone.sources.inputs import RECORD_COLUMNS, RECORD_FIELDS, SCHEMAS, DataDir
-from newstone.sources.tables import TableSpec
+from newstone.sources.loads import arrived_between, grown_loads
+from newstone.sources.tables import Table, TableSpec
 
 FEED_ARTICLES = TableSpec(
     "feed_articles", f"line_id bigint, {SCHEMAS['news']}", partition_by=("partition_date",)
@@ -29,7 +31,6 @@ MERGED_LINES = TableSpec(
 )
 UNMERGED_LINES = TableSpec("unmerged_lines", REJECTED_LINE_COLUMNS, partition_by=("load_day",))
 UNMERGED_NEWS = TableSpec("unmerged_news", SCHEMAS["news"])
-INITIAL_NEWS = "initial-news"
 
 
 def feed_ingest(
@@ -67,13 +68,13 @@ def news_upsert(
 ) -> DataFrame:
     """Merge new and corrected feed records into a table that keeps each id's latest version.
 
-    The first run stores the news table as the starting point. Returns each id with its number of
-    versions and whether the feed ``inserted`` it, ``updated`` it or the news row was ``kept``.
+    The first run stores the news table as the starting point, and later ones also merge the news
+    rows that have arrived since. Returns each id with its number of versions and whether the feed
+    ``inserted`` it, ``updated`` it or the news row was ``kept``.
     """
     corpus, folder = Corpus(spark, data_dir), output_folder(spark, output_dir)
     current = CURRENT_RECORDS.at(spark, folder)
-    if not current.has_applied(INITIAL_NEWS):
-        store_records(corpus.table("news"), folder)
+    merge_news(corpus.table("news"), folder)
     merge_lines(corpus.table("feed_lines"), folder)
 
     lines_per_id = MERGED_LINES.at(spark, folder).read().groupBy("gkgrecordid").count()
@@ -91,18 +92,46 @@ def news_upsert(
     )
 
 
-def store_records(news: DataFrame, folder: str) -> None:
-    """Start the table of current records from news rows, setting aside those without a time."""
+def merge_news(news: DataFrame, folder: str) -> None:
+    """Merge the news rows that are new to the current records, setting aside those without a time.
+
+    If rows have appeared before the point that their load had reached, the job stops.
+    """
     spark = news.sparkSession
-    versions = news.withColumns({
+    current, unmerged = CURRENT_RECORDS.at(spark, folder), UNMERGED_NEWS.at(spark, folder)
+    state = current.state()
+    known = state.get("loads", {})
+    grown = grown_loads(news, known)
+    versions = news.where(arrived_between(known, grown)).withColumns({
         "line_id": F.lit(None).cast("bigint"),
-        "n_news_rows": F.lit(1),
+        "n_news_rows": F.lit(1).cast("bigint"),
         "record_day": F.to_date(records.record_time("gkgrecordid")),
     })
     dated = F.col("record_day").isNotNull()
-    UNMERGED_NEWS.at(spark, folder).replace(versions.where(~dated))
-    latest = _latest_versions(versions.where(dated))
-    CURRENT_RECORDS.at(spark, folder).replace(latest, changes=[INITIAL_NEWS])
+    if not state:
+        concurrently(
+            spark,
+            lambda: unmerged.replace(versions.where(~dated)),
+            lambda: current.replace(one_version_each(versions.where(dated))),
+        )
+        current.record_state({"loads": grown})
+    elif grown:
+        unmerged.append_new(versions.where(~dated), ["loaded_at"])
+        _merge(current, versions.where(dated), {"loads": known | grown})
+
+
+def one_version_each(versions: DataFrame) -> DataFrame:
+    """The latest version of each id. Only rows whose id is repeated are sorted or aggregated."""
+    repeated = versions.groupBy("gkgrecordid").count().where(F.col("count") > 1)
+    contested, single = split_by_keys(versions, materialize(repeated), "gkgrecordid")
+    latest = _latest_versions(contested)
+    return single.select(latest.columns).union(latest)
+
+
+def with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Stored records with further versions. The other records are neither sorted nor aggregated."""
+    touched, untouched = split_by_keys(stored, changes, "gkgrecordid")
+    return untouched.unionByName(_latest_versions(touched.unionByName(changes)))
 
 
 def merge_lines(lines: DataFrame, folder: str) -> None:
@@ -115,28 +144,26 @@ def merge_lines(lines: DataFrame, folder: str) -> None:
     versions = parsed.where(feed.is_record()).withColumns(
         {"n_news_rows": F.lit(0), "record_day": F.col("partition_date")}
     )
-
-    def merge() -> None:
-        current = CURRENT_RECORDS.at(spark, folder)
-        current.recover()
-        offered = materialize(_latest_versions(versions))
-        held = current.read_partitions_of(offered).select("gkgrecordid", _recency().alias("held"))
-        winners = materialize(
-            offered.join(held, "gkgrecordid", "left")
-            .where(F.col("held").isNull() | (_recency() > F.col("held")))
-            .drop("held")
-        )
-        current.commit(_latest_versions(current.read_partitions_of(winners).unionByName(winners)))
-
     rejected = parsed.where(~feed.is_record())
     concurrently(
         spark,
-        merge,
+        lambda: _merge(CURRENT_RECORDS.at(spark, folder), versions),
         lambda: MERGED_LINES.at(spark, folder).append_new(versions, ["line_id"]),
         lambda: UNMERGED_LINES.at(spark, folder).append_new(rejected, ["line_id"]),
     )
 
 
+def _merge(current: Table, versions: DataFrame, state: dict | None = None) -> None:
+    """Rewrite the days on which a version wins or a news row is to be counted."""
+    current.recover()
+    offered = materialize(_latest_versions(versions))
+    held = current.read_partitions_of(offered).select("gkgrecordid", _recency().alias("held"))
+    wins = F.col("held").isNull() | (_recency() > F.col("held"))
+    changes = offered.join(held, "gkgrecordid", "left").where(wins | (F.col("n_news_rows") > 0))
+    changes = materialize(changes.drop("held"))
+    current.commit(with_changes(current.read_partitions_of(changes), changes), state=state)
+
+
 def _recency() -> Column:
     """Orders versions: by arrival, then lines before news rows, then by line id."""
     return F.struct("loaded_at", "line_id")

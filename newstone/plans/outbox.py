@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from newstone.corpus import Corpus
 from newstone.functions.numbers import mean_tone, tone_sums
 from newstone.operators.dictionaries import GAUGE
-from newstone.operators.gauge import for_display, gauges
+from newstone.operators.gauge import published_gauges
 from newstone.operators.posts import gauge_posts, publishable, ranking_posts
-from newstone.operators.ranking import RANKING_KEY, rankings
+from newstone.operators.ranking import RANKING_KEY, published_rankings
 from newstone.operators.runs import GAUGE_JOB, Days, Runs
 from newstone.session import materialize, output_folder
+from newstone.settings import Settings
 from newstone.sources.catalog import OUTBOX
 from newstone.sources.inputs import DataDir
 
@@ -40,7 +41,7 @@ def scheduled_posts(
         due = materialize(due.join(outbox.read(), RUN_KEY, "left_anti"))
         runs = replace(runs, days=Days.spanned_by(due, F.to_date("as_of")))
     if not runs.days.is_empty:
-        outbox.replace_partitions(_records(hits_of_runs(corpus, runs), due))
+        outbox.replace_partitions(_records(hits_of_runs(corpus, runs), due, corpus.settings))
     return outbox.read()
 
 
@@ -55,7 +56,7 @@ def hits_of_runs(corpus: Corpus, runs: Runs) -> DataFrame:
     return runs.assign(corpus.all_hits()).where(suits_run)
 
 
-def _records(hits: DataFrame, due: DataFrame) -> DataFrame:
+def _records(hits: DataFrame, due: DataFrame, settings: Settings) -> DataFrame:
     is_gauge = F.col("job_type") == GAUGE_JOB
     tones = materialize(
         hits.groupBy("job_type", *RANKING_KEY, "label")
@@ -63,6 +64,7 @@ def _records(hits: DataFrame, due: DataFrame) -> DataFrame:
         .join(due, RUN_KEY, "left_semi")
     )
     companies = tones.where(~is_gauge).withColumn("avg_tone", mean_tone())
-    of_gauges = gauge_posts(for_display(gauges(tones.where(is_gauge), due.where(is_gauge))))
-    of_rankings = ranking_posts(rankings(companies, due.where(~is_gauge)))
-    return of_gauges.union(of_rankings.select(of_gauges.columns))
+    gauges = published_gauges(tones.where(is_gauge), due.where(is_gauge), settings)
+    rankings = published_rankings(companies, due.where(~is_gauge), settings)
+    of_gauges = gauge_posts(gauges, settings.wording)
+    return of_gauges.union(ranking_posts(rankings, settings.wording).select(of_gauges.columns))

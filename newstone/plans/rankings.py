@@ -15,15 +15,15 @@ from newstone.operators.ranking import (
     company_stats,
     company_tones,
     domain_tones,
+    published_rankings,
     qualifies,
     ranking_rows,
-    rankings,
 )
 from newstone.operators.reports import ranking_report_name, ranking_reports
 from newstone.operators.runs import Days, Runs, ranking_job
 from newstone.plans.lookups import replace_outlet_lookup
 from newstone.session import concurrently, materialize, output_folder
-from newstone.settings import DEFAULT_AS_OF, DIRECTIONS, SCOPES
+from newstone.settings import DIRECTIONS, SCOPES, Settings, run_time
 from newstone.sources.catalog import OUTBOX, RANKING_REPORTS
 from newstone.sources.inputs import DataDir
 from newstone.sources.tables import Layout, Table, TableSpec
@@ -50,7 +50,7 @@ def ranking_run(
     spark: SparkSession,
     data_dir: DataDir,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     scopes: Sequence[str] = SCOPES,
     directions: Sequence[str] = DIRECTIONS,
     output_dir: str | None = None,
@@ -61,19 +61,21 @@ def ranking_run(
     touches. Each gets a JSON report and a post, or else a skip record, filed so that a rerun
     replaces them. Companies whose news comes from a single domain are logged as a warning.
     """
-    run = Runs.at(as_of, *[ranking_job(scope, side) for scope in scopes for side in directions])
+    jobs = [ranking_job(scope, side) for scope in scopes for side in directions]
     corpus, folder = Corpus(spark, data_dir), output_folder(spark, output_dir)
+    run, settings = corpus.run_at(run_time(as_of, output_dir), *jobs), corpus.settings
     dictionaries.enforce(dictionaries.audit_companies(corpus.table("entities")))
     results, _ = concurrently(
         spark,
-        lambda: materialize(rankings(run_company_stats(corpus, run), run.grid(spark))),
+        lambda: materialize(_run_rankings(corpus, run)),
         lambda: replace_outlet_lookup(corpus.table("outlets"), folder),
     )
+    posts = ranking_posts(results, settings.wording)
     concurrently(
         spark,
-        lambda: _warn_of_single_sources(results),
-        lambda: _file_reports(RANKING_REPORTS.at(spark, folder), results, run),
-        lambda: OUTBOX.at(spark, folder).replace_partitions(ranking_posts(results)),
+        lambda: _warn_of_single_sources(results, settings.min_company_articles),
+        lambda: _file_reports(RANKING_REPORTS.at(spark, folder), results, run, settings),
+        lambda: OUTBOX.at(spark, folder).replace_partitions(posts),
     )
     return ranking_rows(results).drop("as_of")
 
@@ -92,7 +94,7 @@ def ranking_backfill(
     """
     corpus = Corpus(spark, data_dir)
     runs = corpus.runs(days).rankings()
-    rows = ranking_rows(rankings(run_company_stats(corpus, runs), runs.grid(spark)))
+    rows = ranking_rows(_run_rankings(corpus, runs))
     history = RANKING_HISTORY.at(spark, output_folder(spark, output_dir))
     history.replace_partitions(rows.withColumn("run_day", F.to_date("as_of")), days or ())
     return history.read().where(F.col("reason").isNull()).drop("reason", "run_day")
@@ -112,7 +114,7 @@ def ranking_report_archive(
     corpus = Corpus(spark, data_dir)
     runs = corpus.runs(days).rankings()
     archive = RANKING_REPORTS.at(spark, output_folder(spark, output_dir))
-    _file_reports(archive, rankings(run_company_stats(corpus, runs)), runs)
+    _file_reports(archive, _run_rankings(corpus, runs), runs, corpus.settings)
     return archive.read().select(
         *RANKING_KEY, "window_hours", "min_articles", "tone_winsorize",
         "total_companies_qualified", "total_articles", "top_n", "all_companies",
@@ -125,20 +127,26 @@ def ranking_post_text(
     """Compose the length-limited post and the headline sentence of every published ranking."""
     corpus = Corpus(spark, data_dir)
     tones = company_tones(corpus.runs(days).rankings().assign(corpus.company_hits()))
-    posts = ranking_posts(rankings(tones)).where(~F.col("skipped"))
+    results = published_rankings(tones, None, corpus.settings)
+    posts = ranking_posts(results, corpus.settings.wording).where(~F.col("skipped"))
     return posts.select(*RANKING_KEY, "post_text", "headline")
 
 
-def _file_reports(archive: Table, results: DataFrame, runs: Runs) -> None:
+def _run_rankings(corpus: Corpus, runs: Runs) -> DataFrame:
+    stats = run_company_stats(corpus, runs)
+    return published_rankings(stats, runs.grid(corpus.spark), corpus.settings)
+
+
+def _file_reports(archive: Table, results: DataFrame, runs: Runs, settings: Settings) -> None:
     """Write the reports, and withdraw the earlier report of any run that is now skipped."""
     names = runs.grid(archive.spark).select(ranking_report_name())
     redone = [name for (name,) in names.collect()] if archive.exists() else []
-    archive.replace_partitions(ranking_reports(results), covering=redone)
+    archive.replace_partitions(ranking_reports(results, settings), covering=redone)
 
 
-def _warn_of_single_sources(results: DataFrame) -> None:
+def _warn_of_single_sources(results: DataFrame, min_articles: int) -> None:
     companies = results.select("scope", F.inline("all_companies"))
-    flagged = companies.where(qualifies() & F.col("single_source")).distinct()
+    flagged = companies.where(qualifies(min_articles) & F.col("single_source")).distinct()
     for company in flagged.toLocalIterator():
         log.warning(
             "%s (%s): its %d articles have a single source, %s",

@@ -1,5 +1,6 @@
-"""Default thresholds, vocabularies and wording. Operators take them as keyword arguments."""
+"""Thresholds, vocabularies and wording: the defaults, and ``Settings`` to replace them in a job."""
 
+import json
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
@@ -24,12 +25,14 @@ RANKING_LENGTH = 10
 MAX_DOMAIN_SHARE = 0.6
 DIAL_LIMIT = 10
 LATE_AFTER_MINUTES = 30
+# A dictionary of up to so many rows travels with the tasks; a larger one is joined.
+MAX_INLINE_RULES = 20_000
 
 EXPECTED_COMPANIES = 100
 EXPECTED_KEYWORDS = 28
 
-# The instant that single-run jobs use when none is given. No job reads the clock.
-DEFAULT_AS_OF = datetime(2024, 1, 2, 22, tzinfo=timezone.utc)
+# The instant of a trial run, which has neither a time nor an output folder. No job reads the clock.
+TRIAL_AS_OF = datetime(2024, 1, 2, 22, tzinfo=timezone.utc)
 # Classifiers learn from records before this instant, unless given another, and score the rest.
 DEFAULT_TRAINING_END = datetime(2024, 1, 3, tzinfo=timezone.utc)
 DEFAULT_FIRST_FORECAST = date(2024, 1, 1)
@@ -81,3 +84,38 @@ class Wording:
 
 
 TURKISH = Wording()
+
+
+@dataclass(frozen=True)
+class Settings:
+    """Which articles count, how far a run looks back, what it publishes and in which words."""
+
+    home_suffix: str = HOME_SUFFIX
+    theme_terms: tuple[str, ...] = THEME_TERMS
+    searched_fields: tuple[str, ...] = SEARCHED_FIELDS
+    tone_limit: int = TONE_LIMIT
+    window_hours: int = WINDOW_HOURS
+    min_keyword_articles: int = MIN_KEYWORD_ARTICLES
+    min_gauge_articles: int = MIN_GAUGE_ARTICLES
+    min_company_articles: int = MIN_COMPANY_ARTICLES
+    min_ranked_companies: int = MIN_RANKED_COMPANIES
+    ranking_length: int = RANKING_LENGTH
+    max_inline_rules: int = MAX_INLINE_RULES
+    wording: Wording = TURKISH
+
+    @classmethod
+    def from_json(cls, text: str) -> "Settings":
+        """The defaults with the values of a JSON object; an unknown name raises ``TypeError``."""
+        values = json.loads(text, object_hook=_with_tuples)
+        return cls(**values | {"wording": Wording(**values.get("wording", {}))})
+
+
+def run_time(as_of: datetime | None, output_dir: str | None) -> datetime:
+    """The time of a single run. One that files its post in a real folder must be given it."""
+    if as_of is None and output_dir is not None:
+        raise ValueError("A run that writes to an output folder needs as_of")
+    return as_of or TRIAL_AS_OF
+
+
+def _with_tuples(values: dict) -> dict:
+    return {name: tuple(v) if isinstance(v, list) else v for name, v in values.items()}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newstone.functions.text import null_if_empty
+from newstone.settings import Settings
 
 # The nine fields of an article record, in the order of a raw feed line.
 RECORD_FIELDS = (
@@ -38,13 +39,15 @@ class Locations:
     """Where a job finds its inputs. Jobs also accept a plain folder name in its place.
 
     ``folder`` holds one ``<table>.parquet`` per input, and ``tables`` names the inputs that lie
-    elsewhere. ``prebuilt`` is the output folder of the table-building jobs: stored dictionaries,
-    articles and hits that are found there are read instead of being computed again.
+    elsewhere. ``prebuilt`` is the output folder of the table-building jobs: the stored articles
+    and hits of each day that is up to date there are read instead of being computed again.
+    ``settings`` says how the inputs are interpreted and the results worded.
     """
 
     folder: str
     tables: Mapping[str, str] = field(default_factory=dict)
     prebuilt: str | None = None
+    settings: Settings = Settings()
 
     def path(self, table: str) -> str:
         return self.tables.get(table) or f"{self.folder.rstrip('/')}/{table}.parquet"
@@ -55,15 +58,24 @@ DataDir = str | Locations
 
 def read_input(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Read an input with its declared schema: CSV or JSON lines by extension, else Parquet."""
-    if path.endswith((".csv", ".csv.gz")):
+    if file_format(path) == "csv":
         return read_csv(spark, table, path)
-    is_json = path.endswith((".json", ".jsonl", ".json.gz", ".jsonl.gz"))
-    return spark.read.schema(SCHEMAS[table]).format("json" if is_json else "parquet").load(path)
+    return spark.read.schema(SCHEMAS[table]).format(file_format(path)).load(path)
+
+
+def file_format(path: str) -> str:
+    """The format that a path's extension stands for."""
+    if path.endswith((".csv", ".csv.gz")):
+        return "csv"
+    return "json" if path.endswith((".json", ".jsonl", ".json.gz", ".jsonl.gz")) else "parquet"
 
 
 def read_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
-    """Read a CSV file by the names in its header. Empty values and malformed numbers are null."""
-    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+    """Read CSV files by the names in their header. Empty values and malformed numbers are null.
+
+    A quoted value may hold line feeds, so each file is read by one task.
+    """
+    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=True)
     return text.select([
         null_if_empty(F.col(column.name)).try_cast(column.dataType).alias(column.name)
         for column in StructType.fromDDL(SCHEMAS[table])

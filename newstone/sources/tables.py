@@ -1,7 +1,7 @@
 """Stored tables: plain Parquet or JSON folders, written so that a rerun does no harm."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 from functools import partial
@@ -70,11 +70,10 @@ class Table:
         touched = [value for (value,) in rows.select(partition).distinct().collect()]
         return self.read().where(partition.isin(touched))
 
-    def replace(self, rows: DataFrame, changes: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole content of the table, and ``changes`` all that it has applied."""
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the table, which forgets its state and changes."""
         writer = self._writer(rows).options(**_WHOLE_TABLE)
         writer.save(self.path.claim(), mode="overwrite")
-        self._record(changes)
 
     def replace_partitions(self, rows: DataFrame, covering: Iterable[object] = ()) -> None:
         """Replace the partitions for which there are rows and leave the others alone.
@@ -97,19 +96,23 @@ class Table:
         self._writer(rows).save(self.path.claim(), mode="append")
 
     def commit(
-        self, rows: DataFrame, changes: Sequence[str] = (), covering: Iterable[object] = ()
+        self,
+        rows: DataFrame,
+        changes: Sequence[str] = (),
+        covering: Iterable[object] = (),
+        state: Mapping | None = None,
     ) -> None:
         """Replace partitions with rows that were computed from the table's own content.
 
         Such rows could not be computed again from a half-replaced table, so they are staged
         first and ``recover`` can finish the work after a stop. ``changes`` names what the rows
-        take into account, for ``has_applied``.
+        take into account, for ``has_applied``, and ``state`` is recorded together with them.
         """
         self.path.claim()
         staged = self.path / "_journal/staged"
         rows.select(self.schema.names).write.parquet(str(staged), mode="overwrite")
         manifest = {"changes": list(changes), "covering": [str(value) for value in covering]}
-        (staged / "_manifest").write_text(json.dumps(manifest))
+        (staged / "_manifest").write_text(json.dumps(manifest | {"state": state}))
         (staged / "_manifest").move_to(staged / "_ready")
         self.recover()
 
@@ -121,7 +124,10 @@ class Table:
         manifest = json.loads((staged / "_ready").read_text())
         rows = self.spark.read.schema(self.schema).parquet(str(staged))
         self.replace_partitions(rows, manifest["covering"])
-        self._record(manifest["changes"])
+        for change in manifest["changes"]:
+            (self.path / f"_journal/applied/{change}").write_text("")
+        if manifest.get("state") is not None:
+            self.record_state(manifest["state"])
         (staged / "_ready").move_to(staged / "_published")
 
     def has_applied(self, change: str) -> bool:
@@ -129,9 +135,20 @@ class Table:
         self.recover()
         return (self.path / f"_journal/applied/{change}").exists()
 
-    def _record(self, changes: Sequence[str]) -> None:
-        for change in changes:
-            (self.path / f"_journal/applied/{change}").write_text("")
+    def state(self) -> dict:
+        """What the table's job last recorded about its content; empty at first."""
+        self.recover()
+        states = self.path / "_journal/states"
+        names = states.children()
+        return json.loads((states / names[-1]).read_text()) if names else {}
+
+    def record_state(self, state: Mapping) -> None:
+        """Replace the state in one step. It must be small, and expressible as JSON."""
+        self.path.claim()
+        draft, states = self.path / "_journal/next_state", self.path / "_journal/states"
+        draft.write_text(json.dumps(state))
+        states.make_folder()
+        draft.move_to(states / f"{len(states.children()):010}")
 
     def _empty_partition(self, folder: str) -> None:
         nothing = self._no_rows().drop(*self.spec.partition_by)

@@ -15,13 +15,15 @@ from newstone.plans import diagnostics
 from newstone.plans.gauges import gauge_backfill, gauge_run
 from newstone.plans.outbox import posts_to_publish, scheduled_posts
 from newstone.plans.rankings import RANKING_HISTORY, ranking_backfill, ranking_run
-from newstone.settings import TURKISH
+from newstone.settings import TURKISH, Settings
 from newstone.sources.catalog import OUTBOX, OUTLET_LOOKUP, RANKING_REPORTS
 from newstone.sources.inputs import Locations
 from tests.support import DEFAULT_TABLES, article, at, data_files, rows
 
 SECOND_OF_JANUARY = Days(date(2024, 1, 2), date(2024, 1, 2))
 
+AS_OF = at("2024-01-02 22:00")
+
 
 def ranking_news(time: str = "2024-01-02 09:00") -> list[dict]:
     """Three positive companies, a negative one and one with a single article."""
@@ -42,8 +44,9 @@ def ranking_news(time: str = "2024-01-02 09:00") -> list[dict]:
 def test_a_gauge_run_averages_keyword_means_and_files_them(spark, inputs, output_dir, caplog):
     tones = {"Alpar": [1, 2, 3], "Cevra": [-1] * 6, "BERX": [10, 10]}
     news = [article(name, tone) for name, values in tones.items() for tone in values]
-    gauge_run(spark, inputs(news=news[:3]), output_dir=output_dir)
-    result = gauge_run(spark, inputs(news=news, outlets=[("a", "TR", 1)]), output_dir=output_dir)
+    gauge_run(spark, inputs(news=news[:3]), as_of=AS_OF, output_dir=output_dir)
+    folder = inputs(news=news, outlets=[("a", "TR", 1)])
+    result = gauge_run(spark, folder, as_of=AS_OF, output_dir=output_dir)
 
     assert rows(result) == [("G20", None, "Veri Yok", 0, 0, 0), ("TR", 0.5, "Nötr", 11, 2, 3)]
     assert "companies: found 5, expected 100" in caplog.text
@@ -81,8 +84,9 @@ def test_a_window_holds_both_ends_and_opens_no_other_partition(spark, inputs, tm
 
 @pytest.mark.parametrize("job", [gauge_run, ranking_run])
 def test_a_repeated_ticker_stops_a_run_before_it_writes(spark, inputs, output_dir, job):
+    folder = inputs(entities=DEFAULT_TABLES["entities"] * 2)
     with pytest.raises(DictionaryError):
-        job(spark, inputs(entities=DEFAULT_TABLES["entities"] * 2), output_dir=output_dir)
+        job(spark, folder, as_of=AS_OF, output_dir=output_dir)
     assert not Path(output_dir).exists()
 
 
@@ -93,7 +97,8 @@ def test_unknown_scopes_and_directions_are_rejected(spark, options):
 
 
 def test_a_ranking_run_ranks_warns_and_skips(spark, inputs, output_dir, caplog):
-    result = ranking_run(spark, inputs(news=ranking_news()), scopes=["TR"], output_dir=output_dir)
+    options = {"as_of": AS_OF, "scopes": ["TR"], "output_dir": output_dir}
+    result = ranking_run(spark, inputs(news=ranking_news()), **options)
     assert [row[1:] for row in rows(result)] == [
         ("negative", 0, *[None] * 6, "Only 1 companies with negative tone"),
         ("positive", 1, "Alpar", 2, 4.0, "a.example.tr", 1, True, None),
@@ -109,7 +114,7 @@ def test_a_ranking_run_ranks_warns_and_skips(spark, inputs, output_dir, caplog):
     ]
 
     thinner = inputs(news=ranking_news()[:5])
-    ranking_run(spark, thinner, scopes=["TR"], directions=["positive"], output_dir=output_dir)
+    ranking_run(spark, thinner, directions=["positive"], **options)
     assert rows(reports.read()) == []
     assert rows(OUTBOX.at(spark, output_dir).read(), "job_type", "reason", "post_text") == [
         ("ranking_tr_negative", "Only 1 companies with negative tone", None),
@@ -148,7 +153,7 @@ def test_backfilling_a_day_again_replaces_only_its_runs(spark, inputs, output_di
 
 def test_the_schedule_resumes_with_missing_runs_and_reruns_on_request(spark, inputs, output_dir):
     folder = inputs(news=ranking_news("2024-01-01 09:00") + ranking_news())
-    gauge_run(spark, folder, output_dir=output_dir)
+    gauge_run(spark, folder, as_of=AS_OF, output_dir=output_dir)
     first_record = data_files(output_dir, "outbox")
 
     resumed = rows(scheduled_posts(spark, folder, output_dir=output_dir))
@@ -193,3 +198,39 @@ def test_exploration_stores_its_side_outputs_for_the_probed_companies(spark, inp
     assert stored(diagnostics.COMPANY_SAMPLES, "ticker", "pick") == [("EGEX", 1), ("EGEX", 2)]
     assert stored(diagnostics.FINANCIAL_SAMPLES, "pick", "n_candidates") == [(1, 2), (2, 2)]
     assert stored(diagnostics.FIELD_COMBINATIONS, "flags", "cnt") == [("FTNFNF", 1), ("FTNNNF", 1)]
+
+
+@pytest.mark.parametrize("job", [gauge_run, ranking_run])
+def test_nothing_is_filed_without_a_time(spark, output_dir, job):
+    with pytest.raises(ValueError, match="needs as_of"):
+        job(spark, "never read", output_dir=output_dir)
+
+
+def test_other_settings_reach_results_reports_and_posts(spark, inputs, output_dir):
+    settings = Settings.from_json(json.dumps({
+        "home_suffix": ".de", "theme_terms": ["sport"], "window_hours": 48, "tone_limit": 30,
+        "min_keyword_articles": 1, "min_company_articles": 1, "min_ranked_companies": 2,
+        "ranking_length": 1,
+        "wording": {"home": "INLAND", "gauge_title": "Stimmung %s\n", "footer": "#DAX"},
+    }))
+    news = [
+        article(name, tone, time, "a.example.de", v2themes="SPORT")
+        for name, tone, time in (
+            ("Alpar", 20, "2023-12-31 22:00"),
+            ("Cevra", 4, "2024-01-02 09:00"),
+            ("Cevra", 9, "2023-12-31 21:59"),
+        )
+    ]
+    locations = Locations(inputs(news=[*news, article()]), settings=settings)
+    options = {"as_of": AS_OF, "output_dir": output_dir}
+    gauges = gauge_run(spark, locations, **options)
+    ranks = ranking_run(spark, locations, scopes=["TR"], directions=["positive"], **options)
+    assert rows(gauges, "scope", "gauge") == [("G20", None), ("TR", 12)]
+    assert rows(ranks, "label", "avg_tone") == [("Alpar", 20)]
+
+    reports = [json.loads(f.read_text()) for f in Path(output_dir).glob("*_reports/*/*.json")]
+    shown = "home_suffix", "theme_terms", "window_hours", "tone_winsorize"
+    assert [list(map(report.get, shown)) for report in reports] == [[".de", ["sport"], 48, 30]] * 2
+    posts = dict(rows(OUTBOX.at(spark, output_dir).read(), "job_type", "post_text"))
+    assert posts["gauge"].startswith("Stimmung 02.01.2024 22:00\nINLAND: +12.00")
+    assert all(text.endswith("#DAX") for text in posts.values())

@@ -5,12 +5,15 @@ from datetime import date, timedelta
 import pytest
 from pyspark.errors import PySparkException
 
+from newstone.operators.groups import split_by_keys
 from newstone.operators.runs import Days
 from newstone.plans import facts, ingest, lookups, stages
+from newstone.settings import Settings
 from newstone.sources.catalog import ARTICLES
 from newstone.sources.inputs import Locations
+from newstone.sources.loads import RewrittenLoad
 from tests.awkward import awkward_tables
-from tests.support import Stopped, article, at, data_files, feed_line, rows
+from tests.support import DEFAULT_TABLES, Stopped, article, at, data_files, feed_line, rows
 
 
 def test_the_outlet_lookup_is_read_by_column_name_and_replaced_whole(spark, tmp_path, output_dir):
@@ -163,3 +166,70 @@ def test_rematching_touches_only_changed_companies_and_ends_up_right(
     assert untouched and untouched < files
     assert rows(facts.hit_table_rematch(spark, folder, output_dir=output_dir)) == report
     assert data_files(output_dir, "hits_by_ticker") == files
+
+
+def test_a_quoted_line_feed_stays_in_its_value(spark, tmp_path):
+    (tmp_path / "outlets.csv").write_text('domain,countrycode,cnt\n"a\nb.example",DE,3\n')
+    locations = Locations(str(tmp_path), {"outlets": str(tmp_path / "outlets.csv")})
+    assert rows(lookups.outlet_lookup_refresh(spark, locations)) == [("a\nb.example", "DE", 3)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (facts.daily_tone_incremental, facts.DAILY_TONE),
+        (facts.hit_table_rematch, facts.HITS_BY_TICKER),
+        (ingest.news_upsert, ingest.UNMERGED_NEWS),
+    ],
+)
+def test_a_run_after_the_news_has_grown_equals_a_fresh_one(spark, inputs, output_dir, job, table):
+    edits = [(1, at("2024-01-01"), "put", "CEVX", "Cevra", "cevra|cevx", False)]
+    first = [article("Cevra", 1), article("Alpar", 2), article(gkgrecordid="no time")]
+    same_load, next_load = at("2024-01-02 15:00"), at("2024-01-03 01:00")
+    more = [article(name, 9, loaded_at=same_load) for name in ("Cevra", "Alpar", "CEVX")]
+    more += [first[1] | {"loaded_at": next_load}, first[2] | {"loaded_at": same_load}]
+    job(spark, inputs(news=first, entity_edits=edits), output_dir=output_dir)
+
+    grown, fresh = inputs(news=first + more, entity_edits=edits), f"{output_dir}-fresh"
+    results = [rows(job(spark, grown, output_dir=folder)) for folder in (output_dir, fresh)]
+    stored = [rows(table.at(spark, folder).read().drop("loads")) for folder in (output_dir, fresh)]
+    assert results[0] == results[1] and stored[0] == stored[1]
+
+
+def test_rows_slipped_into_a_finished_load_are_never_lost_silently(spark, inputs, output_dir):
+    edits = [(1, at("2024-01-01"), "drop", "ALPX", None, None, None)]
+    one, two = (inputs(news=[article()] * n, entity_edits=edits) for n in (1, 2))
+    for job in (facts.daily_tone_incremental, ingest.news_upsert):
+        job(spark, one, output_dir=output_dir)
+        with pytest.raises(RewrittenLoad, match="2024-01-02 had 1 rows"):
+            job(spark, two, output_dir=output_dir)
+    facts.hit_table_rematch(spark, one, output_dir=output_dir)
+    assert rows(facts.hit_table_rematch(spark, two, output_dir=output_dir), "n_lost") == [(2,)]
+
+
+def test_stored_hits_are_used_only_for_days_that_are_up_to_date(spark, inputs, output_dir):
+    news = [article("Alpar;Yenix", day, f"2024-01-0{day} 09:00") for day in (1, 2, 3)]
+    lookups.dictionary_build(spark, inputs(), output_dir=output_dir)
+    facts.hit_table_build(spark, inputs(news=news[:2]), output_dir=output_dir)
+
+    def tones(settings: Settings = Settings(), **tables) -> list[float]:
+        locations = Locations(inputs(**tables), prebuilt=output_dir, settings=settings)
+        return [tone for (tone,) in rows(stages.company_hits(spark, locations), "tone")]
+
+    # The first day now reads differently, which would show if it were matched again.
+    assert tones(news=[news[0] | {"v2tone": "-9"}, news[1], news[1], news[2]]) == [1, 2, 2, 3]
+    assert tones(Settings(tone_limit=1), news=news) == [1]
+    edited = [*DEFAULT_TABLES["entities"], ("YENX", "Yenix", "yenix", False)]
+    assert tones(news=news[:2], entities=edited) == [1, 1, 2, 2]
+    with pytest.raises(ValueError, match="no longer there"):
+        tones(news=news[1:], entities=edited)
+
+
+@pytest.mark.parametrize("max_bytes", [0, 1_000], ids=["shuffled", "broadcast"])
+def test_records_without_a_change_are_neither_sorted_nor_aggregated(spark, max_bytes):
+    records = spark.range(100).selectExpr("string(id) AS gkgrecordid", "'text' AS extras")
+    touched, untouched = split_by_keys(records, records.limit(3), "gkgrecordid", max_bytes)
+    assert (touched.count(), untouched.count()) == (3, 97)
+    plan = untouched._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "Aggregate" not in plan
+    assert ("hashpartitioning" in plan) == (max_bytes == 0)
