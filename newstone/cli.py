@@ -9,12 +9,14 @@ import types
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from pathlib import Path
 
 from newstone.corpus import Corpus
 from newstone.operators.runs import Days
 from newstone.session import build_session
+from newstone.settings import DEFAULT_FIRST_FORECAST, DEFAULT_TRAINING_END, Settings
 from newstone.sources.inputs import SCHEMAS, Locations
-from newstone.streaming.arrivals import read_arrivals
+from newstone.streaming.arrivals import MAX_BATCH_BYTES, read_arrivals, watch
 
 JOB_PACKAGES = ("newstone.plans", "newstone.analytics", "newstone.models", "newstone.streaming")
 # The input table that a live job reads, by the name of its first parameter.
@@ -35,15 +37,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. A batch job's result is saved if asked for, and otherwise shown."""
     options = vars(_parser().parse_args(arguments))
     job, master = options.pop("job"), options.pop("master")
-    locations = Locations(options.pop("data"), dict(options.pop("table")), options.pop("prebuilt"))
+    data, tables, prebuilt, settings = map(options.pop, ("data", "table", "prebuilt", "settings"))
+    locations = Locations(data, dict(tables), prebuilt, settings)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("newstone").setLevel(logging.INFO)
     spark = build_session(master)
 
     if "inbox" in options:
         table = STREAMED_TABLES[next(iter(inspect.signature(job).parameters))]
-        arrivals = read_arrivals(spark, options.pop("inbox"), table)
-        job(arrivals, Corpus(spark, locations), **options).awaitTermination()
+        arrivals = read_arrivals(spark, options.pop("inbox"), table, options.pop("batch_bytes"))
+        watch(job(arrivals, Corpus(spark, locations), **options))
         return
     save_to, n_shown = options.pop("save"), options.pop("show")
     result = job(spark, locations, **options)
@@ -76,6 +79,9 @@ def _parser() -> argparse.ArgumentParser:
         command = _add_command(commands.add_parser, job)
         command.add_argument("--inbox", required=True, help="the folder in which deliveries land")
         command.add_argument("--output-dir", required=True, dest="folder")
+        command.add_argument(
+            "--batch-bytes", type=int, default=MAX_BATCH_BYTES, help="the most that a batch reads"
+        )
     return parser
 
 
@@ -90,10 +96,14 @@ def _add_command(add_parser: Callable, job: Callable) -> argparse.ArgumentParser
         help="an input that lies elsewhere, as Parquet, .csv or .jsonl",
     )
     command.add_argument("--prebuilt", help="a folder of stored dictionaries, articles or hits")
+    command.add_argument(
+        "--settings", type=_settings_file, default=Settings(), metavar="FILE",
+        help="a JSON object that replaces default thresholds, terms or wording",
+    )
     command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY:
-            required = parameter.default is parameter.empty
+            required = parameter.default is parameter.empty or _needs_a_time(job, parameter)
             command.add_argument(
                 f"--{name.replace('_', '-')}",
                 required=required,
@@ -104,6 +114,12 @@ def _add_command(add_parser: Callable, job: Callable) -> argparse.ArgumentParser
     return command
 
 
+def _needs_a_time(job: Callable, parameter: inspect.Parameter) -> bool:
+    """Whether leaving the option out would fall back on a fixed date, fit only for a trial."""
+    is_single_run = job.__name__.endswith("_run") and parameter.name == "as_of"
+    return is_single_run or parameter.default in (DEFAULT_TRAINING_END, DEFAULT_FIRST_FORECAST)
+
+
 def _option_form(annotation: type) -> dict:
     """How argparse should read a value of a parameter's type."""
     if isinstance(annotation, types.UnionType):
@@ -117,7 +133,7 @@ def _option_form(annotation: type) -> dict:
 
 
 def _instant(text: str) -> datetime:
-    instant = datetime.fromisoformat(text)
+    instant = datetime.now(timezone.utc) if text == "now" else datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
 
 
@@ -126,6 +142,10 @@ def _days(text: str) -> Days:
     return Days(date.fromisoformat(first), date.fromisoformat(last or first))
 
 
+def _settings_file(path: str) -> Settings:
+    return Settings.from_json(Path(path).read_text(encoding="utf-8"))
+
+
 def _table_path(text: str) -> tuple[str, str]:
     name, _, path = text.partition("=")
     if name not in SCHEMAS or not path:

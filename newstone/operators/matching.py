@@ -3,15 +3,15 @@
 Both strategies first look for the literal anchors of the patterns and then run a Java regular
 expression on those few candidates only, so they give the same result as the naive comparison.
 
-* A dictionary of at most ``MAX_INLINE_ROWS`` rows travels with the tasks. One Aho-Corasick pass
+* A dictionary of at most ``MAX_INLINE_RULES`` rows travels with the tasks. One Aho-Corasick pass
   over each text finds all anchors, at a cost that hardly depends on the size of the dictionary.
-  Nothing is shuffled, so this also works on streams.
+  Nothing is shuffled.
 * A larger dictionary stays distributed and is equi-joined with the byte n-grams of the texts.
 """
 
 import json
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import ahocorasick
 import pyarrow as pa
@@ -23,10 +23,12 @@ from newstone.functions.literals import EXACT_JSON, constant
 from newstone.functions.patterns import alternatives, java_regex
 from newstone.functions.text import lowered
 from newstone.session import materialize
-from newstone.settings import SEARCHED_FIELDS
+from newstone.settings import MAX_INLINE_RULES, SEARCHED_FIELDS
 
-MAX_INLINE_ROWS = 20_000
 GRAM_BYTES = 6
+# On a stream each gram takes its row through the join, so grams are as long as they can be.
+STREAM_GRAM_BYTES = (16, 8, 4, 2, 1)
+MAX_FILTER_WORDS = 2**19
 
 
 class Matcher:
@@ -38,7 +40,7 @@ class Matcher:
     """
 
     def __init__(
-        self, dictionary: DataFrame, boundaries: str = "ascii", max_inline: int = MAX_INLINE_ROWS
+        self, dictionary: DataFrame, boundaries: str = "ascii", max_inline: int = MAX_INLINE_RULES
     ):
         if "context_pattern" not in dictionary.columns:
             dictionary = dictionary.withColumn("context_pattern", F.lit(None).cast("string"))
@@ -59,7 +61,9 @@ class Matcher:
         return prepared.select(*rows.columns, F.explode(F.array(mentions)).alias("mentions"))
 
     def mentions(self, rows: DataFrame, text: str = "search_text") -> DataFrame:
-        """One row per mention."""
+        """One row per mention. This works on a stream too, with a dictionary of any size."""
+        if self._rules is None and rows.isStreaming:
+            return self._streamed_mentions(rows, text)
         prepared, mentions = self._match(rows, text)
         return prepared.select(*rows.columns, F.inline(mentions))
 
@@ -88,19 +92,23 @@ class Matcher:
             return regex_of[spelling].isNull() | F.regexp_like(F.col(text), regex_of[spelling])
 
         def mention(rule: Column) -> Column:
-            confirmed = contexts_of[rule].isNull() | F.arrays_overlap("_found", contexts_of[rule])
-            return carried_of[rule].withField("confirmed", confirmed)
+            in_context = F.exists(F.array_intersect("_anchored", contexts_of[rule]), occurs)
+            return carried_of[rule].withField("confirmed", contexts_of[rule].isNull() | in_context)
+
+        def is_name(spelling: Column) -> Column:
+            return (F.size(owners_of[spelling]) > 0) & occurs(spelling)
 
         candidates = _find_anchors(F.col(text), [spelling.anchor for spelling in spellings])
-        named = F.flatten(F.transform("_found", lambda spelling: owners_of[spelling]))
+        names = F.filter("_anchored", is_name)
+        named = F.flatten(F.transform(names, lambda spelling: owners_of[spelling]))
         return (
-            rows.withColumn("_found", F.filter(candidates, occurs)),
+            rows.withColumn("_anchored", candidates),
             F.transform(F.array_distinct(named), mention),
         )
 
     def _match_by_join(self, rows: DataFrame, text: str) -> tuple[DataFrame, Column]:
         if rows.isStreaming:
-            raise ValueError("A dictionary of this size must be matched inside foreachBatch")
+            raise ValueError("With so large a dictionary, a stream gives mentions only row by row")
         # Identical dictionary rows and identical texts are matched once and multiplied back.
         rules = (
             self._dictionary.groupBy(
@@ -135,6 +143,38 @@ class Matcher:
         # Once materialized, this side can be copied when Spark splits the rows of a common text.
         return keyed.join(materialize(found), "_text_key", "left"), mentions
 
+    def _streamed_mentions(self, rows: DataFrame, text: str) -> DataFrame:
+        """Join on n-grams without any state: a rule counts under the first of its grams found.
+
+        A bitmap of the dictionary's grams, of 4 MB at most, keeps most others out of the join.
+        """
+
+        def gram_of(spelling: Column) -> Column:
+            anchor = spelling["anchor"].cast("binary")
+            fitting = [F.when(F.length(anchor) >= width, width) for width in STREAM_GRAM_BYTES]
+            return F.substring(anchor, 1, F.coalesce(*fitting, F.lit(0)))
+
+        def occurs(pattern: str) -> Column:
+            return F.regexp_like(text, java_regex(F.col("_rule")[pattern], self._boundaries))
+
+        grams = F.array_distinct(F.transform(alternatives(F.col("pattern")), gram_of))
+        rules = self._dictionary.select(F.struct("*").alias("_rule"), grams.alias("_all"))
+        rules = materialize(rules.withColumn("_gram", F.explode("_all")))
+        n_grams, widths = rules.agg(F.count("*"), F.collect_set(F.length("_gram"))).first()
+        may_be_known = _hash_filter(rules, "_gram", min(n_grams + 1, MAX_FILTER_WORDS))
+        data = F.col(text).cast("binary")
+        first_found = F.get(F.filter("_all", lambda gram: F.contains(data, gram)), 0)
+        return (
+            rows.withColumn("_gram", F.explode(F.filter(_grams(data, widths or [1]), may_be_known)))
+            .join(rules, "_gram")
+            .where((F.col("_gram") == first_found) & occurs("pattern"))
+            .select(
+                *rows.columns,
+                *[F.col("_rule")[name].alias(name) for name in self._carried.names],
+                F.coalesce(occurs("context_pattern"), F.lit(True)).alias("confirmed"),
+            )
+        )
+
 
 def has_hit() -> Column:
     """Whether a row's ``mentions`` include a confirmed one."""
@@ -210,6 +250,21 @@ def _find_anchors(text: Column, anchors: Sequence[str]) -> Column:
     return find_anchors(text)
 
 
+def _hash_filter(rows: DataFrame, column: str, n_words: int) -> Callable[[Column], Column]:
+    """A test that all values of the column pass and few others do, by a bitmap of hashes."""
+
+    def word(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), n_words).cast("int")
+
+    def bit(value: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(value), 64))
+
+    known = F.col(column)
+    words = dict(rows.groupBy(word(known)).agg(F.bit_or(bit(known))).collect())
+    bitmap = constant([words.get(number, 0) for number in range(n_words)], "array<bigint>")
+    return lambda value: bitmap[word(value)].bitwiseAND(bit(value)) != 0
+
+
 def _grams(data: Column, widths: Sequence[int]) -> Column:
     def of_width(width: int) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.length(data) - width + 1, F.lit(1)))

@@ -1,6 +1,8 @@
 """File streams, the clock that arrivals set, and replaying an archive as if it were arriving."""
 
+import logging
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from newstone.corpus import Corpus
 from newstone.functions.literals import single_row
 from newstone.functions.records import is_late
-from newstone.operators.articles import is_usable, normalise
 from newstone.operators.runs import HOUR
 from newstone.session import output_folder
 from newstone.settings import LATE_AFTER_MINUTES
@@ -17,10 +18,15 @@ from newstone.sources.files import SharedPath
 from newstone.sources.inputs import SCHEMAS
 from newstone.sources.tables import TableSpec
 
+log = logging.getLogger(__name__)
+
 # How far behind the latest arrival another one may be. It must be positive, because rows that
 # arrived at the same instant can be split over two deliveries.
 DISORDER_SECONDS = 1
-REPLAY_DELIVERY_HOURS = 14 * 24
+MAX_BATCH_BYTES = 8 * 1024**3
+# Unless told the span of a delivery, a replay aims at so many rows within so many hours.
+REPLAY_DELIVERY_ROWS = 5_000_000
+MAX_DELIVERY_HOURS = 14 * 24
 # Later than any record time, which has a four-digit year, and than any window around one.
 END_OF_TIME = 253_500_000_000
 
@@ -28,13 +34,47 @@ END_OF_TIME = 253_500_000_000
 StreamJob = Callable[[DataFrame, Corpus, str], StreamingQuery]
 
 
-def read_arrivals(spark: SparkSession, inbox: str, table: str = "news") -> DataFrame:
+def read_arrivals(
+    spark: SparkSession,
+    inbox: str,
+    table: str = "news",
+    max_batch_bytes: int | None = MAX_BATCH_BYTES,
+) -> DataFrame:
     """The Parquet files that land anywhere under ``inbox``, as a stream of one input table.
 
-    Deliveries must land in ``loaded_at`` order. A row with nothing but ``loaded_at`` is a
-    heartbeat: it moves the clock on and counts for nothing.
+    A backlog is worked off oldest file first, in batches of ``max_batch_bytes`` at most. So files
+    must be written in ``loaded_at`` order, up to the ``disorder_seconds`` that a job allows. A row
+    with nothing but ``loaded_at`` is a heartbeat: it moves the clock on and counts for nothing.
     """
-    return spark.readStream.schema(SCHEMAS[table]).parquet(inbox, recursiveFileLookup=True)
+    limit = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**limit)
+    return reader.parquet(inbox, recursiveFileLookup=True)
+
+
+def report_dropped_rows(query: StreamingQuery, after_batch: int = -1) -> int:
+    """Warn of each later batch that lost rows by disorder, and return the last batch seen."""
+    for progress in query.recentProgress:
+        arrivals = progress.observedMetrics.get("arrivals")
+        if progress.batchId <= after_batch or not arrivals or arrivals["earliest"] is None:
+            continue
+        after_batch = progress.batchId
+        n_dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+        watermark = datetime.fromisoformat(progress.eventTime["watermark"]).timestamp()
+        if n_dropped and arrivals["earliest"] < watermark:
+            log.warning(
+                "Batch %d: up to %d groups of rows came after their window had closed. "
+                "A file was %d seconds further out of order than disorder_seconds allows.",
+                after_batch, n_dropped, watermark - arrivals["earliest"],
+            )
+    return after_batch
+
+
+def watch(query: StreamingQuery, every_seconds: int = 10) -> None:
+    """Wait for a live job to end, and report dropped rows meanwhile."""
+    last_seen = -1
+    while not query.awaitTermination(every_seconds):
+        last_seen = report_dropped_rows(query, last_seen)
+    report_dropped_rows(query, last_seen)
 
 
 class ArrivalClock:
@@ -45,19 +85,20 @@ class ArrivalClock:
     """
 
     def __init__(
-        self, news: DataFrame, wait_minutes: int = 0, disorder_seconds: int = DISORDER_SECONDS
+        self, news: DataFrame, corpus: Corpus, disorder_seconds: int, wait_minutes: int = 0
     ):
         self._delay = wait_minutes * 60 + disorder_seconds
         self._arrivals = news.withWatermark("loaded_at", f"{self._delay} seconds")
         # Besides reporting progress, the metric stops filters from moving ahead of the watermark.
-        counted = self._arrivals.observe("arrivals", F.count("*").alias("n_rows"))
-        self.articles = normalise(counted).where(is_usable())
+        earliest = (F.min(F.unix_seconds("loaded_at")) - wait_minutes * 60).alias("earliest")
+        counted = self._arrivals.observe("arrivals", F.count("*").alias("n_rows"), earliest)
+        self.articles = corpus.usable(counted)
 
     @classmethod
-    def punctual(cls, news: DataFrame, minutes: int = LATE_AFTER_MINUTES) -> "ArrivalClock":
+    def punctual(cls, news: DataFrame, corpus: Corpus, disorder_seconds: int) -> "ArrivalClock":
         """A clock without late articles: a record time that it has passed cannot occur again."""
-        clock = cls(news, minutes)
-        clock.articles = clock.articles.where(~is_late(minutes))
+        clock = cls(news, corpus, disorder_seconds, LATE_AFTER_MINUTES)
+        clock.articles = clock.articles.where(~is_late(LATE_AFTER_MINUTES))
         return clock
 
     def hours_passed(self) -> DataFrame:
@@ -89,21 +130,30 @@ def replay(
     corpus: Corpus,
     result: TableSpec,
     output_dir: str | None = None,
-    *,
+    delivery_hours: int | None = None,
     table: str = "news",
-    delivery_hours: int = REPLAY_DELIVERY_HOURS,
 ) -> DataFrame:
     """Run a stream job over a stored table in its order of arrival, and read the job's ``result``.
 
-    A last heartbeat closes whatever is still open. A stopped replay goes on where it was.
+    Each span of ``delivery_hours`` is one batch, and a last heartbeat closes whatever is still
+    open. A stopped replay goes on where it was. It refuses a table that has changed since, because
+    its clock cannot go back.
     """
     spark, folder = corpus.spark, output_folder(corpus.spark, output_dir)
     workspace = SharedPath(spark, f"{folder}/replays/{result.name}")
     waiting, inbox = workspace / "waiting", workspace / "inbox"
+    archive, second = corpus.table(table), F.unix_seconds("loaded_at")
+    n_rows, first, last = archive.agg(F.count(second), F.min(second), F.max(second)).first()
+    extent = f"{n_rows} rows from {first} to {last}"
     if not inbox.exists():
-        _cut_into_deliveries(corpus.table(table), waiting, delivery_hours)
+        hours = delivery_hours or _fitting_hours(n_rows, last - first if n_rows else 0)
+        _cut_into_deliveries(archive, waiting, hours)
+        (workspace / "extent").write_text(extent)
         inbox.make_folder()
-    query = job(read_arrivals(spark, str(inbox), table), corpus, folder)
+    elif (workspace / "extent").read_text() != extent:
+        raise ValueError(f"{table} has changed since it was replayed into {folder}; use another")
+    # The files of a delivery are in no order, so they must go into one batch.
+    query = job(read_arrivals(spark, str(inbox), table, max_batch_bytes=None), corpus, folder)
     try:
         query.processAllAvailable()
         for name in _deliveries(waiting):
@@ -114,6 +164,11 @@ def replay(
     return result.at(spark, folder).read()
 
 
+def _fitting_hours(n_rows: int, seconds: int) -> int:
+    hours = (seconds // HOUR + 1) * REPLAY_DELIVERY_ROWS // max(n_rows, 1)
+    return max(1, min(hours, MAX_DELIVERY_HOURS))
+
+
 def _cut_into_deliveries(archive: DataFrame, waiting: SharedPath, hours: int) -> None:
     """Write a folder per span of arrivals, without a shuffle. The last one holds the heartbeat."""
     heartbeat = single_row(archive.sparkSession).select(

@@ -11,10 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from newstone.corpus import Corpus
 from newstone.functions.numbers import mean_tone, pooled_sums, tone_sums
 from newstone.functions.records import record_day
-from newstone.operators.articles import is_usable, normalise
 from newstone.operators.dictionaries import in_force_at
 from newstone.operators.groups import salted_join
-from newstone.operators.matching import Matcher
 from newstone.operators.runs import hours_after
 from newstone.session import concurrently, materialize
 from newstone.settings import WINDOW_HOURS
@@ -64,7 +62,7 @@ def start_feed_hits(lines: DataFrame, corpus: Corpus, folder: str) -> StreamingQ
 
     A record id holds its day, so a batch is checked only against the ids of the days it touches.
     """
-    matcher = Matcher(corpus.companies)
+    matcher = corpus.matcher(corpus.companies)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -80,7 +78,7 @@ def start_feed_hits(lines: DataFrame, corpus: Corpus, folder: str) -> StreamingQ
         first = offered.join(seen.where(F.col("batch") < batch_id), "gkgrecordid", "left_anti")
 
         def located_hits() -> DataFrame:
-            hits = corpus.with_domain(matcher.hits(normalise(first).where(is_usable()))).select(
+            hits = corpus.with_domain(matcher.hits(corpus.usable(first))).select(
                 "gkgrecordid", "ticker", "line_id", "record_time", "scope", "tone", "domain"
             )
             lookup = corpus.outlet_lookup
@@ -101,7 +99,7 @@ def start_feed_hits(lines: DataFrame, corpus: Corpus, folder: str) -> StreamingQ
 
 def start_board(news: DataFrame, corpus: Corpus, folder: str) -> StreamingQuery:
     """Keep each company's running tone, and its tone in the 24 hours up to its latest article."""
-    hits = Matcher(corpus.companies).hits(normalise(news).where(is_usable()))
+    hits = corpus.matcher(corpus.companies).hits(corpus.usable(news))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         board = BOARD.at(batch.sparkSession, folder)
@@ -128,8 +126,8 @@ def start_daily_tone(news: DataFrame, corpus: Corpus, folder: str) -> StreamingQ
         totals = LIVE_DAILY_TONE.at(batch.sparkSession, folder)
         if totals.has_applied(str(batch_id)):
             return
-        matcher = Matcher(corpus.dictionary_of(corpus.company_history()))
-        hits = matcher.hits(normalise(batch).where(is_usable()))
+        matcher = corpus.matcher(corpus.dictionary_of(corpus.company_history()))
+        hits = matcher.hits(corpus.usable(batch))
         added = materialize(
             hits.where(in_force_at(F.col("loaded_at")))
             .groupBy(record_day(), "ticker", "label")
@@ -142,32 +140,40 @@ def start_daily_tone(news: DataFrame, corpus: Corpus, folder: str) -> StreamingQ
 
 
 def feed_hit_stream(
-    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    delivery_hours: int = FEED_REPLAY_HOURS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Replay the raw lines through the hit job, and return the hits of first deliveries."""
-    hits = replay(
-        start_feed_hits,
-        Corpus(spark, data_dir),
-        FEED_HITS,
-        output_dir,
-        table="feed_lines",
-        delivery_hours=FEED_REPLAY_HOURS,
-    )
+    corpus = Corpus(spark, data_dir)
+    hits = replay(start_feed_hits, corpus, FEED_HITS, output_dir, delivery_hours, "feed_lines")
     return hits.drop("batch")
 
 
 def company_board_stream(
-    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    delivery_hours: int | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Replay the news through the board job, and return the board as it stands at the end."""
-    return replay(start_board, Corpus(spark, data_dir), BOARD, output_dir).drop("sums")
+    board = replay(start_board, Corpus(spark, data_dir), BOARD, output_dir, delivery_hours)
+    return board.drop("sums")
 
 
 def live_dictionary_stream(
-    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    delivery_hours: int | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Replay the news under a changing dictionary, and return the daily tone of each company."""
-    totals = replay(start_daily_tone, Corpus(spark, data_dir), LIVE_DAILY_TONE, output_dir)
+    corpus = Corpus(spark, data_dir)
+    totals = replay(start_daily_tone, corpus, LIVE_DAILY_TONE, output_dir, delivery_hours)
     return totals.withColumn("avg_tone", mean_tone()).drop("tone_sum")
 
 

@@ -6,12 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from newstone.corpus import Corpus
 from newstone.operators.episodes import PICKUP_SECONDS, alerts, pickups, story_hours
-from newstone.operators.matching import Matcher
 from newstone.operators.ranking import company_tones, qualifies
 from newstone.session import materialize
 from newstone.sources.inputs import DataDir
 from newstone.sources.tables import TableSpec
-from newstone.streaming.arrivals import ArrivalClock, checkpoint_location, for_each_batch, replay
+from newstone.streaming.arrivals import (
+    DISORDER_SECONDS,
+    ArrivalClock,
+    checkpoint_location,
+    for_each_batch,
+    replay,
+)
 
 # Open alerts share one partition, and an alert moves to that of its month when it clears.
 OPEN = "open"
@@ -34,14 +39,16 @@ CAMPAIGNS = TableSpec(
 )
 
 
-def start_alerts(news: DataFrame, corpus: Corpus, folder: str) -> StreamingQuery:
+def start_alerts(
+    news: DataFrame, corpus: Corpus, folder: str, *, disorder_seconds: int = DISORDER_SECONDS
+) -> StreamingQuery:
     """Open an alert when a company's hourly tone turns very bad, and clear it on recovery.
 
     Hours are summed in parallel and emitted when complete; those with a single hit are ignored.
     The open alerts in the table are all the memory that the walk through the hours needs.
     """
-    clock = ArrivalClock.punctual(news)
-    hits = clock.closing_on(Matcher(corpus.companies).hits(clock.articles), "record_time")
+    clock = ArrivalClock.punctual(news, corpus, disorder_seconds)
+    hits = clock.closing_on(corpus.matcher(corpus.companies).hits(clock.articles), "record_time")
     hours = company_tones(hits, [F.window("record_time", "1 hour")]).where(qualifies()).select(
         "label",
         F.col("window.start").alias("first_hour"),
@@ -65,14 +72,16 @@ def start_alerts(news: DataFrame, corpus: Corpus, folder: str) -> StreamingQuery
     return for_each_batch(hours, folder, ALERTS.name, walk)
 
 
-def start_pickups(news: DataFrame, corpus: Corpus, folder: str) -> StreamingQuery:
+def start_pickups(
+    news: DataFrame, corpus: Corpus, folder: str, *, disorder_seconds: int = DISORDER_SECONDS
+) -> StreamingQuery:
     """Report for each domestic company story whether foreign outlets ran its title within 6 hours.
 
     The state holds the distinct sightings of each hour of stories, keyed by outlet and time too so
     that a stock title is spread out. They are paired and forgotten once no pickup can follow.
     """
-    clock = ArrivalClock.punctual(news)
-    articles = Matcher(corpus.companies).rows_with_hits(clock.articles.dropna(subset="title"))
+    clock = ArrivalClock.punctual(news, corpus, disorder_seconds)
+    articles = corpus.matcher(corpus.companies).hits(clock.articles.dropna(subset="title"))
     last_chance = F.timestamp_add("SECOND", F.lit(PICKUP_SECONDS), "hour_end")
     sightings = clock.closing_on(story_hours(articles).withColumn("closes", last_chance), "closes")
 
@@ -85,11 +94,16 @@ def start_pickups(news: DataFrame, corpus: Corpus, folder: str) -> StreamingQuer
 
 
 def start_campaigns(
-    news: DataFrame, corpus: Corpus, folder: str, *, max_gap_hours: int = 3
+    news: DataFrame,
+    corpus: Corpus,
+    folder: str,
+    *,
+    max_gap_hours: int = 3,
+    disorder_seconds: int = DISORDER_SECONDS,
 ) -> StreamingQuery:
     """Report each series of articles by one outlet about one company, once it has ended."""
-    clock = ArrivalClock.punctual(news)
-    hits = clock.closing_on(Matcher(corpus.companies).hits(clock.articles), "record_time")
+    clock = ArrivalClock.punctual(news, corpus, disorder_seconds)
+    hits = clock.closing_on(corpus.matcher(corpus.companies).hits(clock.articles), "record_time")
     # Record times are whole seconds, so the extra instant admits exactly the longest gap.
     session = F.session_window("record_time", f"{max_gap_hours} hours 1 millisecond")
     campaigns = hits.groupBy("outlet", "label", session).agg(
@@ -106,21 +120,35 @@ def start_campaigns(
 
 
 def bad_news_alert_stream(
-    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    delivery_hours: int | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Replay the news through the alert job, and return every alert, cleared or not."""
-    return replay(start_alerts, Corpus(spark, data_dir), ALERTS, output_dir).drop("cleared_in")
+    corpus = Corpus(spark, data_dir)
+    return replay(start_alerts, corpus, ALERTS, output_dir, delivery_hours).drop("cleared_in")
 
 
 def foreign_pickup_stream(
-    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    delivery_hours: int | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Replay the news through the pickup job, and return every domestic company story."""
-    return replay(start_pickups, Corpus(spark, data_dir), PICKUPS, output_dir).drop("batch")
+    corpus = Corpus(spark, data_dir)
+    return replay(start_pickups, corpus, PICKUPS, output_dir, delivery_hours).drop("batch")
 
 
 def outlet_campaign_stream(
-    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    delivery_hours: int | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Replay the news through the campaign job, and return every series of two or more hits."""
-    return replay(start_campaigns, Corpus(spark, data_dir), CAMPAIGNS, output_dir)
+    return replay(start_campaigns, Corpus(spark, data_dir), CAMPAIGNS, output_dir, delivery_hours)

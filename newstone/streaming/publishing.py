@@ -1,6 +1,7 @@
 """Publish each scheduled run once, from what had arrived by its time, and never revise it."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,76 +9,103 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newstone.corpus import Corpus
-from newstone.functions.display import run_tag
 from newstone.functions.numbers import tone_sums
-from newstone.operators.gauge import GAUGE_KEY, for_display, gauges
-from newstone.operators.matching import Matcher
-from newstone.operators.posts import ranking_posts
-from newstone.operators.ranking import RANKING_KEY, company_stats, ranking_rows, rankings
+from newstone.operators.gauge import GAUGE_KEY, published_gauges
+from newstone.operators.posts import gauge_posts, ranking_posts
+from newstone.operators.ranking import RANKING_KEY, company_stats, published_rankings, ranking_rows
 from newstone.operators.runs import Days, Runs
-from newstone.session import materialize
+from newstone.plans.outbox import RUN_KEY
+from newstone.session import concurrently, materialize
 from newstone.sources.catalog import OUTBOX
 from newstone.sources.inputs import DataDir
 from newstone.sources.tables import TableSpec
-from newstone.streaming.arrivals import ArrivalClock, for_each_batch, replay
+from newstone.streaming.arrivals import DISORDER_SECONDS, ArrivalClock, for_each_batch, replay
 
+# What was published, in full. The posts themselves go to the outbox.
 LIVE_GAUGES = TableSpec(
     "live_gauges",
     "as_of timestamp, scope string, gauge double, n_articles bigint, n_keywords bigint, "
-    "n_keywords_total bigint, band string, dial double, low_volume boolean, run_tag string",
+    "n_keywords_total bigint, band string, dial double, low_volume boolean, run_month string",
+    partition_by=("run_month",),
 )
 LIVE_RANKINGS = TableSpec(
-    "live_ranking_outbox",
-    f"{OUTBOX.schema}, headline string, scope string, direction string, "
-    "top_n array<struct<label:string,n_articles:bigint,avg_tone:double,n_domains:bigint>>",
+    "live_rankings",
+    "as_of timestamp, scope string, direction string, reason string, headline string, "
+    "top_n array<struct<label:string,n_articles:bigint,avg_tone:double,n_domains:bigint>>, "
+    "run_month string",
+    partition_by=("run_month",),
 )
 
 
-def start_gauges(news: DataFrame, corpus: Corpus, folder: str, *, days: Days) -> StreamingQuery:
-    """Append both gauges of each run on ``days`` to a table once arrivals have passed its time."""
-    runs = corpus.runs(days).gauges()
-    clock = ArrivalClock(news)
-    hits = Matcher(corpus.keywords).hits(clock.articles)
+def start_gauges(
+    news: DataFrame,
+    corpus: Corpus,
+    folder: str,
+    *,
+    days: Days,
+    disorder_seconds: int = DISORDER_SECONDS,
+) -> StreamingQuery:
+    """Store both gauges of each run on ``days``, and post them, once arrivals have passed it."""
+    runs, settings = corpus.runs(days).gauges(), corpus.settings
+    clock = ArrivalClock(news, corpus, disorder_seconds)
+    hits = corpus.matcher(corpus.keywords).hits(clock.articles)
 
-    def publish(tones: DataFrame, due: DataFrame) -> None:
-        results = for_display(gauges(tones, due)).select("*", run_tag())
-        LIVE_GAUGES.at(corpus.spark, folder).append_new(results, GAUGE_KEY)
+    def results(tones: DataFrame, due: DataFrame) -> tuple[DataFrame, DataFrame]:
+        displayed = materialize(published_gauges(tones, due, settings))
+        return displayed, gauge_posts(displayed, settings.wording)
 
     sums = _sums_per_run(clock, hits, runs, [*GAUGE_KEY, "label"])
-    return for_each_batch(sums, folder, LIVE_GAUGES.name, partial(_close_runs, runs, publish))
-
-
-def start_rankings(news: DataFrame, corpus: Corpus, folder: str, *, days: Days) -> StreamingQuery:
-    """Append each ranking's post and top ten, or its skip record, once arrivals have passed it."""
-    runs = corpus.runs(days).rankings()
-    clock = ArrivalClock(news)
-    hits = corpus.with_domain(Matcher(corpus.companies).hits(clock.articles))
-
-    def publish(per_domain: DataFrame, due: DataFrame) -> None:
+    return _publish_closed_runs(sums, runs, results, LIVE_GAUGES, GAUGE_KEY, folder)
+
+
+def start_rankings(
+    news: DataFrame,
+    corpus: Corpus,
+    folder: str,
+    *,
+    days: Days,
+    disorder_seconds: int = DISORDER_SECONDS,
+) -> StreamingQuery:
+    """Store each ranking, and file its post or skip record, once arrivals have passed it."""
+    runs, settings = corpus.runs(days).rankings(), corpus.settings
+    clock = ArrivalClock(news, corpus, disorder_seconds)
+    hits = corpus.with_domain(corpus.matcher(corpus.companies).hits(clock.articles))
+
+    def results(per_domain: DataFrame, due: DataFrame) -> tuple[DataFrame, DataFrame]:
         stats = company_stats(per_domain).drop("top_domain", "single_source")
-        posts = ranking_posts(rankings(stats, due))
-        LIVE_RANKINGS.at(corpus.spark, folder).append_new(posts, RANKING_KEY)
+        rankings = published_rankings(stats, due, settings)
+        posts = materialize(ranking_posts(rankings, settings.wording))
+        return posts, posts
 
     sums = _sums_per_run(clock, hits, runs, [*RANKING_KEY, "label", "domain"])
-    return for_each_batch(sums, folder, LIVE_RANKINGS.name, partial(_close_runs, runs, publish))
+    return _publish_closed_runs(sums, runs, results, LIVE_RANKINGS, RANKING_KEY, folder)
 
 
 def gauge_stream(
-    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    delivery_hours: int | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Replay the news through the live gauge job, and return what it would have published."""
     corpus = Corpus(spark, data_dir)
-    published = replay(partial(start_gauges, days=corpus.days), corpus, LIVE_GAUGES, output_dir)
-    return published.drop("band", "dial", "low_volume", "run_tag")
+    job = partial(start_gauges, days=corpus.days)
+    published = replay(job, corpus, LIVE_GAUGES, output_dir, delivery_hours)
+    return published.drop("band", "dial", "low_volume", "run_month")
 
 
 def ranking_stream(
-    spark: SparkSession, data_dir: DataDir, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    delivery_hours: int | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Replay the news through the live ranking job, and return its ranks and skip records."""
     corpus = Corpus(spark, data_dir)
-    outbox = replay(partial(start_rankings, days=corpus.days), corpus, LIVE_RANKINGS, output_dir)
-    return ranking_rows(outbox)
+    job = partial(start_rankings, days=corpus.days)
+    return ranking_rows(replay(job, corpus, LIVE_RANKINGS, output_dir, delivery_hours))
 
 
 def _sums_per_run(clock: ArrivalClock, hits: DataFrame, runs: Runs, by: list[str]) -> DataFrame:
@@ -92,12 +120,36 @@ def _sums_per_run(clock: ArrivalClock, hits: DataFrame, runs: Runs, by: list[str
     return clock.closing_on(rows, "as_of").groupBy(*by).agg(*tone_sums())
 
 
-def _close_runs(
-    runs: Runs, publish: Callable[[DataFrame, DataFrame], None], batch: DataFrame, _batch_id: int
-) -> None:
-    """Offer a batch's sums, with all runs up to the time that it has reached, for publishing."""
-    batch = materialize(batch)
-    (reached,) = batch.agg(F.max(F.unix_seconds("as_of"))).first()
-    if reached is not None:
-        due = runs.grid(batch.sparkSession).where(F.unix_seconds("as_of") <= reached)
-        publish(batch.dropna(subset="label"), due)
+def _publish_closed_runs(
+    sums: DataFrame,
+    runs: Runs,
+    results: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]],
+    spec: TableSpec,
+    key: Sequence[str],
+    folder: str,
+) -> StreamingQuery:
+    """Append the runs that each batch closes to their table, and their posts to the outbox.
+
+    ``results`` makes both from the batch's sums and the runs that are due. The table's state holds
+    the time up to which runs are published, and appends by key make a repeated batch harmless.
+    """
+
+    def publish(batch: DataFrame, _batch_id: int) -> None:
+        spark, batch = batch.sparkSession, materialize(batch)
+        table, second = spec.at(spark, folder), F.unix_seconds("as_of")
+        published = table.state().get("reached", -math.inf)
+        (reached,) = batch.agg(F.max(second)).first()
+        if reached is None or reached <= published:
+            return
+        due = runs.grid(spark).where((second > published) & (second <= reached))
+        if not due.isEmpty():
+            rows, posts = results(batch.dropna(subset="label"), due)
+            rows = rows.withColumn("run_month", F.date_format("as_of", "yyyy-MM"))
+            concurrently(
+                spark,
+                lambda: table.append_new(rows, key),
+                lambda: OUTBOX.at(spark, folder).append_new(posts, RUN_KEY),
+            )
+            table.record_state({"reached": reached})
+
+    return for_each_batch(sums, folder, spec.name, publish)

@@ -29,6 +29,15 @@ def test_the_help_lists_batch_and_live_jobs(capsys):
     assert all(name in listing for name in [*cli.batch_jobs(), *cli.live_jobs()])
 
 
+@pytest.mark.parametrize(
+    ("job", "option"), [("gauge_run", "--as-of"), ("financial_relevance_model", "--training-end")]
+)
+def test_no_command_falls_back_on_a_fixed_date(capsys, job, option):
+    with pytest.raises(SystemExit):
+        cli.main([job, "--data", "in"])
+    assert f"required: {option}" in capsys.readouterr().err
+
+
 def test_a_live_gauge_must_be_told_which_days_to_publish(capsys):
     with pytest.raises(SystemExit):
         cli.main(["start_gauges", "--data", "in", "--inbox", "inbox", "--output-dir", "out"])

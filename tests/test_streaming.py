@@ -12,10 +12,24 @@ from newstone.functions.numbers import mean_tone
 from newstone.operators.ranking import ranking_rows
 from newstone.operators.runs import Days
 from newstone.plain_sql import plain_sql
+from newstone.plans.outbox import posts_to_publish, scheduled_posts
+from newstone.settings import Settings
+from newstone.sources.catalog import OUTBOX
+from newstone.sources.inputs import Locations
 from newstone.streaming import live_tables, monitors, publishing
-from newstone.streaming.arrivals import checkpoint_location, read_arrivals
+from newstone.streaming.arrivals import checkpoint_location, read_arrivals, report_dropped_rows
 from tests.awkward import awkward_tables
-from tests.support import article, assert_same_rows, at, feed_line, rows, run_sql, write_table
+from tests.support import (
+    article,
+    assert_same_rows,
+    assert_same_table,
+    at,
+    data_files,
+    feed_line,
+    rows,
+    run_sql,
+    write_table,
+)
 
 # Each replayed query with the live job behind it and the table that the job writes.
 JOBS = {
@@ -90,6 +104,10 @@ def test_restarts_and_a_repeated_batch_change_nothing(spark, awkward_dir, output
     live.deliver(*arrivals[first:second])
     live.forget_last_commit()
     stored, expected = live.deliver(*arrivals[second:]), run_sql(awkward_dir, plain_sql(query))
+    if query in (publishing.gauge_stream, publishing.ranking_stream):
+        posted = rows(OUTBOX.at(spark, output_dir).read(), "as_of", "job_type")
+        assert len(posted) == len(set(posted))
+        assert {(as_of,) for as_of, _ in posted} == set(rows(stored, "as_of"))
     if query is publishing.ranking_stream:
         stored = ranking_rows(stored)
     if query is live_tables.live_dictionary_stream:
@@ -171,3 +189,49 @@ def test_an_unusable_first_delivery_still_blocks_the_later_ones(spark, inputs, o
     assert rows(hits, "line_id") == [(4,)]
     quarantine = live_tables.STREAM_QUARANTINE.at(spark, output_dir).read()
     assert rows(quarantine, "status") == [("field_count",)]
+
+
+@pytest.mark.parametrize("query", JOBS)
+def test_a_dictionary_too_large_to_inline_gives_the_same_result(spark, awkward_dir, query):
+    joined = Locations(awkward_dir, settings=Settings(max_inline_rules=0))
+    assert_same_table(query(spark, joined).toArrow(), run_sql(awkward_dir, plain_sql(query)))
+
+
+def test_daily_deliveries_post_each_ranking_once(spark, inputs, output_dir):
+    names = ["Alpar", "Cevra", "BERX"] * 2
+    news = [article(name, day, f"2024-01-0{day} 09:00") for day in (1, 2, 3) for name in names]
+    folder, query = inputs(news=news), publishing.ranking_stream
+    for _ in range(2):
+        result = query(spark, folder, delivery_hours=24, output_dir=output_dir).toArrow()
+    assert_same_table(result, run_sql(folder, plain_sql(query)))
+    assert rows(posts_to_publish(spark, output_dir), "run_tag") == [
+        (f"2024010{day}_1000",) for day in (1, 2, 3)
+    ]
+    live_posts = data_files(output_dir, "outbox")
+    scheduled_posts(spark, folder, output_dir=output_dir)
+    assert {path for path in data_files(output_dir, "outbox") if "=ranking" in path} == live_posts
+    with pytest.raises(ValueError, match="has changed since"):
+        query(spark, inputs(news=[*news, article()]), output_dir=output_dir)
+
+
+@pytest.mark.parametrize(("disorder_seconds", "n_counted"), [(1, 1), (4 * 3600, 2)])
+def test_a_backlog_is_read_file_by_file_and_disorder_is_allowed_or_reported(
+    spark, inputs, output_dir, caplog, disorder_seconds, n_counted
+):
+    corpus, day = Corpus(spark, inputs()), date(2024, 1, 2)
+    live = Live(None, publishing.LIVE_GAUGES, corpus, output_dir)
+    for time in ("06:00", "08:00", "08:10", "06:30", "12:00"):
+        live.land(article(time=f"2024-01-02 {time}"))
+    arrivals = read_arrivals(spark, str(live.inbox), max_batch_bytes=1)
+    query = publishing.start_gauges(
+        arrivals, corpus, output_dir, days=Days(day, day), disorder_seconds=disorder_seconds
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert max(progress.numInputRows for progress in query.recentProgress) <= 2
+    report_dropped_rows(query)
+    assert ("after their window had closed" in caplog.text) == (n_counted == 1)
+    published = publishing.LIVE_GAUGES.at(spark, output_dir).read()
+    assert rows(published, "scope", "n_articles") == [("G20", 0), ("TR", n_counted)]
