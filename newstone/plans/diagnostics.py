@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newstone.corpus import Corpus
+from newstone.functions.literals import single_row
 from newstone.functions.numbers import total
+from newstone.functions.text import first_item
 from newstone.operators import coverage
-from newstone.operators.articles import keep_scopes
+from newstone.operators.articles import keep_financial, keep_scopes
 from newstone.operators.dictionaries import without_broken_patterns
 from newstone.operators.matching import field_mentions
 from newstone.operators.runs import Days
 from newstone.session import concurrently, materialize, output_folder
-from newstone.settings import HOME
+from newstone.settings import HOME, SCOPES
 from newstone.sources.inputs import DataDir
 from newstone.sources.tables import Layout, TableSpec
 
@@ -86,21 +88,27 @@ def exploration_diagnostic(
     *,
     days: Days | None = None,
     tickers: Sequence[str] | None = None,
+    patterns: Sequence[str] = (),
+    scope: str = HOME,
     output_dir: str | None = None,
 ) -> DataFrame:
     """List the organisations that most often lead each day's domestic financial articles.
 
     Beside it three tables are stored for reading: sample articles of the probed companies
-    (``tickers``, or else the watchlist), sample financial articles, and the fields in which the
-    companies were found.
+    (``tickers`` and free ``patterns``, or else the watchlist), sample financial articles, and the
+    fields in which the companies were found. ``scope`` turns all this to the foreign press.
     """
     corpus, folder = Corpus(spark, data_dir), output_folder(spark, output_dir)
     days = days or corpus.days
-    at_home = keep_scopes(corpus.articles, [HOME])
-    mentions = materialize(
-        _domestic_mentions(corpus, tickers)
-        .where(days.with_days_before(1).holds(F.col("partition_date")))
-        .select("partition_date", "ticker", "in_field", "url", "v2themes", "v2tone")
+    is_read = days.with_days_before(1).holds(F.col("partition_date"))
+    shown = "partition_date", "url", "v2tone"
+    probed = _probe(corpus, tickers, patterns, scope).where(is_read)
+    themed = keep_financial(keep_scopes(corpus.articles, [scope])).where(is_read)
+    leader = first_item("v2organizations").alias("v2organizations")
+    mentions, financial = concurrently(
+        spark,
+        lambda: materialize(probed.select(*shown, "ticker", "in_field", "v2themes")),
+        lambda: materialize(themed.select(*shown, "financial", leader)),
     )
 
     def store(spec: TableSpec, rows: DataFrame) -> None:
@@ -109,10 +117,10 @@ def exploration_diagnostic(
     concurrently(
         spark,
         lambda: store(COMPANY_SAMPLES, coverage.company_samples(mentions, days)),
-        lambda: store(FINANCIAL_SAMPLES, coverage.financial_samples(at_home, days)),
+        lambda: store(FINANCIAL_SAMPLES, coverage.financial_samples(financial, days)),
         lambda: store(FIELD_COMBINATIONS, coverage.field_combinations(mentions, days)),
     )
-    return coverage.leading_organisations(at_home, days)
+    return coverage.leading_organisations(financial, days)
 
 
 def field_provenance(
@@ -121,10 +129,16 @@ def field_provenance(
     *,
     days: Days | None = None,
     tickers: Sequence[str] | None = None,
+    patterns: Sequence[str] = (),
+    scope: str = HOME,
 ) -> DataFrame:
-    """Show which fields of domestic articles name each leading company, to see which matter."""
+    """Show which fields of domestic articles name each leading company, to see which matter.
+
+    Other ``tickers``, free ``patterns`` and the other ``scope`` can be probed instead.
+    """
     corpus = Corpus(spark, data_dir)
-    return coverage.field_combinations(_domestic_mentions(corpus, tickers), days or corpus.days)
+    mentions = _probe(corpus, tickers, patterns, scope)
+    return coverage.field_combinations(mentions, days or corpus.days)
 
 
 def company_article_sample(
@@ -133,23 +147,37 @@ def company_article_sample(
     *,
     days: Days | None = None,
     tickers: Sequence[str] | None = None,
+    patterns: Sequence[str] = (),
+    scope: str = HOME,
 ) -> DataFrame:
-    """Pick five domestic articles per day and leading company, financial or not, for reading."""
+    """Pick five domestic articles per day and leading company, financial or not, for reading.
+
+    Other ``tickers``, free ``patterns`` and the other ``scope`` can be probed instead.
+    """
     corpus = Corpus(spark, data_dir)
-    return coverage.company_samples(_domestic_mentions(corpus, tickers), days or corpus.days)
+    return coverage.company_samples(_probe(corpus, tickers, patterns, scope), days or corpus.days)
 
 
 def financial_article_sample(
-    spark: SparkSession, data_dir: DataDir, *, days: Days | None = None
+    spark: SparkSession, data_dir: DataDir, *, days: Days | None = None, scope: str = HOME
 ) -> DataFrame:
     """Pick ten domestic financial articles per day, to see what the theme filter lets through."""
     corpus = Corpus(spark, data_dir)
-    return coverage.financial_samples(keep_scopes(corpus.articles, [HOME]), days or corpus.days)
+    return coverage.financial_samples(keep_scopes(corpus.articles, [scope]), days or corpus.days)
 
 
-def _domestic_mentions(corpus: Corpus, tickers: Sequence[str] | None) -> DataFrame:
-    if tickers is None:
-        probed = corpus.leaders
+def _probe(
+    corpus: Corpus, tickers: Sequence[str] | None, patterns: Sequence[str], scope: str
+) -> DataFrame:
+    """Field mentions of companies and of free patterns, each of which is its own ticker."""
+    if scope not in SCOPES:
+        raise ValueError(f"Scope must be one of {SCOPES}, not {scope!r}")
+    if tickers is None and not patterns:
+        probed = corpus.leaders.select("ticker", "pattern")
     else:
-        probed = corpus.table("entities").where(F.col("ticker").isin(list(tickers)))
-    return field_mentions(keep_scopes(corpus.articles, [HOME]), probed.select("ticker", "pattern"))
+        listed = corpus.table("entities").where(F.col("ticker").isin(list(tickers or ())))
+        if unknown := set(tickers or ()) - {row.ticker for row in listed.collect()}:
+            raise ValueError(f"Unknown tickers: {', '.join(sorted(unknown))}")
+        free = single_row(corpus.spark).select(F.explode(F.lit(list(patterns))))
+        probed = listed.select("ticker", "pattern").union(free.select("col", "col"))
+    return field_mentions(keep_scopes(corpus.articles, [scope]), probed)

@@ -3,6 +3,8 @@
 When a published number looks wrong, these show what went into it and where rows were lost.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from newstone.operators.groups import with_groups
 from newstone.operators.matching import field_mentions
 from newstone.operators.posts import publishable
 from newstone.operators.ranking import RANKING_KEY
+from newstone.operators.runs import Days
 from newstone.plans.diagnostics import keyword_coverage
 from newstone.plans.gauges import displayed_gauges, run_keyword_tones
 from newstone.plans.outbox import hits_of_runs, scheduled_posts
@@ -26,6 +29,15 @@ _HIT = ("gkgrecordid", "ticker", "label", "record_time", "scope", "tone")
 _COMPANY = (*RANKING_KEY, "label", "n_articles", "avg_tone")
 
 
+def news_scan(
+    spark: SparkSession, data_dir: DataDir, *, as_of: datetime | None = None
+) -> DataFrame:
+    """The raw articles of the partitions that the window up to ``as_of`` touches, or of all."""
+    corpus = Corpus(spark, data_dir)
+    days = corpus.days if as_of is None else Days.touched_by(as_of, corpus.settings.window_hours)
+    return corpus.table("news").where(days.holds(F.col("partition_date")))
+
+
 def partitions_read(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The daily partitions that the runs of each day read, and their number of rows."""
     corpus = Corpus(spark, data_dir)

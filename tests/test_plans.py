@@ -6,6 +6,8 @@ import pytest
 
 from newstone.analytics import dictionary, filters, gauge_variants, ranking_insight, trends
 from newstone.plans import diagnostics, gauges, rankings, stages
+from newstone.sources.inputs import Locations
+from tests.support import article, at, rows
 
 
 @pytest.fixture
@@ -60,3 +62,15 @@ def test_samples_are_cut_before_the_shuffle(plan_of):
     plan = plan_of(diagnostics.company_article_sample)
     [shuffle] = starting(plan, "Exchange")
     assert plan[plan.index(shuffle) - 1].startswith("WindowGroupLimit")
+
+
+def test_a_window_scan_opens_only_the_partitions_that_it_touches(spark, inputs, output_dir):
+    folder = inputs(news=[article(tone=day, time=f"2024-01-0{day} 01:00") for day in range(1, 5)])
+    spark.read.parquet(f"{folder}/news.parquet").write.parquet(
+        output_dir, partitionBy="partition_date"
+    )
+    locations = Locations(folder, {"news": output_dir})
+    scan = stages.news_scan(spark, locations, as_of=at("2024-01-03 07:00"))
+    assert rows(scan, "v2tone") == [("2,2,3",), ("3,2,3",)]
+    plan = scan._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*partition_date#\d+ >= 2024-01-02", plan)

@@ -15,8 +15,13 @@ from newstone.analytics.sketches import (
     approx_frequent_names,
     approx_tone_quantiles,
 )
-from newstone.operators.bootstrap import gauge_intervals
-from newstone.plans.diagnostics import company_article_sample, financial_article_sample
+from newstone.operators.bootstrap import block_draws, gauge_intervals
+from newstone.plans.diagnostics import (
+    company_article_sample,
+    field_provenance,
+    financial_article_sample,
+)
+from newstone.sources.inputs import Locations
 from tests.awkward import awkward_tables
 from tests.support import article, ask, at, rows
 
@@ -125,7 +130,7 @@ def test_tone_percentiles_have_nearly_the_right_rank(spark, data_dir):
             assert (tones <= value).sum() >= (percent / 100 - 0.002) * n_rows - 1
 
 
-@pytest.mark.parametrize("options", [{}, {"max_tracked": 1}], ids=["sketched", "counted"])
+@pytest.mark.parametrize("options", [{}, {"tracked": 8}], ids=["at once", "enlarged"])
 def test_frequent_names_stand_out_from_a_long_tail(spark, inputs, options):
     shares = {"Hub": 3, "Edge": 100, "Rare": 250}
 
@@ -192,3 +197,38 @@ def test_gauge_intervals_of_a_run_split_into_blocks_are_right_and_repeatable(spa
     assert first == pytest.approx(second)
     assert first[:2] == (400, pytest.approx(gauge))
     assert_near_the_tails(*first[2:], distribution)
+
+
+def test_every_draw_over_several_blocks_holds_exactly_all_rows():
+    blocks = [np.array(weights) for weights in ([1, 2, 3], [40], [5, 9])]
+    sizes = np.array([block.sum() for block in blocks])
+    drawn = np.hstack([
+        np.vstack(list(block_draws(block, sizes, number, run_seed=7, draws=950)))
+        for number, block in enumerate(blocks)
+    ])
+    assert drawn.sum(axis=1).tolist() == [60] * 950
+    assert drawn.mean(axis=0) == pytest.approx(np.concatenate(blocks), abs=0.4)
+
+
+def test_an_error_that_no_sketch_can_keep_is_refused(spark, inputs):
+    with pytest.raises(ValueError, match="needs a sketch"):
+        approx_frequent_names(spark, inputs(news=[article(allnames="A;B")]), max_error=1e-6)
+
+
+def test_coverage_preview_reads_json_lines(spark, inputs, output_dir):
+    issuers = [("ZETX", "Zetra", "zetra", False)]
+    folder = inputs(news=[article("Zetra")] * 2_000, other_issuers=issuers)
+    spark.read.parquet(f"{folder}/news.parquet").write.json(f"{output_dir}.jsonl")
+    locations = Locations(folder, {"news": f"{output_dir}.jsonl"})
+    [(_, n_sampled, hits, _)] = rows(sampled_coverage_estimate(spark, locations))
+    assert hits == n_sampled == pytest.approx(200, abs=60)
+
+
+def test_a_free_pattern_can_be_probed_in_either_scope(spark, inputs):
+    folder = inputs(news=[article("Zetra", outlet="d.example"), article("Zetra;Alpar", 2)])
+    abroad = field_provenance(spark, folder, patterns=["zet.?a"], scope="G20")
+    assert rows(abroad, "ticker", "found_in", "cnt") == [("zet.?a", "V2Orgs", 1)]
+    at_home = company_article_sample(spark, folder, tickers=["ALPX"], patterns=["zetra"])
+    assert rows(at_home, "ticker", "v2tone") == [("ALPX", "2,2,3"), ("zetra", "2,2,3")]
+    with pytest.raises(ValueError, match="Unknown tickers: ZETX"):
+        field_provenance(spark, folder, tickers=["ALPX", "ZETX"])
