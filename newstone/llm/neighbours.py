@@ -1,6 +1,6 @@
 """Approximate nearest neighbours in Euclidean distance, from a pruned graph per shard.
 
-Vectors are dealt by a hash of their id into shards of bounded size, so a large group of equal
+Rows are dealt by a hash of id and vector into shards of bounded size, so a large group of equal
 vectors is spread over all of them. Blocks of queries visit every shard of their dimension, and the
 shards' best candidates are merged by exact distance.
 """
@@ -119,7 +119,7 @@ def _dealt(vectors: DataFrame, rows_per_part: int, part: str) -> DataFrame:
         F.size(embedding).alias("dimension"),
     )
     n_parts = _per_dimension(usable, F.ceil(F.count("*") / rows_per_part))
-    return usable.withColumn(part, F.pmod(F.xxhash64("vec_id"), n_parts).cast("int"))
+    return usable.withColumn(part, F.pmod(F.xxhash64("vec_id", "embedding"), n_parts).cast("int"))
 
 
 def _per_dimension(rows: DataFrame, aggregate: Column) -> Column:

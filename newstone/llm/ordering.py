@@ -1,5 +1,6 @@
 """A global order by id without sorting in one task."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,36 +16,49 @@ _DRAWS_PER_RANGE = 8
 class IdRanges:
     """Consecutive ranges of ids with similar numbers of rows.
 
-    ``starts`` holds the first id of each range, which is the id of some row. There are about
-    ``MAX_RANGES`` at most, so that the list fits into a plan.
+    ``starts`` holds the first id of each range, which is the id of some row; one that very many
+    rows share starts several. There are about ``MAX_RANGES`` at most, so the list fits into a plan.
     """
 
     starts: list[int]
 
     @classmethod
     def of(cls, rows: DataFrame, id_column: Column, rows_per_range: int = 256) -> "IdRanges":
-        """Choose the ranges from a hashed sample of the ids, which must not be null."""
+        """Choose the ranges from a sample of the ids, which must not be null."""
         ids = rows.select(id_column.alias("id"))
         n_rows, first = ids.agg(F.count("*"), F.min("id")).first()
         if not n_rows:
             return cls([])
         stride = max(rows_per_range, n_rows // MAX_RANGES, _DRAWS_PER_RANGE) // _DRAWS_PER_RANGE
-        drawn = ids.where(F.pmod(F.xxhash64("id"), F.lit(stride)) == 0).distinct()
-        return cls(sorted({first, *(row.id for row in drawn.collect())})[::_DRAWS_PER_RANGE])
+        drawn = ids.sample(1 / stride, seed=0).collect()
+        return cls(sorted([first, *(row.id for row in drawn)])[::_DRAWS_PER_RANGE])
 
     def index(self, id_column: Column) -> Column:
-        """The number of the range that holds an id, by binary search."""
-        steps = [1 << bit for bit in reversed(range(len(self.starts).bit_length()))]
-
-        def advance(at: Column, step: Column) -> Column:
-            return F.when(self.start(at + step) <= id_column, at + step).otherwise(at)
-
-        return F.aggregate(constant(steps, "array<int>"), F.lit(0), advance)
+        """The number of the last range that can hold an id."""
+        return self._count(lambda start: start <= id_column) - 1
+
+    def spread_index(self, id_column: Column, tie: Column) -> Column:
+        """As ``index``, but an id that starts several ranges fills them in the order of a hash."""
+        if len(set(self.starts)) == len(self.starts):
+            return self.index(id_column)
+        first = self._count(lambda start: start < id_column)
+        n_own = self._count(lambda start: start <= id_column) - first
+        among_own = F.shiftright((F.shiftright(tie, 32) + 2**31) * n_own, 32).cast("int")
+        return F.least(first + among_own, self.index(id_column))
 
     def start(self, index: Column) -> Column:
         """The first id of a range; null beyond the last range."""
         return F.get(constant(self.starts, "array<long>"), index)
 
+    def _count(self, is_early: Callable[[Column], Column]) -> Column:
+        """How many of the first starts pass a test, by binary search."""
+        steps = [1 << bit for bit in reversed(range(len(self.starts).bit_length()))]
+
+        def advance(count: Column, step: Column) -> Column:
+            return F.when(is_early(self.start(count + step - 1)), count + step).otherwise(count)
+
+        return F.aggregate(constant(steps, "array<int>"), F.lit(0), advance)
+
 
 def totals_before(totals: dict[int, int], part: Column) -> Column:
     """The sum of the totals of all parts with a smaller number than ``part``."""
@@ -57,12 +71,12 @@ def totals_before(totals: dict[int, int], part: Column) -> Column:
 def numbered(rows: DataFrame, id_column: Column, tie: Column) -> tuple[DataFrame, int]:
     """Each input ``row`` as a struct with its gapless ``number`` from 0, and the row count.
 
-    Rows are numbered by an id that is never null, then by ``tie``. They are shuffled once; the
-    passes that choose and count the ranges read the id alone.
+    Rows are numbered by an id that is never null, then by the 64-bit hash ``tie``. They are
+    shuffled once. Unless an id is very frequent, choosing and counting the ranges reads ids alone.
     """
     ranges = IdRanges.of(rows, id_column)
     placed = rows.select(F.struct("*").alias("row"), id_column.alias("id"), tie.alias("tie"))
-    placed = placed.withColumn("range", ranges.index(F.col("id")))
+    placed = placed.withColumn("range", ranges.spread_index(F.col("id"), F.col("tie")))
     counts = dict(placed.groupBy("range").count().collect())
     within = F.row_number().over(Window.partitionBy("range").orderBy("id", "tie")) - 1
     number = totals_before(counts, F.col("range")) + within

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newstone.llm import queries
+from newstone.llm.ordering import IdRanges, numbered
 from newstone.llm.sharding import Permutation, assign_shards, row_number_at, write_shards
 from tests.llm.support import CLASHING, ODD_ROWS, frame, sample_texts, uses_python
 
@@ -37,6 +38,15 @@ def test_places_follow_from_row_number_and_seed_alone(spark):
     assert n_right[0] == 3000 and n_right[1] < 10
 
 
+def test_an_id_that_a_third_of_the_rows_share_is_spread_over_ranges(spark):
+    rows = spark.range(9000).selectExpr("if(id % 3 = 0, 4000, id) AS key", "xxhash64(id) AS tie")
+    key, tie = F.col("key"), F.col("tie")
+    sizes = rows.groupBy(IdRanges.of(rows, key).spread_index(key, tie)).count().collect()
+    assert max(size for _, size in sizes) < 1000
+    ordered, _ = numbered(rows, key, tie)
+    assert [number for _, number in sorted(ordered.collect())] == list(range(9000))
+
+
 def test_shard_files_hold_their_slots_in_order(spark, output_dir):
     write_shards(assign_shards(spark.range(100).toDF("doc_id"), 4), output_dir)
     files = sorted(Path(output_dir, "shard=3").glob("*.parquet"))
