@@ -12,8 +12,8 @@ import numpy as np
 
 from newstone.llm.kernels.arrays import FIRST_BYTES, bounds_of, changes, ranges, word_view
 
-# The bytes by which suffixes are sorted at first; the eighth byte of the key holds their length.
-_KEY_BYTES = 7
+# Suffixes are first sorted by so many bytes, and by three bits that say how many of them exist.
+_KEY_BYTES = 5
 
 
 class RunLengthIndex:
@@ -27,7 +27,7 @@ class RunLengthIndex:
         self.starts = bounds[:-1] + np.arange(len(self._lengths))
         text = np.insert(data, bounds[1:], 0)
         self.size = len(text)
-        self._words = word_view(text)
+        self._words = word_view(text).copy()
         self._left = (-ranges(-self._lengths, self._lengths + 1)).astype(np.int32)
 
         suffixes = self._suffix_array()
@@ -89,29 +89,49 @@ class RunLengthIndex:
 
     def _common_prefix(self, first: np.ndarray, second: np.ndarray, cap: int) -> np.ndarray:
         limits = np.minimum(np.minimum(self._left[first], self._left[second]), cap)
-        lengths = np.zeros(len(first), np.int64)
-        active = np.arange(len(first))
-        for offset in range(0, cap, 8):
-            differing = self._words[first[active] + offset] ^ self._words[second[active] + offset]
-            lengths[active] += np.bitwise_count(~differing & (differing - np.uint64(1))) >> 3
-            active = active[(differing == 0) & (limits[active] > offset + 8)]
-            if not len(active):
-                break
+        lengths = _equal_bytes(self._words[first] ^ self._words[second]).astype(np.int64)
+        longer = np.flatnonzero((lengths == 8) & (limits > 8))
+        offsets = np.arange(8, cap + 9, 8)
+        differing = self._words.take(first[longer, None] + offsets, mode="clip")
+        differing ^= self._words.take(second[longer, None] + offsets, mode="clip")
+        differing[:, -1] = 1
+        word = (differing != 0).argmax(axis=1)
+        lengths[longer] = offsets[word] + _equal_bytes(differing[np.arange(len(word)), word])
         return np.minimum(lengths, limits)
 
     def _suffix_array(self) -> np.ndarray:
         """Prefix doubling on the suffixes that are still tied. Terminators sort by position."""
         known = np.minimum(self._left, _KEY_BYTES)
-        keys = (self._words[:-1] & FIRST_BYTES[known]).byteswap() | known.astype(np.uint64)
-        suffixes, rank = np.arange(self.size), np.empty(self.size, np.int64)
-        rows, depth = np.arange(self.size), _KEY_BYTES
+        prefixes = (self._words[:-1] & FIRST_BYTES[known]).byteswap()
+        keys = (prefixes >> np.uint64(61 - 8 * _KEY_BYTES)).view(np.int64) | known
+        suffixes, rank = np.empty((2, self.size), np.int64)
+        rows = tied = np.arange(self.size)
+        depth = _KEY_BYTES
         while len(rows):
-            order = np.argsort(keys, kind="stable")
-            tied = suffixes[rows] = suffixes[rows][order]
-            opens_group = changes(keys[order]) | (self._left[tied] < depth)
+            keys, tied = _sorted_pairs(keys, tied, self.size)
+            suffixes[rows] = tied
+            opens_group = changes(keys)
+            if depth == _KEY_BYTES:
+                opens_group |= keys & 7 < _KEY_BYTES
             rank[tied] = np.maximum.accumulate(rows * opens_group)
-            unsettled = ~(opens_group & np.append(opens_group[1:], True))
+            unsettled = np.flatnonzero(~(opens_group & np.append(opens_group[1:], True)))
             rows, tied = rows[unsettled], tied[unsettled]
             keys = rank[tied] * self.size + rank[tied + depth]
             depth *= 2
         return suffixes
+
+
+def _equal_bytes(differing: np.ndarray) -> np.ndarray:
+    """How many bytes two words share at their start, given their exclusive or."""
+    return np.bitwise_count(~differing & (differing - np.uint64(1))) >> 3
+
+
+def _sorted_pairs(keys: np.ndarray, positions: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Sort by key and then position. Pairs that fit into 64 bits sort several times faster."""
+    bits = size.bit_length()
+    if int(keys.max()).bit_length() + bits > 63:
+        order = np.lexsort([positions, keys])
+        return keys[order], positions[order]
+    pairs = keys << bits | positions
+    pairs.sort()
+    return pairs >> bits, pairs & (1 << bits) - 1
