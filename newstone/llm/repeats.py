@@ -26,7 +26,7 @@ from newstone.llm.kernels.run_length_index import RunLengthIndex
 from newstone.llm.workspace import Workspace, prepare, store
 
 MIN_BYTES = 100
-PIECES_PER_SHARD = 2048
+PIECES_PER_SHARD = 4096
 MAX_ANCHOR_PIECES = 4096
 # The share of a window that its anchor covers: at first, and in the pieces that are cut again.
 _ANCHOR_SHARE = 0.32
@@ -104,15 +104,15 @@ def _repeat_lists(documents: DataFrame, window: int, max_anchor_pieces: int) ->
             )
         whole = texts.join(suspects, KEY).withColumn("start", F.lit(0))
         firsts = (
-            _spread(work.store(_pooled(whole, window)), window, max_anchor_pieces, work)
+            _spread(_pooled(whole, window, work), window, max_anchor_pieces, work)
             .repartition("anchor")
             .sortWithinPartitions("anchor", *KEY, "start")
             .mapInArrow(
                 lambda batches: _first_windows(batches, window),
-                "doc long, variant long, start int, n_windows int",
+                "doc long, variant long, start int, end int",
             )
         )
-        return store(_covered(suspects.select(*KEY, F.inline("runs")), firsts, window))
+        return store(_covered(suspects, firsts, window))
 
 
 def _runs(window: int, anchor_share: float) -> Column:
@@ -135,8 +135,8 @@ def _anchors_with_more_than(n_rows: int, rows: DataFrame) -> DataFrame:
     return rows.groupBy("anchor").count().where(F.col("count") > n_rows).select("anchor")
 
 
-def _pooled(texts: DataFrame, window: int) -> DataFrame:
-    """Cut out the ``runs`` of ``data``, and keep the earliest of each set of identical pieces."""
+def _pooled(texts: DataFrame, window: int, work: Workspace) -> DataFrame:
+    """Cut out the ``runs`` of ``data``, and store the earliest of each set of identical pieces."""
 
     def pieces(data: Column) -> Column:
         def piece(run: Column) -> Column:
@@ -149,12 +149,11 @@ def _pooled(texts: DataFrame, window: int) -> DataFrame:
 
         return F.transform("runs", piece)
 
-    return (
-        texts.select(*KEY, F.inline(let(F.col("data"), pieces)))
-        .groupBy("anchor", "data")
-        .agg(F.min(F.struct(*KEY, "start")).alias("earliest"))
-        .select("anchor", "data", "earliest.*")
-    )
+    # A table in between frees the shuffle of the texts before that of the pieces is written.
+    with Workspace(texts.sparkSession) as cutting:
+        cut = cutting.store(texts.select(*KEY, F.inline(let(F.col("data"), pieces))))
+        pooled = cut.groupBy("anchor", "data").agg(F.min(F.struct(*KEY, "start")).alias("earliest"))
+        return work.store(pooled.select("anchor", "data", "earliest.*"))
 
 
 def _spread(pieces: DataFrame, window: int, max_anchor_pieces: int, work: Workspace) -> DataFrame:
@@ -169,7 +168,7 @@ def _spread(pieces: DataFrame, window: int, max_anchor_pieces: int, work: Worksp
             break
         settled.append(pieces.join(crowded, "anchor", "left_anti"))
         recut = pieces.join(crowded, "anchor", "left_semi")
-        pieces = work.store(_pooled(recut.withColumn("runs", _runs(window, share)), window))
+        pieces = _pooled(recut.withColumn("runs", _runs(window, share)), window, work)
     return reduce(lambda rows, more: rows.unionByName(more), settled, pieces)
 
 
@@ -185,7 +184,7 @@ def _first_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
         starts += shard["start"].to_numpy()[piece] - index.starts[piece]
         yield pa.record_batch(
             {name: shard[name].take(piece) for name in KEY}
-            | {"start": starts.astype(np.int32), "n_windows": lengths.astype(np.int32)}
+            | {"start": starts.astype(np.int32), "end": (starts + lengths).astype(np.int32)}
         )
 
 
@@ -197,10 +196,16 @@ def _covered(suspects: DataFrame, firsts: DataFrame, window: int) -> DataFrame:
     """
 
     def edges(runs: DataFrame, sign: int) -> DataFrame:
-        end = F.col("start") + F.col("n_windows")
-        both = F.stack(F.lit(2), "start", F.lit(sign), end, F.lit(-sign))
+        both = F.stack(F.lit(2), "start", F.lit(sign), "end", F.lit(-sign))
         return runs.select(*KEY, both.alias("at", "change"))
 
+    starts, ends = F.col("runs.start"), F.col("ends")
+    outer = F.array_except(starts, ends).alias("start"), F.array_except(ends, starts).alias("end")
+    suspects = (
+        suspects.withColumn("ends", F.zip_with(starts, "runs.n_windows", lambda at, n: at + n))
+        .select(*KEY, *outer)
+        .select(*KEY, F.inline(F.arrays_zip("start", "end")))
+    )
     in_order = Window.partitionBy(*KEY).orderBy("at")
     at, opens = F.col("at"), F.col("change") > 0
     fresh = F.when(opens, at - F.lag(at).over(in_order)).otherwise(F.lead(at).over(in_order) - at)
