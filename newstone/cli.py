@@ -38,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     job, master = options.pop("job"), options.pop("master")
     data, tables, prebuilt, settings = map(options.pop, ("data", "table", "prebuilt", "settings"))
-    locations = Locations(data, dict(tables), prebuilt, settings)
+    locations = Locations(data, dict(tables), prebuilt, settings, options.pop("news_days"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("newstone").setLevel(logging.INFO)
     spark = build_session(master)
@@ -100,6 +100,9 @@ def _add_command(add_parser: Callable, job: Callable) -> argparse.ArgumentParser
         "--settings", type=_settings_file, default=Settings(), metavar="FILE",
         help="a JSON object that replaces default thresholds, terms or wording",
     )
+    command.add_argument(
+        "--news-days", type=_days, metavar="FIRST..LAST", help="read only these days of news"
+    )
     command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY:

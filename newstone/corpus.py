@@ -31,7 +31,8 @@ class Corpus:
 
     def table(self, name: str) -> DataFrame:
         """An input table as it is now, under its declared schema."""
-        return read_input(self.spark, name, self.locations.path(name))
+        rows = read_input(self.spark, name, self.locations.path(name))
+        return self._within_news_days(rows) if name == "news" else rows
 
     def normalise(self, news: DataFrame, strict: bool = False) -> DataFrame:
         """Any news rows with their derived columns, under the job's settings."""
@@ -161,6 +162,10 @@ class Corpus:
         rules = self._rules_digest(spec)
         return {day: [rules, n_rows] for day, n_rows in sizes.items()}
 
+    def _within_news_days(self, rows: DataFrame) -> DataFrame:
+        days = self.locations.news_days
+        return rows.where(days.holds(F.col("partition_date"))) if days else rows
+
     @cached_property
     def _news_per_day(self) -> dict[date, int]:
         return dict(self.table("news").groupBy("partition_date").count().dropna().collect())
@@ -183,6 +188,8 @@ class Corpus:
         if table is None:
             return compute()
         built, now, rules = table.state(), self.provenance(spec), self._rules_digest(spec)
+        if self.locations.news_days:
+            built = {day: built[day] for day in map(str, self.locations.news_days) if day in built}
         if lost := [day for day, (old, _) in built.items() if old != rules and day not in now]:
             raise ValueError(
                 f"{table.path} was built with other settings or dictionaries, and the news of "
@@ -193,7 +200,7 @@ class Corpus:
         def is_among(days: set[str]) -> Column:
             return F.col("partition_date").isin(sorted(map(date.fromisoformat, days)))
 
-        stored = table.read().where(is_among(current))
+        stored = self._within_news_days(table.read().where(is_among(current)))
         if missing := now.keys() - current:
             computed = self.with_domain(compute().where(is_among(missing)))
             return stored.union(computed.select(stored.columns))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newstone.functions.text import null_if_empty
+from newstone.operators.runs import Days
 from newstone.settings import Settings
 
 # The nine fields of an article record, in the order of a raw feed line.
@@ -41,13 +42,15 @@ class Locations:
     ``folder`` holds one ``<table>.parquet`` per input, and ``tables`` names the inputs that lie
     elsewhere. ``prebuilt`` is the output folder of the table-building jobs: the stored articles
     and hits of each day that is up to date there are read instead of being computed again.
-    ``settings`` says how the inputs are interpreted and the results worded.
+    ``settings`` says how the inputs are interpreted and the results worded. With ``news_days``, a
+    job sees only the news that is filed under those days, so a study need not read all history.
     """
 
     folder: str
     tables: Mapping[str, str] = field(default_factory=dict)
     prebuilt: str | None = None
     settings: Settings = Settings()
+    news_days: Days | None = None
 
     def path(self, table: str) -> str:
         return self.tables.get(table) or f"{self.folder.rstrip('/')}/{table}.parquet"

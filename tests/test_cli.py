@@ -21,6 +21,13 @@ def test_a_job_takes_its_options_and_a_dictionary_file(spark, inputs, tmp_path,
     assert rows(history.dropna(), "as_of", "gauge") == [(at("2024-01-03 07:00"), 2)]
 
 
+def test_a_study_can_be_confined_to_some_days_of_news(spark, inputs, output_dir):
+    folder = inputs(news=[article(tone=day, time=f"2024-01-0{day} 09:00") for day in (1, 2, 3, 4)])
+    days = "2024-01-02..2024-01-03"
+    cli.main(["company_hits", "--data", folder, "--news-days", days, "--save", output_dir])
+    assert rows(spark.read.parquet(output_dir), "tone") == [(2,), (3,)]
+
+
 def test_the_help_lists_batch_and_live_jobs(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
