@@ -37,6 +37,7 @@ from newstone.llm.kernels.arrays import binary_column, changes, list_column, who
 from newstone.llm.kernels.hyperminhash import N_BUCKETS
 from newstone.llm.workspace import Workspace, prepare, store
 from newstone.operators.components import connected_components, salt
+from newstone.operators.groups import salted_join
 
 BLOCK_NODES = 256
 # A node counts once more towards the size of its block for each so many shingles.
@@ -102,8 +103,8 @@ def _groups(documents: DataFrame, likeness: Likeness, block_nodes: int) -> DataF
     with Workspace(prepare(documents.sparkSession)) as work:
         sketches = work.store(_sketches(documents, likeness))
         # Stored row numbers are stable, and one of them stands for each distinct set.
-        sets = sketches.groupBy("digest").agg(F.min("node").alias("component"))
-        rows = work.store(sketches.drop("registers").join(sets, "digest").drop("digest"))
+        rows = _with_totals(sketches.drop("registers"), "digest", component=F.min("node"))
+        rows = work.store(rows.drop("digest"))
         copies = rows.where(F.col("node") != F.col("component"))
         stars = _stars(sketches.join(copies, "node", "left_anti"), likeness, work)
 
@@ -153,12 +154,8 @@ def _stars(nodes: DataFrame, likeness: Likeness, work: Workspace) -> DataFrame:
     band = F.explode(bands_of("registers")).alias("band")
     with Workspace(nodes.sparkSession) as banding:
         bands = banding.store(nodes.where(F.col("n_shingles") > 0).select("node", weight, band))
-        shared = (
-            bands.groupBy("band")
-            .agg(F.min("node").alias("hub"), F.count("*").alias("n_nodes"))
-            .where(F.col("n_nodes") > 1)
-        )
-        members = bands.join(shared, "band").groupBy("hub", "node", "weight")
+        bands = _with_totals(bands, "band", hub=F.min("node"), n_nodes=F.count("*"))
+        members = bands.where(F.col("n_nodes") > 1).groupBy("hub", "node", "weight")
         return work.store(members.agg(F.count("*").alias("n_bands")))
 
 
@@ -171,13 +168,10 @@ def _hub_tiles(stars: DataFrame, block_nodes: int) -> DataFrame:
         .agg(F.array_distinct(F.array(F.min("hub"), closest)).alias("hubs"))
         .select("node", "weight", F.explode("hubs").alias("hub"))
     )
-    sizes = chosen.groupBy("hub").agg(F.ceil(F.sum("weight") / block_nodes).alias("n_blocks"))
-    members = chosen.join(sizes, "hub").select(
+    members = _with_totals(chosen, "hub", n_blocks=F.ceil(F.sum("weight") / block_nodes)).select(
         "hub", _block(F.col("n_blocks")).alias("block"), "node", F.lit(_RIGHT).alias("side")
     )
-    hubs = sizes.select(
-        "hub", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)), "hub", F.lit(_LEFT)
-    )
+    hubs = members.select("hub", "block").distinct().select("hub", "block", "hub", F.lit(_LEFT))
     return members.union(hubs).select(
         F.xxhash64("hub", "block").alias("tile"), "node", F.col("node").alias("component"), "side"
     )
@@ -207,7 +201,7 @@ def _mixed_tiles(stars: DataFrame, block_nodes: int) -> DataFrame:
     side = F.when(block < other, _LEFT).when(block > other, _RIGHT).otherwise(_LEFT | _RIGHT)
     tile = F.xxhash64("hub", F.least(block, other), F.greatest(block, other))
     return (
-        stars.join(sizes, "hub")
+        salted_join(stars, sizes, ["hub"], spread_by="node")
         .withColumn("block", own_block)
         .withColumn("other", F.explode(partners))
         .select(tile.alias("tile"), "node", "component", side.alias("side"))
@@ -294,19 +288,22 @@ def _confirmed(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterato
 
 def _relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Replace each ``component`` that was merged into another."""
-    joined = rows.join(components.toDF("component", "merged"), "component", "left")
+    merges = components.toDF("component", "merged")
+    joined = salted_join(rows, merges, ["component"], spread_by="node", how="left")
     return joined.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 
+def _with_totals(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
+    """Each row with aggregates over the rows of its key. A salt spreads a huge group over tasks."""
+    rows = rows.withColumn("salt", salt("node"))
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    totals = rows.groupBy(key).agg(*named, F.collect_set("salt").alias("salt"))
+    return rows.join(totals.withColumn("salt", F.explode("salt")), [key, "salt"]).drop("salt")
+
+
 def _with_first_document(rows: DataFrame) -> DataFrame:
-    """Name each component after its first document. The salt spreads a giant one over tasks."""
-    rows = rows.withColumn("salt", salt(*KEY))
-    firsts = (
-        rows.groupBy("component")
-        .agg(F.min(F.struct(*KEY, "doc_id")).alias("first"), F.collect_set("salt").alias("salts"))
-        .select("component", "first", F.explode("salts").alias("salt"))
-    )
-    return rows.join(firsts, ["component", "salt"]).select(
+    """Name each component after its first document."""
+    return _with_totals(rows, "component", first=F.min(F.struct(*KEY, "doc_id"))).select(
         *KEY,
         "doc_id",
         "n_shingles",
