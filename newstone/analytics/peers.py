@@ -1,0 +1,67 @@
+"""Companies that are written about in the same terms, and how their tone moves together."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from newstone.corpus import Corpus
+from newstone.functions.numbers import mean_tone, tone_sums
+from newstone.functions.records import record_day
+from newstone.functions.text import list_names
+from newstone.operators.groups import first_per_group
+from newstone.session import materialize
+from newstone.sources.inputs import DataDir
+
+SIMILARITY_DECIMALS = 9
+
+
+def company_peer_tone(spark: SparkSession, data_dir: DataDir, *, n_peers: int = 5) -> DataFrame:
+    """Set each company's daily tone beside that of its peers, to tell company from sector news.
+
+    Peers are the companies whose counts of themes have the highest cosine similarity with its own.
+    ``peer_tone`` is the plain mean of the mean tones of those that have news on the day.
+    """
+    corpus = Corpus(spark, data_dir)
+    hits = corpus.matcher(corpus.companies).hits(corpus.usable_articles)
+    # A null theme stands for the hit itself, so one pass gives both profiles and daily tones.
+    themes = F.array_append(F.coalesce(list_names("v2themes"), F.array()), None)
+    is_hit = F.col("theme").isNull()
+    sums = materialize(
+        hits.select("label", record_day(), "tone", F.explode(themes).alias("theme"))
+        .groupBy("label", "theme", F.when(is_hit, F.col("record_day")).alias("record_day"))
+        .agg(*tone_sums())
+    )
+    daily = sums.where(is_hit).withColumn("tone", mean_tone()).drop("theme", "tone_sum")
+    peers = _most_similar(sums.where(~is_hit).select("theme", "label", "n_articles"), n_peers)
+    of_peers = daily.drop("n_articles").toDF("peer", "record_day", "peer_tone")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "peer")))
+    return (
+        daily.join(peers, "label", "left")
+        .join(of_peers, ["peer", "record_day"], "left")
+        .groupBy("label", "record_day")
+        .agg(
+            F.array_compact(in_order["peer"]).alias("peers"),
+            F.max("n_articles").alias("n_articles"),
+            F.max("tone").alias("avg_tone"),
+            F.count("peer_tone").alias("n_peers"),
+            F.avg("peer_tone").alias("peer_tone"),
+        )
+    )
+
+
+def _most_similar(profiles: DataFrame, count: int) -> DataFrame:
+    """Each label's nearest ``peer`` rows by ``rank``. The dictionary bounds a theme's pairs."""
+    products = materialize(
+        profiles.join(profiles.toDF("theme", "peer", "n_peer"), "theme")
+        .groupBy("label", "peer")
+        .agg(F.sum(F.col("n_articles").cast("double") * F.col("n_peer")).alias("product"))
+    )
+    is_own = F.col("label") == F.col("peer")
+    squares = products.where(is_own).select("label", "product")
+    cosine = F.col("product") / F.sqrt(F.col("square") * F.col("peer_square"))
+    pairs = (
+        products.where(~is_own)
+        .join(squares.toDF("label", "square"), "label")
+        .join(squares.toDF("peer", "peer_square"), "peer")
+    )
+    order = [F.round(cosine, SIMILARITY_DECIMALS).desc(), "peer"]
+    return first_per_group(pairs, ["label"], order, count).select("label", "peer", "rank")

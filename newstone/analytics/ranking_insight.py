@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from newstone.corpus import Corpus
 from newstone.functions.numbers import mean_tone, pooled_sums, tone_sums
+from newstone.operators.bootstrap import rank_chances
 from newstone.operators.dictionaries import in_force_at
 from newstone.operators.domains import keep_countries
 from newstone.operators.groups import first_per_group, stretch_id
+from newstone.operators.matching import hit_values
 from newstone.operators.ranking import (
     RANKING_KEY,
     company_stats,
@@ -126,3 +128,13 @@ def ranking_headlines(spark: SparkSession, data_dir: DataDir, *, count: int = 3)
         .join(top_companies(stats).select(*company, "rank"), company)
         .select(*RANKING_KEY, "rank", "pick", "label", "title", "title_tone", "n_articles", "url")
     )
+
+
+def ranking_stability(
+    spark: SparkSession, data_dir: DataDir, *, draws: int = 1_000, seed: int = 0
+) -> DataFrame:
+    """Resample each ranking's articles to say how often a company keeps its place or its rank."""
+    corpus = Corpus(spark, data_dir)
+    articles = corpus.matcher(corpus.companies).rows_with_hits(corpus.usable_articles)
+    labelled = articles.withColumn("labels", F.array_sort(hit_values("label")))
+    return rank_chances(corpus.runs().rankings().assign(labelled), draws, seed)

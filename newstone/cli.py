@@ -119,7 +119,7 @@ def _add_command(add_parser: Callable, job: Callable) -> argparse.ArgumentParser
 
 def _needs_a_time(job: Callable, parameter: inspect.Parameter) -> bool:
     """Whether leaving the option out would fall back on a fixed date, fit only for a trial."""
-    is_single_run = job.__name__.endswith("_run") and parameter.name == "as_of"
+    is_single_run = "run" in job.__name__.split("_") and parameter.name == "as_of"
     return is_single_run or parameter.default in (DEFAULT_TRAINING_END, DEFAULT_FIRST_FORECAST)
 
 

@@ -1,6 +1,6 @@
-"""Bootstrap intervals for gauges, with the resampling spread over tasks."""
+"""Bootstrap estimates for gauges and rankings, with the resampling spread over tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newstone.functions.display import clipped
-from newstone.functions.numbers import pooled_sums
+from newstone.functions.numbers import mean_tone, pooled_sums
 from newstone.operators.gauge import GAUGE_KEY, gauges
 from newstone.operators.groups import salted_join
+from newstone.operators.ranking import RANKING_KEY, top_companies
 from newstone.session import materialize
 from newstone.settings import TONE_LIMIT
 
@@ -28,24 +29,76 @@ def gauge_intervals(
     """``n_rows``, ``gauge``, ``gauge_low`` and ``gauge_high`` of each run and scope with a gauge.
 
     An article has a ``tone`` and the sorted ``labels`` of its hits, and is drawn as a whole.
-    Equal articles are pooled into weighted cells, and a run's cells are split into blocks of
-    bounded size. Each draw takes exactly ``n_rows`` articles, however many blocks there are.
     """
-    cells = materialize(
-        articles.groupBy(*GAUGE_KEY, "labels", "tone")
-        .agg(F.count("*").alias("weight"))
-        .withColumn("cell", F.xxhash64("labels", "tone"))
+    cells = _cells(articles, GAUGE_KEY)
+    tones = _resampled_tones(cells, GAUGE_KEY, draws, seed, cells_per_block)
+    is_sample, tail = F.col("draw") == 0, (1 - level) / 2
+    ends = F.percentile(F.when(~is_sample, F.col("gauge")), [tail, 1 - tail])
+    intervals = gauges(tones, by=[*GAUGE_KEY, "draw"]).groupBy(*GAUGE_KEY).agg(
+        F.max(F.when(is_sample, F.col("gauge"))).alias("gauge"),
+        clipped(ends[0], TONE_LIMIT).alias("gauge_low"),
+        clipped(ends[1], TONE_LIMIT).alias("gauge_high"),
     )
-    sizes = cells.groupBy(*GAUGE_KEY).agg(
-        F.sum("weight").alias("n_rows"), F.ceil(F.count("*") / cells_per_block).alias("n_blocks")
+    sizes = cells.groupBy(*GAUGE_KEY).agg(F.sum("weight").alias("n_rows"))
+    return sizes.join(intervals.dropna(subset="gauge"), list(GAUGE_KEY))
+
+
+def rank_chances(articles: DataFrame, draws: int = 1_000, seed: int = 0) -> DataFrame:
+    """Each run's ranked companies, with how often resampling lists them, and at the same rank.
+
+    The articles are as for ``gauge_intervals``. A draw that gives no list counts against everyone.
+    """
+    tones = _resampled_tones(_cells(articles, RANKING_KEY), RANKING_KEY, draws, seed)
+    # Equal means must tie although they were summed in different orders.
+    stats = tones.withColumn("avg_tone", F.round(mean_tone(), 9))
+    is_sample = F.col("draw") == 0
+    n_articles = F.col("n_articles").cast("bigint").alias("n_articles")
+    published = F.struct("rank", n_articles, mean_tone().alias("avg_tone"))
+    at_own_rank = F.when(F.col("published").isNotNull(), F.col("n_draws"))
+    return (
+        top_companies(stats, by=[*RANKING_KEY, "draw"])
+        .groupBy(*RANKING_KEY, "label", "rank")
+        .agg(
+            F.max(F.when(is_sample, published)).alias("published"),
+            F.count_if(~is_sample).alias("n_draws"),
+        )
+        .groupBy(*RANKING_KEY, "label")
+        .agg(
+            F.max("published").alias("published"),
+            (F.sum("n_draws") / draws).alias("p_top_ten"),
+            (F.sum(at_own_rank) / draws).alias("p_same_rank"),
+        )
+        .dropna(subset="p_same_rank")
+        .select(
+            *RANKING_KEY, "published.rank", "label", "published.n_articles", "published.avg_tone",
+            "p_top_ten", "p_same_rank",
+        )
     )
 
+
+def _cells(articles: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Equal articles of a run, pooled into a ``cell`` with their number as its ``weight``."""
+    pooled = articles.groupBy(*by, "labels", "tone").agg(F.count("*").alias("weight"))
+    return materialize(pooled.withColumn("cell", F.xxhash64("labels", "tone")))
+
+
+def _resampled_tones(
+    cells: DataFrame,
+    by: Sequence[str],
+    draws: int,
+    seed: int,
+    cells_per_block: int = CELLS_PER_BLOCK,
+) -> DataFrame:
+    """Each label's hits and tone sum per run and ``draw``, of which 0 is the sample itself.
+
+    A run's cells are split into blocks of bounded size. Each draw takes exactly as many articles as
+    the run has, however many blocks there are.
+    """
+
     def resample(key: tuple, block: pd.DataFrame, layout: pd.DataFrame) -> pd.DataFrame:
-        """Each label's hits and tone sum in the sample itself, followed by those of each draw."""
-        as_of, scope, run_seed, number = key
+        *run, run_seed, number = key
         block = block.sort_values("cell", ignore_index=True)
-        labels = block["labels"].explode()
-        hits = pd.get_dummies(labels, dtype=float).groupby(level=0).sum()
+        hits = pd.get_dummies(block["labels"].explode(), dtype=float).groupby(level=0).sum()
         measures = np.hstack([hits.to_numpy(), hits.to_numpy() * block[["tone"]].to_numpy()])
         weights = block["weight"].to_numpy()
         [numbers], [block_weights] = layout["numbers"], layout["weights"]
@@ -54,50 +107,39 @@ def gauge_intervals(
         for drawn in block_draws(weights, block_weights, place, int(run_seed) % 2**63, draws):
             sums.append(drawn.astype(float) @ measures)
         counts, tones = np.split(np.vstack(sums).T, 2)
-        return pd.DataFrame({
-            "as_of": as_of,
-            "scope": scope,
-            "label": hits.columns,
-            "n_articles": list(counts),
-            "tone_sum": list(tones),
-        })
-
-    block_key = [*GAUGE_KEY, "run_seed", "block"]
+        per_label = {"label": hits.columns, "n_articles": list(counts), "tone_sum": list(tones)}
+        return pd.DataFrame(dict(zip(by, run)) | per_label)
+
+    sizes = cells.groupBy(*by).agg(F.ceil(F.count("*") / cells_per_block).alias("n_blocks"))
+    block_key = [*by, "run_seed", "block"]
     blocks = materialize(
-        salted_join(cells, sizes.drop("n_rows"), GAUGE_KEY, spread_by="cell").withColumns(
-            {"run_seed": F.xxhash64(F.lit(seed), *GAUGE_KEY), "block": F.pmod("cell", "n_blocks")}
+        salted_join(cells, sizes, by, spread_by="cell").withColumns(
+            {"run_seed": F.xxhash64(F.lit(seed), *by), "block": F.pmod("cell", "n_blocks")}
         )
     )
     listed = F.sort_array(F.collect_list(F.struct("block", "weight")))
     layouts = materialize(
         blocks.groupBy(block_key)
         .agg(F.sum("weight").alias("weight"))
-        .groupBy(*GAUGE_KEY, "run_seed")
+        .groupBy(*by, "run_seed")
         .agg(listed["block"].alias("numbers"), listed["weight"].alias("weights"))
         .withColumn("block", F.explode("numbers"))
     )
-    by = [*GAUGE_KEY, "draw"]
-    tones = (
-        blocks.groupBy(block_key)
-        .cogroup(layouts.groupBy(block_key))
-        .applyInPandas(
-            resample,
-            "as_of timestamp, scope string, label string, n_articles array<double>, "
-            "tone_sum array<double>",
-        )
+    run_columns = ", ".join(map(" ".join, cells.select(*by).dtypes))
+    schema = f"{run_columns}, label string, n_articles array<double>, tone_sum array<double>"
+    # Few bytes stand for much work here, so Spark must not merge the partitions.
+    n_tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks, layouts = (
+        rows.repartition(n_tasks, *block_key).groupBy(block_key) for rows in (blocks, layouts)
+    )
+    return (
+        blocks.cogroup(layouts)
+        .applyInPandas(resample, schema)
         .select("*", F.posexplode(F.arrays_zip("n_articles", "tone_sum")).alias("draw", "sums"))
-        .select(*by, "label", "sums.*")
-        .groupBy(*by, "label")
+        .select(*by, "draw", "label", "sums.*")
+        .groupBy(*by, "draw", "label")
         .agg(*pooled_sums())
     )
-    is_sample, tail = F.col("draw") == 0, (1 - level) / 2
-    ends = F.percentile(F.when(~is_sample, F.col("gauge")), [tail, 1 - tail])
-    intervals = gauges(tones, by=by).groupBy(*GAUGE_KEY).agg(
-        F.max(F.when(is_sample, F.col("gauge"))).alias("gauge"),
-        clipped(ends[0], TONE_LIMIT).alias("gauge_low"),
-        clipped(ends[1], TONE_LIMIT).alias("gauge_high"),
-    )
-    return sizes.drop("n_blocks").join(intervals.dropna(subset="gauge"), list(GAUGE_KEY))
 
 
 def block_draws(

@@ -81,9 +81,11 @@ def most_extreme_first(tone: str) -> Column:
     return F.when(F.col("direction") == POSITIVE, -F.col(tone)).otherwise(F.col(tone))
 
 
-def ranked_companies(stats: DataFrame, min_articles: int = MIN_COMPANY_ARTICLES) -> DataFrame:
+def ranked_companies(
+    stats: DataFrame, min_articles: int = MIN_COMPANY_ARTICLES, by: Sequence[str] = RANKING_KEY
+) -> DataFrame:
     """The qualified companies on each run's side, with their ``rank``; ties go by label."""
-    order = Window.partitionBy(*RANKING_KEY).orderBy(most_extreme_first("avg_tone"), "label")
+    order = Window.partitionBy(*by).orderBy(most_extreme_first("avg_tone"), "label")
     candidates = stats.where(qualifies(min_articles) & on_side())
     return candidates.withColumn("rank", F.row_number().over(order))
 
@@ -93,11 +95,12 @@ def top_companies(
     length: int = RANKING_LENGTH,
     min_articles: int = MIN_COMPANY_ARTICLES,
     min_companies: int = MIN_RANKED_COMPANIES,
+    by: Sequence[str] = RANKING_KEY,
 ) -> DataFrame:
     """Each run's leading companies. A run with too few on its side has no rows."""
-    n_ranked = F.count("*").over(Window.partitionBy(*RANKING_KEY))
+    n_ranked = F.count("*").over(Window.partitionBy(*by))
     return (
-        ranked_companies(stats, min_articles)
+        ranked_companies(stats, min_articles, by)
         .withColumn("n_ranked", n_ranked)
         .where((F.col("rank") <= length) & (F.col("n_ranked") >= min_companies))
         .drop("n_ranked")

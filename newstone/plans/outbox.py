@@ -41,7 +41,8 @@ def scheduled_posts(
         due = materialize(due.join(outbox.read(), RUN_KEY, "left_anti"))
         runs = replace(runs, days=Days.spanned_by(due, F.to_date("as_of")))
     if not runs.days.is_empty:
-        outbox.replace_partitions(_records(hits_of_runs(corpus, runs), due, corpus.settings))
+        tones = tones_of_runs(corpus.all_hits(), runs)
+        outbox.replace_partitions(_records(tones, due, corpus.settings))
     return outbox.read()
 
 
@@ -52,17 +53,23 @@ def posts_to_publish(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def hits_of_runs(corpus: Corpus, runs: Runs) -> DataFrame:
     """The keyword hits of each gauge run and the company hits of each ranking run."""
+    return _in_suitable_runs(corpus.all_hits(), runs)
+
+
+def tones_of_runs(hits: DataFrame, runs: Runs) -> DataFrame:
+    """Volume and tone sum per run, scope and label, from the hits of both dictionaries."""
+    seen = _in_suitable_runs(hits, runs)
+    return seen.groupBy("job_type", *RANKING_KEY, "label").agg(*tone_sums())
+
+
+def _in_suitable_runs(hits: DataFrame, runs: Runs) -> DataFrame:
     suits_run = (F.col("job_type") == GAUGE_JOB) == (F.col("dictionary") == GAUGE)
-    return runs.assign(corpus.all_hits()).where(suits_run)
+    return runs.assign(hits).where(suits_run)
 
 
-def _records(hits: DataFrame, due: DataFrame, settings: Settings) -> DataFrame:
+def _records(tones: DataFrame, due: DataFrame, settings: Settings) -> DataFrame:
     is_gauge = F.col("job_type") == GAUGE_JOB
-    tones = materialize(
-        hits.groupBy("job_type", *RANKING_KEY, "label")
-        .agg(*tone_sums())
-        .join(due, RUN_KEY, "left_semi")
-    )
+    tones = materialize(tones.join(due, RUN_KEY, "left_semi"))
     companies = tones.where(~is_gauge).withColumn("avg_tone", mean_tone())
     gauges = published_gauges(tones.where(is_gauge), due.where(is_gauge), settings)
     rankings = published_rankings(companies, due.where(~is_gauge), settings)

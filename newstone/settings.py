@@ -31,7 +31,7 @@ MAX_INLINE_RULES = 20_000
 EXPECTED_COMPANIES = 100
 EXPECTED_KEYWORDS = 28
 
-# The instant of a trial run, which has neither a time nor an output folder. No job reads the clock.
+# The instant of a trial run, which has neither a time nor an output folder.
 TRIAL_AS_OF = datetime(2024, 1, 2, 22, tzinfo=timezone.utc)
 # Classifiers learn from records before this instant, unless given another, and score the rest.
 DEFAULT_TRAINING_END = datetime(2024, 1, 3, tzinfo=timezone.utc)
@@ -111,10 +111,11 @@ class Settings:
 
 
 def run_time(as_of: datetime | None, output_dir: str | None) -> datetime:
-    """The time of a single run. One that files its post in a real folder must be given it."""
+    """The UTC time of a single run. One that files its post in a real folder must be given it."""
     if as_of is None and output_dir is not None:
         raise ValueError("A run that writes to an output folder needs as_of")
-    return as_of or TRIAL_AS_OF
+    as_of = as_of or TRIAL_AS_OF
+    return as_of.astimezone(timezone.utc) if as_of.tzinfo else as_of.replace(tzinfo=timezone.utc)
 
 
 def _with_tuples(values: dict) -> dict:
