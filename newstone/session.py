@@ -43,6 +43,11 @@ def prepare(spark: SparkSession) -> SparkSession:
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": 128 * 1024,
             "spark.sql.files.openCostInBytes": 256 * 1024,
             "spark.sql.sources.parallelPartitionDiscovery.threshold": 4_096,
+            # The default manager starts a process for every rename on a local disk.
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing."
+                "FileSystemBasedCheckpointFileManager"
+            ),
         }
         for name, value in one_machine.items():
             if spark.conf.get(name, None) is None:
