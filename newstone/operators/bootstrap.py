@@ -12,7 +12,7 @@ from newstone.functions.numbers import mean_tone, pooled_sums
 from newstone.operators.gauge import GAUGE_KEY, gauges
 from newstone.operators.groups import salted_join
 from newstone.operators.ranking import RANKING_KEY, top_companies
-from newstone.session import materialize
+from newstone.session import materialize, ship_library
 from newstone.settings import TONE_LIMIT
 
 CELLS_PER_BLOCK = 20_000
@@ -94,6 +94,7 @@ def _resampled_tones(
     A run's cells are split into blocks of bounded size. Each draw takes exactly as many articles as
     the run has, however many blocks there are.
     """
+    ship_library(cells.sparkSession)
 
     def resample(key: tuple, block: pd.DataFrame, layout: pd.DataFrame) -> pd.DataFrame:
         *run, run_seed, number = key

@@ -1,14 +1,20 @@
 """Session set-up, and intermediate results that survive the loss of an executor."""
 
+import io
 import tempfile
 import uuid
-from collections.abc import Callable
+import zipfile
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from importlib.resources import files
+from importlib.resources.abc import Traversable
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from newstone.sources.files import SharedPath
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -20,6 +26,8 @@ DEFAULT_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_applications_with_library: set[str] = set()
+
 
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults; ``master`` is left to spark-submit if unset."""
@@ -86,6 +94,29 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the Python workers import this library, also where it is not installed."""
+    context = spark.sparkContext
+    if context.applicationId in _applications_with_library:
+        return
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as entries:
+        for name, source in _sources(files("newstone"), "newstone"):
+            entries.writestr(name, source)
+    target = SharedPath(spark, f"{output_folder(spark, None)}.zip")
+    target.write_bytes(archive.getvalue())
+    context.addPyFile(target.uri())
+    _applications_with_library.add(context.applicationId)
+
+
+def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _sources(entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{prefix}/{entry.name}", entry.read_bytes()
+
+
 def _is_local(spark: SparkSession) -> bool:
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")

@@ -1,5 +1,9 @@
 """The command line, and where jobs put what they write."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -64,3 +68,18 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     })
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(cluster)
+
+
+def test_workers_get_the_library_where_it_is_not_installed(inputs, tmp_path):
+    arguments = ["gauge_confidence_interval", "--data", inputs(news=[article(tone=2)] * 3)]
+    root = str(Path(cli.__file__).parents[1])
+    script = f"import sys; sys.path.append({root!r}); from newstone import cli; cli.main()"
+    finished = subprocess.run(
+        [sys.executable, "-c", script, *arguments, "--master", "local[2]"],
+        cwd=tmp_path,
+        env=os.environ | {"PYTHONPATH": ""},
+        capture_output=True,
+        text=True,
+        timeout=300,
+    )
+    assert "|2.0 " in finished.stdout, finished.stderr
