@@ -1,18 +1,12 @@
 """Session set-up for the corpus operators, and their intermediate tables."""
 
-import io
-import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
-from importlib.resources import files
-from importlib.resources.abc import Traversable
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from newstone import session
-from newstone.sources.files import ScratchFolder, SharedPath
+from newstone.sources.files import ScratchFolder
 
 ARROW_BATCH_BYTES = 4 * 1024 * 1024
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -22,7 +16,7 @@ def prepare(spark: SparkSession | None = None) -> SparkSession:
     """Let the session's Python workers import this library, and bound the batches they get."""
     spark = session.prepare(spark or SparkSession.active())
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
-    _ship_library(spark.sparkContext)
+    session.ship_library(spark)
     return spark
 
 
@@ -66,23 +60,3 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     finally:
         if before != "true":
             spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
-@cache
-def _ship_library(context: SparkContext) -> None:
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as entries:
-        for name, source in _sources(files("newstone"), "newstone"):
-            entries.writestr(name, source)
-    spark = SparkSession.active()
-    target = SharedPath(spark, f"{session.output_folder(spark, None)}.zip")
-    target.write_bytes(archive.getvalue())
-    context.addPyFile(target.uri())
-
-
-def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{prefix}/{entry.name}", entry.read_bytes()
