@@ -8,19 +8,38 @@
 
 A comparison first uses the sketches' collision-corrected estimate. Texts are fetched only for nodes
 that pass it, and every link is confirmed on the full shingle sets.
+
+In a sketch (Yu and Weber, "HyperMinHash", 2017) a shingle's hash picks a bucket with its first
+bits. A bucket keeps its smallest hash as a 16-bit register: one more than the count of leading
+zeros, and the ten bits after the first one. An empty bucket holds 0.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cache
 from math import sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newstone.llm.arrays import (
+    GOLDEN,
+    binary_column,
+    changes,
+    flat_bytes,
+    list_column,
+    owners,
+    ranges,
+    scramble,
+    span_hashes,
+    true_runs,
+    whole_groups,
+)
 from newstone.llm.documents import (
     KEY,
     attach,
@@ -32,9 +51,6 @@ from newstone.llm.documents import (
     row_hash,
     whole_text,
 )
-from newstone.llm.kernels import hyperminhash
-from newstone.llm.kernels.arrays import binary_column, changes, list_column, whole_groups
-from newstone.llm.kernels.hyperminhash import N_BUCKETS
 from newstone.llm.workspace import Workspace, prepare, store
 from newstone.operators.components import connected_components, salt
 from newstone.operators.groups import salted_join
@@ -47,6 +63,11 @@ _ESTIMATE_DEVIATIONS = 5
 _TILE_BATCH_ROWS = 256
 _LEFT, _RIGHT = 1, 2
 
+BUCKET_BITS = 8
+N_BUCKETS = 1 << BUCKET_BITS
+MANTISSA_BITS = 10
+_VALUE_BITS = 52
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -122,10 +143,10 @@ def _sketches(documents: DataFrame, likeness: Likeness) -> DataFrame:
     """Each row with a unique number ``node``, its set's size and ``digest``, and ``registers``."""
 
     @F.arrow_udf("n_shingles long, digest binary, registers binary")
-    def sketch(texts: pa.Array) -> pa.Array:
-        hashes, bounds = hyperminhash.shingle_sets(texts, likeness.shingle_words)
+    def sketch_texts(texts: pa.Array) -> pa.Array:
+        hashes, bounds = shingle_sets(texts, likeness.shingle_words)
         digests = [xxhash.xxh3_128_digest(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
-        registers = hyperminhash.sketch(hashes, bounds).ravel()
+        registers = sketch(hashes, bounds).ravel()
         registers = binary_column(registers, np.arange(len(bounds)) * N_BUCKETS)
         return pa.StructArray.from_arrays(
             [np.diff(bounds), pa.array(digests, pa.binary()), registers.cast(pa.binary())],
@@ -135,7 +156,7 @@ def _sketches(documents: DataFrame, likeness: Likeness) -> DataFrame:
     # Texts without words link with nothing, so each gets a digest of its own.
     alone = F.concat_ws(":", F.lit("document without words"), *KEY).cast("binary")
     return (
-        documents.select(*key_columns(), "doc_id", sketch(whole_text()).alias("sketch"))
+        documents.select(*key_columns(), "doc_id", sketch_texts(whole_text()).alias("sketch"))
         .select(*KEY, "doc_id", "sketch.*")
         .withColumn("digest", F.when(F.col("n_shingles") > 0, F.col("digest")).otherwise(alone))
         .withColumn("node", F.monotonically_increasing_id())
@@ -147,7 +168,7 @@ def _stars(nodes: DataFrame, likeness: Likeness, work: Workspace) -> DataFrame:
 
     @F.arrow_udf("array<long>")
     def bands_of(registers: pa.Array) -> pa.Array:
-        keys = hyperminhash.band_keys(hyperminhash.registers_of(registers), likeness.band_size)
+        keys = band_keys(registers_of(registers), likeness.band_size)
         return list_column(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1])
 
     weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_NODE).alias("weight")
@@ -245,7 +266,7 @@ def _candidates(
         if end - start < 2:
             continue
         left, right = (start + np.flatnonzero(side[start:end] & bit) for bit in (_LEFT, _RIGHT))
-        a, b, estimates = hyperminhash.similar_pairs(
+        a, b, estimates = similar_pairs(
             registers[left], registers[right], sizes[left], sizes[right], likeness.least_estimate
         )
         order = np.argsort(-estimates, kind="stable")
@@ -260,7 +281,7 @@ def _promising(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterato
     """The rows that have a candidate in their tile."""
     for rows in whole_groups(batches, "tile", _TILE_BATCH_ROWS):
         has_candidate = np.zeros(len(rows), bool)
-        for a, b in _candidates(rows, hyperminhash.registers_of(rows["registers"]), likeness):
+        for a, b in _candidates(rows, registers_of(rows["registers"]), likeness):
             has_candidate[a] = has_candidate[b] = True
         yield rows.filter(has_candidate)
 
@@ -269,11 +290,11 @@ def _confirmed(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterato
     """Check candidates on their full sets, skipping those that earlier links already connect."""
     needed, out_of = Fraction(str(likeness.threshold)).as_integer_ratio()
     for rows in whole_groups(batches, "tile", _TILE_BATCH_ROWS):
-        hashes, bounds = hyperminhash.shingle_sets(rows["text"], likeness.shingle_words)
+        hashes, bounds = shingle_sets(rows["text"], likeness.shingle_words)
         sets = np.split(hashes, bounds[1:-1])
         component = rows["component"].to_numpy().copy()
         links = []
-        for left, right in _candidates(rows, hyperminhash.sketch(hashes, bounds), likeness):
+        for left, right in _candidates(rows, sketch(hashes, bounds), likeness):
             for a, b in zip(left.tolist(), right.tolist()):
                 if component[a] == component[b]:
                     continue
@@ -310,3 +331,119 @@ def _with_first_document(rows: DataFrame) -> DataFrame:
         F.col("first.doc_id").alias("component_id"),
         (F.struct(*KEY) == F.col("first").dropFields("doc_id")).alias("kept"),
     )
+
+
+def shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct 64-bit shingle hashes of each text, end to end, and their bounds.
+
+    Words are separated by ASCII white space, and A to Z count as lower case. A text with fewer
+    than ``n_words`` words is one shingle, and one without words has none.
+    """
+    data, bounds = flat_bytes(pc.ascii_lower(texts))
+    starts, lengths = true_runs((data != 0x20) & ((data < 0x09) | (data > 0x0D)), bounds)
+    first_words = np.searchsorted(starts, bounds)
+    counts = np.diff(first_words)
+    # Zeros after each text fill up the shingle of a short one.
+    slots = first_words[:-1] + np.arange(len(counts)) * (n_words - 1)
+    words = np.zeros(len(starts) + (len(counts) + 1) * (n_words - 1), np.uint64)
+    words[ranges(slots, counts)] = span_hashes(data, starts, lengths)
+    hashes = np.zeros(len(words) - n_words + 1, np.uint64)
+    for offset in range(n_words):
+        hashes = scramble(hashes + words[offset : offset + len(hashes)])
+
+    sizes = np.maximum(counts - n_words + 1, counts > 0)
+    for slot, size in zip(slots.tolist(), sizes.tolist()):
+        hashes[slot : slot + size].sort()
+    hashes, text = hashes[ranges(slots, sizes)], owners(sizes)
+    is_new = changes(hashes, text)
+    return hashes[is_new], np.searchsorted(text[is_new], np.arange(len(sizes) + 1))
+
+
+def sketch(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One row of registers for each sorted set of hashes."""
+    buckets = (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+    cells = owners(np.diff(bounds)) * N_BUCKETS + buckets
+    is_least = changes(cells)
+    values = hashes[is_least] << np.uint64(BUCKET_BITS) >> np.uint64(64 - _VALUE_BITS)
+    fraction, n_bits = np.frexp(np.maximum(values, 1).astype(np.float64))
+    mantissa = ((2 * fraction - 1) * (1 << MANTISSA_BITS)).astype(np.int32)
+    registers = np.zeros((len(bounds) - 1) * N_BUCKETS, "<u2")
+    registers[cells[is_least]] = (_VALUE_BITS - n_bits + 1) << MANTISSA_BITS | mantissa
+    return registers.reshape(-1, N_BUCKETS)
+
+
+def registers_of(column: pa.Array) -> np.ndarray:
+    """The rows of registers in a binary column."""
+    return flat_bytes(column)[0].view("<u2").reshape(-1, N_BUCKETS)
+
+
+def band_keys(registers: np.ndarray, band_size: int) -> np.ndarray:
+    """A hash of each band of registers, for sketches of sets that are not empty.
+
+    An empty bucket borrows from the first filled one in a random order of its own (Shrivastava,
+    "Optimal densification", 2017), so short texts collide as often as their similarity says.
+    """
+    filled = registers.astype(np.uint64)
+    row, bucket = np.nonzero(registers == 0)
+    for lenders in _lending_order():
+        if not len(row):
+            break
+        lender = lenders[bucket]
+        value = registers[row, lender]
+        filled[row, bucket] = value + ((lender + 1) << 16)
+        row, bucket = row[value == 0], bucket[value == 0]
+    n_bands = N_BUCKETS // band_size
+    keys = np.arange(n_bands, dtype=np.uint64) * GOLDEN
+    for offset in range(band_size):
+        keys = scramble(keys + filled[:, offset * n_bands : (offset + 1) * n_bands])
+    return keys.view(np.int64)
+
+
+def similar_pairs(
+    left: np.ndarray,
+    right: np.ndarray,
+    left_sizes: np.ndarray,
+    right_sizes: np.ndarray,
+    at_least: float,
+) -> tuple[np.ndarray, ...]:
+    """The left and right rows whose estimated Jaccard similarity reaches a value, and estimates.
+
+    The estimate is the share of equal registers among the buckets that either set fills, less the
+    matches that two disjoint sets of these sizes would have by chance.
+    """
+    left_empty, right_empty = (left == 0).astype(np.float32), (right == 0).astype(np.float32)
+    n_unused = left_empty @ right_empty.T
+    n_equal = _count_true(left[:, None] == right[None]) - n_unused
+    n_used = np.maximum(N_BUCKETS - n_unused, 1)
+    a, b = np.nonzero(n_equal >= at_least * n_used)
+    estimates = (n_equal[a, b] - chance_matches(left_sizes[a], right_sizes[b])) / n_used[a, b]
+    estimates = np.maximum(estimates, 0)
+    close = estimates >= at_least
+    return a[close], b[close], estimates[close]
+
+
+def chance_matches(first_size: np.ndarray, second_size: np.ndarray) -> np.ndarray:
+    """How many filled registers two disjoint sets are expected to share.
+
+    A bucket's minimum is nearly exponential. Each count of leading zeros is an octave, which the
+    mantissa divides into equal cells, and two minima match if they fall into one cell.
+    """
+    first, second = first_size / N_BUCKETS, second_size / N_BUCKETS
+    both = np.maximum(first + second, 1 / N_BUCKETS)
+    octave_starts = 0.5 ** np.arange(32)
+    in_octave = np.diff(np.exp(-both[:, None] * octave_starts))
+    cell_widths = octave_starts[1:] / (1 << MANTISSA_BITS)
+    return N_BUCKETS * first * second / both * (in_octave @ cell_widths)
+
+
+def _count_true(flags: np.ndarray) -> np.ndarray:
+    """Sum the last axis eight flags at a time; no byte of the partial sums exceeds 32."""
+    sums = np.add.reduce(flags.view(np.uint64), axis=-1, keepdims=True)
+    return sums.view(np.uint8).sum(axis=-1, dtype=np.int16)
+
+
+@cache
+def _lending_order() -> np.ndarray:
+    """Column b is the order in which an empty bucket b looks at the buckets."""
+    draws = scramble(np.arange(1, N_BUCKETS**2 + 1, dtype=np.uint64) * GOLDEN)
+    return np.argsort(draws.reshape(N_BUCKETS, N_BUCKETS), axis=0)

@@ -1,4 +1,4 @@
-"""Token ids from a file of the ``tokenizers`` library."""
+"""Token ids from a file of the ``tokenizers`` library, with each distinct word encoded once."""
 
 import json
 import os
@@ -14,9 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from newstone.llm.arrays import binary_column, bounds_of, flat_bytes, span_hashes
 from newstone.llm.documents import whole_text
-from newstone.llm.kernels.arrays import binary_column, bounds_of, flat_bytes
-from newstone.llm.kernels.word_cache import WordCache
 from newstone.llm.workspace import prepare
 
 _WORDS_PER_CALL = 128
@@ -25,12 +24,66 @@ _DIVIDER = b" ~"
 # Every kind of place at which texts are cut into words, to try a tokenizer on.
 _PROBE = "It's 12.5,  isn't it?\n\nCafé\tau lait... A.\nB;c:d! 'x' \n (é) of the end.\n"
 
+MAX_CACHE_BYTES = 64 * 1024 * 1024
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in a folder, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class WordCache:
+    """Remembers the ids of words in flat arrays, and starts afresh when it outgrows its memory.
+
+    ``encode`` takes a binary column of words and returns one of their ids, as unsigned 32-bit
+    integers. Hashes only find a word's entry; its bytes are compared before the entry is used.
+    """
+
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], max_bytes: int = MAX_CACHE_BYTES):
+        self._encode = encode
+        self._max_bytes = max_bytes
+        self._clear()
+
+    def ids(
+        self, data: np.ndarray, bounds: np.ndarray, starts_word: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts, and their bounds, given flat bytes and a mark where words start."""
+        is_cut = np.append(starts_word, True)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = binary_column(data, cuts).dictionary_encode()
+        encoded, word_bounds = flat_bytes(self._lookup(words.dictionary).take(words.indices))
+        return encoded.view("<u4"), word_bounds[np.searchsorted(cuts, bounds)] // 4
+
+    def _lookup(self, words: pa.Array) -> pa.Array:
+        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
+            self._clear()
+        data, bounds = flat_bytes(words)
+        hashes = span_hashes(data, bounds[:-1], np.diff(bounds))
+        order = np.argsort(hashes)
+        places = np.empty_like(order)
+        places[order] = np.searchsorted(self._hashes, hashes[order])
+        entries = self._entries[places]
+        unknown = pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False)
+        new = order[unknown[order]]
+        if len(new):
+            entries[new] = len(self._words) + np.arange(len(new))
+            # One assignment, so that a failed encoding leaves the cache as it was.
+            self._hashes, self._entries, self._words, self._ids = (
+                np.insert(self._hashes, places[new], hashes[new]),
+                np.insert(self._entries, places[new], entries[new]),
+                pa.concat_arrays([self._words, words.take(new)]),
+                pa.concat_arrays([self._ids, self._encode(words.take(new))]),
+            )
+        return self._ids.take(entries)
+
+    def _clear(self) -> None:
+        """Keep just the empty word, under the greatest hash, so that every search ends on one."""
+        self._hashes = np.array([np.iinfo(np.uint64).max], np.uint64)
+        self._entries = np.zeros(1, np.int32)
+        self._words = self._ids = pa.array([b""], pa.large_binary())
+
+
 class TextEncoder:
     """Gives the library's ids, but asks it only for words that this worker has not seen.
 

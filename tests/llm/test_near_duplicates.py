@@ -4,9 +4,16 @@ import numpy as np
 import pytest
 
 from newstone.llm import queries
-from newstone.llm.kernels import hyperminhash
-from newstone.llm.kernels.arrays import bounds_of
-from newstone.llm.near_duplicates import Likeness, drop_near_duplicates, find_near_duplicates
+from newstone.llm.arrays import bounds_of
+from newstone.llm.near_duplicates import (
+    Likeness,
+    band_keys,
+    chance_matches,
+    drop_near_duplicates,
+    find_near_duplicates,
+    similar_pairs,
+    sketch,
+)
 from tests.llm.support import CLASHING, ODD_ROWS, frame, near_groups, prose, sample_texts
 
 
@@ -15,7 +22,7 @@ def sketched_pairs(n_pairs: int, n_shared: int, n_own: int) -> list[np.ndarray]:
     draws = np.random.default_rng(0).integers(0, 2**64, (n_pairs, n_shared + 2 * n_own), np.uint64)
     bounds = bounds_of(np.full(n_pairs, n_shared + n_own))
     sides = draws[:, : n_shared + n_own], draws[:, n_own:]
-    return [hyperminhash.sketch(np.sort(side).ravel(), bounds) for side in sides]
+    return [sketch(np.sort(side).ravel(), bounds) for side in sides]
 
 
 def assert_groups(rows, texts: dict[int, str]) -> None:
@@ -25,14 +32,14 @@ def assert_groups(rows, texts: dict[int, str]) -> None:
 
 def test_a_register_holds_leading_zeros_and_mantissa():
     least = 3 << 56 | 0b0001_1010000011 << 42
-    [registers] = hyperminhash.sketch(np.array([least, least * 2], np.uint64), np.array([0, 2]))
+    [registers] = sketch(np.array([least, least * 2], np.uint64), np.array([0, 2]))
     assert registers[3] == 4 << 10 | 0b1010000011 and np.count_nonzero(registers) == 2
 
 
 @pytest.mark.parametrize("size", [100, 3000])
 def test_disjoint_sets_match_as_often_as_the_correction_expects(size):
     first, second = sketched_pairs(3000, 0, size)
-    [expected] = hyperminhash.chance_matches(np.array([size]), np.array([size]))
+    [expected] = chance_matches(np.array([size]), np.array([size]))
     assert ((first == second) & (first > 0)).sum() == pytest.approx(3000 * expected, 0.15, 15)
 
 
@@ -40,10 +47,10 @@ def test_disjoint_sets_match_as_often_as_the_correction_expects(size):
 def test_pairs_at_the_threshold_share_a_band_and_pass_the_estimate(n_own):
     first, second = sketched_pairs(400, 6 * n_own, n_own)
     likeness, sizes = Likeness(), np.full(400, 7 * n_own)
-    bands = [hyperminhash.band_keys(side, likeness.band_size) for side in (first, second)]
+    bands = [band_keys(side, likeness.band_size) for side in (first, second)]
     assert (bands[0] == bands[1]).any(axis=1).all()
     least = likeness.least_estimate
-    a, b, estimates = hyperminhash.similar_pairs(first, second, sizes, sizes, least)
+    a, b, estimates = similar_pairs(first, second, sizes, sizes, least)
     assert a.tolist() == b.tolist() == list(range(400))
     assert estimates.mean() == pytest.approx(0.75, abs=0.01)
 

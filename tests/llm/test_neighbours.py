@@ -4,8 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from newstone.llm import queries
-from newstone.llm.kernels.pruned_graph import Graph
-from newstone.llm.neighbours import GraphSettings, build_index, search
+from newstone.llm.neighbours import Graph, GraphSettings, build_index, search
 
 VECTORS = "vec_id long, embedding array<double>"
 

@@ -6,10 +6,8 @@ import pyarrow as pa
 import pytest
 
 from newstone.llm import queries
-from newstone.llm.kernels.arrays import flat_bytes
-from newstone.llm.kernels.minimizers import anchor_runs
-from newstone.llm.kernels.run_length_index import RunLengthIndex
-from newstone.llm.repeats import find_repeats, remove_repeats
+from newstone.llm.arrays import flat_bytes
+from newstone.llm.repeats import RunLengthIndex, anchor_runs, find_repeats, remove_repeats
 from tests.llm.support import CLASHING, ODD_ROWS, frame, prose, repeated_spans, sample_texts
 
 

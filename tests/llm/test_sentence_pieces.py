@@ -9,8 +9,14 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from newstone.llm import queries
-from newstone.llm.kernels.merges import MergeTable
-from newstone.llm.sentence_pieces import SPACE_MARK, PieceModel, decode, encode, round_trip
+from newstone.llm.sentence_pieces import (
+    SPACE_MARK,
+    MergeTable,
+    PieceModel,
+    decode,
+    encode,
+    round_trip,
+)
 from newstone.llm.tokens import tokenizer_file
 from tests.llm.support import ODD_ROWS, frame, sample_texts
 

@@ -10,10 +10,14 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
 from newstone.llm import queries
-from newstone.llm.kernels.range_coder import CorruptBlock, decode_block, encode_block
-from newstone.llm.kernels.word_cache import WordCache
-from newstone.llm.token_files import read_token_files, write_token_files
-from newstone.llm.tokens import TextEncoder, tokenizer_file
+from newstone.llm.token_files import (
+    CorruptBlock,
+    decode_block,
+    encode_block,
+    read_token_files,
+    write_token_files,
+)
+from newstone.llm.tokens import TextEncoder, WordCache, tokenizer_file
 from tests.llm.support import ODD_ROWS, frame, sample_texts
 
 WORD_BPE = tokenizer_file("word_bpe_49k.json")
