@@ -8,14 +8,17 @@ columns of their input.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newstone.llm import near_duplicates, packing, personal_data, queries, repeats, toxicity
+from newstone.llm import near_duplicates, packing, personal_data, repeats, toxicity
+from newstone.llm.tokens import tokenizer_file
 from newstone.llm.workspace import Workspace, store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled documents which ones are toxic, and remove all such."""
-    labelled = queries.read_table(spark, sf_dir, "documents")
-    return toxicity.train(labelled, queries.training_labels(spark, sf_dir)).drop_toxic(docs)
+    documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    model = toxicity.train(documents, labels.where(~toxicity.is_held_out()))
+    return model.drop_toxic(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +38,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give the token ids of each document, in pieces with their places in the sequences."""
-    return packing.pack(queries.document_pieces(docs), queries.SEQUENCE_TOKENS)
+    tokenizer = tokenizer_file(packing.VOCABULARY)
+    pieces = packing.cut_pieces(docs, tokenizer, packing.END_ID, packing.SEQUENCE_TOKENS)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")), packing.SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -49,7 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, with a Parquet table after each."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     *cleaning, (_, last) = STAGES
     with Workspace(spark) as work:
         for _, stage in cleaning:

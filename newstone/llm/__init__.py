@@ -2,6 +2,6 @@
 
 Cleaning: ``toxicity``, ``near_duplicates``, ``repeats`` and ``personal_data``. Matching:
 ``syncmers`` and ``neighbours``. Output: ``sentence_pieces``, ``token_files``, ``packing`` and
-``sharding``. ``queries`` applies each of them to a folder of tables, and ``arrays`` holds the
-array code that their tasks share. Nothing else in the library depends on this package.
+``sharding``. A module holds the job that reads a folder of tables, the operator on DataFrames, and
+the algorithm that runs inside its tasks. Nothing else in the library depends on this package.
 """

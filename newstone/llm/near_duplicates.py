@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newstone.llm.arrays import (
@@ -94,6 +94,12 @@ class Likeness:
         return self.threshold - _ESTIMATE_DEVIATIONS * deviation - 1 / N_BUCKETS
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies to which each document belongs, and whether it is the one kept."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return find_near_duplicates(documents)
+
+
 def find_near_duplicates(
     documents: DataFrame, likeness: Likeness = Likeness(), block_nodes: int = BLOCK_NODES
 ) -> DataFrame:
@@ -113,7 +119,7 @@ def find_near_duplicates(
 
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The same columns, with one row for each group: that of its kept document."""
-    kept = _groups(documents, likeness, BLOCK_NODES).where("kept").select(*KEY).distinct()
+    kept = _groups(documents, likeness, BLOCK_NODES).where(F.col("kept")).select(*KEY).distinct()
     found = attach(documents, kept, "inner")
     repeats = Window.partitionBy(*key_values()).orderBy(row_hash(documents))
     numbered = found.withColumn(found.columns[-1], F.row_number().over(repeats))

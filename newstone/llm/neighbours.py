@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newstone.functions.literals import constant
@@ -44,6 +44,13 @@ class GraphSettings:
     relaxation: float = 1.2
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest among all embeddings, for each one whose id is divisible by 100."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    queries = embeddings.where(F.col("vec_id") % 100 == 0)
+    return search(build_index(embeddings), queries, k=10)
+
+
 def build_index(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -> DataFrame:
     """Index every row of ``vec_id, embedding``, giving a stored table with one row per shard.
 

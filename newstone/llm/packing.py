@@ -10,18 +10,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from newstone.llm.documents import row_hash
 from newstone.llm.expressions import between, indices, let, quotient
-from newstone.llm.tokens import token_ids
+from newstone.llm.tokens import token_ids, tokenizer_file
 from newstone.llm.workspace import prepare, store
 
+VOCABULARY = "byte_bpe_50k.json"
+END_ID = 0
+SEQUENCE_TOKENS = 2048
 PIECES_PER_GROUP = 25_000
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in the training sequences, with its checksum."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    pieces = cut_pieces(documents, tokenizer_file(VOCABULARY), END_ID, SEQUENCE_TOKENS)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
 class OpenBins:
     """The bins that still have room, in a segment tree with one leaf per remaining capacity.
 

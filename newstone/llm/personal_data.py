@@ -9,7 +9,7 @@ those vouch for further patterns (after Agichtein and Gravano, "Snowball", 2000)
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newstone.llm.documents import KEY, attach, attached, detach, keyed_texts
@@ -98,6 +98,23 @@ class Bootstrap:
     min_confidence: float = 0.7
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and a digest of the seeds, and all spans, discovered ones included."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    found = find_personal_data(documents)
+    seeds = F.filter("spans", lambda span: span["seed"])
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(seeds, lambda span: span["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *[count_of(kind).alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(spans_as_text(seeds), 256).alias("base_sha256"),
+        spans_as_text(F.col("spans")).alias("spans"),
+    )
+
+
 def find_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """Every row with its ``spans``: ``kind, start, end, seed, confidence``, by start, then kind.
 

@@ -20,7 +20,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newstone.llm.arrays import (
@@ -55,6 +55,21 @@ _CHUNK_BYTES = 15_000
 _KEY_BYTES = 5
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document repeat earlier text, and a digest of what is left."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    found = find_repeats(documents)
+    data, spans = whole_text().cast("binary"), F.col("repeats")
+    n_removed = F.aggregate(spans, F.lit(0), lambda n, span: n + (span["end"] - span["start"]))
+    return found.select(
+        "doc_id",
+        F.length(data).cast("long").alias("n_bytes"),
+        n_removed.cast("long").alias("n_removed"),
+        F.size(spans).cast("long").alias("n_spans"),
+        F.sha2(kept_bytes(data, spans), 256).alias("kept_sha256"),
+    )
+
+
 def find_repeats(
     documents: DataFrame, min_bytes: int = MIN_BYTES, max_anchor_pieces: int = MAX_ANCHOR_PIECES
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -28,7 +28,7 @@ from newstone.llm.arrays import (
     ranges,
 )
 from newstone.llm.documents import attached, detach, spare_name, whole_text
-from newstone.llm.tokens import WordCache
+from newstone.llm.tokens import WordCache, tokenizer_file
 from newstone.llm.workspace import prepare
 
 # Pieces spell a space with this character.
@@ -43,6 +43,17 @@ NO_MERGE = np.iinfo(np.int32).max
 MAX_ROUND_SYMBOLS = 128
 
 
+def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of the text that they decode to."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return round_trip(documents, tokenizer_file("piece_bpe_32k.model")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 class PieceModel:
     """A byte-pair model with byte fallback, a dummy prefix and no normalisation.
 

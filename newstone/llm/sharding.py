@@ -8,13 +8,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from math import isqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newstone.llm.documents import attached, detach, key_values, row_hash, spare_name
+from newstone.llm.documents import attached, detach, key_values, row_hash, spare_name, whole_text
 from newstone.llm.expressions import let, quotient
 from newstone.llm.ordering import numbered
 
+N_SHARDS = 40
 FEISTEL_ROUNDS = 8
 
 
@@ -72,6 +73,20 @@ class Permutation:
         return F.pmod(F.xxhash64(F.lit(self.seed).cast("long"), key, half), self._side)
 
 
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and slot of each document, with its size as a record with a 16-byte header."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    data = whole_text().cast("binary")
+    records = documents.select(
+        "doc_id",
+        (F.length(data).cast("long") + 16).alias("size"),
+        F.crc32(data).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+    )
+    assigned = assign_shards(records, N_SHARDS)
+    return assigned.withColumn("grown_shard", F.lit(None).cast("int"))
+
+
 def assign_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     """The rows with a ``shard`` and a gapless ``slot`` in it; shards differ by one row at most.
 

@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 from newstone.llm.arrays import binary_column, bounds_of, distinct, flat_bytes, list_column
 from newstone.llm.documents import KEY, key_columns, whole_text
 from newstone.llm.ordering import totals_before
-from newstone.llm.tokens import shared_encoder
+from newstone.llm.tokens import shared_encoder, tokenizer_file
 from newstone.llm.workspace import prepare
+from newstone.session import output_folder
 
 # A row holds whole documents. Only a document longer than a block makes it hold several blocks.
 _ROW = "part_start long, n_ids long, doc_ids array<long>, lengths array<long>, blocks array<binary>"
@@ -56,6 +57,18 @@ _ORDER2_BITS = 18
 _NEXT_CONFIDENCE = np.array([[max(c - 1, 0), min(c + 3, 15)] for c in range(16)], np.int32).ravel()
 
 
+def compressed_token_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as range-coded token files, and describe each as it is read back."""
+    path = f"{output_folder(spark, output_dir)}/tokens"
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    write_token_files(documents, path, tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return read_token_files(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
 def write_token_files(
     documents: DataFrame,
     path: str,

@@ -12,7 +12,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newstone.llm.arrays import (
@@ -119,6 +119,25 @@ class ToxicityModel:
         return documents.where(self.assess("text", threshold)["score"] < threshold)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model that has not seen the held-out labels."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    model = train(documents, labels.where(~is_held_out()))
+    return model.score(documents).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+        F.to_json("sentences").alias("offending_sentences"),
+    )
+
+
+def is_held_out() -> Column:
+    """Whether ``doc_id`` is in the quarter whose labels are kept for evaluation."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
 def train(
     documents: DataFrame, labels: DataFrame, settings: Training = Training()
 ) -> ToxicityModel:

@@ -3,7 +3,6 @@ import random
 import numpy as np
 import pytest
 
-from newstone.llm import queries
 from newstone.llm.arrays import bounds_of
 from newstone.llm.near_duplicates import (
     Likeness,
@@ -11,6 +10,7 @@ from newstone.llm.near_duplicates import (
     chance_matches,
     drop_near_duplicates,
     find_near_duplicates,
+    near_duplicate_groups,
     similar_pairs,
     sketch,
 )
@@ -56,7 +56,7 @@ def test_pairs_at_the_threshold_share_a_band_and_pass_the_estimate(n_own):
 
 
 def test_sample_equals_all_pairs(spark, sample_dir):
-    rows = queries.near_duplicate_groups(spark, sample_dir).collect()
+    rows = near_duplicate_groups(spark, sample_dir).collect()
     assert_groups(rows, sample_texts(sample_dir))
 
 

@@ -2,9 +2,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from newstone.llm import queries
-from newstone.llm.neighbours import Graph, GraphSettings, build_index, search
+from newstone.llm.neighbours import Graph, GraphSettings, build_index, nearest_embeddings, search
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -25,7 +25,7 @@ def recall(rows, vectors: np.ndarray, every: int) -> float:
 
 def test_sample_queries_find_their_true_neighbours(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/embeddings.parquet").sort_by("vec_id")
-    rows = queries.nearest_embeddings(spark, sample_dir).collect()
+    rows = nearest_embeddings(spark, sample_dir).collect()
     assert recall(rows, np.array(table["embedding"].to_pylist()), 100) >= 0.98
 
 
@@ -34,7 +34,7 @@ def test_recall_on_unclustered_vectors_in_full_shards(spark, copies):
     vectors = np.random.default_rng(0).normal(size=(8000, 64))
     vectors[copies] = vectors[0]
     rows = spark.createDataFrame(pa.table({"vec_id": range(8000), "embedding": list(vectors)}))
-    found = search(build_index(rows), rows.where("vec_id % 20 = 0")).collect()
+    found = search(build_index(rows), rows.where(F.col("vec_id") % 20 == 0)).collect()
     assert recall(found, vectors, 20) >= 0.97
 
 
@@ -64,9 +64,9 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable += [(4, [1.0, 1.0]), (5, [1e100, 1.0]), (6, [1.0, 1.0, 1.0]), (0, [1.0, 1.0])]
     odd = [None, [], [0.0, 0.0], [nan, 1.0], [-inf, 1.0], [None, 1.0]]
     rows = spark.createDataFrame([*usable, *enumerate(odd, 10), (None, [1.0, 1.0])], VECTORS)
-    rows = rows.selectExpr("*", "'x' AS shard", "'x' AS dimension", "'x' AS score")
+    rows = rows.withColumns({name: F.lit("x") for name in ("shard", "dimension", "score")})
     index = build_index(rows, GraphSettings(shard_rows=3))
-    found = search(index, rows.where("vec_id = 0 OR vec_id >= 6")).collect()
+    found = search(index, rows.where((F.col("vec_id") == 0) | (F.col("vec_id") >= 6))).collect()
     assert sorted(found) == [(0, 1, 4, 0.0), (0, 2, 2, 1.0), (0, 3, 3, 1.0), (0, 4, 5, 1e100)]
     assert search(index, rows.limit(0)).collect() == []
     assert search(build_index(rows.limit(0)), rows).collect() == []

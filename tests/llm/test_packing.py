@@ -5,10 +5,10 @@ from math import ceil
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from newstone.llm import queries
-from newstone.llm.packing import OpenBins, cut_pieces, pack, sequences
+from newstone.llm.packing import OpenBins, cut_pieces, pack, packed_pieces, sequences
 from newstone.llm.tokens import tokenizer_file
 from tests.llm.support import ODD_ROWS, frame, sample_texts
 
@@ -44,15 +44,19 @@ def test_sample_is_cut_right_and_packed_tightly(spark, sample_dir):
         cuts = [0, *range(len(ids), 0, -2048)[::-1]]
         for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
             expected.append((doc_id, piece, a, b - a, zlib.crc32(ids[a:b])))
-    rows = sorted(queries.packed_pieces(spark, sample_dir).collect())
+    rows = sorted(packed_pieces(spark, sample_dir).collect())
     assert [row[:5] for row in rows] == expected
     levels = fill_levels(rows, 2048)
     assert len(levels) <= ceil(levels.total() / 2048) + 2
 
 
 def test_groups_waste_little_and_ignore_partitioning(spark):
-    columns = "id AS group", "id AS row", "'x' AS offset", "pmod(hash(id), 40) + 1 AS length"
-    pieces = spark.range(4000).selectExpr(*columns)
+    pieces = spark.range(4000).select(
+        F.col("id").alias("group"),
+        F.col("id").alias("row"),
+        F.lit("x").alias("offset"),
+        (F.pmod(F.hash("id"), 40) + 1).alias("length"),
+    )
     rows = sorted(pack(pieces, 100, pieces_per_group=1000).collect())
     assert rows == sorted(pack(pieces.repartition(5), 100, pieces_per_group=1000).collect())
     levels = fill_levels(rows, 100)

@@ -1,8 +1,7 @@
 import random
 from hashlib import sha256
 
-from newstone.llm import queries
-from newstone.llm.personal_data import KINDS, find_personal_data, redact
+from newstone.llm.personal_data import KINDS, find_personal_data, personal_data_spans, redact
 from tests.llm.support import CLASHING, ODD_ROWS, frame, sample_texts, seed_spans, uses_python
 
 # All addresses and numbers in this file are made up for the tests.
@@ -15,7 +14,7 @@ def spans_of(spark, texts: list[str]) -> list[list]:
 
 def test_sample_seeds_equal_plain_matching(spark, sample_dir):
     texts = sample_texts(sample_dir)
-    rows = sorted(queries.personal_data_spans(spark, sample_dir).collect())
+    rows = sorted(personal_data_spans(spark, sample_dir).collect())
     assert [row.doc_id for row in rows] == list(texts)
     for row in rows:
         seeds = seed_spans(texts[row.doc_id])

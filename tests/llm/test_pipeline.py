@@ -2,20 +2,12 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from newstone.llm.queries import read_table
 from newstone.llm.workspace import store
-from tests.llm.support import (
-    ODD_ROWS,
-    frame,
-    near_groups,
-    repeated_spans,
-    sample_texts,
-    seed_spans,
-)
+from tests.llm.support import ODD_ROWS, frame, near_groups, repeated_spans, sample_texts, seed_spans
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
-    docs = read_table(spark, sample_dir, "documents")
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     types, states = docs.dtypes, [sample_texts(sample_dir)]
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = store(stage(spark, docs, sample_dir))
@@ -24,7 +16,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
         states.append({row.doc_id: row.text for row in rows})
     raw, civil, unique, cut, redacted = states
 
-    labels = read_table(spark, sample_dir, "labels").collect()
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet").collect()
     assert civil.items() < raw.items()
     dropped = [row.toxic for row in labels if row.doc_id not in civil]
     assert sum(dropped) > max(0.9 * len(dropped), 0.7 * sum(row.toxic for row in labels))
@@ -46,6 +38,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
 def test_odd_rows_and_no_rows_pass_through(spark, output_dir, rows):
     documents = frame(spark, rows, clashing=True).withColumn("n_chars", F.lit(None).cast("long"))
     documents.write.parquet(f"{output_dir}/documents.parquet")
-    documents.selectExpr("doc_id", "0 AS toxic").write.parquet(f"{output_dir}/labels.parquet")
+    labels = documents.select("doc_id", F.lit(0).alias("toxic"))
+    labels.write.parquet(f"{output_dir}/labels.parquet")
     packed = {row.doc_id for row in corpus_pipeline.run(spark, output_dir).collect()}
     assert packed == {doc_id for doc_id, _ in rows} - {2**62 + 1}

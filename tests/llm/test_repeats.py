@@ -5,9 +5,14 @@ from os.path import commonprefix
 import pyarrow as pa
 import pytest
 
-from newstone.llm import queries
 from newstone.llm.arrays import flat_bytes
-from newstone.llm.repeats import RunLengthIndex, anchor_runs, find_repeats, remove_repeats
+from newstone.llm.repeats import (
+    RunLengthIndex,
+    anchor_runs,
+    find_repeats,
+    remove_repeats,
+    repeated_passages,
+)
 from tests.llm.support import CLASHING, ODD_ROWS, frame, prose, repeated_spans, sample_texts
 
 
@@ -59,7 +64,7 @@ def test_sample_equals_brute_force(spark, sample_dir):
         kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
         digest = sha256(kept).hexdigest()
         expected.append((doc_id, len(data), len(data) - len(kept), len(spans), digest))
-    assert sorted(queries.repeated_passages(spark, sample_dir).collect()) == expected
+    assert sorted(repeated_passages(spark, sample_dir).collect()) == expected
 
 
 def test_edges_of_the_rule(spark):

@@ -8,7 +8,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from newstone.llm import queries
 from newstone.llm.sentence_pieces import (
     SPACE_MARK,
     MergeTable,
@@ -16,6 +15,7 @@ from newstone.llm.sentence_pieces import (
     decode,
     encode,
     round_trip,
+    sentence_piece_round_trip,
 )
 from newstone.llm.tokens import tokenizer_file
 from tests.llm.support import ODD_ROWS, frame, sample_texts
@@ -64,7 +64,7 @@ def test_sample_equals_the_library(spark, sample_dir):
         ids = LIBRARY.encode(text)
         written = ",".join(map(str, ids)), LIBRARY.decode(ids)
         expected.append((doc_id, len(ids), *(sha256(w.encode()).hexdigest() for w in written)))
-    assert sorted(queries.sentence_piece_round_trip(spark, sample_dir).collect()) == expected
+    assert sorted(sentence_piece_round_trip(spark, sample_dir).collect()) == expected
 
 
 def test_odd_rows(spark):

@@ -6,9 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from newstone.llm import queries
 from newstone.llm.ordering import IdRanges, numbered
-from newstone.llm.sharding import Permutation, assign_shards, row_number_at, write_shards
+from newstone.llm.sharding import (
+    Permutation,
+    assign_shards,
+    row_number_at,
+    shuffled_shards,
+    write_shards,
+)
 from tests.llm.support import CLASHING, ODD_ROWS, frame, sample_texts, uses_python
 
 
@@ -21,7 +26,7 @@ def test_the_permutation_is_a_bijection_with_an_inverse(spark, size):
 
 
 def test_sample_is_dealt_evenly_and_shuffled(spark, sample_dir):
-    result = queries.shuffled_shards(spark, sample_dir)
+    result = shuffled_shards(spark, sample_dir)
     assert not uses_python(result)
     rows, texts = sorted(result.collect()), sample_texts(sample_dir)
     data = {doc_id: text.encode() for doc_id, text in texts.items()}
@@ -32,14 +37,16 @@ def test_sample_is_dealt_evenly_and_shuffled(spark, sample_dir):
 
 
 def test_places_follow_from_row_number_and_seed_alone(spark):
-    rows = spark.range(3000).selectExpr("id", "id * id * id - 999 AS doc_id").repartition(7)
+    n = F.col("id")
+    rows = spark.range(3000).withColumn("doc_id", n * n * n - 999).repartition(7)
     number = row_number_at(F.col("shard"), F.col("slot"), n_shards=9, n_rows=3000, seed=5)
     n_right = [assign_shards(rows, 9, seed).where(number == F.col("id")).count() for seed in (5, 6)]
     assert n_right[0] == 3000 and n_right[1] < 10
 
 
 def test_an_id_that_a_third_of_the_rows_share_is_spread_over_ranges(spark):
-    rows = spark.range(9000).selectExpr("if(id % 3 = 0, 4000, id) AS key", "xxhash64(id) AS tie")
+    often_shared = F.when(F.col("id") % 3 == 0, 4000).otherwise(F.col("id"))
+    rows = spark.range(9000).select(often_shared.alias("key"), F.xxhash64("id").alias("tie"))
     key, tie = F.col("key"), F.col("tie")
     sizes = rows.groupBy(IdRanges.of(rows, key).spread_index(key, tie)).count().collect()
     assert max(size for _, size in sizes) < 1000
@@ -54,7 +61,8 @@ def test_shard_files_hold_their_slots_in_order(spark, output_dir):
 
 
 def test_odd_rows_each_get_a_place(spark):
-    documents = frame(spark, ODD_ROWS, clashing=True).withColumn("tags", F.expr("map(1, text)"))
+    tags = F.create_map(F.lit(1), "text")
+    documents = frame(spark, ODD_ROWS, clashing=True).withColumn("tags", tags)
     result = assign_shards(documents, 40)
     assert result.columns == ["doc_id", "text", *CLASHING, "tags"]
     rows = result.orderBy("shard").collect()

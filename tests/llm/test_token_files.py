@@ -9,9 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
-from newstone.llm import queries
 from newstone.llm.token_files import (
     CorruptBlock,
+    compressed_token_stream,
     decode_block,
     encode_block,
     read_token_files,
@@ -92,7 +92,7 @@ def test_the_stream_holds_every_document_in_order(spark, sample_dir, output_dir)
     texts = sample_texts(sample_dir)
     ids = [np.array([*each, 2], "<u4") for each in library_ids(WORD_BPE, list(texts.values()))]
     starts = accumulate(map(len, ids), initial=0)
-    result = queries.compressed_token_stream(spark, sample_dir, output_dir).collect()
+    result = compressed_token_stream(spark, sample_dir, output_dir).collect()
     assert sorted(result) == list(zip(texts, starts, map(len, ids), map(zlib.crc32, ids)))
     n_bytes = sum(file.stat().st_size for file in Path(output_dir).rglob("*.parquet"))
     assert n_bytes < 1.1 * sum(map(len, ids))

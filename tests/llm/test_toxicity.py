@@ -5,8 +5,7 @@ from math import prod
 import pyarrow.parquet as pq
 import pytest
 
-from newstone.llm import queries
-from newstone.llm.toxicity import Training, train
+from newstone.llm.toxicity import Training, toxicity_scores, train
 from tests.llm.support import CLASHING, ODD_ROWS, frame, prose
 
 LABELS = "doc_id long, toxic int"
@@ -30,7 +29,7 @@ def test_held_out_accuracy_on_the_large_sample(spark, sample_dir):
     folder = sample_dir.replace("sf0.01", "sf0.1")
     labels = pq.read_table(f"{folder}/labels.parquet").to_pydict()
     truth = dict(zip(labels["doc_id"], labels["toxic"]))
-    rows = queries.toxicity_scores(spark, folder).collect()
+    rows = toxicity_scores(spark, folder).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     tested = [(r.predicted, truth[r.doc_id]) for r in rows if r.held_out and r.doc_id in truth]
