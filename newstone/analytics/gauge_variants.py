@@ -91,7 +91,8 @@ def gauge_parameter_sweep(
     by = [*GAUGE_KEY, "window_hours", "tone_limit", "min_articles"]
     tones = (
         every_setting(pools.agg(*tone_sums()))
-        .where("shortest <= window_hours AND tightest <= tone_limit")
+        .where(F.col("shortest") <= F.col("window_hours"))
+        .where(F.col("tightest") <= F.col("tone_limit"))
         .groupBy(*by, "label")
         .agg(*pooled_sums())
     )

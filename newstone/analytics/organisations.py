@@ -1,17 +1,26 @@
-"""The network of organisations that financial articles mention together."""
+"""The network of organisations that financial articles mention together.
 
-from pyspark.sql import DataFrame, SparkSession
+Its algorithms are joins and aggregations, checkpointed between steps.
+"""
+
+import math
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newstone.corpus import Corpus
 from newstone.functions.numbers import mean_tone, pooled_sums, tone_sums
 from newstone.functions.text import list_names
 from newstone.operators.articles import keep_financial, tone_within
-from newstone.operators.graphs import MODULARITY_TOLERANCE, CoMentions
-from newstone.operators.groups import salted_join
+from newstone.operators.groups import MAX_SALTS, salted_join
 from newstone.session import materialize
 from newstone.sources.inputs import DataDir
 
+STEPS_PER_CHECKPOINT = 4
+WORD_BITS = 64
+MODULARITY_TOLERANCE = 0.0005
+
 
 def organisation_centrality(
     spark: SparkSession, data_dir: DataDir, *, tolerance: float = 0.01
@@ -71,3 +80,176 @@ def organisation_communities(
         "community_mentions",
         "community_tone",
     )
+
+
+class CoMentions:
+    """The network in which two names are linked by every row that lists both.
+
+    Links are never spelled out, because a list of k names holds k² of them. The network is kept
+    as memberships of names in distinct lists, and values flow from names to lists and back. The
+    memberships of a name are salted, so one that is in a third of all lists still joins evenly.
+
+    Used as a context manager, it caches the memberships by name, so that the steps of an
+    algorithm do not shuffle them for the join again.
+    """
+
+    def __init__(self, rows: DataFrame, names: Column):
+        lists = (
+            rows.groupBy(F.array_sort(names).alias("names"))
+            .agg(F.count("*").alias("weight"))
+            .where(F.size("names") > 1)
+        )
+        memberships = materialize(
+            lists.withColumn("list_id", F.monotonically_increasing_id())
+            .withColumn("salt", F.spark_partition_id() % MAX_SALTS)
+            .withColumn("size", F.size("names"))
+            .select("list_id", "salt", "size", "weight", F.explode("names").alias("node"))
+        )
+        # Names that share their longest list get neighbouring numbers, which keeps bitmaps dense.
+        self.nodes = materialize(
+            memberships.groupBy("node")
+            .agg(
+                F.collect_set("salt").alias("salts"),
+                F.sum(F.col("weight") * (F.col("size") - 1)).alias("strength"),
+                F.max(F.struct("size", "list_id")).alias("longest"),
+            )
+            .repartition("longest")
+            .sortWithinPartitions("longest")
+            .withColumn("number", F.monotonically_increasing_id())
+        )
+        self.memberships = memberships.repartition("node", "salt")
+
+    def __enter__(self) -> "CoMentions":
+        self.memberships.persist()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.memberships.unpersist()
+
+    def neighbour_counts(self) -> DataFrame:
+        """The exact ``n_links`` of each node: its longest list, and the rest of its other lists.
+
+        That rest is a union of bitmaps. So a long list is copied only to members that have a longer
+        one, and those are salted, which spreads the copying over tasks.
+        """
+        word = F.call_function("div", "number", F.lit(WORD_BITS))
+        place = (F.col("number") % WORD_BITS).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+        members = materialize(self._on_memberships(self.nodes))
+        bitmaps = members.groupBy("list_id", word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+        in_shorter = members.where(F.col("list_id") != F.col("longest.list_id"))
+        reached = (
+            salted_join(in_shorter, bitmaps, ["list_id"], spread_by="node")
+            .groupBy("node", F.col("longest.list_id").alias("list_id"), "word")
+            .agg(F.bit_or("bits").alias("reached"))
+        )
+        beyond = F.col("reached").bitwiseAND(F.bitwise_not(F.zeroifnull("bits")))
+        return (
+            reached.join(bitmaps, ["list_id", "word"], "left")
+            .select("node", F.bit_count(beyond).alias("n_links"))
+            .union(self.nodes.select("node", F.col("longest.size") - 1))
+            .groupBy("node")
+            .agg(F.sum("n_links").alias("n_links"))
+        )
+
+    def page_rank(self, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
+        """The ``strength`` and weighted PageRank ``score`` of each node; scores average 1.
+
+        Chebyshev acceleration, which an undirected network allows, needs a third of the steps of
+        plain iteration. It stops when no node's equation is off by more than ``tolerance`` times
+        ``1 - damping``, which proves that every score is within ``tolerance``, relatively.
+        """
+        base = 1 - damping
+        score, previous, implied = F.col("score"), F.col("previous"), F.col("implied")
+        (mean_strength,) = self.nodes.agg(F.avg("strength")).first()
+        start = base + damping * F.col("strength") / (mean_strength or 1)
+        state = self.nodes.withColumns({"score": start, "previous": start})
+
+        share = score / F.col("strength")
+        from_others = F.sum(share).over(Window.partitionBy("list_id")) - share
+        momentum = 1.0
+        for step in count(1):
+            state = (
+                self._on_memberships(state)
+                .withColumn("inflow", F.col("weight") * from_others)
+                .groupBy("node", "strength", score, previous)
+                .agg(
+                    F.collect_set("salt").alias("salts"),
+                    (base + damping * F.sum("inflow")).alias("implied"),
+                )
+                .withColumns(
+                    {"score": previous + momentum * (implied - previous), "previous": score}
+                )
+            )
+            momentum = 1 / (1 - damping**2 * (2 if step == 1 else momentum) / 4)
+            if step % STEPS_PER_CHECKPOINT == 0:
+                state = materialize(state)
+                if state.where(F.abs(implied - previous) > tolerance * base).isEmpty():
+                    return state.select("node", "strength", implied.alias("score"))
+
+    def communities(self, tolerance: float = MODULARITY_TOLERANCE, seed: int = 0) -> DataFrame:
+        """The ``strength`` and ``community`` of each node, by label propagation over the lists.
+
+        Each list offers a member two communities: its own, and the largest other one in the list.
+        A node takes the offer with the most link weight beyond what chance would give, which
+        raises modularity and keeps names that appear everywhere from swallowing the network.
+        Neighbours that moved together would merely swap, so moves towards a community with a
+        weaker founder are open to only half of the nodes in a sweep. Sweeps go on until two in a
+        row raise modularity by less than ``tolerance``, and the best division is returned.
+        """
+        (total_strength,) = self.nodes.agg(F.sum("strength")).first()
+        strength, own, offer = F.col("strength"), F.col("own"), F.col("offer")
+        in_list = Window.partitionBy("list_id")
+        tally = F.struct(
+            F.count("*").over(Window.partitionBy("list_id", own)).alias("n"), own.alias("offer")
+        )
+        leads = F.col("tally") == F.col("leader")
+        runner_up = F.max(F.when(~leads, F.col("tally"))).over(in_list)
+        offers = F.array(
+            F.col("tally").withField("n", F.col("tally.n") - 1),
+            F.when(leads, runner_up).otherwise(F.col("leader")),
+        )
+        others_volume = offer["volume"] - F.when(offer == own, strength).otherwise(0)
+        gain = F.col("links") - strength / (total_strength or 1) * others_volume
+
+        state = self.nodes.withColumn("founder", F.struct(strength, "node"))
+        fit = F.sum(F.when(offer == own, gain - strength * strength / (total_strength or 1)))
+        highest, best_state = [-math.inf] * 2, state
+        for sweep in count():
+            volumes = state.groupBy("founder").agg(F.sum(strength).alias("volume"))
+            best = F.max(F.struct(gain, offer))["offer"]["founder"]
+            has_turn = F.pmod(F.hash(F.lit(seed + sweep // 2), "node"), 2) == sweep % 2
+            may_move = (best > own["founder"]) | (has_turn & F.lit(sweep > 0))
+            state = materialize(
+                self._on_memberships(salted_join(state, volumes, ["founder"], spread_by="node"))
+                .withColumn("own", F.struct("founder", "volume"))
+                .withColumn("tally", tally)
+                .withColumn("leader", F.max("tally").over(in_list))
+                .withColumn("offers", F.array_compact(offers))
+                .select("node", "salt", strength, own, "weight", F.inline("offers"))
+                .groupBy("node", strength, own, offer)
+                .agg(
+                    F.sum(F.col("weight") * F.col("n")).alias("links"),
+                    F.collect_set("salt").alias("salts"),
+                )
+                .groupBy("node", strength, own)
+                .agg(
+                    F.max(F.when(offer == own, F.col("salts"))).alias("salts"),
+                    F.when(may_move, best).otherwise(own["founder"]).alias("founder"),
+                    own["founder"]["node"].alias("community"),
+                    fit.alias("fit"),
+                )
+                .drop("own")
+            )
+            # A sweep measures the communities that it started from.
+            modularity = (state.agg(F.sum("fit")).first()[0] or 0) / (total_strength or 1)
+            if modularity > highest[-1]:
+                best_state = state
+            highest.append(max(highest[-1], modularity))
+            if highest[-1] - highest[-3] <= tolerance:
+                return best_state.select("node", strength, "community")
+
+    def _on_memberships(self, values: DataFrame) -> DataFrame:
+        """Per-node values on each of the node's memberships, with every list in one partition."""
+        salted = values.withColumn("salt", F.explode("salts")).drop("salts")
+        return self.memberships.join(salted, ["node", "salt"]).repartition("list_id")

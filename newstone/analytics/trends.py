@@ -1,4 +1,7 @@
-"""Company tone over time. Hits are pooled per day or hour first, so windows see short series."""
+"""Company tone over time, at every level of detail, and beside that of similar companies.
+
+Hits are pooled per day or hour first, so windows see short series.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,7 +9,8 @@ from pyspark.sql import functions as F
 from newstone.corpus import Corpus
 from newstone.functions.numbers import exact, mean_tone, pooled_sums, tone_sums, varies
 from newstone.functions.records import record_day, record_hour
-from newstone.operators.groups import stretch_id, with_groups
+from newstone.functions.text import list_names
+from newstone.operators.groups import first_per_group, middle_values, stretch_id, with_groups
 from newstone.operators.ranking import company_stats, company_tones, domain_tones, qualifies
 from newstone.operators.runs import HOUR, hours_after
 from newstone.session import materialize
@@ -17,6 +21,14 @@ WEEK_DAYS = 7
 MIN_BASELINE_DAYS = 3
 DAILY_DECAY = 0.5
 
+# Stands in the cube for a dimension that is left out.
+ALL = "ALL"
+# What each dimension adds to ``grain`` when it is left out.
+GRAIN_BITS = {"record_day": 4, "scope": 2, "label": 1}
+CELL = ["grain", *GRAIN_BITS]
+
+SIMILARITY_DECIMALS = 9
+
 
 def whole_market_tone(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give every listed company, in the index or not, its daily tone and source breadth."""
@@ -167,3 +179,117 @@ def home_abroad_gap(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         gap.alias("gap"),
         t_value.alias("t_value"),
     ).dropna(subset="gap")
+
+
+def tone_cube(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Summarise company hits for every combination of day, scope and company.
+
+    Distinct counts and medians are exact. None of them gathers a cell's values in one place, not
+    even for the cell that holds every hit.
+    """
+    corpus = Corpus(spark, data_dir)
+    day = F.date_format("record_time", "yyyy-MM-dd").alias("record_day")
+    hits = materialize(
+        corpus.with_domain(corpus.company_hits()).select(
+            day, "scope", "label", "gkgrecordid", "domain", "tone"
+        )
+    )
+    sums = [*pooled_sums(), F.sum("n_negative").alias("n_negative")]
+    per_domain = hits.groupBy(*GRAIN_BITS, "domain").agg(
+        *tone_sums(), F.count_if(F.col("tone") < 0).alias("n_negative")
+    )
+    tones = hits.groupBy(*GRAIN_BITS, "tone").count().toDF(*GRAIN_BITS, "value", "weight")
+    # The three kinds of measure meet in one aggregation, so nothing is joined.
+    return (
+        _in_every_cell(per_domain)
+        .groupBy(*CELL, "domain")
+        .agg(*sums)
+        .unionByName(_record_cells(hits), allowMissingColumns=True)
+        .unionByName(middle_values(_in_every_cell(tones), CELL), allowMissingColumns=True)
+        .groupBy(*CELL)
+        .agg(
+            F.sum("n_articles").alias("n_articles"),
+            F.sum("n_negative").alias("n_negative"),
+            F.count("gkgrecordid").alias("n_records"),
+            F.count("domain").alias("n_domains"),
+            (F.sum("tone_sum") / F.sum("n_articles")).alias("avg_tone"),
+            F.max((F.col("lower_middle") + F.col("upper_middle")) / 2).alias("median_tone"),
+        )
+    )
+
+
+def _record_cells(hits: DataFrame) -> DataFrame:
+    """Each record in each of its cells, shuffling an id once rather than once for each cell."""
+    places = F.collect_set(F.struct(*GRAIN_BITS))
+    cells = F.array_distinct(F.flatten(F.transform(places, _cells_of)))
+    records = hits.groupBy("gkgrecordid").agg(cells.alias("cells"))
+    return records.select("gkgrecordid", F.inline("cells"))
+
+
+def _in_every_cell(rows: DataFrame) -> DataFrame:
+    measures = [name for name in rows.columns if name not in GRAIN_BITS]
+    return rows.select(*measures, F.inline(_cells_of(F.struct(*GRAIN_BITS))))
+
+
+def _cells_of(place: Column) -> Column:
+    def cell(grain: int) -> Column:
+        dimensions = [
+            (F.lit(ALL) if grain & bit else place[name]).alias(name)
+            for name, bit in GRAIN_BITS.items()
+        ]
+        return F.struct(F.lit(grain).alias("grain"), *dimensions)
+
+    return F.array(*[cell(grain) for grain in range(2 ** len(GRAIN_BITS))])
+
+
+def company_peer_tone(spark: SparkSession, data_dir: DataDir, *, n_peers: int = 5) -> DataFrame:
+    """Set each company's daily tone beside that of its peers, to tell company from sector news.
+
+    Peers are the companies whose counts of themes have the highest cosine similarity with its own.
+    ``peer_tone`` is the plain mean of the mean tones of those that have news on the day.
+    """
+    corpus = Corpus(spark, data_dir)
+    hits = corpus.matcher(corpus.companies).hits(corpus.usable_articles)
+    # A null theme stands for the hit itself, so one pass gives both profiles and daily tones.
+    themes = F.array_append(F.coalesce(list_names("v2themes"), F.array()), None)
+    is_hit = F.col("theme").isNull()
+    sums = materialize(
+        hits.select("label", record_day(), "tone", F.explode(themes).alias("theme"))
+        .groupBy("label", "theme", F.when(is_hit, F.col("record_day")).alias("record_day"))
+        .agg(*tone_sums())
+    )
+    daily = sums.where(is_hit).withColumn("tone", mean_tone()).drop("theme", "tone_sum")
+    peers = _most_similar(sums.where(~is_hit).select("theme", "label", "n_articles"), n_peers)
+    of_peers = daily.drop("n_articles").toDF("peer", "record_day", "peer_tone")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "peer")))
+    return (
+        daily.join(peers, "label", "left")
+        .join(of_peers, ["peer", "record_day"], "left")
+        .groupBy("label", "record_day")
+        .agg(
+            F.array_compact(in_order["peer"]).alias("peers"),
+            F.max("n_articles").alias("n_articles"),
+            F.max("tone").alias("avg_tone"),
+            F.count("peer_tone").alias("n_peers"),
+            F.avg("peer_tone").alias("peer_tone"),
+        )
+    )
+
+
+def _most_similar(profiles: DataFrame, count: int) -> DataFrame:
+    """Each label's nearest ``peer`` rows by ``rank``. The dictionary bounds a theme's pairs."""
+    products = materialize(
+        profiles.join(profiles.toDF("theme", "peer", "n_peer"), "theme")
+        .groupBy("label", "peer")
+        .agg(F.sum(F.col("n_articles").cast("double") * F.col("n_peer")).alias("product"))
+    )
+    is_own = F.col("label") == F.col("peer")
+    squares = products.where(is_own).select("label", "product")
+    cosine = F.col("product") / F.sqrt(F.col("square") * F.col("peer_square"))
+    pairs = (
+        products.where(~is_own)
+        .join(squares.toDF("label", "square"), "label")
+        .join(squares.toDF("peer", "peer_square"), "peer")
+    )
+    order = [F.round(cosine, SIMILARITY_DECIMALS).desc(), "peer"]
+    return first_per_group(pairs, ["label"], order, count).select("label", "peer", "rank")

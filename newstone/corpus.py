@@ -144,7 +144,7 @@ class Corpus:
         articles = self._stored_or_computed(
             ARTICLES, lambda: self.articles.withColumn("usable", self.is_usable())
         )
-        return self.matcher(dictionary).hits(articles.where("usable").drop("usable"))
+        return self.matcher(dictionary).hits(articles.where(F.col("usable")).drop("usable"))
 
     def with_domain(self, rows: DataFrame) -> DataFrame:
         """Rows with ``host`` and ``domain``. Apply it to hits, which are fewer than articles."""

@@ -1,16 +1,31 @@
-"""Explain tone as a sum of effects, so that one cause can be seen apart from the others."""
+"""Explain tone as a sum of effects, so that one cause can be seen apart from the others.
 
-from pyspark.sql import DataFrame, SparkSession
+The model is ridge regression on present-or-absent features, without intercept or rescaling.
+
+The normal equations are solved by conjugate gradients, one pass over the rows per step, so the
+pairs of a row's features are never formed. No eigenvalue of the system is below the penalty, and
+the residual divided by the penalty therefore bounds the error of every effect. A stopping rule
+that watches the loss could not promise that for a feature on five rows among billions.
+"""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newstone.corpus import Corpus
 from newstone.functions.records import record_day
 from newstone.functions.text import list_names
-from newstone.operators.groups import value_of
-from newstone.operators.ridge import ridge_effects
+from newstone.operators.groups import MAX_SALTS, value_of
 from newstone.session import materialize
 from newstone.sources.inputs import DataDir
 
+MAX_DENSE_FEATURES = 500_000
+MAX_STEPS = 2_000
+
 
 def outlet_adjusted_tone(
     spark: SparkSession, data_dir: DataDir, *, penalty: float = 5
@@ -70,3 +85,125 @@ def tone_effects(observations: DataFrame, penalty: float, min_rows: int = 1) ->
         .where(F.col("n_rows") >= min_rows)
     )
     return ridge_effects(rows, features, penalty).drop("target_sum")
+
+
+def ridge_effects(
+    rows: DataFrame,
+    features: DataFrame,
+    penalty: float,
+    tolerance: float = 0.001,
+    max_dense: int = MAX_DENSE_FEATURES,
+) -> DataFrame:
+    """``features`` with the ``effect`` that minimises squared errors plus penalised squares.
+
+    A row lists its distinct ``features`` and stands for ``weight`` equal observations. The second
+    table has each ``feature`` that is to be fitted, with the number ``n_rows`` and the summed
+    targets ``target_sum`` of its observations. Both are read repeatedly and should be materialized.
+
+    Up to ``max_dense`` features, a vector of effects is sent to the tasks. Beyond that it stays a
+    table and is joined.
+    """
+    listed = features.select("feature", "n_rows", "target_sum").limit(max_dense + 1).toArrow()
+    if listed.num_rows <= max_dense:
+        effects = _solve_with_vectors(rows, listed.sort_by("feature"), penalty, tolerance)
+    else:
+        effects = _solve_with_joins(rows, features, penalty, tolerance)
+    return features.join(effects, "feature")
+
+
+def _solve_with_vectors(
+    rows: DataFrame, features: pa.Table, penalty: float, tolerance: float
+) -> DataFrame:
+    names = features["feature"].combine_chunks()
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pack each batch of rows into one sparse block of the design matrix."""
+        for batch in batches:
+            columns = pc.index_in(batch["features"].flatten(), names)
+            owners = pc.list_parent_indices(batch["features"]).filter(columns.is_valid())
+            block = {"owners": owners, "columns": columns.drop_null(), "weights": batch["weight"]}
+            yield pa.record_batch({
+                name: [part.to_numpy().astype(np.int64).tobytes()] for name, part in block.items()
+            })
+
+    def respond(direction: np.ndarray) -> np.ndarray:
+        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(len(direction))
+            for block in (block for batch in batches for block in batch.to_pylist()):
+                owners, columns, weights = (np.frombuffer(raw, np.int64) for raw in block.values())
+                fitted = weights * np.bincount(owners, direction[columns], len(weights))
+                sums += np.bincount(columns, fitted[owners], len(sums))
+            yield pa.record_batch({"column": np.flatnonzero(sums), "sum": sums[sums != 0]})
+
+        parts = blocks.mapInArrow(multiply, "column bigint, sum double")
+        totals = parts.groupBy("column").agg(F.sum("sum").alias("sum")).toArrow()
+        response = penalty * direction
+        response[totals["column"].to_numpy()] += totals["sum"].to_numpy()
+        return response
+
+    blocks = rows.select("features", "weight").mapInArrow(
+        encode, "owners binary, columns binary, weights binary"
+    )
+    diagonal = features["n_rows"].to_numpy() + penalty
+    blocks.persist()
+    try:
+        effects = _conjugate_gradients(
+            respond, features["target_sum"].to_numpy(), diagonal, tolerance * penalty
+        )
+    finally:
+        blocks.unpersist()
+    return rows.sparkSession.createDataFrame(pa.table({"feature": names, "effect": effects}))
+
+
+def _conjugate_gradients(
+    respond: Callable[[np.ndarray], np.ndarray],
+    residual: np.ndarray,
+    diagonal: np.ndarray,
+    max_residual: float,
+) -> np.ndarray:
+    solution = direction = np.zeros(len(residual))
+    previous_size = np.inf
+    for _ in range(MAX_STEPS):
+        if np.linalg.norm(residual) <= max_residual:
+            return solution
+        size = residual @ (residual / diagonal)
+        direction = residual / diagonal + size / previous_size * direction
+        response = respond(direction)
+        step, previous_size = size / (direction @ response), size
+        solution, residual = solution + step * direction, residual - step * response
+    raise RuntimeError(f"Ridge regression did not converge in {MAX_STEPS} steps")
+
+
+def _solve_with_joins(
+    rows: DataFrame, features: DataFrame, penalty: float, tolerance: float
+) -> DataFrame:
+    entries = materialize(
+        rows.withColumn("row_id", F.monotonically_increasing_id())
+        .withColumn("salt", F.spark_partition_id() % MAX_SALTS)
+        .select("row_id", "salt", "weight", F.explode("features").alias("feature"))
+    )
+    salts = entries.groupBy("feature").agg(F.collect_set("salt").alias("salts"))
+    state = materialize(features.join(salts, "feature")).withColumns(
+        {"residual": F.col("target_sum"), "effect": F.lit(0.0), "direction": F.lit(0.0)}
+    )
+    residual, direction = F.col("residual"), F.col("direction")
+    scaled = residual / (F.col("n_rows") + penalty)
+    response = F.col("pushed") + penalty * direction
+    previous_size = float("inf")
+    for _ in range(MAX_STEPS):
+        norm, size = state.agg(F.sqrt(F.sum(residual * residual)), F.sum(residual * scaled)).first()
+        if norm <= tolerance * penalty:
+            return state.select("feature", "effect")
+        state = state.withColumn("direction", scaled + size / previous_size * direction)
+        pushed = (
+            entries.join(state.withColumn("salt", F.explode("salts")), ["feature", "salt"])
+            .withColumn("fitted", F.sum(direction).over(Window.partitionBy("row_id")))
+            .groupBy("feature")
+            .agg(F.sum(F.col("weight") * F.col("fitted")).alias("pushed"))
+        )
+        state = materialize(state.drop("pushed").join(pushed, "feature"))
+        step, previous_size = size / state.agg(F.sum(direction * response)).first()[0], size
+        state = state.withColumns(
+            {"effect": F.col("effect") + step * direction, "residual": residual - step * response}
+        )
+    raise RuntimeError(f"Ridge regression did not converge in {MAX_STEPS} steps")

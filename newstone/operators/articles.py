@@ -57,7 +57,7 @@ def is_usable(tone_limit: float = TONE_LIMIT) -> Column:
 
 def keep_financial(articles: DataFrame) -> DataFrame:
     """The articles that pass the theme filter."""
-    return articles.where("financial")
+    return articles.where(F.col("financial"))
 
 
 def keep_scopes(articles: DataFrame, scopes: Sequence[str] = SCOPES) -> DataFrame:

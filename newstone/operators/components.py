@@ -69,4 +69,4 @@ def _are_stars(links: DataFrame) -> bool:
     ends = links.select("child", F.lit(True)).union(links.select("parent", F.lit(False)))
     tangled = F.bool_or("is_child") & (F.count("*") > 1)
     nodes = ends.toDF("node", "is_child").groupBy("node").agg(tangled.alias("tangled"))
-    return nodes.where("tangled").count() == 0
+    return nodes.where(F.col("tangled")).count() == 0

@@ -69,7 +69,7 @@ class Matcher:
 
     def hits(self, rows: DataFrame, text: str = "search_text") -> DataFrame:
         """One row per confirmed mention."""
-        return self.mentions(rows, text).where("confirmed").drop("confirmed")
+        return self.mentions(rows, text).where(F.col("confirmed")).drop("confirmed")
 
     def rows_with_hits(self, rows: DataFrame, text: str = "search_text") -> DataFrame:
         """The rows with at least one hit, each once, with the array of their ``mentions``."""

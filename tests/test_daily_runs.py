@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from newstone.operators.dictionaries import DictionaryError
 from newstone.operators.posts import ranking_posts
@@ -142,10 +143,11 @@ def test_backfilling_a_day_again_replaces_only_its_runs(spark, inputs, output_di
     for job in (gauge_backfill, ranking_backfill):
         before = rows(job(spark, full, output_dir=output_dir), "as_of", "n_articles")
         emptied = job(spark, inputs(), days=SECOND_OF_JANUARY, output_dir=output_dir)
-        after = rows(emptied.where("n_articles > 0"), "as_of", "n_articles")
+        after = rows(emptied.where(F.col("n_articles") > 0), "as_of", "n_articles")
         assert {as_of.day for as_of, n_articles in before if n_articles} == {1, 2}
         assert after == [(as_of, n) for as_of, n in before if n and as_of.day == 1]
-    skips = RANKING_HISTORY.at(spark, output_dir).read().where("scope = 'TR' AND rank = 0")
+    is_domestic_skip = (F.col("scope") == "TR") & (F.col("rank") == 0)
+    skips = RANKING_HISTORY.at(spark, output_dir).read().where(is_domestic_skip)
     assert rows(skips, "as_of", "reason") == [
         (at("2024-01-02 10:00"), "Only 0 companies qualified")
     ]
@@ -175,7 +177,7 @@ def test_the_schedule_resumes_with_missing_runs_and_reruns_on_request(spark, inp
 
 def test_a_broken_keyword_is_reported_and_the_others_are_counted(spark, inputs, caplog):
     folder = inputs(news=[article("Lira")], market_terms=[("broken", "li(ra"), ("fine", "li(ra)")])
-    report = diagnostics.coverage_diagnostic(spark, folder).where("section = 'terms_tr'")
+    report = diagnostics.coverage_diagnostic(spark, folder).where(F.col("section") == "terms_tr")
     assert rows(report, "label", "with_filter") == [("fine", 1)]
     assert "Skipping keyword 'broken'" in caplog.text
 

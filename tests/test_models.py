@@ -8,15 +8,15 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from newstone.corpus import Corpus
 from newstone.models import articles, linear, topics
-from newstone.models.effects import outlet_adjusted_tone, theme_tone_effects
+from newstone.models.effects import outlet_adjusted_tone, ridge_effects, theme_tone_effects
 from newstone.models.forecast import company_tone_forecast
 from newstone.models.mentions import mention_disambiguation_model
 from newstone.models.outlets import domestic_outlet_model
 from newstone.models.topics import news_topics
-from newstone.operators.ridge import ridge_effects
 from tests.support import article, ask, assert_same_rows, rows
 
 
@@ -119,7 +119,7 @@ def test_relevance_model_finds_financial_articles_without_themes(spark, sample_d
     """)
     assert auc([row[1:] for row in scored]) > 0.75
 
-    later = Corpus(spark, sample_dir).articles.where("record_time >= '2024-01-03'")
+    later = Corpus(spark, sample_dir).articles.where(F.col("record_time") >= "2024-01-03")
     stored = linear.load_model(output_dir, articles.RELEVANCE_MODEL)
     rescored = articles.score_relevance(stored, later.drop("v2themes", "financial", "search_text"))
     assert rows(rescored, "gkgrecordid", "probability") == sorted(row[::2] for row in scored)
@@ -214,7 +214,8 @@ def test_topic_shares_cover_each_company(spark, sample_dir):
 
 
 def test_topics_learn_from_all_articles_and_all_common_terms(spark):
-    documents = spark.range(100_000).selectExpr("array('common', string(id)) AS terms")
+    common_and_own = F.array(F.lit("common"), F.col("id").cast("string"))
+    documents = spark.range(100_000).select(common_and_own.alias("terms"))
     with (
         mock.patch.object(topics, "LDA", side_effect=InterruptedError) as learner,
         mock.patch.object(topics, "CountVectorizer", wraps=topics.CountVectorizer) as encoder,
@@ -227,9 +228,12 @@ def test_topics_learn_from_all_articles_and_all_common_terms(spark):
 
 
 def test_a_fit_goes_on_until_it_meets_its_tolerance(spark):
-    examples = spark.range(400).selectExpr(
-        "array(string(id % 7), concat('b', id % 61), concat('c', id % 97)) AS tokens",
-        "hash(id) > 0 AS target",
+    tokens = [
+        F.concat(F.lit(prefix), (F.col("id") % period).cast("string"))
+        for prefix, period in [("", 7), ("b", 61), ("c", 97)]
+    ]
+    examples = spark.range(400).select(
+        F.array(*tokens).alias("tokens"), (F.hash("id") > 0).alias("target")
     )
     model = linear.train_classifier(examples, linear.Fit(0.01, hash_buckets=512, tolerance=1e-6))
     assert model.stages[-1].numFeatures == 512 and model.stages[-1].summary.totalIterations > 30

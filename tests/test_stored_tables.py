@@ -4,6 +4,7 @@ from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from newstone.operators.groups import split_by_keys
 from newstone.operators.runs import Days
@@ -227,7 +228,9 @@ def test_stored_hits_are_used_only_for_days_that_are_up_to_date(spark, inputs, o
 
 @pytest.mark.parametrize("max_bytes", [0, 1_000], ids=["shuffled", "broadcast"])
 def test_records_without_a_change_are_neither_sorted_nor_aggregated(spark, max_bytes):
-    records = spark.range(100).selectExpr("string(id) AS gkgrecordid", "'text' AS extras")
+    records = spark.range(100).select(
+        F.col("id").cast("string").alias("gkgrecordid"), F.lit("text").alias("extras")
+    )
     touched, untouched = split_by_keys(records, records.limit(3), "gkgrecordid", max_bytes)
     assert (touched.count(), untouched.count()) == (3, 97)
     plan = untouched._jdf.queryExecution().executedPlan().toString()

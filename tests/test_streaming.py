@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from newstone.corpus import Corpus
 from newstone.functions.numbers import mean_tone
@@ -120,7 +121,7 @@ def test_a_gauge_is_published_when_arrivals_pass_it_and_never_revised(spark, inp
     live = Live(job, publishing.LIVE_GAUGES, Corpus(spark, inputs()), output_dir)
 
     def volumes(*content):
-        published = live.deliver(*content).where("scope = 'TR'")
+        published = live.deliver(*content).where(F.col("scope") == "TR")
         return [n_articles for _, n_articles in rows(published, "as_of", "n_articles")]
 
     early = partial(article, time="2024-01-02 06:00")

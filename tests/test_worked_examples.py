@@ -3,8 +3,9 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from newstone.analytics import cube, gauge_insight, quality, ranking_insight, robustness, trends
+from newstone.analytics import gauge_insight, quality, ranking_insight, robustness, trends
 from newstone.streaming import monitors
 from tests.support import article, at, rows
 
@@ -67,7 +68,8 @@ def test_an_edit_exactly_at_the_time_of_a_run_applies_to_its_whole_window(spark,
 def test_movements_between_two_daily_lists(spark, inputs):
     news = twice("2024-01-01 09:00", Alpar=3, Cevra=2, BERX=1)
     news += twice("2024-01-02 09:00", Cevra=3, Alpar=2, Eges=1)
-    moves = ranking_insight.rank_movement(spark, inputs(news=news)).where("as_of > '2024-01-02'")
+    moves = ranking_insight.rank_movement(spark, inputs(news=news))
+    moves = moves.where(F.col("as_of") > "2024-01-02")
     assert [row[3:] for row in rows(moves)] == [
         ("Alpar", 2, 1, "down", 2), ("Berkan Çelik", None, 3, "out", 0),
         ("Cevra", 1, 2, "up", 2), ("Egeş", 3, None, "new", 1),
@@ -90,7 +92,7 @@ def test_leaving_an_outlet_out_can_cost_a_keyword_its_support(spark, inputs):
 
 def test_distinct_counts_and_medians_of_the_cube_do_not_add_up(spark, inputs):
     news = [article("Alpar;Cevra", -1)] * 2 + [article("Alpar", 8, outlet="d.example")] * 2
-    cells = cube.tone_cube(spark, inputs(news=news)).where("grain >= 6")
+    cells = trends.tone_cube(spark, inputs(news=news)).where(F.col("grain") >= 6)
     assert [row[3:] for row in rows(cells)] == [
         ("Alpar", 4, 2, 2, 2, 3.5, 3.5), ("Cevra", 2, 2, 1, 1, -1, -1), ("ALL", 6, 4, 2, 2, 2, -1),
     ]
@@ -108,7 +110,8 @@ def test_the_decayed_tone_forgets_no_hit_however_old(spark, inputs):
 def test_waiting_exactly_as_long_as_the_delay_suffices(spark, inputs):
     news = [article(tone=1)] * 3 + [article(tone=5, loaded_at=at("2024-01-02 22:15"))]
     profile = robustness.arrival_delay_profile(spark, inputs(news=news), wait_minutes=[14, 15])
-    assert rows(profile.where("scope = 'TR'")) == [("TR", 14, 0.75, 1, 1), ("TR", 15, 1, 0, 0)]
+    domestic = profile.where(F.col("scope") == "TR")
+    assert rows(domestic) == [("TR", 14, 0.75, 1, 1), ("TR", 15, 1, 0, 0)]
 
 
 def test_a_place_that_is_owed_to_a_redelivered_page(spark, inputs):
