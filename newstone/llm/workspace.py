@@ -1,6 +1,6 @@
 """Session set-up for the corpus operators, and their intermediate tables."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,11 @@ from newstone.sources.files import ScratchFolder
 
 ARROW_BATCH_BYTES = 4 * 1024 * 1024
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Row groups stay small even where a single row holds megabytes.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 16 * 1024 * 1024, "parquet.page.size.row.check.min": 1}
+
+# How an operator stores the table behind its result: ``store``, or that of a ``Workspace``.
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def prepare(spark: SparkSession | None = None) -> SparkSession:
@@ -20,6 +25,11 @@ def prepare(spark: SparkSession | None = None) -> SparkSession:
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a new table in the shared folder, which outlives any executor."""
     return _written(rows, session.output_folder(rows.sparkSession, None))
@@ -46,7 +56,7 @@ class Workspace:
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
     with _releasing_shuffles(rows.sparkSession):
-        rows.write.option("parquet.block.size", 16 * 1024 * 1024).parquet(path, compression="zstd")
+        rows.write.options(**_SMALL_ROW_GROUPS).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
