@@ -2,6 +2,8 @@
 
 import random
 import re
+from collections import defaultdict
+from hashlib import sha256
 from itertools import combinations
 
 import pyarrow as pa
@@ -123,3 +125,23 @@ def seed_spans(text: str) -> list[tuple[str, int, int]]:
         if is_valid(match.group())
     ]
     return sorted(spans, key=lambda span: span[1])
+
+
+def plain_trie(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """The sorted nodes of the conversations' trie, from a list of the members of every prefix."""
+    members, children = defaultdict(list), defaultdict(list)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    nodes = []
+    for prefix in sorted(members, key=len, reverse=True):
+        own, below = members[prefix], children[prefix]
+        n_words = len(prefix[-1][1].encode().split()) if prefix else 0
+        n_leaves = sum(leaves for leaves, _ in below) or 1
+        saved = sum(saved for _, saved in below) + (len(own) - 1) * n_words
+        ends = ",".join(str(member) for member in own if len(conversations[member]) == len(prefix))
+        parent = members[prefix[:-1]][0] if prefix else None
+        digest = sha256(ends.encode()).hexdigest()
+        nodes.append((own[0], len(prefix), parent, len(own), len(below), n_leaves, saved, digest))
+        children[prefix[:-1]].append((n_leaves, saved))
+    return sorted(nodes)
