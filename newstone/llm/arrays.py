@@ -1,4 +1,4 @@
-"""Flat views of Arrow columns, ragged ranges, and 64-bit hashes of byte strings."""
+"""Flat views of Arrow columns, ragged ranges, 64-bit hashes of byte strings, and logits."""
 
 from collections.abc import Iterable, Iterator
 
@@ -101,6 +101,16 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     return hashes + lengths.astype(np.uint64) * GOLDEN
 
 
+def softplus(logits: np.ndarray | float) -> np.ndarray:
+    """The log loss of the outcome 0."""
+    return np.logaddexp(0, logits)
+
+
+def sigmoid(logits: np.ndarray | float) -> np.ndarray:
+    """The probability of the outcome 1."""
+    return 1 / (1 + np.exp(-np.maximum(logits, -700)))
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], key: str, rows: int
 ) -> Iterator[pa.RecordBatch]:

@@ -24,6 +24,8 @@ from newstone.llm.arrays import (
     list_column,
     owners,
     scramble,
+    sigmoid,
+    softplus,
     span_hashes,
     true_runs,
     word_view,
@@ -377,11 +379,3 @@ def fit_noisy_or(
         # The 1 keeps features with little evidence slow, so the common ones explain labels first.
         move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1)
         parameters = np.maximum(parameters - 0.2 * move, lowest)
-
-
-def softplus(logits: np.ndarray | float) -> np.ndarray:
-    return np.logaddexp(0, logits)
-
-
-def sigmoid(logits: np.ndarray | float) -> np.ndarray:
-    return 1 / (1 + np.exp(-logits))
