@@ -113,10 +113,10 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 
 def run_sql(folder: str, statement: str) -> pa.Table:
-    """Run a complete statement in DuckDB over the input tables in a folder."""
+    """Run a complete statement in DuckDB over the tables in a folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            database.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return database.sql(statement).to_arrow_table()
 
 
