@@ -130,7 +130,8 @@ def overlapping(request, spark, tmp_path_factory) -> Iterator[dict[pytest.Item,
 def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
     for item in items:
         fixtures = set(_arguments(item)) - set(_parameters(item))
-        if Path(__file__).parent in item.path.parents and {"spark"} <= fixtures <= SHAREABLE:
+        may_overlap = {"spark"} <= fixtures <= SHAREABLE and not _patches(item)
+        if Path(__file__).parent in item.path.parents and may_overlap:
             item.fixturenames = [*item.fixturenames, "overlapping"]
     items.sort(key=lambda item: "overlapping" not in item.fixturenames)
 
@@ -143,6 +144,11 @@ def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
     return True
 
 
+def _patches(item: pytest.Function) -> bool:
+    """Whether a test replaces something for the whole process, which others would then see."""
+    return "mock.patch" in inspect.getsource(item.function)
+
+
 def _arguments(item: pytest.Function) -> list[str]:
     return list(inspect.signature(item.function).parameters)
 

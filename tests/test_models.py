@@ -4,7 +4,6 @@ import json
 import random
 from collections import Counter, defaultdict
 from pathlib import Path
-from unittest import mock
 
 import numpy as np
 import pytest
@@ -214,17 +213,9 @@ def test_topic_shares_cover_each_company(spark, sample_dir):
 
 
 def test_topics_learn_from_all_articles_and_all_common_terms(spark):
-    common_and_own = F.array(F.lit("common"), F.col("id").cast("string"))
-    documents = spark.range(100_000).select(common_and_own.alias("terms"))
-    with (
-        mock.patch.object(topics, "LDA", side_effect=InterruptedError) as learner,
-        mock.patch.object(topics, "CountVectorizer", wraps=topics.CountVectorizer) as encoder,
-        pytest.raises(InterruptedError),
-    ):
-        topics.assign_topics(documents, n_topics=2, steps=20, seed=0)
-    fit = learner.call_args.kwargs
-    assert fit["subsamplingRate"] * fit["maxIter"] >= 1
-    assert encoder.call_args.kwargs["minDF"] == 10 and encoder.call_args.kwargs["vocabSize"] > 10**9
+    learner, encoder = topics.topic_learner(2, steps=20, seed=0), topics.term_encoder(100_000)
+    assert learner.getSubsamplingRate() * learner.getMaxIter() >= 1
+    assert encoder.getMinDF() == 10 and encoder.getVocabSize() > 10**9
 
 
 def test_a_fit_goes_on_until_it_meets_its_tolerance(spark):
