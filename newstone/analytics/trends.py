@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newstone.corpus import Corpus
+from newstone.functions.arrays import running
 from newstone.functions.numbers import exact, mean_tone, pooled_sums, tone_sums, varies
 from newstone.functions.records import record_day, record_hour
 from newstone.functions.text import list_names
@@ -76,24 +77,26 @@ def company_daily_trend(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def _with_decayed_tone(days: Column) -> Column:
-    """Carry the decayed weight and mean of all hits so far along an array of consecutive days.
+    """Give each of an array of ascending days the decayed mean of all hits so far.
 
-    The mean is carried, and not the sum, so that it outlasts a weight that has decayed to zero.
+    A stretch of days is summed up by its mean, and by its weight on its last day with hits. So the
+    mean outlasts any time without news, over which the weight would have decayed to zero.
     """
 
-    def state(weight: Column, mean: Column) -> Column:
-        return F.struct(weight.alias("weight"), mean.alias("mean"))
+    def stretch(day: Column, weight: Column, mean: Column) -> Column:
+        return F.struct(day.alias("day"), weight.alias("weight"), mean.alias("mean"))
 
-    def next_day(states: Column, day: Column) -> Column:
-        before = F.element_at(states, -1)
-        carried = before["weight"] * DAILY_DECAY
-        weight = carried + day["n_articles"]
-        mean = (F.zeroifnull(before["mean"]) * carried + day["tone_sum"]) / weight
-        mean = F.when(day["n_articles"] > 0, mean).otherwise(before["mean"])
-        return F.concat(states, F.array(state(weight, mean)))
+    def alone(day: Column) -> Column:
+        weight = day["n_articles"].cast("double")
+        return F.when(weight > 0, stretch(day["day"], weight, day["tone_sum"] / weight))
 
-    states = F.aggregate(days, F.array(state(F.lit(0.0), F.lit(None).cast("double"))), next_day)
-    means = F.slice(states["mean"], 2, F.size(days))
+    def joined(earlier: Column, later: Column) -> Column:
+        carried = earlier["weight"] * F.pow(DAILY_DECAY, later["day"] - earlier["day"])
+        weight = carried + later["weight"]
+        mean = (earlier["mean"] * carried + later["mean"] * later["weight"]) / weight
+        return F.coalesce(F.when(weight > 0, stretch(later["day"], weight, mean)), later, earlier)
+
+    means = running(F.transform(days, alone), joined)["mean"]
     return F.zip_with(days, means, lambda day, mean: day.withField("tone_decayed", mean))
 
 
