@@ -2,7 +2,8 @@ r"""Dictionary patterns as Java regular expressions, and the literal text that t
 
 A *plain* pattern uses only literal characters, ``|``, ``\b``, ``.?`` and ``.*``. Each of its
 alternatives can match only where its longest literal run, its *anchor*, occurs. Any other pattern
-is kept whole and gets the empty anchor, which means that it has to be tried on every text.
+is *free*. It is kept whole, and its anchors are literal runs of which every match needs one. Where
+none can be told it gets the empty anchor, which means that it has to be tried on every text.
 """
 
 from pyspark.sql import Column
@@ -13,9 +14,36 @@ WORD_CHARACTERS = {"ascii": r"\w", "unicode": r"[\p{L}\p{M}\p{Nd}_]"}
 
 _PLAIN = r"\A(?:[^\\.^$*+?()\[\]{}]++|\\b|\.[?*])*+\z"
 _WILDCARD_OR_BOUNDARY = r"\\b|\.[?*]"
-_UNESCAPED_BOUNDARY = r"(?<!\\)((?:\\\\)*)\\b"
 _BOUNDARY_THEN_WORD = r"(?<![^|])\\b([\p{L}\d&&[\x00-\uffff]]+)"
 
+# One unit of a pattern: a quotation, an escape, a class with any classes inside it, or a character.
+_INNER_CLASS = r"\[\^?+\]?+(?:[^\[\]\\]|\\.)*+\]"
+_UNIT = rf"\\Q.*?(?:\\E|\z)|\\.|\[\^?+\]?+(?:[^\[\]\\]|\\.|{_INNER_CLASS})*+\]|."
+
+# The syntax in which literal runs can be told. Flags, back-references and codes lie outside it.
+_ESCAPE = r"\\(?:[^A-Za-z0-9]|[AbBdDhnrsStwWzZ]|[pP]\{[^}]*+\})"
+_CLASS = rf"\[\^?+\]?+(?:[^\[\]\\]|{_ESCAPE})*+\]"
+_REPEAT = r"(?:[*+?]|\{[0-9]++(?:,[0-9]*+)?\})"
+_GROUP_START = r"\((?:\?(?:[:>]|<?[=!])|(?!\?))"
+_UNDERSTOOD = rf"\A(?:{_ESCAPE}|{_CLASS}|{_REPEAT}|{_GROUP_START}|[^\\\[({{])*+\z"
+
+# Rewritings after which every literal that is left is needed by any match that passes it.
+_TO_NEEDED_LITERALS = (
+    # Classes and escapes stand for unknown text, and a positive look-around is just a group.
+    (rf"{_ESCAPE}|{_CLASS}", "."),
+    (r"\(\?(?:[:>]|<?=)", "("),
+    # From here "[" opens a negative look-around, "*" is any optional repeat and "+" any other.
+    (r"\(\?<?!", "["),
+    (rf"{_REPEAT}*?(?:[*?]|\{{0[0-9,]*+\}}){_REPEAT}*+", "*"),
+    (r"\{[0-9,]++\}", "+"),
+    # What need not occur becomes unknown text or, if it holds groups, gets an empty alternative.
+    (r"\[[^()\[]*+\)|\([^()\[]*+\)\*", "."),
+    (r"\[", "(|"),
+    (r"\)\*", "|)"),
+    (r"(?s).\*", "."),
+)
+_NO_LITERAL = r"[.^$+()\]}]"
+
 
 def is_plain(pattern: Column) -> Column:
     """Whether a pattern keeps to the plain syntax, in which case it is certainly valid."""
@@ -25,32 +53,76 @@ def is_plain(pattern: Column) -> Column:
 def java_regex(pattern: Column, boundaries: str = "ascii") -> Column:
     r"""The pattern for ``regexp_like``, with ``\b`` spelled out and ``.`` stopped by line feeds.
 
-    Java's own ``\b`` changes its meaning between releases, so it is never used.
+    Java's own ``\b`` changes its meaning between releases, so it is never used. ``^`` and ``$``
+    hold only at the very start and end of the text.
     """
-    word = WORD_CHARACTERS[boundaries].replace("\\", "\\\\")
-    edge = f"$1(?:(?<={word})(?!{word})|(?<!{word})(?={word}))"
     fast = F.when(is_plain(pattern), _words_first(_without_backtracking(pattern)))
-    spelled_out = F.regexp_replace(fast.otherwise(pattern), _UNESCAPED_BOUNDARY, edge)
-    return F.concat(F.lit("(?d)"), spelled_out)
+    return _spelled_out(fast.otherwise(_with_strict_ends(pattern)), boundaries)
+
+
+def locating_regex(pattern: Column) -> Column:
+    """As ``java_regex``, but matches keep their extent, and an empty one splits no character."""
+    regex = _spelled_out(_with_strict_ends(pattern), "ascii")
+    return F.concat(F.lit("(?:"), regex, F.lit(r")(?![\uDC00-\uDFFF])"))
+
+
+def plain_cover(pattern: Column) -> Column:
+    """A plain pattern that matches every text with a part that the given one matches by itself.
+
+    That of a free pattern lists its anchors. However its groups nest, a match passes through one of
+    the stretches between two ``|`` from end to end, and so needs its longest literal run.
+    """
+    needed = pattern
+    for old, new in _TO_NEEDED_LITERALS:
+        needed = F.regexp_replace(needed, old, new)
+    anchors = F.transform(F.split(needed, r"\|"), lambda part: _longest(F.split(part, _NO_LITERAL)))
+    of_free = F.when(pattern.rlike(_UNDERSTOOD), F.array_join(F.array_distinct(anchors), "|"))
+    return F.when(~is_plain(pattern), of_free.otherwise("")).otherwise(pattern)
 
 
 def alternatives(pattern: Column, boundaries: str = "ascii") -> Column:
-    """A pattern's ``(anchor, regex)`` pairs; the regex is null where the anchor says it all."""
+    """A pattern's spellings: an ``anchor``, a ``regex``, and the ``max_bytes`` of a match.
+
+    The regex is null where the anchor says it all, and the length is null where it has no bound.
+    """
     plain = is_plain(pattern)
 
     def describe(alternative: Column) -> Column:
-        anchor = F.when(plain, _longest(F.split(alternative, _WILDCARD_OR_BOUNDARY))).otherwise("")
+        anchor = _longest(F.split(alternative, _WILDCARD_OR_BOUNDARY))
         literal = plain & ~alternative.rlike(_WILDCARD_OR_BOUNDARY)
-        regex = F.when(~literal, java_regex(alternative, boundaries))
-        return F.struct(anchor.alias("anchor"), regex.alias("regex"))
+        regex = java_regex(F.when(plain, alternative).otherwise(pattern), boundaries)
+        widest = F.replace(F.replace(alternative, F.lit(r"\b")), F.lit(".?"), F.lit("\U0010ffff"))
+        return F.struct(
+            anchor.alias("anchor"),
+            F.when(~literal, regex).alias("regex"),
+            F.when(plain & ~alternative.contains(".*"), F.octet_length(widest)).alias("max_bytes"),
+        )
 
-    spellings = F.when(~plain, F.array(pattern)).otherwise(F.split(pattern, r"\|"))
-    return F.transform(spellings, describe)
+    return F.transform(F.split(plain_cover(pattern), r"\|"), describe)
 
 
 def without_boundaries(pattern: Column) -> Column:
     """A pattern that matches wherever the given one does, under any meaning of a boundary."""
-    return F.regexp_replace(pattern, _UNESCAPED_BOUNDARY, "$1")
+    return _replace_unit(pattern, r"\\b", "")
+
+
+def _spelled_out(pattern: Column, boundaries: str) -> Column:
+    word = WORD_CHARACTERS[boundaries]
+    edge = f"(?:(?<={word})(?!{word})|(?<!{word})(?={word}))"
+    return F.concat(F.lit("(?d)"), _replace_unit(pattern, r"\\b", edge))
+
+
+def _with_strict_ends(pattern: Column) -> Column:
+    """Java's ``$`` would also hold before a final line feed."""
+    for unit, meaning in ((r"\^", r"\A"), (r"\$", r"\z"), (r"\\B", r"(?!\b)")):
+        pattern = _replace_unit(pattern, unit, meaning)
+    return pattern
+
+
+def _replace_unit(pattern: Column, unit: str, text: str) -> Column:
+    """Replace a unit wherever it is not escaped, quoted or inside a class."""
+    up_to_next = rf"(?s)\G((?:(?!{unit})(?>{_UNIT}))*+){unit}"
+    return F.regexp_replace(pattern, up_to_next, "$1" + text.replace("\\", "\\\\"))
 
 
 def _words_first(plain: Column) -> Column:

@@ -6,30 +6,28 @@ expression on those few candidates only, so they give the same result as the nai
 * A dictionary of at most ``MAX_INLINE_RULES`` rows travels with the tasks. One Aho-Corasick pass
   over each text finds all anchors, at a cost that hardly depends on the size of the dictionary.
   Nothing is shuffled.
-* A larger dictionary stays distributed and is equi-joined with the byte n-grams of the texts.
+* A larger dictionary stays distributed as a ``GramIndex``, and is joined with short excerpts
+  around the places where one of its anchors may begin. The texts are read twice.
 """
 
 import json
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructType
+from pyspark.sql.types import ArrayType
 
 from newstone.functions.literals import EXACT_JSON, constant
-from newstone.functions.patterns import alternatives, java_regex
+from newstone.functions.patterns import alternatives, java_regex, plain_cover
 from newstone.functions.text import lowered
+from newstone.operators.gram_index import TEXT_KEY, GramIndex, text_key
 from newstone.session import materialize
 from newstone.settings import MAX_INLINE_RULES, SEARCHED_FIELDS
 
-GRAM_BYTES = 6
-# On a stream each gram takes its row through the join, so grams are as long as they can be.
-STREAM_GRAM_BYTES = (16, 8, 4, 2, 1)
-MAX_FILTER_WORDS = 2**19
-
 
 class Matcher:
     """Matches texts against a dictionary with a ``pattern`` and an optional ``context_pattern``.
@@ -63,7 +61,7 @@ class Matcher:
     def mentions(self, rows: DataFrame, text: str = "search_text") -> DataFrame:
         """One row per mention. This works on a stream too, with a dictionary of any size."""
         if self._rules is None and rows.isStreaming:
-            return self._streamed_mentions(rows, text)
+            return self._index.streamed_mentions(rows, text)
         prepared, mentions = self._match(rows, text)
         return prepared.select(*rows.columns, F.inline(mentions))
 
@@ -105,71 +103,14 @@ class Matcher:
     def _match_by_join(self, rows: DataFrame, text: str) -> tuple[DataFrame, Column]:
         if rows.isStreaming:
             raise ValueError("With so large a dictionary, a stream gives mentions only row by row")
-        # Identical dictionary rows and identical texts are matched once and multiplied back.
-        rules = (
-            self._dictionary.groupBy(
-                F.struct(*self._carried.names).alias("carried"), "pattern", "context_pattern"
-            )
-            .agg(F.count("*").cast("int").alias("copies"))
-            .select(F.struct("*").alias("rule"), F.inline(alternatives(F.col("pattern"))))
-            .select("rule", F.col("anchor").cast("binary").substr(1, GRAM_BYTES).alias("gram"))
-        )
-        widths = [width for (width,) in rules.select(F.length("gram")).distinct().collect()]
-        keyed = rows.withColumn("_text_key", F.sha2(F.col(text), 256))
-        texts = keyed.select("_text_key", F.col(text).alias("text")).dropna().distinct()
-
-        def occurs(pattern: str) -> Column:
-            return F.regexp_like("text", java_regex(F.col("rule")[pattern], self._boundaries))
-
-        confirmed = F.coalesce(occurs("context_pattern"), F.lit(True))
-        mention = F.col("rule.carried").withField("confirmed", confirmed)
-        found = (
-            texts.withColumn("bytes", F.col("text").cast("binary"))
-            .select("_text_key", F.explode(_grams(F.col("bytes"), widths)).alias("gram"))
-            .join(rules, "gram")
-            .select("_text_key", "rule")
-            .distinct()
-            .join(texts, "_text_key")
-            .where(occurs("pattern"))
-            .groupBy("_text_key")
-            .agg(F.collect_list(F.array_repeat(mention, F.col("rule.copies"))).alias("_found"))
-        )
-        mention_type = StructType(list(self._carried)).add("confirmed", BooleanType())
-        mentions = F.coalesce(F.flatten("_found"), constant([], ArrayType(mention_type)))
         # Once materialized, this side can be copied when Spark splits the rows of a common text.
-        return keyed.join(materialize(found), "_text_key", "left"), mentions
-
-    def _streamed_mentions(self, rows: DataFrame, text: str) -> DataFrame:
-        """Join on n-grams without any state: a rule counts under the first of its grams found.
-
-        A bitmap of the dictionary's grams, of 4 MB at most, keeps most others out of the join.
-        """
+        found = materialize(self._index.mentions_by_text(rows, text).toDF(TEXT_KEY, "_found"))
+        keyed = rows.select("*", text_key(text))
+        return keyed.join(found, TEXT_KEY, "left"), F.coalesce("_found", F.array())
 
-        def gram_of(spelling: Column) -> Column:
-            anchor = spelling["anchor"].cast("binary")
-            fitting = [F.when(F.length(anchor) >= width, width) for width in STREAM_GRAM_BYTES]
-            return F.substring(anchor, 1, F.coalesce(*fitting, F.lit(0)))
-
-        def occurs(pattern: str) -> Column:
-            return F.regexp_like(text, java_regex(F.col("_rule")[pattern], self._boundaries))
-
-        grams = F.array_distinct(F.transform(alternatives(F.col("pattern")), gram_of))
-        rules = self._dictionary.select(F.struct("*").alias("_rule"), grams.alias("_all"))
-        rules = materialize(rules.withColumn("_gram", F.explode("_all")))
-        n_grams, widths = rules.agg(F.count("*"), F.collect_set(F.length("_gram"))).first()
-        may_be_known = _hash_filter(rules, "_gram", min(n_grams + 1, MAX_FILTER_WORDS))
-        data = F.col(text).cast("binary")
-        first_found = F.get(F.filter("_all", lambda gram: F.contains(data, gram)), 0)
-        return (
-            rows.withColumn("_gram", F.explode(F.filter(_grams(data, widths or [1]), may_be_known)))
-            .join(rules, "_gram")
-            .where((F.col("_gram") == first_found) & occurs("pattern"))
-            .select(
-                *rows.columns,
-                *[F.col("_rule")[name].alias(name) for name in self._carried.names],
-                F.coalesce(occurs("context_pattern"), F.lit(True)).alias("confirmed"),
-            )
-        )
+    @cached_property
+    def _index(self) -> GramIndex:
+        return GramIndex(self._dictionary, self._carried.names, self._boundaries)
 
 
 def has_hit() -> Column:
@@ -187,10 +128,14 @@ def field_mentions(
 ) -> DataFrame:
     """The mentions that one field makes by itself, with a flag per field in ``in_field``.
 
-    A flag is null where the field is null. Whatever matches one field also matches the joined
-    text, so the fields are tested only on the mentions found there.
+    A flag is null where the field is null. The joined text has lost the starts and ends of its
+    fields, on which a free pattern may depend, so it is searched only for the literal text that the
+    pattern needs. The fields of those candidates are then tested one by one.
     """
-    matcher = Matcher(dictionary.withColumn("regex", java_regex(F.col("pattern"))))
+    pattern = F.col("pattern")
+    matcher = Matcher(
+        dictionary.withColumns({"regex": java_regex(pattern), "pattern": plain_cover(pattern)})
+    )
     flags = F.struct(*[in_field(field, "regex").alias(field) for field in fields])
     return (
         matcher.mentions(articles)
@@ -244,27 +189,3 @@ def _find_anchors(text: Column, anchors: Sequence[str]) -> Column:
             yield pa.array([scan(value) for value in batch.to_pylist()], pa.list_(pa.int32()))
 
     return find_anchors(text)
-
-
-def _hash_filter(rows: DataFrame, column: str, n_words: int) -> Callable[[Column], Column]:
-    """A test that all values of the column pass and few others do, by a bitmap of hashes."""
-
-    def word(value: Column) -> Column:
-        return F.pmod(F.xxhash64(value), n_words).cast("int")
-
-    def bit(value: Column) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(value), 64))
-
-    known = F.col(column)
-    words = dict(rows.groupBy(word(known)).agg(F.bit_or(bit(known))).collect())
-    bitmap = constant([words.get(number, 0) for number in range(n_words)], "array<bigint>")
-    return lambda value: bitmap[word(value)].bitwiseAND(bit(value)) != 0
-
-
-def _grams(data: Column, widths: Sequence[int]) -> Column:
-    def of_width(width: int) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(data) - width + 1, F.lit(1)))
-        return F.transform(starts, lambda start: F.hex(F.substring(data, start, width)))
-
-    distinct = F.array_distinct(F.concat(*[of_width(width) for width in widths]))
-    return F.transform(distinct, lambda gram: F.unhex(gram))
