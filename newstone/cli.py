@@ -38,7 +38,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     job, master = options.pop("job"), options.pop("master")
     data, tables, prebuilt, settings = map(options.pop, ("data", "table", "prebuilt", "settings"))
-    locations = Locations(data, dict(tables), prebuilt, settings, options.pop("news_days"))
+    reading = {name: options.pop(name) for name in ("news_days", "multiline_csv")}
+    locations = Locations(data, dict(tables), prebuilt, settings, **reading)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("newstone").setLevel(logging.INFO)
     spark = build_session(master)
@@ -103,6 +104,10 @@ def _add_command(add_parser: Callable, job: Callable) -> argparse.ArgumentParser
     command.add_argument(
         "--news-days", type=_days, metavar="FIRST..LAST", help="read only these days of news"
     )
+    command.add_argument(
+        "--multiline-csv", action=argparse.BooleanOptionalAction,
+        help="whether quoted CSV values hold line breaks; by default each file is examined",
+    )
     command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY:

@@ -15,7 +15,7 @@ from newstone.operators.domains import main_countries, with_domain
 from newstone.operators.matching import Matcher
 from newstone.operators.runs import Days, Runs
 from newstone.session import prepare
-from newstone.sources.catalog import ARTICLES, DICTIONARIES, HITS, OUTLET_LOOKUP
+from newstone.sources.catalog import ARTICLES, DICTIONARIES, HITS, OUTLET_LOOKUP, SUFFIX_LIST
 from newstone.sources.files import SharedPath
 from newstone.sources.inputs import DataDir, Locations, read_input
 from newstone.sources.tables import Table, TableSpec
@@ -29,9 +29,15 @@ class Corpus:
         self.locations = data_dir if isinstance(data_dir, Locations) else Locations(str(data_dir))
         self.settings = self.locations.settings
 
+    def within(self, days: Days) -> "Corpus":
+        """The same inputs, of whose news only what is filed under these days is ever read."""
+        wider = self.locations.news_days or days
+        shared = Days(max(days.first, wider.first), min(days.last, wider.last))
+        return Corpus(self.spark, replace(self.locations, news_days=shared))
+
     def table(self, name: str) -> DataFrame:
         """An input table as it is now, under its declared schema."""
-        rows = read_input(self.spark, name, self.locations.path(name))
+        rows = read_input(self.spark, name, self.locations.path(name), self.locations.multiline_csv)
         return self._within_news_days(rows) if name == "news" else rows
 
     def normalise(self, news: DataFrame, strict: bool = False) -> DataFrame:
@@ -146,9 +152,22 @@ class Corpus:
         )
         return self.matcher(dictionary).hits(articles.where(F.col("usable")).drop("usable"))
 
-    def with_domain(self, rows: DataFrame) -> DataFrame:
-        """Rows with ``host`` and ``domain``. Apply it to hits, which are fewer than articles."""
-        return rows if "domain" in rows.columns else with_domain(rows, self.table("suffixes"))
+    def suffixes(self, folder: str | None = None) -> DataFrame:
+        """The suffix list stored in a folder, else that of the prebuilt tables, else the input."""
+        for place in filter(None, (folder, self.locations.prebuilt)):
+            stored = SUFFIX_LIST.at(self.spark, place)
+            if stored.state():
+                return stored.read()
+            if stored.exists():
+                raise ValueError(f"{stored.path} is incomplete; run suffix_list_refresh again")
+        return self.table("suffixes")
+
+    def with_domain(self, rows: DataFrame, folder: str | None = None) -> DataFrame:
+        """Rows with ``host`` and ``domain``. Apply it to hits, which are fewer than articles.
+
+        Rows that are to be stored in ``folder`` follow the suffix list there, if it has one.
+        """
+        return rows if "domain" in rows.columns else with_domain(rows, self.suffixes(folder))
 
     def provenance(self, spec: TableSpec) -> dict[str, list]:
         """What each day of the article or the hit table would be built from now.

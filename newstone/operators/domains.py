@@ -6,36 +6,59 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newstone.functions import records
+from newstone.operators.groups import joinable_keys
 from newstone.settings import MAJOR_COUNTRIES
 
 MAX_INLINE_SUFFIXES = 1_000
 
+EXCEPTION, WILDCARD = "!", "*"
+_LABEL = r"(?:\*|[\p{L}\p{M}\p{N}_-]++)"
+
 
 def with_domain(
     rows: DataFrame, suffixes: DataFrame, max_inline: int = MAX_INLINE_SUFFIXES
 ) -> DataFrame:
-    """Add the ``host`` of each ``url`` and its ``domain``: the longest public suffix plus a label.
+    """Add the ``host`` of each ``url`` and its ``domain``: the public suffix plus one label."""
+    hosts = rows.withColumn("host", records.host("url"))
+    return with_suffix_rule(hosts, suffixes, max_inline).drop("suffix_rule")
+
+
+def with_suffix_rule(
+    rows: DataFrame, suffixes: DataFrame, max_inline: int = MAX_INLINE_SUFFIXES
+) -> DataFrame:
+    """Give each ``host`` its prevailing ``suffix_rule``, and the ``domain`` that follows from it.
+
+    A rule fits a host that ends in its labels, where ``*`` stands for any one. An exception, marked
+    ``!``, prevails, and its first label is no part of the public suffix. Then the longest rule
+    does, and then the one with fewest wildcards. The domain is null if no rule fits, or if the
+    public suffix is the whole host.
 
-    The domain is null if no suffix fits, or if the longest one is the whole host. A short suffix
-    list becomes set lookups inside the scan; a longer one is joined once per suffix length.
+    Of all rules with one shape, a host can fit just one, which follows from the host alone. So a
+    short list becomes set lookups inside the scan, and a longer one is joined once per shape.
     """
-    rows = rows.withColumn("host", records.host("url"))
-    suffixes = suffixes.select("suffix", F.size(F.split("suffix", r"\.")).alias("depth"))
-    listed = suffixes.limit(max_inline + 1).collect()
-    if len(listed) <= max_inline:
-        fits = {
-            depth: _last_labels(depth).isin([row.suffix for row in listed if row.depth == depth])
-            for depth in {row.depth for row in listed}
-        }
-        return rows.withColumn("domain", _domain(fits))
-
-    joined, fits = rows, {}
-    for (depth,) in suffixes.select("depth").distinct().collect():
-        name = f"suffix_{depth}"
-        known = suffixes.where(F.col("depth") == depth).select(F.col("suffix").alias(name))
-        joined = joined.join(known.distinct(), _last_labels(depth) == F.col(name), "left")
-        fits[depth] = F.col(name).isNotNull()
-    return joined.select(*rows.columns, _domain(fits).alias("domain"))
+    rules = suffixes.where(F.col("suffix").isNotNull()).select("suffix", _shape().alias("shape"))
+    listed = rules.limit(max_inline + 1).collect()
+    is_short = len(listed) <= max_inline
+    shaped = listed if is_short else rules.select("shape").distinct().collect()
+    rule = domain = F.lit(None).cast("string")
+    joined = []
+    for shape in sorted({row.shape for row in shaped}, key=_precedence):
+        own = _fitting_rule(shape)
+        if is_short:
+            fits = own.isin([row.suffix for row in listed if row.shape == shape])
+        else:
+            joined.append(name := f"_suffix_{len(joined)}")
+            known = rules.where(F.col("shape") == shape).select(F.col("suffix").alias(name))
+            rows = rows.join(joinable_keys(known.distinct(), name), own == F.col(name), "left")
+            fits = F.col(name).isNotNull()
+        rule = F.when(fits, own).otherwise(rule)
+        domain = F.when(fits, _domain(shape)).otherwise(domain)
+    return rows.withColumns({"domain": domain, "suffix_rule": rule}).drop(*joined)
+
+
+def is_suffix_rule(text: Column) -> Column:
+    """Whether a text is labels or wildcards between dots, at least two if it is an exception."""
+    return text.rlike(rf"\A(?:!{_LABEL}\.)?{_LABEL}(?:\.{_LABEL})*+\z").eqNullSafe(True)
 
 
 def main_countries(outlet_counts: DataFrame) -> DataFrame:
@@ -75,10 +98,29 @@ def _last_labels(count: int) -> Column:
     return F.substring_index("host", ".", -count)
 
 
-def _domain(fits: dict[int, Column]) -> Column:
-    domain = F.lit(None).cast("string")
-    for depth in sorted(fits):
-        candidate = _last_labels(depth + 1)
-        has_label = F.length(candidate) > F.length(_last_labels(depth)) + 1
-        domain = F.when(fits[depth], F.when(has_label, candidate)).otherwise(domain)
-    return domain
+def _shape() -> Column:
+    """A rule with an ``x`` for each literal label and no dots, such as ``*xx`` or ``!xxx``."""
+    return F.replace(F.regexp_replace("suffix", r"(?!\A!)[^.*]+", "x"), F.lit("."))
+
+
+def _precedence(shape: str) -> tuple:
+    return shape.startswith(EXCEPTION), len(shape), -shape.count(WILDCARD), shape
+
+
+def _fitting_rule(shape: str) -> Column:
+    """The only rule of a shape that the host could fit."""
+    marks = shape.removeprefix(EXCEPTION)
+    n_leading = marks.rfind(WILDCARD) + 1
+    parts = [F.lit(EXCEPTION)] if marks != shape else []
+    for place, mark in enumerate(marks[:n_leading]):
+        label = F.try_element_at(F.split("host", r"\."), F.lit(place - len(marks)))
+        parts += [F.when(label != "", WILDCARD) if mark == WILDCARD else label, F.lit(".")]
+    if n_leading == len(marks):
+        return F.concat(*parts[:-1])
+    return F.concat(*parts, _last_labels(len(marks) - n_leading))
+
+
+def _domain(shape: str) -> Column:
+    depth = len(shape) - 2 * shape.startswith(EXCEPTION)
+    candidate = _last_labels(depth + 1)
+    return F.when(F.length(candidate) > F.length(_last_labels(depth)) + 1, candidate)

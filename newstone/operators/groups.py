@@ -52,14 +52,19 @@ def narrowed_to(
 def split_by_keys(
     rows: DataFrame, keys: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows whose string ``key`` is among the distinct ``keys``, and the others, unsorted.
+    """The rows whose string ``key`` is among the distinct ``keys``, and the others, unsorted."""
+    keys = joinable_keys(keys, key, max_bytes)
+    return rows.join(keys, key, "left_semi"), rows.join(keys, key, "left_anti")
+
+
+def joinable_keys(keys: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Just the string column ``key``, marked for a join that sorts nothing.
 
     Keys that fit into ``max_bytes`` are broadcast, so the rows stay in place. More are hash-joined.
     """
     keys = keys.select(key)
     (size,) = keys.agg(F.sum(F.octet_length(key) + _BYTES_PER_ENTRY)).first()
-    keys = F.broadcast(keys) if (size or 0) <= max_bytes else keys.hint("shuffle_hash")
-    return rows.join(keys, key, "left_semi"), rows.join(keys, key, "left_anti")
+    return F.broadcast(keys) if (size or 0) <= max_bytes else keys.hint("shuffle_hash")
 
 
 def value_of(pairs: DataFrame, key: str) -> Column:

@@ -22,5 +22,9 @@ def statement_file(query: Callable) -> Traversable:
 
 def plain_sql(query: Callable) -> str:
     """A complete statement of a query, for a database with a view of each input table."""
-    statement = statement_file(query).read_text(encoding="utf-8")
+    return with_terms(statement_file(query).read_text(encoding="utf-8"))
+
+
+def with_terms(statement: str) -> str:
+    """A statement that uses the shared terms, together with their definitions."""
     return f"{shared_terms()}SELECT * FROM (\n{statement})"

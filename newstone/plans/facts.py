@@ -59,8 +59,8 @@ def article_table_build(
     corpus = Corpus(spark, data_dir)
     articles = corpus.normalise(corpus.table("news"), strict)
     articles = articles.withColumn("usable", corpus.is_usable())
-    table = ARTICLES.at(spark, output_folder(spark, output_dir))
-    return _rebuild(corpus, table, articles, days or corpus.days).select(
+    folder = output_folder(spark, output_dir)
+    return _rebuild(corpus, ARTICLES, folder, articles, days or corpus.days).select(
         "gkgrecordid", "partition_date", "record_time", "scope", "host", "domain", "tone",
         "financial", "usable", "search_text",
     )
@@ -80,8 +80,8 @@ def hit_table_build(
     """
     corpus = Corpus(spark, data_dir)
     hits = corpus.hits_of(corpus.both_dictionaries)
-    table = HITS.at(spark, output_folder(spark, output_dir))
-    return _rebuild(corpus, table, hits, days or corpus.days).select(
+    folder = output_folder(spark, output_dir)
+    return _rebuild(corpus, HITS, folder, hits, days or corpus.days).select(
         "dictionary", "label", "ticker", "gkgrecordid", "record_time", "scope", "domain", "tone"
     )
 
@@ -236,13 +236,15 @@ class StoredHits:
         return state | {"step": step}
 
 
-def _rebuild(corpus: Corpus, table: Table, rows: DataFrame, days: Days) -> DataFrame:
+def _rebuild(
+    corpus: Corpus, spec: TableSpec, folder: str, rows: DataFrame, days: Days
+) -> DataFrame:
     """Replace some days. They count as missing until their provenance is recorded again."""
-    rebuilt = set(map(str, days))
+    table, rebuilt = spec.at(corpus.spark, folder), set(map(str, days))
     others = {day: origin for day, origin in table.state().items() if day not in rebuilt}
-    origins = {day: new for day, new in corpus.provenance(table.spec).items() if day in rebuilt}
+    origins = {day: new for day, new in corpus.provenance(spec).items() if day in rebuilt}
     table.record_state(others)
-    rows = corpus.with_domain(rows).where(days.holds(F.col("partition_date")))
+    rows = corpus.with_domain(rows, folder).where(days.holds(F.col("partition_date")))
     table.replace_partitions(rows, covering=days)
     table.record_state(others | origins)
     return table.read()

@@ -1,8 +1,10 @@
 """Maintain the small tables that runs depend on: the dictionaries and the outlet lookup."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newstone.corpus import Corpus
+from newstone.functions.text import null_if_empty
 from newstone.operators import dictionaries
 from newstone.operators.domains import main_countries
 from newstone.session import output_folder
@@ -21,9 +23,13 @@ COMPANY_HISTORY = TableSpec(
 
 
 def replace_outlet_lookup(outlet_counts: DataFrame, folder: str) -> DataFrame:
-    """Replace the stored lookup with the main countries of these counts, and read it back."""
+    """Replace the stored lookup with the main countries of these counts, and read it back.
+
+    An empty domain or code counts as null, whatever format the counts came in.
+    """
     lookup = OUTLET_LOOKUP.at(outlet_counts.sparkSession, folder)
-    lookup.replace(main_countries(outlet_counts))
+    filled = {name: null_if_empty(F.col(name)) for name in ("domain", "countrycode")}
+    lookup.replace(main_countries(outlet_counts.withColumns(filled)))
     return lookup.read()
 
 

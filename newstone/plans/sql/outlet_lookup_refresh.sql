@@ -1 +1,7 @@
-SELECT domain, countrycode, cnt FROM main_countries
+SELECT domain,
+       first(countrycode ORDER BY cnt DESC NULLS LAST, countrycode) FILTER (countrycode <> '')
+           AS countrycode,
+       max(cnt) AS cnt
+FROM outlets
+WHERE domain <> ''
+GROUP BY domain

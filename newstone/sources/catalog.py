@@ -43,6 +43,8 @@ OUTLET_LOOKUP = TableSpec(
     "outlet_lookup", "domain string, countrycode string, cnt bigint", layout=Layout.AS_IS
 )
 
+SUFFIX_LIST = TableSpec("suffix_list", "suffix string")
+
 OUTBOX = TableSpec(
     "outbox",
     "as_of timestamp, job_type string, run_tag string, n_articles bigint, skipped boolean, "

@@ -3,11 +3,11 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from newstone.functions.text import null_if_empty
+from newstone.functions.text import lowered, null_if_empty
 from newstone.operators.runs import Days
 from newstone.settings import Settings
 
@@ -32,8 +32,13 @@ SCHEMAS = {
     "suffixes": "suffix string",
     "run_schedule": "slot_name string, utc_hour int, job_type string",
     "mention_reviews": "review_id bigint, gkgrecordid string, ticker string, about_company boolean",
+    "trades": "ticker string, time timestamp, price double",
 }
 
+_FILE = "_metadata.file_path"
+# Any number of complete values, and then a quoted one that is not closed.
+_ENDS_INSIDE_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+
 
 @dataclass(frozen=True)
 class Locations:
@@ -44,6 +49,7 @@ class Locations:
     and hits of each day that is up to date there are read instead of being computed again.
     ``settings`` says how the inputs are interpreted and the results worded. With ``news_days``, a
     job sees only the news that is filed under those days, so a study need not read all history.
+    ``multiline_csv`` says whether quoted CSV values hold line breaks, which saves finding it out.
     """
 
     folder: str
@@ -51,6 +57,7 @@ class Locations:
     prebuilt: str | None = None
     settings: Settings = Settings()
     news_days: Days | None = None
+    multiline_csv: bool | None = None
 
     def path(self, table: str) -> str:
         return self.tables.get(table) or f"{self.folder.rstrip('/')}/{table}.parquet"
@@ -59,27 +66,56 @@ class Locations:
 DataDir = str | Locations
 
 
-def read_input(spark: SparkSession, table: str, path: str) -> DataFrame:
+def read_input(
+    spark: SparkSession, table: str, path: str, multiline_csv: bool | None = None
+) -> DataFrame:
     """Read an input with its declared schema: CSV or JSON lines by extension, else Parquet."""
     if file_format(path) == "csv":
-        return read_csv(spark, table, path)
+        return read_csv(spark, table, path, multiline_csv)
     return spark.read.schema(SCHEMAS[table]).format(file_format(path)).load(path)
 
 
 def file_format(path: str) -> str:
-    """The format that a path's extension stands for."""
-    if path.endswith((".csv", ".csv.gz")):
+    """The format that a path's extension stands for, before that of any compression."""
+    name = path.removesuffix(".gz").removesuffix(".bz2")
+    if name.endswith(".csv"):
         return "csv"
-    return "json" if path.endswith((".json", ".jsonl", ".json.gz", ".jsonl.gz")) else "parquet"
+    return "json" if name.endswith((".json", ".jsonl")) else "parquet"
 
 
-def read_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
+def read_csv(
+    spark: SparkSession, table: str, path: str, multiline: bool | None = None
+) -> DataFrame:
     """Read CSV files by the names in their header. Empty values and malformed numbers are null.
 
-    A quoted value may hold line feeds, so each file is read by one task.
+    A file is split between tasks unless a quoted value in it holds a line break, because then a
+    line need not start a row. ``multiline`` says whether that may happen. Left open, it is found
+    out for each file by a pass over the lines, which is itself split between tasks.
     """
-    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=True)
+
+    def reader(whole_files: bool) -> DataFrameReader:
+        options = {"header": True, "escape": '"', "enforceSchema": False}
+        return spark.read.options(**options, multiLine=whole_files)
+
+    unsplittable = _files_with_open_quotes(spark, path) if multiline is None else []
+    text = reader(bool(multiline or unsplittable)).csv(path)
+    if unsplittable:
+        is_unsplittable = F.col(_FILE).isin(unsplittable)
+        others = reader(False).csv(path, text.schema).where(~is_unsplittable)
+        text = text.where(is_unsplittable).union(others)
     return text.select([
         null_if_empty(F.col(column.name)).try_cast(column.dataType).alias(column.name)
         for column in StructType.fromDDL(SCHEMAS[table])
     ])
+
+
+def read_suffix_list(spark: SparkSession, path: str) -> DataFrame:
+    """The lowered rules of a file with one ``suffix`` per line, blank lines and ``//`` comments."""
+    rule = F.regexp_replace("value", r"(?U)(?:\A|\s+)//.*|\A\s+|\s+\z", "")
+    return spark.read.text(path).select(lowered(rule).alias("suffix")).where(F.col("suffix") != "")
+
+
+def _files_with_open_quotes(spark: SparkSession, path: str) -> list[str]:
+    line = F.col("value")
+    cut = spark.read.text(path).where(line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES))
+    return [file for (file,) in cut.select(_FILE).distinct().collect()]

@@ -10,13 +10,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from newstone.plain_sql import shared_terms
+from newstone.plain_sql import with_terms
 from newstone.sources.inputs import RECORD_FIELDS, SCHEMAS
 
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
     "bigint": pa.int64(),
+    "double": pa.float64(),
     "boolean": pa.bool_(),
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
@@ -122,7 +123,7 @@ def run_sql(folder: str, statement: str) -> pa.Table:
 
 def ask(folder: str, statement: str) -> list[tuple]:
     """The rows of a DuckDB statement that may use the shared terms."""
-    return rows(run_sql(folder, f"{shared_terms()}SELECT * FROM ({statement})"))
+    return rows(run_sql(folder, with_terms(statement)))
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
