@@ -13,6 +13,7 @@ from newstone.functions.literals import constant, single_row
 from newstone.functions.patterns import java_regex
 from newstone.functions.text import list_names, lowered
 from newstone.operators.articles import keep_scopes, tone_within
+from newstone.operators.concordance import field_occurrences
 from newstone.operators.coverage import THEMES_SHOWN
 from newstone.operators.dictionaries import GAUGE, RANKING, without_broken_patterns
 from newstone.operators.groups import sample_per_group, with_groups
@@ -20,7 +21,7 @@ from newstone.operators.matching import field_mentions, has_hit
 from newstone.operators.runs import Days, in_time_span
 from newstone.session import materialize, output_folder
 from newstone.settings import SCOPES, SEARCHED_FIELDS, run_time
-from newstone.sources.inputs import SCHEMAS, DataDir
+from newstone.sources.inputs import RECORD_FIELDS, SCHEMAS, DataDir
 from newstone.sources.tables import Layout, TableSpec
 
 log = logging.getLogger(__name__)
@@ -42,6 +43,15 @@ SAMPLES_PER_PATTERN = 5
 EXAMPLE_PATTERNS = (
     "zuvar", r"vakfı|\bodası\b", "merger.?talks", r"\bilvara\b.*council", r"\bqqzz\b",
 )
+# Likewise for a concordance, which takes any regular expression.
+EXAMPLE_EXPRESSIONS = (
+    "^(zuvar|duyuru)",
+    "council,[0-9]+$",
+    "(?<![a-z])stock",
+    r"\bvarx(?!.?100)",
+    r"\bodz\b.*duyuru",
+    r"^https?://([0-9]{1,3}\.){3}[0-9]{1,3}/",
+)
 
 
 def run_audit_trail(
@@ -147,6 +157,33 @@ def pattern_probe(
     )
 
 
+def match_concordance(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    patterns: Sequence[str] = EXAMPLE_EXPRESSIONS,
+    fields: Sequence[str] = SEARCHED_FIELDS,
+    scopes: Sequence[str] | None = None,
+    days: Days | None = None,
+) -> DataFrame:
+    """List every place where regular expressions match a field, with the text on either side.
+
+    Each lowered field is searched by itself, so ``^`` and ``$`` are its start and end. No filter
+    applies but ``scopes`` and ``days``, and nothing is shuffled. Invalid patterns are logged and
+    skipped.
+    """
+    if not fields or not set(fields) <= set(RECORD_FIELDS):
+        raise ValueError(f"Fields must be some of {', '.join(RECORD_FIELDS)}")
+    corpus = Corpus(spark, data_dir)
+    articles = (corpus.within(days) if days else corpus).articles
+    if scopes is not None:
+        articles = keep_scopes(articles, scopes)
+    return field_occurrences(articles, _probes(corpus, patterns, ()).drop("test"), fields).select(
+        F.col("label").alias("pattern"), "gkgrecordid", "field", "match_start", "match_text",
+        "text_before", "text_after",
+    )
+
+
 def _probes(corpus: Corpus, patterns: Sequence[str], tickers: Sequence[str]) -> DataFrame:
     """The distinct valid patterns, each as its own ``label`` and as a Java ``test``."""
     listed = corpus.table("entities").where(F.col("ticker").isin(list(tickers))).collect()
