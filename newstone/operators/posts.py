@@ -1,17 +1,20 @@
 """The text of posts, and the outbox records that carry it. Nothing is sent anywhere."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newstone.functions.display import run_tag, signed
 from newstone.operators.runs import GAUGE_JOB
-from newstone.settings import HOME, POSITIVE, SCOPES, TURKISH, Wording
+from newstone.settings import HOME, HOURS_SLOT, POSITIVE, SCOPES, TURKISH, Settings, Wording
 
 _ELLIPSIS = "..."
 
 
-def gauge_posts(displayed: DataFrame, wording: Wording = TURKISH) -> DataFrame:
+def gauge_posts(displayed: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """One outbox record per gauge run, from its displayed gauges. A gauge is never skipped."""
+    wording = settings.wording.for_window(settings.window_hours)
     line = F.format_string(
         wording.gauge_line,
         _scope_name(wording),
@@ -34,8 +37,9 @@ def gauge_posts(displayed: DataFrame, wording: Wording = TURKISH) -> DataFrame:
     )
 
 
-def ranking_posts(run_rankings: DataFrame, wording: Wording = TURKISH) -> DataFrame:
+def ranking_posts(run_rankings: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """One outbox record per ranking run, with its ``headline``. A skipped run has no text."""
+    wording = settings.wording.for_window(settings.window_hours)
     leader = F.get("top_n", 0)
     headline = F.format_string(
         wording.headline,
@@ -60,6 +64,41 @@ def ranking_posts(run_rankings: DataFrame, wording: Wording = TURKISH) -> DataFr
     )
 
 
+def thread_posts(listings: DataFrame, wording: Wording = TURKISH) -> DataFrame:
+    """One outbox record per post of each ``thread``, or a skip record if it lists no ``companies``.
+
+    Posts take the companies' lines in order, as many as fit, and a line is cut only if it does not
+    fit alone. Each record keeps its own companies, and names the post that it is a ``reply_to``.
+    """
+    lines, firsts, post_no = F.col("lines"), F.col("firsts"), F.col("post_no")
+
+    def room(number: Column) -> Column:
+        return wording.max_post_length - F.length(F.concat(*_recap_frame(number, wording)))
+
+    def post(first: Column, index: Column) -> Column:
+        number = index + 1
+        count = F.coalesce(F.get(firsts, number), F.size(lines) + 1) - first
+        title, footer = _recap_frame(number, wording)
+        body = _cut_to(room(number), F.array_join(F.slice(lines, first, count), "\n"))
+        return F.struct(
+            number.alias("post_no"),
+            F.concat(title, body, footer).alias("post_text"),
+            F.slice("companies", first, count).alias("companies"),
+        )
+
+    return (
+        listings.withColumn("lines", F.transform("companies", lambda c: _recap_line(c, wording)))
+        .withColumn("firsts", _first_lines(lines, room))
+        .select(*listings.drop("companies").columns, F.inline_outer(F.transform(firsts, post)))
+        .withColumns({
+            "post_id": F.when(post_no >= 1, F.concat_ws("_", "thread", post_no)),
+            "reply_to": F.when(post_no > 1, F.concat_ws("_", "thread", post_no - 1)),
+            "skipped": post_no.isNull(),
+            "reason": F.when(post_no.isNull(), "No company qualified"),
+        })
+    )
+
+
 def ranking_job_type() -> Column:
     """The job type that a ranking's ``scope`` and ``direction`` stand for."""
     return F.concat_ws("_", F.lit("ranking"), F.lower("scope"), "direction").alias("job_type")
@@ -94,9 +133,45 @@ def _ranking_text(wording: Wording) -> Column:
         F.date_format("as_of", wording.time_format),
     )
     body = F.aggregate(F.transform("top_n", line), draft(title, F.lit(True)), extend)["text"]
-    post = F.concat(body, F.lit("\n" + wording.footer))
-    cut = F.concat(F.left(post, F.lit(wording.max_post_length - len(_ELLIPSIS))), F.lit(_ELLIPSIS))
-    return F.when(F.length(post) > wording.max_post_length, cut).otherwise(post)
+    return _cut_to(F.lit(wording.max_post_length), F.concat(body, F.lit("\n" + wording.footer)))
+
+
+def _recap_line(company: Column, wording: Wording) -> Column:
+    shown = company["rank"], company["label"], signed(company["avg_tone"]), company["n_articles"]
+    previous = signed(company["previous_tone"])
+    comparison = F.when(previous.isNotNull(), F.format_string(wording.recap_previous, previous))
+    return F.concat_ws("", F.format_string(wording.recap_line, *shown), comparison)
+
+
+def _recap_frame(post_no: Column, wording: Wording) -> list[Column]:
+    """What stands above and below the lines of a post in a thread."""
+    scope, time = _scope_name(wording), F.date_format("as_of", wording.time_format)
+    title = F.when(post_no == 1, F.format_string(wording.recap_title, scope, time))
+    title = title.otherwise(F.format_string(wording.recap_reply_title, scope, post_no))
+    footer = F.when(post_no == 1, wording.recap_footer).otherwise("")
+    hours = F.col("window_hours").cast("string")
+    return [F.replace(part, F.lit(HOURS_SLOT), hours) for part in (title, footer)]
+
+
+def _first_lines(lines: Column, room: Callable[[Column], Column]) -> Column:
+    """The place, from 1, of each line that opens a post because the post before is too full."""
+
+    def draft(firsts: Column, n_placed: Column, left: Column) -> Column:
+        return F.struct(firsts.alias("firsts"), n_placed.alias("n_placed"), left.alias("left"))
+
+    def place(so_far: Column, line: Column) -> Column:
+        firsts, number, length = so_far["firsts"], so_far["n_placed"] + 1, F.length(line)
+        appended = draft(firsts, number, so_far["left"] - 1 - length)
+        opened = draft(F.array_append(firsts, number), number, room(F.size(firsts) + 1) - length)
+        return F.when(length < so_far["left"], appended).otherwise(opened)
+
+    nothing = draft(F.array().cast("array<int>"), F.lit(0), F.lit(0))
+    return F.aggregate(lines, nothing, place)["firsts"]
+
+
+def _cut_to(length: Column, text: Column) -> Column:
+    cut = F.concat(F.left(text, length - len(_ELLIPSIS)), F.lit(_ELLIPSIS))
+    return F.when(F.length(text) > length, cut).otherwise(text)
 
 
 def _scope_name(wording: Wording) -> Column:

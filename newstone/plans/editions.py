@@ -15,10 +15,10 @@ from newstone.operators.dictionaries import both_dictionaries
 from newstone.operators.gauge import for_display, gauges
 from newstone.operators.posts import gauge_posts, ranking_posts
 from newstone.operators.ranking import published_rankings
-from newstone.operators.runs import GAUGE_JOB, JOB_RESULTS
+from newstone.operators.runs import GAUGE_JOB, JOB_RESULTS, Days
 from newstone.plans.outbox import tones_of_runs
 from newstone.session import concurrently, materialize, output_folder
-from newstone.settings import HOME, Settings, Wording
+from newstone.settings import HOME, Settings, Wording, run_time
 from newstone.sources.catalog import OUTBOX
 from newstone.sources.inputs import DataDir
 from newstone.sources.tables import TableSpec
@@ -63,7 +63,7 @@ EXAMPLE_EDITIONS = (
             ranking_length=5,
             wording=Wording(
                 gauge_title="Geniş Piyasa Haber Duygu Göstergesi\n%s UTC\n\n",
-                ranking_title="Geniş Piyasa En %s Haberler (%s)\n%s UTC (72sa)\n\n",
+                ranking_title="Geniş Piyasa En %s Haberler (%s)\n%s UTC ({hours}sa)\n\n",
                 footer="Yatırım tavsiyesi değildir.\n#Wider",
             ),
         ),
@@ -91,12 +91,15 @@ def edition_publishing(
 
     Each edition's report, which shows its settings, and its posts and skip records are filed under
     its name and the time, so a rerun replaces only those. Returns the gauges and ranks with the
-    text of their post. Without a file, two example editions are published for a fixed instant.
+    text of their post. Without a file two example editions are published, for a fixed instant
+    unless there is an output folder, which needs ``as_of``.
     """
     editions = read_editions(editions_file) if editions_file else EXAMPLE_EDITIONS
     if not editions or len({edition.name for edition in editions}) < len(editions):
         raise ValueError("There must be at least one edition, and no two with the same name")
-    as_of = as_of or (datetime.now(timezone.utc) if editions_file else EXAMPLE_AS_OF)
+    if editions_file and as_of is None:
+        as_of = datetime.now(timezone.utc)
+    as_of = run_time(as_of, output_dir, EXAMPLE_AS_OF)
     corpus, folder = Corpus(spark, data_dir), output_folder(spark, output_dir)
     each = concurrently(spark, *[partial(_posts, corpus, edition, as_of) for edition in editions])
     posts = materialize(reduce(lambda some, more: some.union(more), each))
@@ -114,6 +117,7 @@ def _posts(inputs: Corpus, edition: Edition, as_of: datetime) -> DataFrame:
     """An edition's five outbox records, each with the ``results`` that it announces."""
     settings = edition.settings
     corpus = Corpus(inputs.spark, replace(inputs.locations, settings=settings))
+    corpus = corpus.within(Days.touched_by(as_of, settings.window_hours))
     run, is_gauge = corpus.run_at(as_of, *JOB_RESULTS), F.col("job_type") == GAUGE_JOB
     companies = corpus.dictionary_of(corpus.table(edition.companies))
     hits = corpus.hits_of(both_dictionaries(corpus.keywords, companies))
@@ -129,7 +133,7 @@ def _posts(inputs: Corpus, edition: Edition, as_of: datetime) -> DataFrame:
     no_label = F.lit(None).cast("string")
     mood = result(F.lit(GAUGE_JOB), F.lit(0), no_label, F.col("n_articles"), F.col("gauge"))
     displayed = for_display(moods, settings.min_gauge_articles, settings.wording)
-    of_gauges = gauge_posts(displayed, settings.wording).join(
+    of_gauges = gauge_posts(displayed, settings).join(
         moods.groupBy("as_of").agg(F.collect_list(mood).alias("results")), "as_of"
     )
 
@@ -141,7 +145,7 @@ def _posts(inputs: Corpus, edition: Edition, as_of: datetime) -> DataFrame:
         ),
     )
     rankings = published_rankings(stats, due.where(~is_gauge), settings)
-    of_rankings = ranking_posts(rankings, settings.wording).withColumn("results", ranks)
+    of_rankings = ranking_posts(rankings, settings).withColumn("results", ranks)
     described = json.dumps(asdict(edition), ensure_ascii=False)
     return of_gauges.union(of_rankings.select(of_gauges.columns)).withColumns(
         {"edition": F.lit(edition.name), "settings": F.lit(described)}

@@ -53,7 +53,9 @@ def gauge_run(
     them. Returns one row per scope.
     """
     corpus, folder = Corpus(spark, data_dir), output_folder(spark, output_dir)
-    run = corpus.run_at(run_time(as_of, output_dir), GAUGE_JOB)
+    as_of = run_time(as_of, output_dir)
+    run = corpus.run_at(as_of, GAUGE_JOB)
+    corpus = corpus.within(Days.touched_by(as_of, run.hours))
     dictionaries.enforce(dictionary_audit(spark, data_dir))
     tones, _ = concurrently(
         spark,
@@ -62,7 +64,7 @@ def gauge_run(
     )
     due, settings = run.grid(spark), corpus.settings
     displayed = published_gauges(tones, due, settings)
-    reports, posts = gauge_reports(tones, due, settings), gauge_posts(displayed, settings.wording)
+    reports, posts = gauge_reports(tones, due, settings), gauge_posts(displayed, settings)
     concurrently(
         spark,
         lambda: GAUGE_REPORTS.at(spark, folder).replace_partitions(reports),
@@ -117,5 +119,5 @@ def gauge_post_text(
 ) -> DataFrame:
     """Compose the text to publish for every gauge run, runs without news included."""
     corpus = Corpus(spark, data_dir)
-    posts = gauge_posts(displayed_gauges(corpus, days), corpus.settings.wording)
+    posts = gauge_posts(displayed_gauges(corpus, days), corpus.settings)
     return posts.select("as_of", "post_text")

@@ -73,5 +73,5 @@ def _records(tones: DataFrame, due: DataFrame, settings: Settings) -> DataFrame:
     companies = tones.where(~is_gauge).withColumn("avg_tone", mean_tone())
     gauges = published_gauges(tones.where(is_gauge), due.where(is_gauge), settings)
     rankings = published_rankings(companies, due.where(~is_gauge), settings)
-    of_gauges = gauge_posts(gauges, settings.wording)
-    return of_gauges.union(ranking_posts(rankings, settings.wording).select(of_gauges.columns))
+    of_gauges = gauge_posts(gauges, settings)
+    return of_gauges.union(ranking_posts(rankings, settings).select(of_gauges.columns))

@@ -63,14 +63,16 @@ def ranking_run(
     """
     jobs = [ranking_job(scope, side) for scope in scopes for side in directions]
     corpus, folder = Corpus(spark, data_dir), output_folder(spark, output_dir)
-    run, settings = corpus.run_at(run_time(as_of, output_dir), *jobs), corpus.settings
+    as_of = run_time(as_of, output_dir)
+    run, settings = corpus.run_at(as_of, *jobs), corpus.settings
+    corpus = corpus.within(Days.touched_by(as_of, run.hours))
     dictionaries.enforce(dictionaries.audit_companies(corpus.table("entities")))
     results, _ = concurrently(
         spark,
         lambda: materialize(_run_rankings(corpus, run)),
         lambda: replace_outlet_lookup(corpus.table("outlets"), folder),
     )
-    posts = ranking_posts(results, settings.wording)
+    posts = ranking_posts(results, settings)
     concurrently(
         spark,
         lambda: _warn_of_single_sources(results, settings.min_company_articles),
@@ -128,7 +130,7 @@ def ranking_post_text(
     corpus = Corpus(spark, data_dir)
     tones = company_tones(corpus.runs(days).rankings().assign(corpus.company_hits()))
     results = published_rankings(tones, None, corpus.settings)
-    posts = ranking_posts(results, corpus.settings.wording).where(~F.col("skipped"))
+    posts = ranking_posts(results, corpus.settings).where(~F.col("skipped"))
     return posts.select(*RANKING_KEY, "post_text", "headline")
 
 

@@ -1,7 +1,7 @@
 """Thresholds, vocabularies and wording: the defaults, and ``Settings`` to replace them in a job."""
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timezone
 
 HOME = "TR"
@@ -49,10 +49,15 @@ THEME_TERMS = (
     "acquisition", "inflation", "gdp", "fiscal", "monetary",
 )
 
+HOURS_SLOT = "{hours}"
+
 
 @dataclass(frozen=True)
 class Wording:
-    """The published Turkish text. Each ``%s`` is filled as the comment above it says."""
+    """The published Turkish text. Each ``%s`` is filled as the comment above it says.
+
+    ``{hours}`` stands for the length of the window, so the text stays true when that is changed.
+    """
 
     # Each band's inclusive upper bound and name, then the names above them all and without data.
     bands: tuple[tuple[float, str], ...] = (
@@ -71,17 +76,30 @@ class Wording:
     # Scope, value, band, hits.
     gauge_line: str = "%s: %s (%s)\n  %s haber analiz edildi\n\n"
     # Direction, scope, time.
-    ranking_title: str = "VARX100 En %s Haberler (%s)\n%s UTC (24sa)\n\n"
+    ranking_title: str = "VARX100 En %s Haberler (%s)\n%s UTC ({hours}sa)\n\n"
     # Rank, company, value, hits.
     ranking_line: str = "%s. %s: %s (%s haber)\n"
     # Company, direction, value, number of ranked companies.
     headline: str = (
-        "%s, son 24 saatte en %s haberlere sahip (%s). Toplam %s şirket değerlendirildi."
+        "%s, son {hours} saatte en %s haberlere sahip (%s). Toplam %s şirket değerlendirildi."
     )
     footer: str = "Yatırım tavsiyesi değildir.\n#VARX100 #BorsaIlvara #Borsa #Hisse"
+    # The first post of a recap: scope, time. Each reply: scope, number of the post.
+    recap_title: str = "VARX100 Haber Özeti (%s)\n%s UTC ({hours}sa), son {hours} saatte:\n\n"
+    recap_reply_title: str = "VARX100 Haber Özeti (%s) ({hours}sa) [%s]\n\n"
+    # Rank, company, value, hits; and the value in the period before, where there is one.
+    recap_line: str = "%s. %s: %s (%s haber)"
+    recap_previous: str = ", önceki %s"
+    recap_footer: str = "\n\nYatırım tavsiyesi değildir."
     max_body_length: int = 200
     max_post_length: int = 280
 
+    def for_window(self, hours: int) -> "Wording":
+        """The same wording, with the length of the window written out."""
+        texts = {name: text for name, text in vars(self).items() if isinstance(text, str)}
+        filled = {name: text.replace(HOURS_SLOT, str(hours)) for name, text in texts.items()}
+        return replace(self, **filled)
+
 
 TURKISH = Wording()
 
@@ -110,11 +128,13 @@ class Settings:
         return cls(**values | {"wording": Wording(**values.get("wording", {}))})
 
 
-def run_time(as_of: datetime | None, output_dir: str | None) -> datetime:
+def run_time(
+    as_of: datetime | None, output_dir: str | None, trial: datetime = TRIAL_AS_OF
+) -> datetime:
     """The UTC time of a single run. One that files its post in a real folder must be given it."""
     if as_of is None and output_dir is not None:
         raise ValueError("A run that writes to an output folder needs as_of")
-    as_of = as_of or TRIAL_AS_OF
+    as_of = as_of or trial
     return as_of.astimezone(timezone.utc) if as_of.tzinfo else as_of.replace(tzinfo=timezone.utc)
 
 

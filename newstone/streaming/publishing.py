@@ -52,7 +52,7 @@ def start_gauges(
 
     def results(tones: DataFrame, due: DataFrame) -> tuple[DataFrame, DataFrame]:
         displayed = materialize(published_gauges(tones, due, settings))
-        return displayed, gauge_posts(displayed, settings.wording)
+        return displayed, gauge_posts(displayed, settings)
 
     sums = _sums_per_run(clock, hits, runs, [*GAUGE_KEY, "label"])
     return _publish_closed_runs(sums, runs, results, LIVE_GAUGES, GAUGE_KEY, folder)
@@ -74,7 +74,7 @@ def start_rankings(
     def results(per_domain: DataFrame, due: DataFrame) -> tuple[DataFrame, DataFrame]:
         stats = company_stats(per_domain).drop("top_domain", "single_source")
         rankings = published_rankings(stats, due, settings)
-        posts = materialize(ranking_posts(rankings, settings.wording))
+        posts = materialize(ranking_posts(rankings, settings))
         return posts, posts
 
     sums = _sums_per_run(clock, hits, runs, [*RANKING_KEY, "label", "domain"])
