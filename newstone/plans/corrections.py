@@ -1,13 +1,14 @@
 """Carry new and corrected feed records through to the hits, gauges and rankings.
 
 News rows and feed lines are each matched once, into two logs. The current hits and the results of
-a day follow from the logs alone, so redoing a day after a stop does no harm.
+a run follow from the logs alone, so redoing them after a stop does no harm.
 """
 
 import math
 from datetime import date, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newstone.corpus import Corpus
@@ -17,9 +18,9 @@ from newstone.operators.gauge import gauges
 from newstone.operators.groups import split_by_keys
 from newstone.operators.matching import hit_values
 from newstone.operators.ranking import top_companies
-from newstone.operators.runs import GAUGE_JOB, Days
+from newstone.operators.runs import GAUGE_JOB, Runs
 from newstone.plans.ingest import REJECTED_LINE_COLUMNS
-from newstone.plans.outbox import tones_of_runs
+from newstone.plans.outbox import RUN_KEY, tones_of_runs
 from newstone.session import concurrently, materialize, output_folder
 from newstone.sources import feed
 from newstone.sources.inputs import DataDir
@@ -33,7 +34,7 @@ _RECORD = (
 _HIT = f"{_RECORD}, dictionary string, label string"
 _RESULT = (
     "as_of timestamp, job_type string, item string, rank int, articles bigint, tone double, "
-    "run_day date"
+    "run_day date, step int"
 )
 NEWS_HITS = TableSpec("news_hits", _HIT, ("record_day",))
 CURRENT_HITS = TableSpec("current_hits", _HIT, ("record_day",))
@@ -44,10 +45,16 @@ MATCHED_LINES = TableSpec(
     ("record_day",),
 )
 REJECTED_LINES = TableSpec("rejected_corrections", REJECTED_LINE_COLUMNS, ("load_day",))
-ORIGINAL_RESULTS = TableSpec("original_results", _RESULT, ("run_day",))
-CORRECTED_RESULTS = TableSpec("corrected_results", _RESULT, ("run_day",))
-_ITEM = ["as_of", "job_type", "item"]
+# Each step adds a version of the runs that it has recomputed, and leaves the earlier ones. A row
+# without an item marks the version, since a run may be left with no item at all.
+ORIGINAL_RESULTS = TableSpec("original_results", _RESULT, ("run_day", "step"))
+CORRECTED_RESULTS = TableSpec("corrected_results", _RESULT, ("run_day", "step"))
+# Written before the current hits are replaced, after which the change could not be told any more.
+CHANGED_RUNS = TableSpec("changed_runs", "as_of timestamp, job_type string, step int", ("step",))
+_ITEM = [*RUN_KEY, "item"]
 _MEASURES = ("rank", "articles", "tone")
+# All that a run sees of a hit.
+_SEEN = ["record_time", "partition_date", "scope", "dictionary", "label", "tone"]
 
 
 def correction_propagation(
@@ -55,9 +62,10 @@ def correction_propagation(
 ) -> DataFrame:
     """Let feed lines replace the news rows with their id, and show each result before and after.
 
-    An id's last line counts unless a news row of that id arrived later. Each run matches only the
-    rows and lines that are new, and recomputes only the days of runs that can see them. An item is
-    a gauge's scope or a listed company; its values are null on the side where it is not listed.
+    An id's last line counts unless a news row of that id arrived later. Each call is a step, which
+    matches only the rows and lines that are new and recomputes only the runs whose hits have
+    changed; ``results_at`` reads the results as any step left them. An item is a gauge's scope or a
+    listed company; its values are null on the side where it is not listed.
     """
     corpus, folder = Corpus(spark, data_dir), output_folder(spark, output_dir)
     news_hits, lines, current, original, corrected = (
@@ -69,36 +77,54 @@ def correction_propagation(
     is_new = arrived_between(state["loads"], grown)
     arrived = corpus.articles.where(is_new).select("*", record_day())
     new_hits = corpus.matcher(corpus.both_dictionaries).hits(arrived.where(corpus.is_usable()))
-    new_hits = new_hits.select(news_hits.schema.names)
-    news_days, *_ = concurrently(
+    news_days, runs, new_hits, _ = concurrently(
         spark,
-        lambda: _record_days(arrived),
-        lambda: news_hits.append_new(materialize(new_hits), ["gkgrecordid", "loaded_at"]),
+        lambda: _days(arrived, F.col("record_day")),
+        corpus.runs,
+        partial(_logged, news_hits, new_hits),
         lambda: _log_lines(corpus, folder, step),
     )
-    changed_days = news_days | _record_days(lines.read().where(F.col("step") == step))
-    if changed_days:
-        is_changed = F.col("record_day").cast("string").isin(sorted(map(str, changed_days)))
-        logs = (log.read().where(is_changed) for log in (news_hits, lines))
-        current.replace_partitions(_corrected_hits(corpus, *logs), covering=changed_days)
 
-    unseen = {day for day in corpus.days if str(day) not in state["days"]}
+    changed_runs, is_of_step = CHANGED_RUNS.at(spark, folder), F.col("step") == step
+    if touched := news_days | _days(lines.read().where(is_of_step), F.col("record_day")):
+        hits = _corrected_hits(corpus, _of_days(news_hits, touched), _of_days(lines, touched))
+        changed = _runs_seeing(_differences(_of_days(current, touched), hits), runs)
+        changed_runs.append_new(materialize(changed.withColumn("step", F.lit(step))), RUN_KEY)
+        current.replace_partitions(hits, covering=touched)
+
+    is_known = F.to_date("as_of").cast("string").isin(state["days"])
+    new_runs = runs.grid(spark).where(~is_known).select(RUN_KEY)
+    recompute = partial(_recompute, corpus, runs, step)
+    of_corrections = changed_runs.read().where(is_of_step).select(RUN_KEY)
     concurrently(
         spark,
-        lambda: _recompute(corpus, news_hits, original, unseen | _run_days(corpus, news_days)),
-        lambda: _recompute(corpus, current, corrected, unseen | _run_days(corpus, changed_days)),
+        lambda: recompute(news_hits, original, new_runs.union(_runs_seeing(new_hits, runs))),
+        lambda: recompute(current, corrected, new_runs.union(of_corrections)),
     )
     days = list(map(str, corpus.days))
     corrected.record_state({"loads": state["loads"] | grown, "step": step, "days": days})
 
-    both = original.read().alias("old").join(corrected.read().alias("new"), _ITEM, "full")
-    return both.select(*_ITEM, *[
+    old, new = results_at(original, step).alias("old"), results_at(corrected, step).alias("new")
+    return old.join(new, _ITEM, "full").select(*_ITEM, *[
         F.col(f"{side}.{name}").alias(f"{side}_{name}")
         for name in _MEASURES
         for side in ("old", "new")
     ])
 
 
+def results_at(results: Table, step: int) -> DataFrame:
+    """The items of every run in the version that was the latest after a step, counted from 1."""
+    is_latest = F.col("step") == F.max("step").over(Window.partitionBy(*RUN_KEY))
+    versions = results.read().where(F.col("step") <= step).withColumn("is_latest", is_latest)
+    return versions.where(F.col("is_latest") & F.col("item").isNotNull()).drop("is_latest")
+
+
+def _logged(log: Table, hits: DataFrame) -> DataFrame:
+    hits = materialize(hits.select(log.schema.names))
+    log.append_new(hits, ["gkgrecordid", "loaded_at"])
+    return hits
+
+
 def _log_lines(corpus: Corpus, folder: str, step: int) -> None:
     """Match the lines that are not logged yet, and quarantine those that hold no record."""
     log = MATCHED_LINES.at(corpus.spark, folder)
@@ -117,10 +143,15 @@ def _corrected_hits(corpus: Corpus, news_hits: DataFrame, lines: DataFrame) -> D
     """The hits of the winning lines, and of the news rows that no line replaces."""
     rest = [name for name in lines.columns if name not in ("gkgrecordid", "loaded_at", "line_id")]
     last = F.max(F.struct("loaded_at", "line_id", *rest)).alias("line")
-    last_rows = corpus.table("news").groupBy("gkgrecordid").agg(F.max("loaded_at").alias("held"))
+    last_lines = materialize(lines.groupBy("gkgrecordid").agg(last))
+    # Ids begin with their time, so their range lets Parquet skip the news of other days.
+    is_near = F.col("gkgrecordid").between(
+        *last_lines.agg(F.min("gkgrecordid"), F.max("gkgrecordid")).first()
+    )
+    rivals, _ = split_by_keys(corpus.table("news").where(is_near), last_lines, "gkgrecordid")
+    last_rows = rivals.groupBy("gkgrecordid").agg(F.max("loaded_at").alias("held"))
     winners = materialize(
-        lines.groupBy("gkgrecordid").agg(last)
-        .join(last_rows, "gkgrecordid", "left")
+        last_lines.join(last_rows, "gkgrecordid", "left")
         .where(F.col("held").isNull() | (F.col("held") <= F.col("line.loaded_at")))
         .select("gkgrecordid", "line.*")
     )
@@ -128,40 +159,48 @@ def _corrected_hits(corpus: Corpus, news_hits: DataFrame, lines: DataFrame) -> D
     return kept.union(winners.select("*", F.inline("hits")).select(kept.columns))
 
 
-def _recompute(corpus: Corpus, hits: Table, results: Table, days: set[date]) -> None:
-    """Replace the gauges and rankings of the runs on some days."""
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The hits, as runs see them, that are not equally often in both."""
+    signed = before.select(*_SEEN, F.lit(-1).alias("sign")).union(after.select(*_SEEN, F.lit(1)))
+    return signed.groupBy(_SEEN).agg(F.sum("sign").alias("net")).where(F.col("net") != 0)
+
+
+def _runs_seeing(hits: DataFrame, runs: Runs) -> DataFrame:
+    return tones_of_runs(hits, runs).select(RUN_KEY).distinct()
+
+
+def _recompute(
+    corpus: Corpus, runs: Runs, step: int, hits: Table, results: Table, due: DataFrame
+) -> None:
+    """Add a version of the gauges and rankings of the runs that are due."""
+    due, settings = materialize(due.distinct()), corpus.settings
+    days = _days(due, F.to_date("as_of"))
     if not days:
         return
-    runs, settings = corpus.runs(Days.around(days)), corpus.settings
-    read = runs.days.with_days_before(_window_days(corpus)).holds(F.col("record_day"))
-    tones = materialize(tones_of_runs(hits.read().where(read), runs))
+    lags = [timedelta(days=lag) for lag in range(math.ceil(runs.hours / 24) + 1)]
+    seen = _of_days(hits, {day - lag for day in days for lag in lags})
+    tones = materialize(tones_of_runs(seen, runs).join(due, RUN_KEY, "left_semi"))
     is_gauge = F.col("job_type") == GAUGE_JOB
-    due = runs.gauges().grid(corpus.spark)
-    moods = gauges(tones.where(is_gauge), due, min_articles=settings.min_keyword_articles)
+    due_gauges = runs.gauges().grid(corpus.spark).join(due, RUN_KEY, "left_semi")
+    moods = gauges(tones.where(is_gauge), due_gauges, min_articles=settings.min_keyword_articles)
     ranks = top_companies(
         tones.where(~is_gauge).withColumn("avg_tone", mean_tone()),
         settings.ranking_length,
         settings.min_company_articles,
         settings.min_ranked_companies,
     )
-    rows = (
-        ranks.select("as_of", "job_type", "label", "rank", "n_articles", "avg_tone")
+    results.replace_partitions(
+        ranks.select(*RUN_KEY, "label", "rank", "n_articles", "avg_tone")
         .union(moods.select("as_of", F.lit(GAUGE_JOB), "scope", F.lit(None), "n_articles", "gauge"))
         .toDF(*_ITEM, *_MEASURES)
-        .withColumn("run_day", F.to_date("as_of"))
+        .unionByName(due, allowMissingColumns=True)
+        .withColumns({"run_day": F.to_date("as_of"), "step": F.lit(step)})
     )
-    results.replace_partitions(rows.where(F.col("run_day").isin(sorted(days))), covering=days)
-
-
-def _record_days(rows: DataFrame) -> set[date]:
-    return {day for (day,) in rows.select("record_day").dropna().distinct().collect()}
 
 
-def _run_days(corpus: Corpus, record_days: set[date]) -> set[date]:
-    """The days with runs whose window can hold a record of these days."""
-    lags = [timedelta(days=lag) for lag in range(_window_days(corpus) + 1)]
-    return {day for day in corpus.days if any(day - lag in record_days for lag in lags)}
+def _days(rows: DataFrame, day: Column) -> set[date]:
+    return {found for (found,) in rows.select(day).dropna().distinct().collect()}
 
 
-def _window_days(corpus: Corpus) -> int:
-    return math.ceil(corpus.settings.window_hours / 24)
+def _of_days(table: Table, days: set[date]) -> DataFrame:
+    return table.read().where(F.col("record_day").cast("string").isin(sorted(map(str, days))))

@@ -2,12 +2,13 @@
 
 import json
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from newstone.analytics.ranking_insight import ranking_stability
 from newstone.plans import audit, corrections, editions
-from tests.support import article, ask, assert_same_rows, at, data_files, feed_line, rows
+from tests.support import Stopped, article, ask, assert_same_rows, at, data_files, feed_line, rows
 
 
 def test_each_example_edition_follows_its_own_settings(spark, inputs, output_dir):
@@ -17,8 +18,11 @@ def test_each_example_edition_follows_its_own_settings(spark, inputs, output_dir
     news = [article(names, tone, edge, "a.example") for names, tone in tones.items()]
     news = news * 3 + [article("Zetra", 11, outlet="a.example")]
     news += [article("Alpar", -2, "2024-01-03 09:30", v2themes="TAX_X")] * 3
+    folder = inputs(news=news, other_issuers=issuers)
+    with pytest.raises(ValueError, match="needs as_of"):
+        editions.edition_publishing(spark, folder, output_dir=output_dir)
     result = editions.edition_publishing(
-        spark, inputs(news=news, other_issuers=issuers), output_dir=output_dir
+        spark, folder, as_of=editions.EXAMPLE_AS_OF, output_dir=output_dir
     )
     assert rows(result.drop("post_text")) == [
         ("index", "abroad", "gauge", 0, None, 0, None),
@@ -66,6 +70,46 @@ def test_corrections_in_parts_equal_those_at_once_and_spare_other_days(spark, in
     assert rows(corrections.REJECTED_LINES.at(spark, output_dir).read(), "raw_line") == [("cut",)]
 
 
+def test_every_step_stays_readable_and_recomputes_only_the_runs_it_changes(
+    spark, inputs, output_dir
+):
+    news = [article(tone=1) for _ in range(3)] + [article("Nobody", time="2024-01-03 23:00")]
+    first, second, third, _ = news
+    lines = [
+        feed_line(1, first | {"loaded_at": at("2024-01-04"), "v2tone": "7"}),
+        feed_line(2, second | {"loaded_at": at("2024-01-05"), "v2tone": "7"}),
+        # One line is older than its news row, and one repeats what is known.
+        feed_line(3, third | {"loaded_at": at("2024-01-01"), "v2tone": "9"}),
+        feed_line(4, first | {"loaded_at": at("2024-01-06"), "v2tone": "7"}),
+    ]
+    for n_lines in (0, 1, 2, 4):
+        folder = inputs(news=news, feed_lines=lines[:n_lines])
+        corrections.correction_propagation(spark, folder, output_dir=output_dir)
+
+    results, evening = corrections.CORRECTED_RESULTS.at(spark, output_dir), at("2024-01-02 22:00")
+    for step, tone in enumerate([1, 3, 5, 5], 1):
+        assert (evening, tone) in rows(corrections.results_at(results, step), "as_of", "tone")
+    recomputed = set(rows(results.read().where("step > 1"), "step", "as_of"))
+    seeing = at("2024-01-02 10:00"), evening, at("2024-01-03 07:00")
+    assert recomputed == {(step, as_of) for step in (2, 3) for as_of in seeing}
+
+
+def test_a_stop_between_hits_and_results_loses_no_correction(
+    spark, inputs, output_dir, monkeypatch
+):
+    news = [article(name) for name in ("Alpar", "Cevra", "BERX") * 2]
+    job = corrections.correction_propagation
+    job(spark, inputs(news=news), output_dir=output_dir)
+    withdrawal = feed_line(1, news[0] | {"loaded_at": at("2024-01-03"), "v2tone": "n/a"})
+    folder = inputs(news=news, feed_lines=[withdrawal])
+    monkeypatch.setattr(corrections, "_recompute", mock.Mock(side_effect=Stopped))
+    with pytest.raises(Stopped):
+        job(spark, folder, output_dir=output_dir)
+    monkeypatch.undo()
+    ranks = job(spark, folder, output_dir=output_dir).dropna(subset="old_rank")
+    assert rows(ranks, "old_rank", "new_rank") == [(1, None), (2, None), (3, None)]
+
+
 def test_a_probe_skips_what_it_cannot_try(spark, inputs, output_dir):
     folder = inputs(news=[article("Zetra A,1;Zetra B,2;Alpar"), article("Zetra B", v2themes=None)])
     found = audit.pattern_probe(
