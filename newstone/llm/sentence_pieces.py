@@ -4,7 +4,6 @@ The ``sentencepiece`` library only reads the model file. Batches of texts are cu
 the words that a worker has not seen are merged together in vectorised rounds.
 """
 
-import heapq
 from collections.abc import Callable
 from functools import lru_cache
 from itertools import pairwise
@@ -39,8 +38,8 @@ _PROBE = " Ｆull  width ﬁne\ttokenization of unbelievably 12345 \N{EGYPTIAN H
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
 NO_MERGE = np.iinfo(np.int32).max
-# A word takes as many rounds as merges, so the cost of rounds is quadratic in its length.
-MAX_ROUND_SYMBOLS = 128
+# Stands at each place that has become part of the piece before it.
+_ABSORBED = -1
 
 
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,52 +214,60 @@ class MergeTable:
     """For pairs of symbols, the rank of their merge (lowest first) and the merged symbol."""
 
     def __init__(self, merges: dict[tuple[int, int], tuple[int, int]]):
-        self._merges = merges
         pairs = sorted(merges)
         beyond_all = np.iinfo(np.int64).max
         self._keys = np.array([left << 32 | right for left, right in pairs] + [beyond_all])
         outcomes = np.array([merges[pair] for pair in pairs] + [(NO_MERGE, -1)])
         self._ranks, self._results = outcomes.T.copy()
 
-    def merge(
-        self, symbols: np.ndarray, lengths: np.ndarray, max_round_symbols: int = MAX_ROUND_SYMBOLS
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def merge(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge words that lie end to end; return the final symbols and the word of each.
 
-        A word always merges its pair of lowest rank next, the leftmost if there are several. The
-        rare very long word follows the same rule through a heap.
+        By definition a word merges one pair at a time, the leftmost of lowest rank. Rounds take all
+        pairs of that rank at once, so that a long word needs few of them. That goes wrong where a
+        merge makes a pair that should have come before the next old one. But pieces are right if
+        every two neighbours, merged by themselves, come out as they are. So seams are tried in that
+        way until none changes; each change moves a better merge earlier, so this ends.
         """
         word, bounds = owners(lengths), bounds_of(lengths)
-        short = (lengths <= max_round_symbols)[word]
-        parts = self._merge_in_rounds(symbols[short], word[short])
-        for long in np.flatnonzero(lengths > max_round_symbols):
-            merged = self._merge_by_heap(symbols[bounds[long] : bounds[long + 1]].tolist())
-            parts.append((np.array(merged), np.full(len(merged), long)))
-        symbols, word = map(np.concatenate, zip((symbols[:0], word[:0]), *parts))
-        order = np.argsort(word, kind="stable")
-        return symbols[order], word[order]
-
-    def _merge_in_rounds(
-        self, symbols: np.ndarray, word: np.ndarray
-    ) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Merge one pair in every word per round, and set finished words aside."""
-        finished = []
-        pair = self._pairs_at(np.arange(len(symbols)), symbols, word)
+        pieces, hurried = self._rounds(symbols, lengths, at_once=True)
+        seams = np.flatnonzero((pieces != _ABSORBED) & hurried[word] & ~changes(word))
+        while len(seams):
+            starts = np.append(np.flatnonzero(pieces != _ABSORBED), len(pieces))
+            tried = _every_other(np.searchsorted(starts, seams))
+            first, end = starts[tried - 1], starts[tried + 1]
+            places = ranges(first, end - first)
+            again, _ = self._rounds(symbols[places], end - first, at_once=False)
+            changed = distinct(owners(end - first)[again != pieces[places]])
+            pieces[places] = again
+            waiting = np.concatenate([seams, first[changed], end[changed]])
+            seams = np.setdiff1d(waiting, np.concatenate([starts[tried], bounds]))
+        return pieces[pieces != _ABSORBED], word[pieces != _ABSORBED]
+
+    def _rounds(
+        self, symbols: np.ndarray, lengths: np.ndarray, at_once: bool
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each final piece at the place where it starts, and the words with simultaneous merges."""
+        symbols, word, place = symbols.copy(), owners(lengths), np.arange(len(symbols))
+        pieces, hurried = np.full(len(symbols), _ABSORBED), np.zeros(len(lengths), bool)
+        pair = self._pairs_at(place, symbols, word)
         while len(symbols):
-            starts = np.flatnonzero(changes(word))
-            best = np.minimum.reduceat(self._ranks[pair] << 32 | np.arange(len(pair)), starts)
-            is_done = best >> 32 == NO_MERGE
-            done = ranges(starts[is_done], np.diff(starts, append=len(word))[is_done])
-            finished.append((symbols[done], word[done]))
-            merged = best[~is_done] & 0xFFFFFFFF
+            starts, ranks = np.flatnonzero(changes(word)), self._ranks[pair]
+            sizes = np.diff(starts, append=len(word))
+            lowest = np.repeat(np.minimum.reduceat(ranks, starts), sizes)
+            stays = lowest != NO_MERGE
+            pieces[place[~stays]] = symbols[~stays]
+            merged = _every_other(np.flatnonzero(stays & (ranks == lowest)))
+            is_leftmost = changes(word[merged])
+            hurried[word[merged[~is_leftmost]]] = at_once
+            merged = merged[is_leftmost | at_once]
             symbols[merged] = self._results[pair[merged]]
-            stays = np.ones(len(symbols), bool)
-            stays[done] = stays[merged + 1] = False
+            stays[merged + 1] = False
             merged = np.cumsum(stays)[merged] - 1
-            symbols, word, pair = symbols[stays], word[stays], pair[stays]
+            symbols, word, place, pair = symbols[stays], word[stays], place[stays], pair[stays]
             stale = np.concatenate([merged[merged > 0] - 1, merged])
             pair[stale] = self._pairs_at(stale, symbols, word)
-        return finished
+        return pieces, hurried
 
     def _pairs_at(self, at: np.ndarray, symbols: np.ndarray, word: np.ndarray) -> np.ndarray:
         """The table row of the pair that starts at each place; the last row stands for none."""
@@ -270,23 +277,8 @@ class MergeTable:
         exists = (self._keys[rows] == keys) & (word[at] == word[after]) & (after > at)
         return np.where(exists, rows, len(self._keys) - 1)
 
-    def _merge_by_heap(self, word: list[int]) -> list[int]:
-        symbols = [None, *word, None]
-        before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
-        heap: list[tuple[int, int, int]] = []
-
-        def offer(at: int) -> None:
-            if merge := self._merges.get((symbols[at], symbols[after[at]])):
-                heapq.heappush(heap, (merge[0], at, merge[1]))
-
-        for at in range(1, len(symbols) - 1):
-            offer(at)
-        while heap:
-            rank, at, result = heapq.heappop(heap)
-            gone = after[at]
-            if self._merges.get((symbols[at], symbols[gone])) == (rank, result):
-                symbols[at], symbols[gone] = result, None
-                after[at], before[after[gone]] = after[gone], at
-                offer(before[at])
-                offer(at)
-        return [symbol for symbol in symbols if symbol is not None]
+
+def _every_other(numbers: np.ndarray) -> np.ndarray:
+    """Of each run of consecutive ascending numbers, the first, the third and so on."""
+    starts = np.flatnonzero(changes(numbers - np.arange(len(numbers))))
+    return numbers[ranges(0, np.diff(starts, append=len(numbers))) % 2 == 0]

@@ -1,4 +1,6 @@
+import random
 from hashlib import sha256
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -51,13 +53,41 @@ def test_an_unknown_id_is_refused(model):
         model.decode(pa.array([[32_000]]))
 
 
-@pytest.mark.parametrize("max_round_symbols", [0, 100])
-def test_a_new_pair_of_lower_rank_merges_before_the_next_old_one(max_round_symbols):
+def test_a_new_pair_of_lower_rank_merges_before_the_next_old_one():
     table = MergeTable({(1, 1): (5, 2), (2, 1): (0, 3)})
-    symbols, word = table.merge(np.ones(7, np.int64), np.array([4, 1, 0, 2]), max_round_symbols)
+    symbols, word = table.merge(np.ones(7, np.int64), np.array([4, 1, 0, 2]))
     assert (symbols.tolist(), word.tolist()) == ([3, 1, 1, 2], [0, 0, 1, 3])
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_rounds_equal_merging_one_pair_at_a_time_whatever_the_ranks(seed):
+    draw = random.Random(seed)
+    pairs = [(draw.randrange(made), draw.randrange(made), made) for made in [*range(2, 9)] * 5]
+    merges = {(left, right): (draw.randrange(5), made) for left, right, made in pairs}
+    words = [draw.choices(range(2), k=draw.randrange(5)) * draw.randrange(40) for _ in range(12)]
+    words.append(draw.choices(range(2), k=300))
+    flat, lengths = np.array(sum(words, [])), np.array(list(map(len, words)))
+    for word in words:
+        while due := [(merges[p][0], at, p) for at, p in enumerate(pairwise(word)) if p in merges]:
+            _, at, pair = min(due)
+            word[at : at + 2] = [merges[pair][1]]
+    assert MergeTable(merges).merge(flat, lengths)[0].tolist() == sum(words, [])
+
+
+@pytest.mark.parametrize("letters", [" ", "=", "acgt"])
+def test_a_very_long_word_is_merged_in_few_rounds(model, monkeypatch, letters):
+    calls, pairs_at = [], MergeTable._pairs_at
+
+    def counted(table: MergeTable, at: np.ndarray, *arrays: np.ndarray) -> np.ndarray:
+        calls.append(len(at))
+        return pairs_at(table, at, *arrays)
+
+    monkeypatch.setattr(MergeTable, "_pairs_at", counted)
+    text = "".join(random.Random(0).choices(letters, k=100_003))
+    assert model.encode(pa.array([text])).to_pylist() == [LIBRARY.encode(text)]
+    assert max(calls) > 100_000 and len(calls) < 500
+
+
 def test_sample_equals_the_library(spark, sample_dir):
     expected = []
     for doc_id, text in sample_texts(sample_dir).items():
