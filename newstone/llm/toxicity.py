@@ -5,7 +5,7 @@ score is their noisy-or. Fitting that to document labels teaches the model which
 blame, so it can also point at the offending sentences.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count
 
@@ -50,13 +50,13 @@ class Training:
     """Bounds on what a fit learns from, and its regularisation.
 
     Each of the two classes gives a hashed sample of at most ``max_class_texts`` distinct texts and
-    ``max_class_bytes``, weighted back to the class's size. The ``max_features`` features that lean
-    most towards the toxic class are fitted, if they do so by ``min_deviations`` standard errors.
+    ``max_class_bytes``, weighted back to the class's size. All their features that lean towards
+    the toxic class by ``min_deviations`` standard errors are fitted, and the ``penalty`` decides
+    which of them stay.
     """
 
     max_class_texts: int = 10_000
     max_class_bytes: int = 64 * 1024 * 1024
-    max_features: int = 20_000
     min_deviations: float = 3.0
     penalty: float = 0.5
     tolerance: float = 0.002
@@ -198,8 +198,7 @@ def _leaning_features(sample: DataFrame, settings: Training) -> np.ndarray:
         .groupBy("feature")
         .agg(F.when(is_twice_as_common, deviations).alias("deviations"))
         .where(F.col("deviations") >= settings.min_deviations)
-        .orderBy(F.desc("deviations"), "feature")
-        .limit(settings.max_features)
+        .select("feature")
     )
     return np.sort(leaning.toArrow()["feature"].to_numpy().view(np.uint64))
 
@@ -335,14 +334,14 @@ class Sentences:
         return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def fit_noisy_or(
-    bags: Bags, n_features: int, penalty: float, tolerance: float
-) -> tuple[np.ndarray, float, float]:
-    """Weights that are never negative, the bias of a sentence, and the logit of the leak.
+def noisy_or_loss(
+    bags: Bags, n_features: int, penalty: float
+) -> Callable[[np.ndarray], tuple[float, np.ndarray]]:
+    """The loss and its gradient as a function of the weights, followed by the bias and the leak.
 
     A document is clean only if every sentence and the leak are, so its hazard, -log P(clean), is
-    the sum of softplus(logit) over them. Adam lowers the weighted log loss plus ``penalty`` times
-    the sum of the weights, until fifty steps gain less than ``tolerance`` of it.
+    the sum of softplus(logit) over them. The loss is the weighted log loss plus ``penalty`` times
+    the sum of the weights.
     """
     opens_sentence = changes(bags.document, bags.sentence)
     sentence, document = np.cumsum(opens_sentence) - 1, bags.document[opens_sentence]
@@ -364,6 +363,17 @@ def fit_noisy_or(
         ])
         return loss + penalty * weights.sum(), gradient
 
+    return loss_and_gradient
+
+
+def fit_noisy_or(
+    bags: Bags, n_features: int, penalty: float, tolerance: float
+) -> tuple[np.ndarray, float, float]:
+    """Weights that are never negative, the bias of a sentence, and the logit of the leak.
+
+    Adam lowers ``noisy_or_loss`` until fifty steps gain less than ``tolerance`` of it.
+    """
+    loss_and_gradient = noisy_or_loss(bags, n_features, penalty)
     parameters = np.append(np.zeros(n_features), [-6.0, -6.0])
     lowest = np.append(np.zeros(n_features), [-14.0, -14.0])
     mean, square = np.zeros((2, len(parameters)))

@@ -1,11 +1,14 @@
 import random
+import re
 import zlib
-from math import prod
+from math import exp, prod
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from newstone.llm.toxicity import Training, toxicity_scores, train
+from newstone.llm.toxicity import Bags, Sentences, Training, noisy_or_loss, toxicity_scores, train
 from tests.llm.support import CLASHING, ODD_ROWS, frame, prose
 
 LABELS = "doc_id long, toxic int"
@@ -64,3 +67,43 @@ def test_one_class_or_none_still_gives_scores(spark, labels):
     model = train(documents, spark.createDataFrame(labels, LABELS))
     scores = [row.score for row in model.score(documents).collect()]
     assert [round(score) for score in scores] == [len(labels) == 2] * len(ODD_ROWS)
+
+
+def test_scores_equal_a_plain_noisy_or_over_sentences(spark):
+    model = trained(spark, min_deviations=1.0, penalty=0.01)
+    weights = dict(zip(model.features.tolist(), model.weights))
+
+    def features(word: str) -> set[int]:
+        return {n for _, ids in Sentences(pa.array([word])).features() for n in ids.tolist()}
+
+    def plain_score(text: str) -> float:
+        sentences = [re.findall(r"\w+", part) for part in re.split(r"[.!?\n]", text.lower())]
+        present = [set().union(*map(features, words)) for words in sentences if words]
+        logits = [model.bias + sum(weights.get(n, 0) for n in own) for own in present]
+        return 1 - prod(1 / (1 + exp(logit)) for logit in [model.leak, *logits])
+
+    draw = random.Random(1)
+    parts = [*prose(0, 20).split(), *".!?\n,", "Grumblewort", "grumble", "stalewort"]
+    texts = [" ".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(80)]
+    rows = sorted(model.score(frame(spark, list(enumerate(texts)))).collect())
+    assert [row.score for row in rows] == pytest.approx(list(map(plain_score, texts)))
+
+
+def test_the_gradient_is_the_slope_of_the_loss():
+    draw = np.random.default_rng(0)
+    document, sentence, feature = np.unique(draw.integers(0, [8, 3, 5], (40, 3)), axis=0).T
+    labels, weights = np.arange(9) % 2 == 0, draw.uniform(1, 3, 9)
+    bags = Bags(labels, weights, np.arange(3, 12), document, sentence, feature)
+    loss = noisy_or_loss(bags, n_features=5, penalty=0.5)
+    point = np.append(draw.uniform(0, 2, 5), [-3, -2])
+    slopes = [(loss(point + step)[0] - loss(point - step)[0]) / 2e-6 for step in np.eye(7) * 1e-6]
+    assert loss(point)[1] == pytest.approx(slopes, rel=1e-5)
+
+
+def test_every_leaning_feature_is_fitted_however_many_there_are(spark):
+    # Each made-up insult occurs once, and all of them lean equally.
+    insults = [f"{word}{at}" for at, word in enumerate(prose(0, 25_000).split())]
+    rows = [(0, " ".join(insults)), *[(n, prose(n, 5)) for n in range(1, 30)]]
+    labels = spark.createDataFrame([(n, int(n == 0)) for n, _ in rows], LABELS)
+    model = train(frame(spark, rows), labels, Training(penalty=0))
+    assert len(model.features) > len(insults)
