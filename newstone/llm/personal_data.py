@@ -12,14 +12,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from newstone.functions.arrays import let
 from newstone.llm.documents import KEY, attach, attached, detach, keyed_texts
-from newstone.llm.expressions import between, gaps, let, quotient
-from newstone.llm.workspace import Workspace, store
+from newstone.llm.expressions import between, gaps, quotient
+from newstone.llm.workspace import Keep, Workspace, store
 from newstone.operators.groups import salted_join
 from newstone.session import prepare
 
 _NO_SPANS = "array<struct<kind:string,start:int,end:int,seed:boolean,confidence:double>>"
-_CONTEXT_CHARACTERS = 48
+_FIRST_TWO_WORDS = r"\A\P{L}*+(\p{L}*+\P{L}*+\p{L}*+)"
 _CANDIDATE = "candidate"
 
 
@@ -78,7 +79,7 @@ KINDS = [seed.kind for seed in SEED_FORMATS]
 # spaces and brackets, with at least six characters of which one is a digit or an at sign.
 _IDENTIFIER = Format(
     _CANDIDATE,
-    r"(?<![\w.%+@/-])(?=[(A-Za-z_.%+/-]{0,64}+[0-9@])(?:\+|\((?=[0-9]++\)))?\w++"
+    r"(?<![\w.%+@/-])(?=\(?+[A-Za-z_.%+/-]*+[0-9@])(?:\+|\((?=[0-9]++\)))?\w++"
     r"(?:[.%+@/:-]++\w++|(?<=[0-9])[ ()]{1,3}+[0-9]\w*+)*+",
     "[0-9@]",
     lambda match: (F.length(match) >= 6) & match.rlike("[0-9@]"),
@@ -115,7 +116,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def find_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def find_personal_data(
+    documents: DataFrame, bootstrap: Bootstrap = Bootstrap(), keep: Keep = store
+) -> DataFrame:
     """Every row with its ``spans``: ``kind, start, end, seed, confidence``, by start, then kind.
 
     Offsets count code points and ends are exclusive. Seeds are the leftmost non-overlapping valid
@@ -125,17 +128,19 @@ def find_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap())
     A null or empty text has no spans, repeated rows each get theirs, ids may be null or shared,
     a column named ``spans`` is replaced, and no rows give no rows.
     """
-    found = attach(documents, _span_lists(documents, bootstrap))
+    found = attach(documents, _span_lists(documents, bootstrap, keep))
     return detach(found, spans=F.coalesce(attached(found)["spans"], F.array().cast(_NO_SPANS)))
 
 
-def redact(documents: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def redact(
+    documents: DataFrame, bootstrap: Bootstrap = Bootstrap(), keep: Keep = store
+) -> DataFrame:
     """The same rows and columns, with a tag such as ``<EMAIL>`` in place of each span.
 
     Overlapping spans become one tag, named after the first. Texts without spans, null ones
     included, stay as they are.
     """
-    found = attach(documents, _span_lists(documents, bootstrap).select(*KEY, "covered"))
+    found = attach(documents, _span_lists(documents, bootstrap, keep).select(*KEY, "covered"))
     covered = attached(found)["covered"]
     redacted = F.when(covered.isNotNull(), _with_tags(F.col("text"), covered))
     return detach(found, text=F.coalesce(redacted, "text"))
@@ -147,7 +152,7 @@ def spans_as_text(spans: Column) -> Column:
     return F.array_join(items, ",")
 
 
-def _span_lists(documents: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+def _span_lists(documents: DataFrame, bootstrap: Bootstrap, keep: Keep) -> DataFrame:
     """For each document with personal data, its ``spans`` and the disjoint ranges ``covered``."""
     with Workspace(prepare(documents.sparkSession)) as work:
         mentions = work.store(_mentions(keyed_texts(documents)))
@@ -158,7 +163,7 @@ def _span_lists(documents: DataFrame, bootstrap: Bootstrap) -> DataFrame:
         spans = seeds.withColumns({"confidence": F.lit(1.0), "seed": F.lit(True)}).unionByName(
             discovered.withColumn("seed", F.lit(False))
         )
-        return store(_per_document(spans))
+        return keep(_per_document(spans))
 
 
 def _mentions(texts: DataFrame) -> DataFrame:
@@ -190,9 +195,13 @@ def _matches(text: Column, sought: Format) -> Column:
     """Each match with its context and its ``advance`` from the end of the match before.
 
     Spark has no function for the offsets of all matches, but they are the running sum of the
-    advances. So invalid matches are listed too, with a null ``instance``.
+    advances. So invalid matches are listed too, with a null ``instance``. The context is two whole
+    words on either side, however far away, as long as no other match of the format comes between.
     """
 
+    def two_words(gap: Column) -> Column:
+        return F.regexp_extract(gap, _FIRST_TWO_WORDS, 1)
+
     def described(others: Column) -> Column:
         def describe(match: Column, number: Column) -> Column:
             return F.struct(
@@ -200,8 +209,8 @@ def _matches(text: Column, sought: Format) -> Column:
                 number.alias("number"),
                 (F.length(others[number]) + F.length(match)).alias("advance"),
                 F.when(sought.is_valid(match), match).alias("instance"),
-                F.right(others[number], F.lit(_CONTEXT_CHARACTERS)).alias("before"),
-                F.left(others[number + 1], F.lit(_CONTEXT_CHARACTERS)).alias("after"),
+                F.reverse(two_words(F.reverse(others[number]))).alias("before"),
+                two_words(others[number + 1]).alias("after"),
             )
 
         return F.transform(F.regexp_extract_all(text, F.lit(sought.pattern), 0), describe)
@@ -213,7 +222,8 @@ def _matches(text: Column, sought: Format) -> Column:
 def _patterns() -> Column:
     """The two words before a mention, the words on either side of it, and the two words after."""
     before, after = (
-        F.regexp_extract_all(F.lower(side), F.lit(r"\p{L}+"), 0) for side in ("before", "after")
+        F.transform(F.regexp_extract_all(side, F.lit(r"\p{L}+"), 0), lambda word: F.lower(word))
+        for side in ("before", "after")
     )
     slots = [F.try_element_at(before, F.lit(at)) for at in (-2, -1)]
     slots += [F.lit("_"), F.get(after, 0), F.get(after, 1)]

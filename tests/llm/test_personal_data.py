@@ -1,8 +1,18 @@
 import random
+import re
+from collections import defaultdict
 from hashlib import sha256
 
 from newstone.llm.personal_data import KINDS, find_personal_data, personal_data_spans, redact
-from tests.llm.support import CLASHING, ODD_ROWS, frame, sample_texts, seed_spans, uses_python
+from tests.llm.support import (
+    CLASHING,
+    ODD_ROWS,
+    frame,
+    prose,
+    sample_texts,
+    seed_spans,
+    uses_python,
+)
 
 # All addresses and numbers in this file are made up for the tests.
 
@@ -12,6 +22,55 @@ def spans_of(spark, texts: list[str]) -> list[list]:
     return [row.spans for row in sorted(rows)]
 
 
+def worded_corpus(n_texts: int) -> tuple[list[tuple[str, str, str]], dict[str, str]]:
+    """Mentions with the text before and after them, and the kinds of those in unseen formats.
+
+    The last wording of each kind never stands by a seed, and order numbers are no personal data.
+    """
+    draw, mentions, unseen = random.Random(0), [], {}
+    formats = {
+        "phone": ("+44 20 555 {}", "020/555-{}", ["please call", "her phone is", "desk line:"]),
+        "email": ("user{}@mail.example", "user{}@intranet", ["write to", "mail me at", "sent by"]),
+        "order": ("A-77-{}", "B-12-{}", ["order number", "see invoice", "in the"]),
+    }
+    for number in range(1000, 1000 + n_texts):
+        kind = draw.choice(list(formats))
+        usual, unusual, wordings = formats[kind]
+        is_unusual = draw.random() < 0.12
+        instance = (unusual if is_unusual else usual).format(number)
+        if is_unusual and kind != "order":
+            unseen[instance] = kind
+        chosen = [draw.choice([*wordings[:2] * 20, "in the", "please call"])]
+        if is_unusual:
+            chosen = draw.choice([chosen] * 3 + [[*chosen, wordings[2]]] * 9 + [wordings[2:]])
+        for wording in chosen:
+            mentions.append((f"{prose(number, 3)} {wording} ", instance, f", {prose(-number, 4)}."))
+    return mentions, unseen
+
+
+def plain_bootstrap(mentions: list[tuple[str, str, str]]) -> dict[str, tuple[str, float]]:
+    """The kind and the confidence of each instance that is discovered."""
+    surrounded, known = defaultdict(set), {}
+    for before, instance, after in mentions:
+        slots = [*re.findall(r"\w+", before)[-2:], "_", *re.findall(r"\w+", after)[:2]]
+        for at in range(3):
+            surrounded[tuple(slots[at : at + 3])].add(instance)
+        known |= {instance: (1.0, kind) for kind, _, _ in seed_spans(instance)}
+    while True:
+        offers = defaultdict(list)
+        for instances in surrounded.values():
+            vouching = [known[instance] for instance in instances if instance in known]
+            for kind in KINDS:
+                trust = [confidence for confidence, own_kind in vouching if own_kind == kind]
+                confidence = sum(trust) / (len(instances) + 1)
+                if len(trust) >= 3 and confidence >= 0.7:
+                    for instance in instances - known.keys():
+                        offers[instance].append((confidence, kind))
+        if not offers:
+            return {each: (kind, round(c, 6)) for each, (c, kind) in known.items() if c < 1}
+        known |= {instance: max(offered) for instance, offered in offers.items()}
+
+
 def test_sample_seeds_equal_plain_matching(spark, sample_dir):
     texts = sample_texts(sample_dir)
     rows = sorted(personal_data_spans(spark, sample_dir).collect())
@@ -54,6 +113,28 @@ def test_patterns_discover_identifiers_that_vouch_for_further_patterns(spark):
     assert sorted(discovered) == sorted(expected * 2)
 
 
+def test_discovery_equals_a_plain_bootstrap_and_finds_the_unseen_formats(spark):
+    mentions, unseen = worded_corpus(3000)
+    texts = ["".join(mention) for mention in mentions]
+    discovered = {
+        text[span.start : span.end]: (span.kind, round(span.confidence, 6))
+        for text, spans in zip(texts, spans_of(spark, texts))
+        for span in spans
+        if not span.seed
+    }
+    assert discovered == plain_bootstrap(mentions)
+    n_right = sum(unseen.get(instance) == kind for instance, (kind, _) in discovered.items())
+    assert n_right > 0.85 * len(discovered) and n_right > 0.95 * len(unseen)
+
+
+def test_neither_a_long_identifier_nor_a_distant_or_long_word_is_cut(spark):
+    long, gap = "x" * 70, " " * 60
+    texts = [f"write a{long}{gap}user{n}@mail.example" for n in range(9)]
+    texts += [f"write a{long} {long}@intranet", f"write b{long} other@intranet"]
+    *_, named, other = spans_of(spark, texts)
+    assert [span[:3] for span in named] == [("email", 78, 157)] and other == []
+
+
 def test_redaction_joins_overlaps_and_leaves_the_rest(spark):
     mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
     cases = {
@@ -72,7 +153,7 @@ def test_redaction_joins_overlaps_and_leaves_the_rest(spark):
 def test_odd_rows_and_long_runs(spark):
     rows = [(doc_id, text and f"{text} a@b.example") for doc_id, text in ODD_ROWS]
     rows += [(20, "1" * 200_000), (21, "1 " * 100_000), (22, "a." * 100_000 + "@")]
-    rows += [(23, "10.0.0.1, " * 10_000)]
+    rows += [(23, "10.0.0.1, " * 10_000), (24, "(a" * 100_000 + " 1")]
     result = find_personal_data(frame(spark, rows, clashing=True)).collect()
     assert len(result) == len(rows)
     for row in result:
