@@ -32,6 +32,7 @@ from newstone.llm.ordering import totals_before
 from newstone.llm.tokens import shared_encoder, tokenizer_file
 from newstone.llm.workspace import prepare
 from newstone.session import output_folder
+from newstone.sources.files import SharedPath
 
 # A row holds whole documents. Only a document longer than a block makes it hold several blocks.
 _ROW = "part_start long, n_ids long, doc_ids array<long>, lengths array<long>, blocks array<binary>"
@@ -60,8 +61,14 @@ _NEXT_CONFIDENCE = np.array([[max(c - 1, 0), min(c + 3, 15)] for c in range(16)]
 def compressed_token_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write all documents as range-coded token files, and describe each as it is read back."""
-    path = f"{output_folder(spark, output_dir)}/tokens"
+    """Write all documents as range-coded token files, and describe each as it is read back.
+
+    Each run writes the next numbered folder under ``tokens``, so a rerun, or one that was stopped,
+    never touches files that a training job may be reading.
+    """
+    versions = SharedPath(spark, output_folder(spark, output_dir)) / "tokens"
+    last = max((int(name) for name in versions.children() if name.isdecimal()), default=0)
+    path = str(versions / f"{last + 1:04}")
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     write_token_files(documents, path, tokenizer_file("word_bpe_49k.json"), end_id=2)
     return read_token_files(spark, path).select(

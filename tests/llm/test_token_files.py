@@ -111,3 +111,9 @@ def test_odd_rows_survive_small_blocks(spark, output_dir):
 def test_no_documents_give_an_empty_stream(spark, output_dir):
     write_token_files(frame(spark, []), output_dir, WORD_BPE, 2)
     assert read_token_files(spark, output_dir).collect() == []
+
+
+def test_a_rerun_into_the_same_folder_leaves_the_earlier_files(spark, output_dir):
+    frame(spark, [(1, "one two"), (2, None)]).write.parquet(f"{output_dir}/documents.parquet")
+    first, second = (compressed_token_stream(spark, output_dir, output_dir) for _ in range(2))
+    assert sorted(first.collect()) == sorted(second.collect()) and second.count() == 2
