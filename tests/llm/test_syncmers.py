@@ -1,8 +1,12 @@
+import struct
+from base64 import b64encode
+from hashlib import sha256
+
 import pytest
 from pyspark.sql import functions as F
 
-from newstone.llm.syncmers import CHARACTERS, Syncmers, as_text, likeness
-from tests.llm.support import ODD_ROWS, frame, prose, uses_python
+from newstone.llm.syncmers import CHARACTERS, Syncmers, aligned_likeness, as_text, likeness
+from tests.llm.support import ODD_ROWS, frame, prose, sample_texts, spark_hash, uses_python
 
 
 def fingerprints(spark, syncmers: Syncmers, texts: list[str]) -> list[list[tuple[int, int]]]:
@@ -10,6 +14,41 @@ def fingerprints(spark, syncmers: Syncmers, texts: list[str]) -> list[list[tuple
     return [list(map(tuple, anchors)) for _, anchors in sorted(rows.collect())]
 
 
+def plain_anchors(text: str) -> list[tuple[int, int]]:
+    """The closed syncmers of seven words, chosen by their pairs of words."""
+    words = text.encode().split()
+    pairs = [spark_hash(*words[at : at + 2]) for at in range(len(words) - 1)]
+    anchors = [
+        (at, spark_hash(*[struct.pack("<q", pairs[at + offset]) for offset in (0, 2, 4, 5)]))
+        for at in range(len(words) - 6)
+        if min(pairs[at : at + 6]) in (pairs[at], pairs[at + 5])
+    ]
+    return anchors or [(0, spark_hash(*words))] * bool(words)
+
+
+def plain_comparison(text: str, edited_text: str, next_text: str) -> tuple:
+    def jaccard(first: set, second: set) -> float:
+        return len(first & second) / len(first | second) if first or second else 1.0
+
+    def written(anchors: list[tuple[int, int]]) -> str:
+        steps = zip([(0, 0), *anchors], anchors)
+        parts = [bytes([at - last]) + (code % 2**40).to_bytes(5) for (last, _), (at, code) in steps]
+        return b64encode(b"".join(parts)).decode()
+
+    def around(level: int, anchors: list[tuple[int, int]]) -> set:
+        origin = next(at for at, code in anchors if code == level)
+        return {(at - origin, code) for at, code in anchors}
+
+    own, edited, _ = versions = list(map(plain_anchors, (text, edited_text, next_text)))
+    codes = [{code for _, code in anchors} for anchors in versions]
+    shared = list(dict.fromkeys(code for _, code in own if code in codes[1]))
+    aligned = near_edited = jaccard(codes[0], codes[1])
+    if shared:
+        aligned = jaccard(*[around(shared[len(shared) // 2], side) for side in (own, edited)])
+    digest, near_next = sha256(edited_text.encode()).hexdigest(), jaccard(codes[0], codes[2])
+    return len(text), digest, written(own), written(edited), near_edited, near_next, aligned
+
+
 @pytest.mark.parametrize("syncmers", [Syncmers(), Syncmers(12, 4, CHARACTERS)])
 def test_anchors_are_the_kmers_with_the_smallest_smer_at_an_edge(spark, syncmers):
     text = f"{prose(0, 80)} {'ha ' * 12}{prose(1, 10)}"
@@ -36,8 +75,9 @@ def test_a_passage_has_the_same_anchors_in_any_context(spark):
 def test_shared_passages_are_located_in_both_texts(spark):
     first, second = prose(0, 40), prose(1, 30)
     texts = [(1, f"{first} {prose(2, 20)} {second}", f"{second} {prose(3, 5)} {first}")]
+    texts += [texts[0], (2, first, None), (None, first, first)]
     syncmers = Syncmers()
-    pairs = spark.createDataFrame([*texts, (2, first, None)], "pair int, left string, right string")
+    pairs = spark.createDataFrame(texts, "pair int, left string, right string")
     pairs = pairs.withColumns({side: syncmers.fingerprint(side) for side in ("left", "right")})
     one, two = sorted(syncmers.shared_passages(pairs).collect())
     assert one.right_start - one.left_start == 35 and 32 <= one.length <= 40
@@ -60,5 +100,36 @@ def test_odd_rows_have_fingerprints_like_themselves(spark):
     assert not uses_python(result)
     for text, n_anchors, own_likeness, written in result.collect():
         assert own_likeness == 1 and (n_anchors > 0) == bool(text and text.strip())
-        assert n_anchors or written == '{"positions":[],"codes":[]}'
+        assert n_anchors or written == ""
     assert frame(spark, []).select(*columns).collect() == []
+
+
+def test_sample_comparisons_equal_a_plain_version_row_by_row(spark, sample_dir):
+    syncmers, texts = Syncmers(), sample_texts(sample_dir)
+    documents = syncmers.with_next(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    edit = F.expr("left(text, 300) || left(next_text, 200) || substring(text, 401)")
+    result = syncmers.compare_edits(documents.withColumn("edited_text", edit))
+    assert not uses_python(result)
+    rows, own = sorted(result.collect()), list(texts.values())
+    assert rows == [
+        (doc_id, *plain_comparison(text, text[:300] + other[:200] + text[400:], other))
+        for doc_id, text, other in zip(texts, own, own[1:] + own[:1])
+    ]
+    assert sum(len(row.fingerprint) for row in rows) < 0.6 * sum(row.n_chars for row in rows)
+
+
+def test_matching_by_position_forgives_a_heading_but_not_a_shuffle(spark):
+    parts = [prose(seed, 200) for seed in range(4)]
+    others = [" ".join([prose(9, 10), *parts]), " ".join(reversed(parts))]
+    mark = Syncmers().fingerprint
+    both = mark(F.lit(" ".join(parts))), mark("text")
+    columns = "doc_id", likeness(*both), aligned_likeness(*both)
+    headed, shuffled = sorted(frame(spark, list(enumerate(others))).select(*columns).collect())
+    assert headed[1] == headed[2] > 0.95 and shuffled[1] > 0.9 and shuffled[2] < 0.2
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, len(ODD_ROWS)])
+def test_odd_rows_follow_each_other_in_a_ring(spark, n_rows):
+    rows = Syncmers().with_next(frame(spark, ODD_ROWS[:n_rows], clashing=True)).collect()
+    texts = sorted(text or "" for _, text in ODD_ROWS[:n_rows])
+    assert sorted(row.text for row in rows) == sorted(row.next_text for row in rows) == texts
