@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from newstone.functions.arrays import let
 from newstone.llm.arrays import (
     FIRST_BYTES,
     GOLDEN,
@@ -38,8 +39,8 @@ from newstone.llm.arrays import (
     word_view,
 )
 from newstone.llm.documents import KEY, attach, attached, detach, key_columns, whole_text
-from newstone.llm.expressions import between, gaps, let
-from newstone.llm.workspace import Workspace, prepare, store
+from newstone.llm.expressions import between, gaps
+from newstone.llm.workspace import Keep, Workspace, prepare, store
 
 MIN_BYTES = 100
 PIECES_PER_SHARD = 4096
@@ -71,7 +72,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_repeats(
-    documents: DataFrame, min_bytes: int = MIN_BYTES, max_anchor_pieces: int = MAX_ANCHOR_PIECES
+    documents: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    max_anchor_pieces: int = MAX_ANCHOR_PIECES,
+    keep: Keep = store,
 ) -> DataFrame:
     """Every row with its ``repeats``: maximal runs of repeated UTF-8 bytes, ``start`` to ``end``.
 
@@ -82,18 +86,20 @@ def find_repeats(
     Null texts and those under ``min_bytes`` have no repeats. Rows that repeat id and text are one
     document and each gets its result. A column named ``repeats`` is replaced. No rows give no rows.
     """
-    found = attach(documents, _repeat_lists(documents, min_bytes, max_anchor_pieces))
+    found = attach(documents, _repeat_lists(documents, min_bytes, max_anchor_pieces, keep))
     none = F.array().cast("array<struct<start:int,end:int>>")
     return detach(found, repeats=F.coalesce(attached(found)["repeats"], none))
 
 
-def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, min_bytes: int = MIN_BYTES, keep: Keep = store
+) -> DataFrame:
     """The same columns with the repeats cut out of ``text``, less the rows that lose all of it.
 
     A character that is only partly repeated stays. Texts without repeats, null and empty ones
     included, stay as they are.
     """
-    found = attach(documents, _repeat_lists(documents, min_bytes, MAX_ANCHOR_PIECES))
+    found = attach(documents, _repeat_lists(documents, min_bytes, MAX_ANCHOR_PIECES, keep))
     repeats = attached(found)["repeats"]
 
     def rest(data: Column) -> Column:
@@ -124,7 +130,9 @@ def kept_bytes(data: Column, repeats: Column) -> Column:
     return F.array_join(let(data, parts), "").cast("binary")
 
 
-def _repeat_lists(documents: DataFrame, window: int, max_anchor_pieces: int) -> DataFrame:
+def _repeat_lists(
+    documents: DataFrame, window: int, max_anchor_pieces: int, keep: Keep
+) -> DataFrame:
     """The ``repeats`` of each document that has any."""
     if window < 1:
         raise ValueError("A repeat must be at least one byte long")
@@ -149,7 +157,7 @@ def _repeat_lists(documents: DataFrame, window: int, max_anchor_pieces: int) ->
                 "doc long, variant long, start int, end int",
             )
         )
-        return store(_covered(suspects, firsts, window))
+        return keep(_covered(suspects, firsts, window))
 
 
 def _runs(window: int, anchor_share: float) -> Column:

@@ -1,6 +1,6 @@
 """Session set-up for the corpus operators, and their intermediate tables."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +39,7 @@ class Workspace:
     """Tables in the shared folder that are needed only until the ``with`` block ends."""
 
     def __init__(self, spark: SparkSession):
+        self._spark = spark
         self._folder = ScratchFolder(spark, session.shared_folder(spark))
         self._n_tables = 0
 
@@ -50,8 +51,20 @@ class Workspace:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once into a table of this workspace."""
+        return _written(rows, self._new_path())
+
+    def store_all(self, parts: Iterable[DataFrame], schema: str) -> DataFrame:
+        """Compute any number of parts, one after the other, into one table of this workspace."""
+        path = self._new_path()
+        paths = []
+        for part in parts:
+            paths.append(f"{path}/{len(paths)}")
+            _written(part, paths[-1])
+        return self._spark.read.schema(schema).parquet(*paths)
+
+    def _new_path(self) -> str:
         self._n_tables += 1
-        return _written(rows, str(self._folder / f"table-{self._n_tables}"))
+        return str(self._folder / f"table-{self._n_tables}")
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:

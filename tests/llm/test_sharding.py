@@ -1,4 +1,6 @@
+import struct
 import zlib
+from math import ceil, sqrt
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +16,7 @@ from newstone.llm.sharding import (
     shuffled_shards,
     write_shards,
 )
-from tests.llm.support import CLASHING, ODD_ROWS, frame, sample_texts, uses_python
+from tests.llm.support import CLASHING, ODD_ROWS, frame, sample_texts, spark_hash, uses_python
 
 
 @pytest.mark.parametrize("size", [1, 2, 17, 1024, 1025])
@@ -25,6 +27,23 @@ def test_the_permutation_is_a_bijection_with_an_inverse(spark, size):
     assert sorted(row.to for row in rows) == [row.back for row in rows] == list(range(size))
 
 
+@pytest.mark.parametrize("size", [2, 170, 1024])
+def test_places_are_those_of_a_plain_feistel_walk(spark, size):
+    side, seed = ceil(sqrt(size)), 11
+
+    def position(number: int) -> int:
+        left, right = divmod(number, side)
+        for key in range(1, 9):
+            parts = struct.pack("<q", seed), struct.pack("<i", key), struct.pack("<q", right)
+            left, right = right, (left + spark_hash(*parts)) % side
+        image = left * side + right
+        return image if image < size else position(image)
+
+    rows = spark.range(size).select((F.col("id") * 3 - 50).alias("doc_id")).repartition(3)
+    found = [(row.slot, row.shard) for row in sorted(assign_shards(rows, 7, seed).collect())]
+    assert found == [divmod(position(number), 7) for number in range(size)]
+
+
 def test_sample_is_dealt_evenly_and_shuffled(spark, sample_dir):
     result = shuffled_shards(spark, sample_dir)
     assert not uses_python(result)
