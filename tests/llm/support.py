@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,6 +68,14 @@ def uses_python(rows: DataFrame) -> bool:
     return bool(re.search("Python|Pandas|Arrow", plan))
 
 
+def spark_hash(*parts: bytes) -> int:
+    """What ``xxhash64`` gives for values with these bytes: each hash seeds the next."""
+    value = 42
+    for part in parts:
+        value = xxhash.xxh64_intdigest(part, value)
+    return value - (value >> 63 << 64)
+
+
 def repeated_spans(texts: list[str], window: int) -> list[list[tuple[int, int]]]:
     """For texts in corpus order, the maximal byte ranges covered by a window seen before."""
     seen, result = set(), []
