@@ -1,8 +1,8 @@
 """Approximate nearest neighbours in Euclidean distance, from a pruned graph per shard.
 
 Rows are dealt by a hash of id and vector into shards of bounded size, so a large group of equal
-vectors is spread over all of them. Blocks of queries visit every shard of their dimension, and the
-shards' best candidates are merged by exact distance.
+vectors is spread over all of them. The stored index never moves: queries are broadcast to it in
+waves of bounded size, and the shards' best candidates are merged by exact distance.
 
 A shard's graph is built as in Vamana (Subramanya et al., "DiskANN", 2019), with points inserted in
 growing batches so that many searches and prunings advance in each array operation.
@@ -10,18 +10,20 @@ growing batches so that many searches and prunings advance in each array operati
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newstone.functions.literals import constant
 from newstone.llm.arrays import bounds_of, changes, distinct, list_column, owners, ranges
-from newstone.llm.expressions import indices
-from newstone.llm.workspace import prepare, store
+from newstone.llm.workspace import Keep, Workspace, prepare, shuffle_partitions, store
 
-QUERIES_PER_BLOCK = 512
+MAX_WAVE_BYTES = 32 * 1024 * 1024
+_FOUND = "query_id long, vec_id long, score double"
 _SHARD = (
     "dimension int, shard int, vectors binary, ids array<array<long>>, edges binary, "
     "entries array<int>"
@@ -38,7 +40,7 @@ class GraphSettings:
     drops one if a kept neighbour is ``relaxation`` times closer to it than the point itself.
     """
 
-    shard_rows: int = 4096
+    shard_rows: int = 16_384
     degree: int = 32
     beam: int = 64
     relaxation: float = 1.2
@@ -48,16 +50,19 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest among all embeddings, for each one whose id is divisible by 100."""
     embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     queries = embeddings.where(F.col("vec_id") % 100 == 0)
-    return search(build_index(embeddings), queries, k=10)
+    with Workspace(spark) as work:
+        return search(build_index(embeddings, keep=work.store), queries, k=10)
 
 
-def build_index(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -> DataFrame:
+def build_index(
+    vectors: DataFrame, settings: GraphSettings = GraphSettings(), keep: Keep = store
+) -> DataFrame:
     """Index every row of ``vec_id, embedding``, giving a stored table with one row per shard.
 
     Rows take no part if the id is null or the vector is null, empty, zero or holds a null or
     non-finite component. Equal vectors of a shard share a point. Other columns are ignored.
     """
-    prepare(vectors.sparkSession)
+    spark = prepare(vectors.sparkSession)
 
     def link(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         dimension, shard = key
@@ -78,39 +83,60 @@ def build_index(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -
             "entries": [graph.entries],
         })
 
-    dealt = _dealt(vectors, settings.shard_rows, "shard")
-    shards = _spread(dealt, "dimension", "shard").groupBy("dimension", "shard")
-    return store(shards.applyInArrow(link, _SHARD))
+    # The number of partitions is fixed, as Spark would lower it for so few bytes of so much work.
+    dealt, key = _dealt(vectors, F.lit(settings.shard_rows), "shard"), ["dimension", "shard"]
+    shards = dealt.repartition(shuffle_partitions(spark), *key).groupBy(key)
+    return keep(shards.applyInArrow(link, _SHARD))
 
 
-def search(index: DataFrame, queries: DataFrame, k: int = 10, beam: int = 160) -> DataFrame:
+def search(
+    index: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    beam: int = 160,
+    max_wave_bytes: int = MAX_WAVE_BYTES,
+    keep: Keep = store,
+) -> DataFrame:
     """The ``k`` nearest other rows found for each query: ``query_id, rank, vec_id, score``.
 
     Queries have the columns of the indexed rows, and the same ones take no part. The score is the
     exact distance in double precision, and ties go to the smaller id. Only vectors of equal length
     are compared. Rows that share an id count as one, at their smallest distance, so repeated rows
     change nothing. No queries or an empty index give no rows.
+
+    The index is read once for each ``max_wave_bytes`` of queries. Only each task's ``k`` best for a
+    query are shuffled.
     """
-    prepare(index.sparkSession)
-    dealt = _dealt(queries, QUERIES_PER_BLOCK, "block")
-    blocks = dealt.groupBy("dimension", "block").agg(
-        F.collect_list(F.struct("vec_id", "embedding")).alias("queries")
-    )
-    # Each side is numbered out to the other, so that the join has one key per visit.
-    visit = ["dimension", "shard", "block"]
-    every_shard = F.explode(indices(_per_dimension(index, F.max("shard") + 1)))
-    every_block = F.explode(indices(_per_dimension(dealt, F.max("block") + 1)))
+    spark = prepare(index.sparkSession)
+
+    def searches(waves: DataFrame) -> Iterator[DataFrame]:
+        for dimension, wave in waves.select("dimension", "wave").distinct().collect():
+            fits = F.col("dimension") == dimension
+            table = waves.where(fits & (F.col("wave") == wave)).toArrow()
+            matrix = _matrix(table["embedding"].combine_chunks(), dimension)
+            shared = spark.sparkContext.broadcast((table["vec_id"].to_numpy(), matrix))
+            found = index.where(fits).mapInArrow(partial(_search_shards, shared, k, beam), _FOUND)
+            yield _ranked(found, k).drop("rank")
+            shared.destroy()
+
+    with Workspace(spark) as work:
+        waves = work.store(_in_waves(queries, max_wave_bytes))
+        return keep(_ranked(work.store_all(searches(waves), _FOUND), k))
 
-    def visit_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(len(batch)):
-                yield _nearest({name: batch[name][at] for name in batch.column_names}, k, beam)
 
+def _in_waves(queries: DataFrame, max_bytes: int) -> DataFrame:
+    """The distinct usable queries, each in a ``wave`` of one dimension and bounded size."""
+    capacity = F.greatest(F.floor(max_bytes / 8 / (F.col("dimension") + 1)), F.lit(1))
+    # Parts are planned a little smaller than a wave, so that chance rarely makes one take two.
+    dealt = _dealt(queries, capacity * 0.9, "part").distinct()
+    place = F.row_number().over(Window.partitionBy("dimension", "part").orderBy("vec_id")) - 1
+    return dealt.withColumn("wave", F.xxhash64("part", F.floor(place / capacity))).drop("part")
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     by_distance = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (
-        _spread(index.withColumn("block", every_block), *visit)
-        .join(_spread(blocks.withColumn("shard", every_shard), *visit), visit)
-        .mapInArrow(visit_shards, "query_id long, vec_id long, score double")
+        found.repartition("query_id")
         .groupBy("query_id", "vec_id")
         .agg(F.min("score").alias("score"))
         .select("query_id", F.row_number().over(by_distance).alias("rank"), "vec_id", "score")
@@ -118,7 +144,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, beam: int = 160) -
     )
 
 
-def _dealt(vectors: DataFrame, rows_per_part: int, part: str) -> DataFrame:
+def _dealt(vectors: DataFrame, rows_per_part: Column, part: str) -> DataFrame:
     """The usable rows, each in one of as many parts as the rows of its ``dimension`` need."""
     embedding = F.col("embedding").cast("array<double>")
     is_finite = F.forall(embedding, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
@@ -140,36 +166,49 @@ def _per_dimension(rows: DataFrame, aggregate: Column) -> Column:
     return F.try_element_at(F.map_from_arrays(keys, numbers), F.col("dimension"))
 
 
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Fix the number of partitions, which Spark would lower for so few bytes of so much work."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
-def _nearest(visit: dict[str, pa.Scalar], k: int, beam: int) -> pa.RecordBatch:
-    """Search one shard for a block of queries, and rank each beam by exact distance."""
-    dimension = visit["dimension"].as_py()
-    vectors = np.frombuffer(visit["vectors"].as_buffer(), "<f8").reshape(-1, dimension)
-    edges = np.frombuffer(visit["edges"].as_buffer(), "<i4").reshape(len(vectors), -1)
-    graph = Graph(_normalised(vectors, vectors), edges, visit["entries"].values.to_numpy())
-    id_lists, block = visit["ids"].values, visit["queries"].values
+def _search_shards(
+    wave: Broadcast, k: int, beam: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The best rows for each query of a wave among all the shards of a task."""
+    best: list[list[np.ndarray]] = []
+    for batch in batches:
+        for at in range(len(batch)):
+            shard = {name: batch[name][at] for name in batch.column_names}
+            found = [*best, *_nearest(shard, *wave.value, k, beam)]
+            best = [_best(*map(np.concatenate, zip(*found)), k)]
+    yield from (pa.record_batch(columns, ["query_id", "vec_id", "score"]) for columns in best)
+
+
+def _nearest(
+    shard: dict[str, pa.Scalar], query_ids: np.ndarray, queries: np.ndarray, k: int, beam: int
+) -> Iterator[list[np.ndarray]]:
+    """Search one shard for some queries at a time, and rank their beams by exact distance."""
+    vectors = np.frombuffer(shard["vectors"].as_buffer(), "<f8").reshape(-1, queries.shape[1])
+    edges = np.frombuffer(shard["edges"].as_buffer(), "<i4").reshape(len(vectors), -1)
+    graph = Graph(_normalised(vectors, vectors), edges, shard["entries"].values.to_numpy())
+    id_lists, targets = shard["ids"].values, _normalised(queries, vectors)
     ids, n_ids = id_lists.flatten().to_numpy(), id_lists.value_lengths().to_numpy()
     first_ids = bounds_of(n_ids)
     # Ids of one point tie, and beyond the first k + 1 of them none can be among the nearest.
     n_ids = np.minimum(n_ids, k + 1)
-    queries = _matrix(block.field("embedding"), dimension)
-
-    results = []
-    beams = graph.search(_normalised(queries, vectors), max(beam, k + 1))
-    for query_id, query, points in zip(block.field("vec_id").to_numpy(), queries, beams):
-        points = points[points >= 0]
-        scores = np.repeat(np.linalg.norm(vectors[points] - query, axis=1), n_ids[points])
-        found = ids[ranges(first_ids[points], n_ids[points])]
-        order = np.lexsort([found, scores])
-        order = order[np.sort(np.unique(found[order], return_index=True)[1])]
-        best = order[found[order] != query_id][:k]
-        results.append((np.full(len(best), query_id), found[best], scores[best]))
-    columns = map(np.concatenate, zip(*results))
-    return pa.record_batch(dict(zip(("query_id", "vec_id", "score"), columns)))
+    for at in range(0, len(queries), _ROWS_AT_ONCE):
+        beams = graph.search(targets[at : at + _ROWS_AT_ONCE], max(beam, k + 1))
+        query, point = at + np.nonzero(beams >= 0)[0], beams[beams >= 0]
+        scores = np.repeat(np.linalg.norm(vectors[point] - queries[query], axis=1), n_ids[point])
+        asking = np.repeat(query_ids[query], n_ids[point])
+        found = ids[ranges(first_ids[point], n_ids[point])]
+        is_other = asking != found
+        yield _best(asking[is_other], found[is_other], scores[is_other], k)
+
+
+def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> list[np.ndarray]:
+    """The same columns, with each query's ``k`` nearest ids, each at its smallest distance."""
+    order = np.lexsort([scores, ids, query_ids])
+    order = order[changes(query_ids[order], ids[order])]
+    order = order[np.lexsort([scores[order], query_ids[order]])]
+    starts = np.flatnonzero(changes(query_ids[order]))
+    order = order[ranges(starts, np.minimum(np.diff(starts, append=len(order)), k))]
+    return [query_ids[order], ids[order], scores[order]]
 
 
 def _matrix(lists: pa.Array, dimension: int) -> np.ndarray:

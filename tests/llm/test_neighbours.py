@@ -4,7 +4,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from newstone.llm.neighbours import Graph, GraphSettings, build_index, nearest_embeddings, search
+from newstone.llm.neighbours import (
+    Graph,
+    GraphSettings,
+    _in_waves,
+    build_index,
+    nearest_embeddings,
+    search,
+)
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -70,3 +77,13 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert sorted(found) == [(0, 1, 4, 0.0), (0, 2, 2, 1.0), (0, 3, 3, 1.0), (0, 4, 5, 1e100)]
     assert search(index, rows.limit(0)).collect() == []
     assert search(build_index(rows.limit(0)), rows).collect() == []
+
+
+def test_any_number_of_waves_gives_the_same_neighbours(spark):
+    vectors = np.random.default_rng(0).normal(size=(900, 7))
+    rows = spark.createDataFrame(pa.table({"vec_id": range(900), "embedding": list(vectors)}))
+    queries, wave_bytes = rows.where(F.col("vec_id") % 10 == 0), 30 * 64
+    sizes = _in_waves(queries, wave_bytes).groupBy("wave").count().collect()
+    assert len(sizes) > 3 and max(size for _, size in sizes) <= 30
+    index = build_index(rows, GraphSettings(shard_rows=100))
+    assert recall(search(index, queries, max_wave_bytes=wave_bytes).collect(), vectors, 10) == 1
