@@ -3,8 +3,10 @@
 1. Documents with equal shingle sets are pooled into one node.
 2. Nodes that share a band of registers form a star around the smallest of them, its hub.
 3. Each node is compared with two of its hubs, which joins a group of copies in linear work.
-4. Stars that still span several components are cut into tiles of bounded size, in which only nodes
-   of different components are compared. So no candidate is dropped, and no pairs are shuffled.
+4. Many nodes can share a band and still stay apart, as the pages of one template do. Such nodes are
+   regrouped by their rarest shingles, of which any two that are linked must share one.
+5. Stars that still span several components are cut into tiles of bounded size, in which only nodes
+   of different components are compared. So no link is lost, and no pairs are shuffled.
 
 A comparison first uses the sketches' collision-corrected estimate. Texts are fetched only for nodes
 that pass it, and every link is confirmed on the full shingle sets.
@@ -51,17 +53,21 @@ from newstone.llm.documents import (
     row_hash,
     whole_text,
 )
-from newstone.llm.workspace import Workspace, prepare, store
+from newstone.llm.workspace import Keep, Workspace, prepare, store
 from newstone.operators.components import connected_components, salt
 from newstone.operators.groups import salted_join
 
 BLOCK_NODES = 256
+# A star is regrouped if more than so many of its nodes would have to be compared with all others.
+MAX_OPEN_NODES = 16
 # A node counts once more towards the size of its block for each so many shingles.
 _SHINGLES_PER_NODE = 2048
 _MISS_PROBABILITY = 2e-6
 _ESTIMATE_DEVIATIONS = 5
 _TILE_BATCH_ROWS = 256
 _LEFT, _RIGHT = 1, 2
+# Two members of a star need comparing only if one of them ``leads``.
+_MEMBER = ["hub", "node", "weight", "component", "leads"]
 
 BUCKET_BITS = 8
 N_BUCKETS = 1 << BUCKET_BITS
@@ -80,6 +86,11 @@ class Likeness:
         if not 0 < self.threshold <= 1 or self.shingle_words < 1:
             raise ValueError("The threshold must be above 0 and at most 1, and shingles need words")
 
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as a fraction, for exact comparisons."""
+        return Fraction(str(self.threshold)).as_integer_ratio()
+
     @property
     def band_size(self) -> int:
         """The widest band with which a pair at the threshold is all but sure to share one."""
@@ -101,7 +112,10 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_near_duplicates(
-    documents: DataFrame, likeness: Likeness = Likeness(), block_nodes: int = BLOCK_NODES
+    documents: DataFrame,
+    likeness: Likeness = Likeness(),
+    block_nodes: int = BLOCK_NODES,
+    keep: Keep = store,
 ) -> DataFrame:
     """One row per input row: ``doc_id, n_shingles, component_id, kept``.
 
@@ -113,36 +127,62 @@ def find_near_duplicates(
     Banding or the estimate miss a pair right at the threshold a few times in a million, and closer
     pairs far more rarely. ``block_nodes`` bounds the work of a tile and does not change the result.
     """
-    groups = _groups(documents, likeness, block_nodes)
+    groups = _groups(documents, likeness, block_nodes, keep)
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
 
 
-def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, likeness: Likeness = Likeness(), keep: Keep = store
+) -> DataFrame:
     """The same columns, with one row for each group: that of its kept document."""
-    kept = _groups(documents, likeness, BLOCK_NODES).where(F.col("kept")).select(*KEY).distinct()
-    found = attach(documents, kept, "inner")
+    kept = _groups(documents, likeness, BLOCK_NODES, keep).where(F.col("kept"))
+    found = attach(documents, kept.select(*KEY).distinct(), "inner")
     repeats = Window.partitionBy(*key_values()).orderBy(row_hash(documents))
     numbered = found.withColumn(found.columns[-1], F.row_number().over(repeats))
     return detach(numbered.where(attached(numbered) == 1))
 
 
-def _groups(documents: DataFrame, likeness: Likeness, block_nodes: int) -> DataFrame:
+def _groups(documents: DataFrame, likeness: Likeness, block_nodes: int, keep: Keep) -> DataFrame:
     with Workspace(prepare(documents.sparkSession)) as work:
-        sketches = work.store(_sketches(documents, likeness))
+        sketches, texts = work.store(_sketches(documents, likeness)), keyed_texts(documents)
         # Stored row numbers are stable, and one of them stands for each distinct set.
         rows = _with_totals(sketches.drop("registers"), "digest", component=F.min("node"))
         rows = work.store(rows.drop("digest"))
         copies = rows.where(F.col("node") != F.col("component"))
         stars = _stars(sketches.join(copies, "node", "left_anti"), likeness, work)
-
-        def components(tiles: DataFrame) -> DataFrame:
-            links = _links(tiles, sketches, keyed_texts(documents), likeness)
-            return connected_components(links, work.store)
-
-        near_hubs = components(_hub_tiles(stars, block_nodes))
-        stars = work.store(_relabel(stars.withColumn("component", F.col("node")), near_hubs))
-        merged = components(_mixed_tiles(stars, block_nodes))
-        return store(_with_first_document(work.store(_relabel(_relabel(rows, near_hubs), merged))))
+        hub_links = _links(_hub_tiles(stars, block_nodes), sketches, texts, likeness)
+        near_hubs = connected_components(hub_links, work.store)
+
+        mixed = _mixed_stars(_relabel(stars, near_hubs), work)
+        unsettled = sketches.join(mixed, "node", "left_semi")
+        unsettled = work.store(texts.join(unsettled, KEY).dropDuplicates(KEY))
+        for merged in [near_hubs, *_merges(mixed, unsettled, likeness, block_nodes, work)]:
+            rows = work.store(_relabel(rows, merged))
+        return keep(_with_first_document(rows))
+
+
+def _merges(
+    mixed: DataFrame, nodes: DataFrame, likeness: Likeness, block_nodes: int, work: Workspace
+) -> Iterator[DataFrame]:
+    """The components that the links inside mixed stars join, in one step or two."""
+
+    def components(tiles: DataFrame) -> DataFrame:
+        links = _links(tiles, nodes.drop("text"), nodes.select(*KEY, "text"), likeness)
+        return connected_components(links, work.store)
+
+    is_crowded = F.col("n_open") > MAX_OPEN_NODES
+    crowded = work.store(mixed.where(is_crowded).select("node", "component").distinct())
+    if not crowded.isEmpty():
+        regrouped = _rare_shingle_stars(nodes.join(crowded, "node"), likeness, work)
+        yield (near_hubs := components(_hub_tiles(regrouped, block_nodes)))
+        # A node may be the hub of a star of either kind.
+        apart = regrouped.withColumn("hub", F.bitwise_not("hub")).select(_MEMBER)
+        # Two regrouped nodes need not be compared in any other star either.
+        others = mixed.where(~is_crowded).join(crowded.toDF("node", "regrouped"), "node", "left")
+        others = others.withColumn("leads", F.col("regrouped").isNull()).select(_MEMBER)
+        mixed = _mixed_stars(_relabel(others.union(apart), near_hubs), work)
+    if not mixed.isEmpty():
+        yield components(_mixed_tiles(mixed, block_nodes))
 
 
 def _sketches(documents: DataFrame, likeness: Likeness) -> DataFrame:
@@ -177,59 +217,128 @@ def _stars(nodes: DataFrame, likeness: Likeness, work: Workspace) -> DataFrame:
         keys = band_keys(registers_of(registers), likeness.band_size)
         return list_column(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1])
 
-    weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_NODE).alias("weight")
     band = F.explode(bands_of("registers")).alias("band")
     with Workspace(nodes.sparkSession) as banding:
-        bands = banding.store(nodes.where(F.col("n_shingles") > 0).select("node", weight, band))
+        bands = banding.store(nodes.where(F.col("n_shingles") > 0).select("node", _weight(), band))
         bands = _with_totals(bands, "band", hub=F.min("node"), n_nodes=F.count("*"))
         members = bands.where(F.col("n_nodes") > 1).groupBy("hub", "node", "weight")
-        return work.store(members.agg(F.count("*").alias("n_bands")))
+        stars = work.store(members.agg(F.count("*").alias("n_shared")))
+    alone = {"component": F.col("node"), "hub_component": F.col("hub"), "leads": F.lit(True)}
+    return stars.withColumns(alone)
+
+
+def _rare_shingle_stars(nodes: DataFrame, likeness: Likeness, work: Workspace) -> DataFrame:
+    """Stars that hold every linked pair of these nodes, each around the smallest set that leads.
+
+    Put shingles in order from the rarest on. Two sets share no more than what remains of either
+    from their first common shingle on. So that shingle comes early in the larger set and earlier
+    still in the smaller, which ``leads`` (Xiao et al., "Efficient similarity joins", 2008). Pages
+    of one template start with the shingles of their own words, and so have no star in common.
+    """
+
+    @F.arrow_udf("array<long>")
+    def shingles_of(texts: pa.Array) -> pa.Array:
+        hashes, bounds = shingle_sets(texts, likeness.shingle_words)
+        return list_column(hashes.view(np.int64), bounds)
+
+    def is_enough_with(other_size: Column) -> Column:
+        needed, out_of = likeness.ratio
+        return F.col("remaining") * (needed + out_of) >= needed * (F.col("n_shingles") + other_size)
+
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("n_nodes"), "shingle")
+    smallest = F.min(F.when(F.col("leads"), F.struct("n_shingles", "node", "component")))
+    shingle = F.explode(shingles_of("text")).alias("shingle")
+    with Workspace(nodes.sparkSession) as counting:
+        shingles = counting.store(nodes.select("node", "component", "n_shingles", shingle))
+        early = counting.store(
+            _with_totals(shingles, "shingle", n_nodes=F.count("*"))
+            .where(F.col("n_nodes") > 1)
+            .withColumn("remaining", F.row_number().over(commonest_first).cast("long"))
+            .where(is_enough_with(F.col("remaining")))
+            .withColumn("leads", is_enough_with(F.col("n_shingles")))
+        )
+        return work.store(
+            _with_totals(early, "shingle", smallest=smallest)
+            .where(is_enough_with(F.col("smallest.n_shingles")))
+            .withColumn("hub", F.col("smallest.node"))
+            .withColumn("hub_component", F.col("smallest.component"))
+            .groupBy("hub", "hub_component", "node", _weight(), "component")
+            .agg(F.count("*").alias("n_shared"), F.bool_or("leads").alias("leads"))
+        )
+
+
+def _weight() -> Column:
+    return F.ceil(F.col("n_shingles") / _SHINGLES_PER_NODE).alias("weight")
 
 
 def _hub_tiles(stars: DataFrame, block_nodes: int) -> DataFrame:
-    """Tiles that hold each node against its smallest hub and the one it shares most bands with."""
-    closest = F.max_by("hub", F.struct("n_bands", -F.col("hub")))
+    """Tiles that hold each node against its smallest hub and the one that it shares most with."""
+    hub = F.struct("hub", "hub_component")
+    closest = F.max_by(hub, F.struct("n_shared", -F.col("hub")))
     chosen = (
-        stars.where(F.col("node") != F.col("hub"))
-        .groupBy("node", "weight")
-        .agg(F.array_distinct(F.array(F.min("hub"), closest)).alias("hubs"))
-        .select("node", "weight", F.explode("hubs").alias("hub"))
-    )
-    members = _with_totals(chosen, "hub", n_blocks=F.ceil(F.sum("weight") / block_nodes)).select(
-        "hub", _block(F.col("n_blocks")).alias("block"), "node", F.lit(_RIGHT).alias("side")
-    )
-    hubs = members.select("hub", "block").distinct().select("hub", "block", "hub", F.lit(_LEFT))
-    return members.union(hubs).select(
-        F.xxhash64("hub", "block").alias("tile"), "node", F.col("node").alias("component"), "side"
+        stars.where(F.col("component") != F.col("hub_component"))
+        .groupBy("node", "weight", "component")
+        .agg(F.array_distinct(F.array(F.min(hub), closest)).alias("hubs"))
+        .select("node", "weight", "component", F.inline("hubs"))
     )
+    members = _with_totals(chosen, "hub", n_blocks=F.ceil(F.sum("weight") / block_nodes))
+    members = members.withColumn("tile", F.xxhash64("hub", _block(F.col("n_blocks"))))
+    hubs = members.select("tile", "hub", "hub_component", F.lit(_LEFT)).distinct()
+    return members.select("tile", "node", "component", F.lit(_RIGHT).alias("side")).union(hubs)
 
 
-def _mixed_tiles(stars: DataFrame, block_nodes: int) -> DataFrame:
-    """Tiles that together hold every pair of a star whose nodes are in different components.
+def _mixed_stars(stars: DataFrame, work: Workspace) -> DataFrame:
+    """The members of the stars with several components, and how each star is divided.
 
-    A star's nodes are dealt into blocks, those of its largest component into the last blocks. There
-    is a tile for each two blocks, and for each block with itself, unless both are of the last.
+    Its closed part needs no comparisons inside. That is its largest component, or the nodes that
+    do not lead if they are more. Every other node ``is_open``.
     """
-    n_open, n_closed, block, other = map(F.col, ("n_open", "n_closed", "block", "other"))
+
+    def part(n_nodes: Column, weight: Column, component: Column) -> Column:
+        return F.struct(n_nodes, weight, component).cast("struct<n:long,weight:long,largest:long>")
+
+    stars, follows = work.store(stars.select(_MEMBER)), ~F.col("leads")
+    n_nodes, weight, component = map(F.col, ("n_nodes", "weight", "component"))
+    closed = F.greatest(
+        F.max(part(n_nodes, weight, component)),
+        part(F.sum("n_following"), F.sum("following_weight"), F.lit(None)),
+    )
     sizes = (
-        stars.groupBy("hub", "component")
-        .agg(F.sum("weight").alias("weight"))
+        stars.groupBy("hub", component)
+        .agg(
+            F.count("*").alias("n_nodes"),
+            F.sum(weight).alias("weight"),
+            F.count_if(follows).alias("n_following"),
+            F.sum(F.when(follows, weight)).alias("following_weight"),
+        )
         .groupBy("hub")
         .agg(
-            F.max(F.struct("weight", "component"))["component"].alias("largest"),
-            F.ceil((F.sum("weight") - F.max("weight")) / block_nodes).alias("n_open"),
-            F.ceil(F.max("weight") / block_nodes).alias("n_closed"),
+            F.count("*").alias("n_components"),
+            (F.sum(n_nodes) - closed["n"]).alias("n_open"),
+            (F.sum(weight) - closed["weight"]).alias("open_weight"),
+            closed.alias("closed"),
         )
-        .where(n_open > 0)
+        .where((F.col("n_components") > 1) & (F.col("n_open") > 0))
     )
-    is_open = F.col("component") != F.col("largest")
+    members = salted_join(stars, sizes, ["hub"], spread_by="node")
+    is_open = F.coalesce(component != F.col("closed.largest"), "leads")
+    return work.store(members.withColumn("is_open", is_open))
+
+
+def _mixed_tiles(mixed: DataFrame, block_nodes: int) -> DataFrame:
+    """Tiles that together hold every open node of a star against every other node.
+
+    A star's nodes are dealt into blocks, the closed ones into the last blocks. There is a tile for
+    each two blocks, and for each block with itself, unless both are of the last.
+    """
+    is_open, block, other = map(F.col, ("is_open", "block", "other"))
+    n_open, n_closed = (F.ceil(F.col(w) / block_nodes) for w in ("open_weight", "closed.weight"))
     own_block = F.when(is_open, _block(n_open)).otherwise(n_open + _block(n_closed))
     partners = F.sequence(F.lit(0), F.when(is_open, n_open + n_closed).otherwise(n_open) - 1)
     side = F.when(block < other, _LEFT).when(block > other, _RIGHT).otherwise(_LEFT | _RIGHT)
     tile = F.xxhash64("hub", F.least(block, other), F.greatest(block, other))
     return (
-        salted_join(stars, sizes, ["hub"], spread_by="node")
-        .withColumn("block", own_block)
+        mixed.withColumn("block", own_block)
         .withColumn("other", F.explode(partners))
         .select(tile.alias("tile"), "node", "component", side.alias("side"))
     )
@@ -294,7 +403,7 @@ def _promising(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterato
 
 def _confirmed(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
     """Check candidates on their full sets, skipping those that earlier links already connect."""
-    needed, out_of = Fraction(str(likeness.threshold)).as_integer_ratio()
+    needed, out_of = likeness.ratio
     for rows in whole_groups(batches, "tile", _TILE_BATCH_ROWS):
         hashes, bounds = shingle_sets(rows["text"], likeness.shingle_words)
         sets = np.split(hashes, bounds[1:-1])

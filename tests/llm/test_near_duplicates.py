@@ -2,10 +2,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from newstone.llm.arrays import bounds_of
 from newstone.llm.near_duplicates import (
     Likeness,
+    _rare_shingle_stars,
     band_keys,
     chance_matches,
     drop_near_duplicates,
@@ -14,6 +16,7 @@ from newstone.llm.near_duplicates import (
     similar_pairs,
     sketch,
 )
+from newstone.llm.workspace import Workspace, prepare
 from tests.llm.support import CLASHING, ODD_ROWS, frame, near_groups, prose, sample_texts
 
 
@@ -77,6 +80,40 @@ def test_no_link_is_lost_in_small_tiles(spark):
     assert_groups(rows, texts)
 
 
+def test_links_among_the_pages_of_one_template_equal_all_pairs(spark):
+    template = prose(0, 140)
+    pages = [f"{template} {prose(seed, 40)}" for seed in range(1, 300)]
+    # With 15 of their own words in common two pages are just linked, and with 14 just not.
+    for n in range(1, 41):
+        pages.append(f"{template} {prose(n, 13 + n % 4)} {prose(1000 + n, 27 - n % 4)}")
+    # So are two pages of another template that have 45 or 46 words of their own between them.
+    pages += [f"{prose(2000, 140)} {prose(2001 + n, 19 + n % 15)}" for n in range(120)]
+    # These lack a part of the template, so they lead without being linked to the smallest page.
+    pages += [f"{prose(2000, 133)} {prose(3000 + n, 10 + n % 10)}" for n in range(30)]
+    texts = dict(enumerate(random.Random(0).sample(pages, len(pages))))
+    rows = find_near_duplicates(frame(spark, list(texts.items())), block_nodes=16).collect()
+    assert_groups(rows, texts)
+    assert 300 < sum(row.kept for row in rows) < len(pages) - 50
+
+
+def test_pages_that_share_only_a_template_are_never_compared(spark):
+    pages = [f"{prose(0, 140)} {prose(seed, 40)}" for seed in range(1, 2000)]
+    pages.append(f"{prose(0, 140)} {prose(1, 39)} end")
+    nodes = frame(spark, list(enumerate(pages))).toDF("node", "text")
+    nodes = nodes.withColumns({"component": F.col("node"), "n_shingles": F.lit(176)})
+    with Workspace(prepare(spark)) as work:
+        stars = _rare_shingle_stars(nodes, Likeness(), work)
+        assert sorted(stars.select("hub", "node").collect()) == [(0, 0), (0, 1999)]
+
+
+def test_a_null_or_shared_id_names_a_group_only_for_its_own_text(spark):
+    one, two, three = (prose(seed, 30) for seed in range(3))
+    rows = [(None, one), (5, one), (5, two), (9, two), (None, three), (None, three), (None, None)]
+    found = find_near_duplicates(frame(spark, rows)).drop("n_shingles").collect()
+    expected = [(None, 5, False), (9, 5, False), *[(5, 5, True)] * 2, *[(None, None, True)] * 3]
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
 def test_of_odd_rows_one_stays_per_group(spark):
     result = drop_near_duplicates(frame(spark, ODD_ROWS, clashing=True))
     assert result.columns == ["doc_id", "text", *CLASHING]
