@@ -134,7 +134,8 @@ def test_a_ranking_post_stops_at_the_first_line_that_does_not_fit(spark):
         "1. A: +3.00 (2 haber)\n\n"
     )
     assert rows(ranking_posts(rankings(stats)), "post_text") == [(body + TURKISH.footer,)]
-    long_footer = ranking_posts(rankings(stats), replace(TURKISH, footer="x" * 300))
+    wording = replace(TURKISH, footer="x" * 300)
+    long_footer = ranking_posts(rankings(stats), Settings(wording=wording))
     assert rows(long_footer, "post_text") == [(body.ljust(277, "x") + "...",)]
 
 
