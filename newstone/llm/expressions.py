@@ -1,21 +1,9 @@
 """Building blocks for column expressions over whole texts."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for ``body``; inside a lambda Spark would redo it per element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def indices(count: Column) -> Column:
-    """The array from 0 to ``count`` - 1, empty unless ``count`` is positive."""
-    return F.when(count > 0, F.sequence(F.lit(0), count.cast("int") - 1)).otherwise(F.array())
-
-
 def between(data: Column, start: Column, end: Column) -> Column:
     """The part of a string or binary value from ``start`` up to ``end``, counted from 0."""
     return F.substring(data, (start + 1).cast("int"), (end - start).cast("int"))

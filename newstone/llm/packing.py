@@ -12,12 +12,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
+from newstone.functions.arrays import indices, let
 from newstone.llm.documents import row_hash
-from newstone.llm.expressions import between, indices, let, quotient
+from newstone.llm.expressions import between, quotient
 from newstone.llm.tokens import token_ids, tokenizer_file
-from newstone.llm.workspace import prepare, store
+from newstone.llm.workspace import Keep, prepare, store
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
@@ -105,15 +105,25 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity:
     return encoded.select("doc_id", F.inline(let(F.col("ids"), pieces)))
 
 
-def pack(pieces: DataFrame, capacity: int, pieces_per_group: int = PIECES_PER_GROUP) -> DataFrame:
+def pack(
+    pieces: DataFrame, capacity: int, pieces_per_group: int = PIECES_PER_GROUP, keep: Keep = store
+) -> DataFrame:
     """The pieces, each with a ``sequence_id`` and its gapless ``offset`` in that sequence.
 
-    ``length`` must be from 1 to ``capacity``. Other columns are carried along, and their hash
-    breaks ties, so the result does not depend on partitioning. Repeated rows each get a place, and
-    no rows give no rows. Packing in groups costs about one more sequence per group.
+    ``length`` must be from 1 to ``capacity``. Only lengths are packed, and the other columns are
+    joined to their places afterwards. Their hash breaks ties, so the result does not depend on
+    partitioning. Repeated rows each get a place, and no rows give no rows. Packing in groups costs
+    about one more sequence per group.
     """
-    prepare(pieces.sparkSession)
-    pieces = store(pieces.drop("sequence_id", "offset"))
+    spark, pieces = prepare(pieces.sparkSession), pieces.drop("sequence_id", "offset")
+    # Once stored, the row numbers are stable.
+    pieces = keep(
+        pieces.select(
+            F.struct("*").alias("row"),
+            F.monotonically_increasing_id().alias("number"),
+            row_hash(pieces).alias("draw"),
+        )
+    )
     n_groups = max(1, round(pieces.count() / pieces_per_group))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,18 +137,18 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_group: int = PIECES_PER_GR
                 chosen, offset = bins.place(length)
                 places[at] = chosen * n_groups + group, offset
             yield pa.record_batch(
-                {"row": batch["row"], "sequence_id": places[:, 0], "offset": places[:, 1]}
+                {"number": batch["number"], "sequence_id": places[:, 0], "offset": places[:, 1]}
             )
 
-    dealt = pieces.select("length", F.struct("*").alias("row"), row_hash(pieces).alias("draw"))
-    places = [StructField(name, LongType()) for name in ("sequence_id", "offset")]
-    return (
-        dealt.withColumn("group", F.pmod("draw", F.lit(n_groups)))
-        .repartition("group")
-        .sortWithinPartitions("group", F.desc("length"), "draw")
-        .mapInArrow(fill, StructType([dealt.schema["row"], *places]))
-        .select("row.*", "sequence_id", "offset")
+    placed = (
+        pieces.select("number", "draw", "row.length")
+        .withColumn("group", F.pmod("draw", F.lit(n_groups)).cast("int"))
+        .repartitionById(n_groups, "group")
+        .sortWithinPartitions("group", F.desc("length"), "draw", "number")
+        .mapInArrow(fill, "number long, sequence_id long, offset long")
     )
+    joined = pieces.join(placed.hint("shuffle_hash"), "number")
+    return joined.select("row.*", "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
