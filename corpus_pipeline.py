@@ -2,7 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
 ``sf_dir`` is the folder with the ``documents`` and ``labels`` tables. All but the last return the
-columns of their input.
+columns of their input. A stage that needs a table of its own stores it through ``keep``.
+
+In every stage a text may be of any length, further columns may have any name and hold nulls, and
+no rows give no rows. Documents are ordered by id, null last, and ties by a hash of the text.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,37 +13,60 @@ from pyspark.sql import functions as F
 
 from newstone.llm import near_duplicates, packing, personal_data, repeats, toxicity
 from newstone.llm.tokens import tokenizer_file
-from newstone.llm.workspace import Workspace, store
+from newstone.llm.workspace import Keep, Workspace, store
+
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str, keep: Keep = store) -> DataFrame:
+    """Learn from the labelled documents which ones are toxic, and remove all such.
 
-def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents which ones are toxic, and remove all such."""
+    Only the text decides, so repeated rows stay or go together. A null text counts as empty.
+    """
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = toxicity.train(documents, labels.where(~toxicity.is_held_out()))
     return model.drop_toxic(docs)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact or near copies."""
-    return near_duplicates.drop_near_duplicates(docs)
+def drop_near_duplicates(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, keep: Keep = store
+) -> DataFrame:
+    """Keep the first document of each group of exact or near copies.
+
+    Of rows that repeat id and text one stays. Null and blank texts are nobody's copies.
+    """
+    return near_duplicates.drop_near_duplicates(docs, keep=keep)
+
 
+def cut_repeated_passages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, keep: Keep = store
+) -> DataFrame:
+    """Keep a long passage only where it first occurs; a document with nothing else goes.
 
-def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep a long passage only where it first occurs; a document with nothing else goes."""
-    return _recounted(repeats.remove_repeats(docs))
+    Null, empty and short texts stay as they are. Rows that repeat id and text are cut alike.
+    """
+    return _recounted(repeats.remove_repeats(docs, keep=keep))
 
 
-def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put tags in place of addresses, card and phone numbers, and identifiers used like them."""
-    return _recounted(personal_data.redact(docs))
+def redact_personal_data(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, keep: Keep = store
+) -> DataFrame:
+    """Put tags in place of addresses, card and phone numbers, and identifiers used like them.
 
+    Every row stays, repeated ones too, and null and empty texts stay as they are.
+    """
+    return _recounted(personal_data.redact(docs, keep=keep))
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the token ids of each document, in pieces with their places in the sequences."""
-    tokenizer = tokenizer_file(packing.VOCABULARY)
-    pieces = packing.cut_pieces(docs, tokenizer, packing.END_ID, packing.SEQUENCE_TOKENS)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")), packing.SEQUENCE_TOKENS)
+
+def pack_sequences(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, keep: Keep = store
+) -> DataFrame:
+    """Give the token ids of each document, in pieces with their places in the sequences.
+
+    Repeated rows each give their pieces, and a null or empty text gives just the end id.
+    """
+    tokenizer, capacity = tokenizer_file(packing.VOCABULARY), packing.SEQUENCE_TOKENS
+    pieces = packing.cut_pieces(docs, tokenizer, packing.END_ID, capacity)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")), capacity, keep=keep)
 
 
 STAGES = [
@@ -53,13 +79,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, with a Parquet table after each."""
+    """Apply the stages to the folder's documents, with a Parquet table after each.
+
+    Only the last of those tables is left in the shared folder.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    *cleaning, (_, last) = STAGES
-    with Workspace(spark) as work:
-        for _, stage in cleaning:
-            docs = work.store(stage(spark, docs, sf_dir))
-        return store(last(spark, docs, sf_dir))
+    with Workspace(spark) as between_stages:
+        for number, (_, stage) in enumerate(STAGES, 1):
+            write = store if number == len(STAGES) else between_stages.store
+            with Workspace(spark) as work:
+                docs = write(stage(spark, docs, sf_dir, work.store))
+    return docs
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
