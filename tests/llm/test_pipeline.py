@@ -1,9 +1,22 @@
+from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from newstone.llm.workspace import store
-from tests.llm.support import ODD_ROWS, frame, near_groups, repeated_spans, sample_texts, seed_spans
+from newstone.session import shared_folder
+from tests.llm.support import (
+    ODD_ROWS,
+    frame,
+    near_groups,
+    prose,
+    repeated_spans,
+    sample_texts,
+    seed_spans,
+)
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
@@ -42,3 +55,38 @@ def test_odd_rows_and_no_rows_pass_through(spark, output_dir, rows):
     labels.write.parquet(f"{output_dir}/labels.parquet")
     packed = {row.doc_id for row in corpus_pipeline.run(spark, output_dir).collect()}
     assert packed == {doc_id for doc_id, _ in rows} - {2**62 + 1}
+
+
+def test_what_each_stage_makes_of_odd_rows(spark, output_dir):
+    # The address is made up for the test.
+    given = Counter([*ODD_ROWS, (10, "to a@b.example")])
+    copy, repeat = (2**62 + 1, prose(1, 60)), (4, prose(1, 60))
+    docs = frame(spark, list(given.elements()), clashing=True)
+    docs.write.parquet(f"{output_dir}/documents.parquet")
+    docs.select("doc_id", F.lit(0).alias("toxic")).write.parquet(f"{output_dir}/labels.parquet")
+    expected = [
+        given,
+        given - Counter([copy, repeat]),
+        given - Counter([copy, (9, "ab" * 20_000)]) + Counter([(9, "ab")]),
+        given - Counter([(10, "to a@b.example")]) + Counter([(10, "to <EMAIL>")]),
+    ]
+    extras = {row.doc_id: row[2:] for row in docs.collect()}
+    for (name, stage), kept in zip(corpus_pipeline.STAGES, expected):
+        result = stage(spark, docs, output_dir)
+        rows = result.collect()
+        assert result.dtypes == docs.dtypes and Counter(row[:2] for row in rows) == kept, name
+        assert all(row[2:] == extras[row.doc_id] for row in rows), name
+    firsts = corpus_pipeline.pack_sequences(spark, docs, output_dir).where("piece = 0").collect()
+    assert Counter(row.doc_id for row in firsts) == Counter(n for n, _ in given.elements())
+    assert [row.length for row in firsts if row.doc_id in (1, 2)] == [1, 1]
+
+
+def test_a_run_leaves_no_table_but_its_result(spark, tmp_path):
+    docs = frame(spark, [(1, prose(1, 60)), (2, prose(2, 60))])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.select("doc_id", F.lit(0).alias("toxic")).write.parquet(f"{tmp_path}/labels.parquet")
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.iterdir())
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    [left] = [path for path in set(shared.iterdir()) - before if path.is_dir()]
+    assert all(left.name in file for file in result.inputFiles()) and result.count() == 2
