@@ -55,7 +55,7 @@ from newstone.llm.documents import (
 )
 from newstone.llm.workspace import Keep, Workspace, prepare, store
 from newstone.operators.components import connected_components, salt
-from newstone.operators.groups import salted_join
+from newstone.operators.groups import MAX_BROADCAST_KEYS, salted_join
 
 BLOCK_NODES = 256
 # A star is regrouped if more than so many of its nodes would have to be compared with all others.
@@ -65,7 +65,9 @@ _SHINGLES_PER_NODE = 2048
 _MISS_PROBABILITY = 2e-6
 _ESTIMATE_DEVIATIONS = 5
 _TILE_BATCH_ROWS = 256
+_DOCUMENTS_PER_FILE = 500_000
 _LEFT, _RIGHT = 1, 2
+_PLACE = ["tile", "side", "node", "component", "n_shingles"]
 # Two members of a star need comparing only if one of them ``leads``.
 _MEMBER = ["hub", "node", "weight", "component", "leads"]
 
@@ -143,19 +145,21 @@ def drop_near_duplicates(
 
 
 def _groups(documents: DataFrame, likeness: Likeness, block_nodes: int, keep: Keep) -> DataFrame:
-    with Workspace(prepare(documents.sparkSession)) as work:
-        sketches, texts = work.store(_sketches(documents, likeness)), keyed_texts(documents)
+    spark, texts = prepare(documents.sparkSession), keyed_texts(documents)
+    n_files = max(spark.sparkContext.defaultParallelism, documents.count() // _DOCUMENTS_PER_FILE)
+    with Workspace(spark) as bulky, Workspace(spark, n_files) as work:
+        sketches = bulky.store(_sketches(documents, likeness))
         # Stored row numbers are stable, and one of them stands for each distinct set.
         rows = _with_totals(sketches.drop("registers"), "digest", component=F.min("node"))
         rows = work.store(rows.drop("digest"))
         copies = rows.where(F.col("node") != F.col("component"))
         stars = _stars(sketches.join(copies, "node", "left_anti"), likeness, work)
-        hub_links = _links(_hub_tiles(stars, block_nodes), sketches, texts, likeness)
+        hub_links = _links(_hub_tiles(stars, block_nodes, work), sketches, texts, likeness)
         near_hubs = connected_components(hub_links, work.store)
 
         mixed = _mixed_stars(_relabel(stars, near_hubs), work)
         unsettled = sketches.join(mixed, "node", "left_semi")
-        unsettled = work.store(texts.join(unsettled, KEY).dropDuplicates(KEY))
+        unsettled = bulky.store(texts.join(unsettled, KEY).dropDuplicates(KEY))
         for merged in [near_hubs, *_merges(mixed, unsettled, likeness, block_nodes, work)]:
             rows = work.store(_relabel(rows, merged))
         return keep(_with_first_document(rows))
@@ -165,16 +169,12 @@ def _merges(
     mixed: DataFrame, nodes: DataFrame, likeness: Likeness, block_nodes: int, work: Workspace
 ) -> Iterator[DataFrame]:
     """The components that the links inside mixed stars join, in one step or two."""
-
-    def components(tiles: DataFrame) -> DataFrame:
-        links = _links(tiles, nodes.drop("text"), nodes.select(*KEY, "text"), likeness)
-        return connected_components(links, work.store)
-
     is_crowded = F.col("n_open") > MAX_OPEN_NODES
     crowded = work.store(mixed.where(is_crowded).select("node", "component").distinct())
     if not crowded.isEmpty():
         regrouped = _rare_shingle_stars(nodes.join(crowded, "node"), likeness, work)
-        yield (near_hubs := components(_hub_tiles(regrouped, block_nodes)))
+        hub_tiles = _hub_tiles(regrouped, block_nodes, work).join(nodes, "node")
+        yield (near_hubs := connected_components(_text_links(hub_tiles, likeness), work.store))
         # A node may be the hub of a star of either kind.
         apart = regrouped.withColumn("hub", F.bitwise_not("hub")).select(_MEMBER)
         # Two regrouped nodes need not be compared in any other star either.
@@ -182,7 +182,8 @@ def _merges(
         others = others.withColumn("leads", F.col("regrouped").isNull()).select(_MEMBER)
         mixed = _mixed_stars(_relabel(others.union(apart), near_hubs), work)
     if not mixed.isEmpty():
-        yield components(_mixed_tiles(mixed, block_nodes))
+        tiles, texts = _mixed_tiles(mixed, block_nodes), nodes.select(*KEY, "text")
+        yield connected_components(_links(tiles, nodes.drop("text"), texts, likeness), work.store)
 
 
 def _sketches(documents: DataFrame, likeness: Likeness) -> DataFrame:
@@ -250,7 +251,7 @@ def _rare_shingle_stars(nodes: DataFrame, likeness: Likeness, work: Workspace) -
     shingle = F.explode(shingles_of("text")).alias("shingle")
     with Workspace(nodes.sparkSession) as counting:
         shingles = counting.store(nodes.select("node", "component", "n_shingles", shingle))
-        early = counting.store(
+        early = work.store(
             _with_totals(shingles, "shingle", n_nodes=F.count("*"))
             .where(F.col("n_nodes") > 1)
             .withColumn("remaining", F.row_number().over(commonest_first).cast("long"))
@@ -271,7 +272,7 @@ def _weight() -> Column:
     return F.ceil(F.col("n_shingles") / _SHINGLES_PER_NODE).alias("weight")
 
 
-def _hub_tiles(stars: DataFrame, block_nodes: int) -> DataFrame:
+def _hub_tiles(stars: DataFrame, block_nodes: int, work: Workspace) -> DataFrame:
     """Tiles that hold each node against its smallest hub and the one that it shares most with."""
     hub = F.struct("hub", "hub_component")
     closest = F.max_by(hub, F.struct("n_shared", -F.col("hub")))
@@ -282,7 +283,7 @@ def _hub_tiles(stars: DataFrame, block_nodes: int) -> DataFrame:
         .select("node", "weight", "component", F.inline("hubs"))
     )
     members = _with_totals(chosen, "hub", n_blocks=F.ceil(F.sum("weight") / block_nodes))
-    members = members.withColumn("tile", F.xxhash64("hub", _block(F.col("n_blocks"))))
+    members = work.store(members.withColumn("tile", F.xxhash64("hub", _block(F.col("n_blocks")))))
     hubs = members.select("tile", "hub", "hub_component", F.lit(_LEFT)).distinct()
     return members.select("tile", "node", "component", F.lit(_RIGHT).alias("side")).union(hubs)
 
@@ -355,13 +356,15 @@ def _links(
     sketched = _by_tile(tiles.join(sketches.drop("doc_id", "digest"), "node"))
     promising = sketched.mapInArrow(lambda rows: _promising(rows, likeness), sketched.schema)
     # Pooling the tiles of a document first keeps repeated input rows from multiplying them.
-    wanted = promising.groupBy(*KEY, "node", "n_shingles").agg(
-        F.collect_list(F.struct("tile", "component", "side")).alias("places")
-    )
+    wanted = promising.groupBy(*KEY).agg(F.collect_list(F.struct(*_PLACE)).alias("places"))
     with_texts = texts.join(wanted, KEY).dropDuplicates(KEY)
-    return _by_tile(with_texts.select("node", "n_shingles", "text", F.inline("places"))).mapInArrow(
-        lambda rows: _confirmed(rows, likeness), "a long, b long"
-    )
+    return _text_links(with_texts.select("text", F.inline("places")), likeness)
+
+
+def _text_links(tiles: DataFrame, likeness: Likeness) -> DataFrame:
+    """As ``_links``, for tiles whose rows have their ``text``."""
+    by_tile = _by_tile(tiles.select(*_PLACE, "text"))
+    return by_tile.mapInArrow(lambda rows: _confirmed(rows, likeness), "a long, b long")
 
 
 def _by_tile(rows: DataFrame) -> DataFrame:
@@ -423,9 +426,13 @@ def _confirmed(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterato
 
 
 def _relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """Replace each ``component`` that was merged into another."""
+    """Replace each ``component`` that was merged into another. Few merges need no shuffle."""
     merges = components.toDF("component", "merged")
-    joined = salted_join(rows, merges, ["component"], spread_by="node", how="left")
+    merges = merges.where(F.col("component") != F.col("merged"))
+    if merges.count() <= MAX_BROADCAST_KEYS:
+        joined = rows.join(F.broadcast(merges), "component", "left")
+    else:
+        joined = salted_join(rows, merges, ["component"], spread_by="node", how="left")
     return joined.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 

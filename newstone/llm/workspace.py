@@ -36,10 +36,14 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 class Workspace:
-    """Tables in the shared folder that are needed only until the ``with`` block ends."""
+    """Tables in the shared folder that are needed only until the ``with`` block ends.
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
+    Shuffles are sized for texts, so a table of a few numbers per document would lie in as many tiny
+    files. With ``max_files`` its rows are gathered into fewer once they have been computed.
+    """
+
+    def __init__(self, spark: SparkSession, max_files: int | None = None):
+        self._spark, self._max_files = spark, max_files
         self._folder = ScratchFolder(spark, session.shared_folder(spark))
         self._n_tables = 0
 
@@ -51,6 +55,8 @@ class Workspace:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once into a table of this workspace."""
+        if self._max_files and self._max_files < shuffle_partitions(self._spark):
+            rows = rows.repartition(self._max_files)
         return _written(rows, self._new_path())
 
     def store_all(self, parts: Iterable[DataFrame], schema: str) -> DataFrame:

@@ -114,6 +114,12 @@ def test_a_null_or_shared_id_names_a_group_only_for_its_own_text(spark):
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
+def test_merges_too_many_to_broadcast_give_the_same_groups(spark, monkeypatch):
+    monkeypatch.setattr("newstone.llm.near_duplicates.MAX_BROADCAST_KEYS", 0)
+    texts = {n: f"{prose(n % 3, 60)} end{n}" for n in range(12)}
+    assert_groups(find_near_duplicates(frame(spark, list(texts.items()))).collect(), texts)
+
+
 def test_of_odd_rows_one_stays_per_group(spark):
     result = drop_near_duplicates(frame(spark, ODD_ROWS, clashing=True))
     assert result.columns == ["doc_id", "text", *CLASHING]
