@@ -1,6 +1,8 @@
 """Per-group building blocks that stay correct and bounded when one group is huge."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 from newstone.session import materialize
 
 MAX_SALTS = 1_024
+MAX_HOT_KEYS = 1_024
+ROWS_PER_SALT = 4_096
 MAX_BROADCAST_KEYS = 1_000_000
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_SORTED_VALUES = 250_000
@@ -35,6 +39,51 @@ def salted_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The ``hashes`` of the commonest values of ``key``, for joins that salt those alone.
+
+    Unlike ``salted_join`` this needs the counts of the keys, but it reads the rows once, and also
+    spreads rows that are equal in every column.
+    """
+
+    key: str
+    hashes: list[int]
+    n_salts: int
+
+    @classmethod
+    def of(
+        cls,
+        counts: DataFrame,
+        key: str,
+        rows_per_salt: int = ROWS_PER_SALT,
+        max_keys: int = MAX_HOT_KEYS,
+    ) -> "HotKeys":
+        """From each key's ``count`` of rows; rare keys may be missing.
+
+        A key that is left unsalted has at most ``rows_per_salt`` rows, or one in ``max_keys``.
+        """
+        common = counts.where(F.col("count") > rows_per_salt).select(F.xxhash64(key), "count")
+        sizes = dict(common.orderBy(F.desc("count")).take(max_keys))
+        n_salts = ceil(max(sizes.values(), default=1) / rows_per_salt)
+        return cls(key, list(sizes), min(n_salts, MAX_SALTS))
+
+    def salt(self) -> Column:
+        """The salt of a row. It follows the row's partition, so a repeated task gives the same."""
+        return F.spark_partition_id() % self._own_salts()
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join on the key, with the result of a plain one."""
+        if not self.hashes:
+            return rows.join(lookup, self.key, how)
+        copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._own_salts() - 1)))
+        salted = rows.withColumn("_salt", self.salt())
+        return salted.join(copies, [self.key, "_salt"], how).drop("_salt")
+
+    def _own_salts(self) -> Column:
+        return F.when(F.xxhash64(self.key).isin(self.hashes), self.n_salts).otherwise(1)
+
+
 def narrowed_to(
     rows: DataFrame, keys: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:
@@ -63,8 +112,14 @@ def joinable_keys(keys: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTE
     Keys that fit into ``max_bytes`` are broadcast, so the rows stay in place. More are hash-joined.
     """
     keys = keys.select(key)
-    (size,) = keys.agg(F.sum(F.octet_length(key) + _BYTES_PER_ENTRY)).first()
-    return F.broadcast(keys) if (size or 0) <= max_bytes else keys.hint("shuffle_hash")
+    is_small = broadcast_bytes(keys, key) <= max_bytes
+    return F.broadcast(keys) if is_small else keys.hint("shuffle_hash")
+
+
+def broadcast_bytes(rows: DataFrame, content: Column | str) -> int:
+    """The size that rows would have as a broadcast table, if each holds this string."""
+    (size,) = rows.agg(F.sum(F.octet_length(content) + _BYTES_PER_ENTRY)).first()
+    return size or 0
 
 
 def value_of(pairs: DataFrame, key: str) -> Column:

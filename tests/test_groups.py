@@ -6,7 +6,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from newstone.operators.groups import middle_values, narrowed_to, salted_join
+from newstone.operators.groups import HotKeys, middle_values, narrowed_to, salted_join
 from tests.support import rows
 
 
@@ -44,6 +44,31 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     assert rows(salted) == rows(facts.join(lookup, "key", how))
 
 
+def skewed_keys(spark):
+    """Rows of nothing but a key, which is 0 in a third of them and null in a tenth."""
+    number = F.col("id")
+    key = F.when(number % 3 == 0, 0).when(number % 7 > 0, number % 50)
+    return spark.range(3_000, numPartitions=6).select(key.alias("key"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("rows_per_salt", [10, 5_000], ids=["salted", "plain"])
+def test_a_join_that_salts_the_hot_keys_equals_a_plain_one(spark, how, rows_per_salt):
+    facts, number = skewed_keys(spark), F.col("id")
+    lookup = spark.range(45).select((number % 40).alias("key"), number.alias("value"))
+    hot = HotKeys.of(facts.groupBy("key").count(), "key", rows_per_salt, max_keys=20)
+    assert len(hot.hashes) == (20 if rows_per_salt == 10 else 0)
+    assert rows(hot.join(facts, lookup, how)) == rows(facts.join(lookup, "key", how))
+
+
+def test_equal_rows_of_a_hot_key_are_spread_and_other_keys_are_not(spark):
+    facts = skewed_keys(spark)
+    hot = HotKeys.of(facts.groupBy("key").count(), "key", rows_per_salt=400)
+    parts = rows(facts.withColumn("salt", hot.salt()).groupBy("key", "salt").count())
+    assert max(n_rows for *_, n_rows in parts) <= 400
+    assert {key for key, salt, _ in parts if salt} == {0}
+
+
 def test_rows_are_narrowed_only_while_the_keys_are_few(spark):
     everything, wanted = spark.range(100), spark.range(10)
     assert rows(narrowed_to(everything, wanted, "id", max_keys=10)) == rows(wanted)
