@@ -5,6 +5,9 @@ names that begin alike do not share a key. Only a filter of those grams, of boun
 broadcast. The scan keeps the grams that pass it, each with the few bytes around it that a match
 could cover, and only these candidates enter the join. A whole text is moved just for a gram whose
 spelling has no bound on its length.
+
+The mentions then go back to their rows. While they are few they are broadcast, and no row moves.
+Beyond that only the rows with a candidate are shuffled, and the copies of a common text are spread.
 """
 
 from collections.abc import Sequence
@@ -17,12 +20,13 @@ from pyspark.sql import functions as F
 from newstone.functions.arrays import indices
 from newstone.functions.patterns import alternatives
 from newstone.operators.gram_filter import GRAM_BYTES, MAX_FILTER_WORDS, GramFilter
-from newstone.operators.groups import salted_join
+from newstone.operators.groups import MAX_BROADCAST_BYTES, HotKeys, broadcast_bytes, salted_join
 from newstone.session import materialize, ship_library
 
 # A spelling whose match can extend further than so many bytes from its gram sees the whole text.
 MAX_REACH = 96
 TEXT_KEY = "_text_key"
+MENTIONS = "_mentions"
 
 _NEIGHBOURS = 8
 _CANDIDATES = pa.list_(pa.struct([("gram", pa.binary()), ("excerpt", pa.binary())]))
@@ -37,7 +41,9 @@ class GramIndex:
         carried: Sequence[str],
         boundaries: str = "ascii",
         max_filter_words: int = MAX_FILTER_WORDS,
+        max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     ):
+        self._max_broadcast_bytes = max_broadcast_bytes
         context = dictionary.sparkSession.sparkContext
         ship_library(dictionary.sparkSession)
         self._rules = materialize(
@@ -62,26 +68,21 @@ class GramIndex:
             F.coalesce(excerpt, "text").alias("excerpt"),
         )
 
-    def mentions_by_text(self, rows: DataFrame, text: str) -> DataFrame:
-        """The key of each distinct text that has any ``mentions``, and their array.
-
-        The join is salted, since the gram of a much covered name occurs in many of the texts.
-        """
-
-        def mention(rule: Column) -> Column:
-            confirmed = rule["contexts"].isNull() | F.arrays_overlap("found", rule["contexts"])
-            return rule["carried"].withField("confirmed", confirmed)
-
+    def with_mentions(self, rows: DataFrame, text: str, keep_all: bool = False) -> DataFrame:
+        """The rows that have any ``MENTIONS``, with their array; ``keep_all`` gives others null."""
         candidates = materialize(self.candidates(rows, text))
-        entries = self._entries.withColumn("is_local", F.col("reach").isNotNull())
-        return (
-            salted_join(candidates, entries, ["gram", "is_local"], spread_by=TEXT_KEY)
-            .where(F.contains("excerpt", "anchor") & F.regexp_like("excerpt", "test"))
-            .groupBy(TEXT_KEY)
-            .agg(F.collect_set("spelling").alias("found"), F.collect_set("rule").alias("named"))
-            .where(F.size("named") > 0)
-            .select(TEXT_KEY, F.transform("named", mention).alias("mentions"))
-        )
+        found = materialize(self._mentions_by_text(candidates))
+        keyed, how = rows.select("*", text_key(text)), "left" if keep_all else "inner"
+        written_out = F.to_json(MENTIONS, {"ignoreNullFields": "false"})
+        if broadcast_bytes(found, written_out) <= self._max_broadcast_bytes:
+            return keyed.join(F.broadcast(found), TEXT_KEY, how).drop(TEXT_KEY)
+
+        common = HotKeys.of(candidates.groupBy(TEXT_KEY).count(), TEXT_KEY)
+        has_candidate = F.size(self._passing(text)) > 0
+        joined = common.join(keyed.where(has_candidate), found, how).drop(TEXT_KEY)
+        if keep_all:
+            return joined.union(rows.where(~has_candidate).withColumn(MENTIONS, F.lit(None)))
+        return joined
 
     def streamed_mentions(self, rows: DataFrame, text: str) -> DataFrame:
         """One row per mention, without any state: a rule counts under the first of its grams found.
@@ -103,6 +104,26 @@ class GramIndex:
             .select(*rows.columns, "_rule.carried.*", confirmed.alias("confirmed"))
         )
 
+    def _mentions_by_text(self, candidates: DataFrame) -> DataFrame:
+        """The key of each distinct text that has any mentions, and their array.
+
+        The join is salted, since the gram of a much covered name occurs in many of the texts.
+        """
+
+        def mention(rule: Column) -> Column:
+            confirmed = rule["contexts"].isNull() | F.arrays_overlap("found", rule["contexts"])
+            return rule["carried"].withField("confirmed", confirmed)
+
+        entries = self._entries.withColumn("is_local", F.col("reach").isNotNull())
+        return (
+            salted_join(candidates, entries, ["gram", "is_local"], spread_by=TEXT_KEY)
+            .where(F.contains("excerpt", "anchor") & F.regexp_like("excerpt", "test"))
+            .groupBy(TEXT_KEY)
+            .agg(F.collect_set("spelling").alias("found"), F.collect_set("rule").alias("named"))
+            .where(F.size("named") > 0)
+            .select(TEXT_KEY, F.transform("named", mention).alias(MENTIONS))
+        )
+
     @cached_property
     def _rules_by_gram(self) -> DataFrame:
         grams = self._entries.groupBy(F.col("rule.number").alias("number")).agg(

@@ -7,7 +7,8 @@ expression on those few candidates only, so they give the same result as the nai
   over each text finds all anchors, at a cost that hardly depends on the size of the dictionary.
   Nothing is shuffled.
 * A larger dictionary stays distributed as a ``GramIndex``, and is joined with short excerpts
-  around the places where one of its anchors may begin. The texts are read twice.
+  around the places where one of its anchors may begin. The texts are read again to take up
+  their mentions, and a row without such a place is never shuffled.
 """
 
 import json
@@ -24,8 +25,7 @@ from pyspark.sql.types import ArrayType
 from newstone.functions.literals import EXACT_JSON, constant
 from newstone.functions.patterns import alternatives, java_regex, plain_cover
 from newstone.functions.text import lowered
-from newstone.operators.gram_index import TEXT_KEY, GramIndex, text_key
-from newstone.session import materialize
+from newstone.operators.gram_index import MENTIONS, GramIndex
 from newstone.settings import MAX_INLINE_RULES, SEARCHED_FIELDS
 
 
@@ -54,15 +54,13 @@ class Matcher:
 
     def annotate(self, rows: DataFrame, text: str = "search_text") -> DataFrame:
         """Every row with the array of its ``mentions``, which is empty for a null text."""
-        prepared, mentions = self._match(rows, text)
-        # Going through a generator keeps Spark from copying the match into later filters.
-        return prepared.select(*rows.columns, F.explode(F.array(mentions)).alias("mentions"))
+        return self._with_arrays(rows, text, keep_all=True)
 
     def mentions(self, rows: DataFrame, text: str = "search_text") -> DataFrame:
         """One row per mention. This works on a stream too, with a dictionary of any size."""
         if self._rules is None and rows.isStreaming:
             return self._index.streamed_mentions(rows, text)
-        prepared, mentions = self._match(rows, text)
+        prepared, mentions = self._match(rows, text, keep_all=False)
         return prepared.select(*rows.columns, F.inline(mentions))
 
     def hits(self, rows: DataFrame, text: str = "search_text") -> DataFrame:
@@ -71,12 +69,20 @@ class Matcher:
 
     def rows_with_hits(self, rows: DataFrame, text: str = "search_text") -> DataFrame:
         """The rows with at least one hit, each once, with the array of their ``mentions``."""
-        return self.annotate(rows, text).where(has_hit())
+        return self._with_arrays(rows, text, keep_all=False).where(has_hit())
+
+    def _with_arrays(self, rows: DataFrame, text: str, keep_all: bool) -> DataFrame:
+        prepared, mentions = self._match(rows, text, keep_all)
+        # Going through a generator keeps Spark from copying the match into later filters.
+        return prepared.select(*rows.columns, F.explode(F.array(mentions)).alias("mentions"))
 
-    def _match(self, rows: DataFrame, text: str) -> tuple[DataFrame, Column]:
-        if self._rules is None:
-            return self._match_by_join(rows, text)
-        return self._match_inline(rows, text)
+    def _match(self, rows: DataFrame, text: str, keep_all: bool) -> tuple[DataFrame, Column]:
+        """Rows and their arrays of mentions. Only ``keep_all`` promises the rows without any."""
+        if self._rules is not None:
+            return self._match_inline(rows, text)
+        if rows.isStreaming:
+            raise ValueError("With so large a dictionary, a stream gives mentions only row by row")
+        return self._index.with_mentions(rows, text, keep_all), F.coalesce(MENTIONS, F.array())
 
     def _match_inline(self, rows: DataFrame, text: str) -> tuple[DataFrame, Column]:
         spellings, owners, contexts = _number_spellings(self._rules)
@@ -100,14 +106,6 @@ class Matcher:
             F.transform(F.array_distinct(named), mention),
         )
 
-    def _match_by_join(self, rows: DataFrame, text: str) -> tuple[DataFrame, Column]:
-        if rows.isStreaming:
-            raise ValueError("With so large a dictionary, a stream gives mentions only row by row")
-        # Once materialized, this side can be copied when Spark splits the rows of a common text.
-        found = materialize(self._index.mentions_by_text(rows, text).toDF(TEXT_KEY, "_found"))
-        keyed = rows.select("*", text_key(text))
-        return keyed.join(found, TEXT_KEY, "left"), F.coalesce("_found", F.array())
-
     @cached_property
     def _index(self) -> GramIndex:
         return GramIndex(self._dictionary, self._carried.names, self._boundaries)

@@ -3,9 +3,12 @@
 import random
 
 import pyarrow as pa
+import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newstone.operators.gram_index import GramIndex
+from newstone.operators.gram_index import MENTIONS, GramIndex
+from newstone.operators.groups import MAX_BROADCAST_BYTES, ROWS_PER_SALT
 from newstone.operators.matching import Matcher
 from newstone.plain_sql import plain_sql
 from newstone.plans import stages
@@ -25,6 +28,21 @@ def texts_of(spark, texts: list[str]):
     return spark.createDataFrame(pa.table({"id": range(len(texts)), "search_text": texts}))
 
 
+def shuffled_rows(result: DataFrame, column: str) -> int:
+    """Compute a result, and count the rows that its shuffles wrote with this column."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children, n_rows = node.children(), 0
+        if node.nodeName() == "Exchange" and column in node.schema().fieldNames():
+            n_rows = node.metrics().apply("shuffleRecordsWritten").value()
+        return n_rows + sum(below(children.apply(at)) for at in range(children.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def test_a_dictionary_beyond_the_limit_gives_the_hits_of_an_inlined_one(spark):
     names, chance = words(0, MAX_INLINE_RULES + 1), random.Random(1)
     forms = [r"\b{} holding\b|\bt{}\b", r"{}.?enerji|\bt{}\b", r"{}.*bank{}"]
@@ -61,10 +79,29 @@ def test_a_filter_that_is_far_too_small_changes_no_mention(spark):
     texts = texts_of(spark, [f"{name} x{name}ş" for name in words(1, 20) + names[:20]])
     index = GramIndex(dictionary, ["label"], max_filter_words=1)
     assert index.candidates(texts, "search_text").count() > 400
-    found = index.mentions_by_text(texts, "search_text").select(F.inline("mentions"))
+    found = index.with_mentions(texts, "search_text").select(F.inline(MENTIONS))
     assert rows(found) == [(name, True) for name in sorted(names[:20]) if name[-1] != "ş"]
 
 
+@pytest.mark.parametrize("keep_all", [False, True])
+@pytest.mark.parametrize("max_bytes", [MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_mentions_reach_their_rows_and_no_row_without_a_candidate_moves(spark, max_bytes, keep_all):
+    names = [f"{word}a" for word in words(0, 40)]
+    dictionary = spark.createDataFrame([(name, rf"\b{name}\b", "seans") for name in names], RULES)
+    common = [f"seans {names[0]} {names[1]}"] * ROWS_PER_SALT
+    candidates = [*common, *names, *(f"x{name}" for name in names)]
+    texts = texts_of(spark, [*candidates, *words(1, 500), *[None, ""] * 500])
+    index = GramIndex(dictionary, ["label"], max_broadcast_bytes=max_bytes)
+    # Without the hint, Spark would broadcast so few rows instead of shuffling them.
+    found = index.with_mentions(texts.hint("merge"), "search_text", keep_all)
+    assert shuffled_rows(found, "id") == (0 if max_bytes else len(candidates))
+
+    expected = Matcher(dictionary).annotate(texts).where(F.lit(keep_all) | (F.size("mentions") > 0))
+    assert rows(found.select("id", F.sort_array(F.coalesce(MENTIONS, F.array())))) == rows(
+        expected.select("id", F.sort_array("mentions"))
+    )
+
+
 def test_all_kinds_of_hits_equal_their_plain_sql_when_joined(spark, awkward_dir):
     joined = Locations(awkward_dir, settings=Settings(max_inline_rules=0))
     for query in (stages.keyword_hits, stages.confirmed_ambiguous_hits, stages.company_hits):
