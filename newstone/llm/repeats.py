@@ -41,6 +41,7 @@ from newstone.llm.arrays import (
 from newstone.llm.documents import KEY, attach, attached, detach, key_columns, whole_text
 from newstone.llm.expressions import between, gaps
 from newstone.llm.workspace import Keep, Workspace, prepare, store
+from newstone.operators.groups import HotKeys
 
 MIN_BYTES = 100
 PIECES_PER_SHARD = 4096
@@ -143,7 +144,8 @@ def _repeat_lists(
             runs = counting.store(texts.select(*KEY, F.inline(_runs(window, _ANCHOR_SHARE))))
             frequent = counting.store(_anchors_with_more_than(1, runs))
             suspects = work.store(
-                runs.join(frequent, "anchor", "left_semi")
+                HotKeys.of(frequent, "anchor")
+                .join(runs, frequent, "left_semi")
                 .groupBy(*KEY)
                 .agg(F.collect_set(F.struct("anchor", "start", "n_windows")).alias("runs"))
             )
@@ -177,7 +179,7 @@ def _runs(window: int, anchor_share: float) -> Column:
 
 
 def _anchors_with_more_than(n_rows: int, rows: DataFrame) -> DataFrame:
-    return rows.groupBy("anchor").count().where(F.col("count") > n_rows).select("anchor")
+    return rows.groupBy("anchor").count().where(F.col("count") > n_rows)
 
 
 def _pooled(texts: DataFrame, window: int, work: Workspace) -> DataFrame:
@@ -211,8 +213,9 @@ def _spread(pieces: DataFrame, window: int, max_anchor_pieces: int, work: Worksp
         crowded = work.store(_anchors_with_more_than(max_anchor_pieces, pieces))
         if crowded.isEmpty():
             break
-        settled.append(pieces.join(crowded, "anchor", "left_anti"))
-        recut = pieces.join(crowded, "anchor", "left_semi")
+        hot = HotKeys.of(crowded, "anchor", rows_per_salt=max_anchor_pieces)
+        settled.append(hot.join(pieces, crowded, "left_anti"))
+        recut = hot.join(pieces, crowded, "left_semi")
         pieces = _pooled(recut.withColumn("runs", _runs(window, share)), window, work)
     return reduce(lambda rows, more: rows.unionByName(more), settled, pieces)
 

@@ -13,6 +13,7 @@ from newstone.llm.repeats import (
     remove_repeats,
     repeated_passages,
 )
+from newstone.operators.groups import ROWS_PER_SALT
 from tests.llm.support import CLASHING, ODD_ROWS, frame, prose, repeated_spans, sample_texts
 
 
@@ -78,6 +79,11 @@ def test_splitting_crowded_anchors_loses_nothing(spark):
     assert found_spans(spark, texts, max_anchor_pieces=2) == repeated_spans(texts, 100)
 
 
+def test_salting_the_anchors_of_a_very_common_passage_loses_nothing(spark):
+    texts = [f"{n} all rights reserved {n % 7}" for n in range(2 * ROWS_PER_SALT)]
+    assert found_spans(spark, texts, min_bytes=16) == repeated_spans(texts, 16)
+
+
 def test_removal_leaves_whole_characters_and_drops_emptied_rows(spark):
     rows = [(1, "éabcdeé"), (2, "©abcdeè"), (3, "abcde"), (4, ""), (5, None)]
     result = remove_repeats(frame(spark, rows, clashing=True), min_bytes=5)
