@@ -23,6 +23,7 @@ from newstone.llm.arrays import binary_column, flat_bytes, sigmoid, softplus
 from newstone.llm.documents import whole_text
 from newstone.llm.text_profiles import N_FEATURES, profiles
 from newstone.llm.workspace import Workspace, prepare
+from newstone.operators.groups import HotKeys
 
 THRESHOLD = 0.5
 # One weight for each feature, and the bias.
@@ -239,17 +240,21 @@ class Descent:
 
 
 def _examples(documents: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Each distinct ``profile``, whether it is ``trusted``, and a hash to ``draw`` it by."""
+    """Each distinct ``profile``, whether it is ``trusted``, and a hash to ``draw`` it by.
+
+    The rows of an id that very many share, or of the null id, are spread over tasks.
+    """
 
     @F.arrow_udf("binary")
     def profile_of(texts: pa.Array) -> pa.Array:
         bounds = np.arange(len(texts) + 1) * N_FEATURES
         return binary_column(profiles(texts).ravel(), bounds).cast(pa.binary())
 
-    marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    marks = trusted.select(doc_id, F.lit(True).alias("trusted")).distinct()
     return (
-        documents.select("doc_id", profile_of(whole_text()).alias("profile"))
-        .join(marks, "doc_id", "left")
+        HotKeys.of(documents.groupBy(doc_id).count(), "doc_id")
+        .join(documents.select(doc_id, profile_of(whole_text()).alias("profile")), marks, "left")
         .groupBy("profile")
         .agg((F.count("trusted") > 0).alias("trusted"), F.xxhash64("profile").alias("draw"))
     )

@@ -11,6 +11,7 @@ from newstone.llm.quality import (
     Descent,
     Risk,
     Training,
+    _examples,
     estimate_prior,
     is_held_out,
     loss_sums,
@@ -140,3 +141,14 @@ def test_odd_rows_and_few_or_no_trusted_ones_still_give_scores(spark, trusted):
 
 def test_no_documents(spark):
     assert train(frame(spark, []), ids(spark, [1])).score(frame(spark, [])).collect() == []
+
+
+def test_ids_that_a_third_of_the_rows_share_keep_their_marks(spark):
+    third = F.col("id") % 3
+    doc_id = F.when(third == 0, -1).when(third == 1, F.col("id")).alias("doc_id")
+    texts = F.lit(["One id for all.", "Each of these has an id of its own.", "no id"])
+    documents = spark.range(15_000, numPartitions=4).select(doc_id, texts[third].alias("text"))
+    for trusted_ids, expected in ([-1, None], 1), ([-1, 4], 2), ([None], 0):
+        trusted = spark.createDataFrame([(each,) for each in trusted_ids], "doc_id int")
+        marks = [row.trusted for row in _examples(documents, trusted).collect()]
+        assert (len(marks), sum(marks)) == (3, expected)
