@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from newstone.functions.text import lowered, null_if_empty
 from newstone.operators.runs import Days
 from newstone.settings import Settings
+from newstone.sources.csv_records import FILE_PATH, QUOTING, files_with_open_quotes, read_multiline
 
 # The nine fields of an article record, in the order of a raw feed line.
 RECORD_FIELDS = (
@@ -35,10 +36,6 @@ SCHEMAS = {
     "trades": "ticker string, time timestamp, price double",
 }
 
-_FILE = "_metadata.file_path"
-# Any number of complete values, and then a quoted one that is not closed.
-_ENDS_INSIDE_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
-
 
 @dataclass(frozen=True)
 class Locations:
@@ -88,24 +85,26 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files by the names in their header. Empty values and malformed numbers are null.
 
-    A file is split between tasks unless a quoted value in it holds a line break, because then a
-    line need not start a row. ``multiline`` says whether that may happen. Left open, it is found
-    out for each file by a pass over the lines, which is itself split between tasks.
+    Where a quoted value holds a line break, a line need not start a row. With ``multiline`` left
+    open, one pass finds such files, and further passes find their rows, so that they too are split
+    between tasks. False promises that there are none. True gives each file to one task and reads
+    it once, which suits many small files.
     """
 
     def reader(whole_files: bool) -> DataFrameReader:
-        options = {"header": True, "escape": '"', "enforceSchema": False}
+        options = {"header": True, "enforceSchema": False, **QUOTING}
         return spark.read.options(**options, multiLine=whole_files)
 
-    unsplittable = _files_with_open_quotes(spark, path) if multiline is None else []
-    text = reader(bool(multiline or unsplittable)).csv(path)
-    if unsplittable:
-        is_unsplittable = F.col(_FILE).isin(unsplittable)
-        others = reader(False).csv(path, text.schema).where(~is_unsplittable)
-        text = text.where(is_unsplittable).union(others)
+    schema = StructType.fromDDL(SCHEMAS[table])
+    with_breaks = files_with_open_quotes(spark, path) if multiline is None else []
+    text = reader(bool(multiline or with_breaks)).csv(path)
+    if with_breaks:
+        others = reader(False).csv(path, text.schema).where(~F.col(FILE_PATH).isin(with_breaks))
+        joined = read_multiline(spark, path, with_breaks, text.schema, schema.names)
+        text = joined.union(others.select(schema.names))
     return text.select([
         null_if_empty(F.col(column.name)).try_cast(column.dataType).alias(column.name)
-        for column in StructType.fromDDL(SCHEMAS[table])
+        for column in schema
     ])
 
 
@@ -113,9 +112,3 @@ def read_suffix_list(spark: SparkSession, path: str) -> DataFrame:
     """The lowered rules of a file with one ``suffix`` per line, blank lines and ``//`` comments."""
     rule = F.regexp_replace("value", r"(?U)(?:\A|\s+)//.*|\A\s+|\s+\z", "")
     return spark.read.text(path).select(lowered(rule).alias("suffix")).where(F.col("suffix") != "")
-
-
-def _files_with_open_quotes(spark: SparkSession, path: str) -> list[str]:
-    line = F.col("value")
-    cut = spark.read.text(path).where(line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES))
-    return [file for (file,) in cut.select(_FILE).distinct().collect()]

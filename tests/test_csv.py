@@ -1,7 +1,11 @@
-"""CSV files are split between tasks wherever that gives the same rows."""
+"""CSV files are split between tasks, and give the same rows wherever the cuts fall."""
 
 import bz2
 import csv
+import gzip
+import io
+import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -24,9 +28,10 @@ def written(folder: str, **files: list[tuple]) -> str:
     return str(path)
 
 
-def with_small_splits(spark):
+def with_small_splits(spark, n_bytes: int = 16_384):
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 16_384)
+    session.conf.set("spark.sql.files.maxPartitionBytes", n_bytes)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 29)
     return session
 
 
@@ -43,12 +48,56 @@ def test_a_large_plain_file_is_read_by_several_tasks(spark, output_dir, multilin
 
 
 @pytest.mark.parametrize("multiline", [None, True])
-def test_only_a_file_with_quoted_line_feeds_needs_a_single_task(spark, output_dir, multiline):
+def test_a_file_with_quoted_line_feeds_is_split_unless_asked_whole(spark, output_dir, multiline):
     path = written(output_dir, plain=PLAIN, broken=BROKEN)
     outlets = read_input(with_small_splits(spark), "outlets", path, multiline)
     tasks = tasks_per_country(outlets)
     assert rows(outlets) == sorted(PLAIN + BROKEN)
-    assert tasks["FR"] == 1 and (tasks["DE"] > 5) == (multiline is None)
+    assert all(n_tasks == 1 if multiline else n_tasks > 5 for n_tasks in tasks.values()), tasks
+
+
+def tangled(seed: int, line_break: str) -> str:
+    """A file with stray quotes, blank lines, repeats, and values that span several splits."""
+    draw = random.Random(seed)
+
+    def value() -> str:
+        size = draw.choices([0, 1, 3, 8, 400], [10, 10, 10, 10, 1])[0]
+        quoted = "".join(draw.choices(["a", "ş", ",", '""', "\n", "\r\n", "\r", "\\"], k=size))
+        return draw.choice([f'"{quoted}"', f'"{quoted}"', 'a 5" disk', "plain", ""])
+
+    lines = [f"{number % 7},{value()},{value()},{value()}" for number in range(120)]
+    lines += [""] * 10 + lines[:10]
+    draw.shuffle(lines)
+    return line_break.join(["cnt,Domain,a note,countrycode", *lines])
+
+
+def parsed(content: str) -> Counter:
+    _, *lines = filter(None, csv.reader(io.StringIO(content, newline="")))
+    return Counter((domain or None, code or None, int(n)) for n, domain, _, code in lines)
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\r"])
+@pytest.mark.parametrize("split_bytes", [307, 1 << 20])
+def test_any_cuts_give_the_rows_of_a_sequential_reader(spark, output_dir, line_break, split_bytes):
+    path, first, second = written(output_dir), tangled(1, line_break), tangled(2, line_break)
+    Path(path, "first.csv").write_bytes(first.encode())
+    Path(path, "second.csv.gz").write_bytes(gzip.compress((second + line_break).encode()))
+    outlets = read_input(with_small_splits(spark, split_bytes), "outlets", path)
+    assert Counter(map(tuple, outlets.collect())) == parsed(first) + parsed(second)
+
+
+def test_an_unclosed_quote_takes_only_the_rest_of_its_own_file(spark, output_dir):
+    path = written(output_dir, broken=BROKEN[:2])
+    Path(path, "cut.csv").write_text('domain,countrycode,cnt\na,DE,1\n"b,DE,2\nc,DE,3')
+    expected = [*BROKEN[:2], ("a", "DE", 1), ("b,DE,2\nc,DE,3", None, None)]
+    assert rows(read_input(spark, "outlets", path)) == sorted(expected)
+
+
+def test_files_with_line_breaks_must_agree_on_their_header(spark, output_dir):
+    path = written(output_dir, broken=BROKEN[:2])
+    Path(path, "swapped.csv").write_text('countrycode,domain,cnt\nDE,"a\nb",1\n')
+    with pytest.raises(Exception, match="Unexpected CSV header"):
+        read_input(spark, "outlets", path).collect()
 
 
 def test_a_quote_inside_a_value_opens_nothing(spark, output_dir):
