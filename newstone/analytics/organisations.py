@@ -6,6 +6,9 @@ Its algorithms are joins and aggregations, checkpointed between steps.
 import math
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,12 +17,14 @@ from newstone.functions.numbers import mean_tone, pooled_sums, tone_sums
 from newstone.functions.text import list_names
 from newstone.operators.articles import keep_financial, tone_within
 from newstone.operators.groups import MAX_SALTS, salted_join
-from newstone.session import materialize
+from newstone.session import materialize, ship_library
 from newstone.sources.inputs import DataDir
 
 STEPS_PER_CHECKPOINT = 4
 WORD_BITS = 64
 MODULARITY_TOLERANCE = 0.0005
+MEMBERSHIPS_PER_BLOCK = 250_000
+_OFFERS = "rank long, strength long, own long, offer long, volume long, links long"
 
 
 def organisation_centrality(
@@ -58,8 +63,8 @@ def organisation_communities(
         .groupBy("node")
         .agg(F.count("*").alias("n_rows"), *tone_sums())
     )
-    with CoMentions(articles, names) as network:
-        members = materialize(network.communities(tolerance, seed).join(coverage, "node"))
+    network = CoMentions(articles, names)
+    members = materialize(network.communities(tolerance, seed).join(coverage, "node"))
     communities = (
         members.groupBy("community")
         .agg(
@@ -89,8 +94,8 @@ class CoMentions:
     as memberships of names in distinct lists, and values flow from names to lists and back. The
     memberships of a name are salted, so one that is in a third of all lists still joins evenly.
 
-    Used as a context manager, it caches the memberships by name, so that the steps of an
-    algorithm do not shuffle them for the join again.
+    Used as a context manager, it caches the memberships by name, so that the steps of
+    ``page_rank`` do not shuffle them for the join again.
     """
 
     def __init__(self, rows: DataFrame, names: Column):
@@ -112,6 +117,7 @@ class CoMentions:
                 F.collect_set("salt").alias("salts"),
                 F.sum(F.col("weight") * (F.col("size") - 1)).alias("strength"),
                 F.max(F.struct("size", "list_id")).alias("longest"),
+                F.count("*").alias("n_lists"),
             )
             .repartition("longest")
             .sortWithinPartitions("longest")
@@ -135,7 +141,7 @@ class CoMentions:
         word = F.call_function("div", "number", F.lit(WORD_BITS))
         place = (F.col("number") % WORD_BITS).cast("int")
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
-        members = materialize(self._on_memberships(self.nodes))
+        members = materialize(self._on_memberships(self.nodes.drop("n_lists")))
         bitmaps = members.groupBy("list_id", word.alias("word")).agg(F.bit_or(bit).alias("bits"))
         in_shorter = members.where(F.col("list_id") != F.col("longest.list_id"))
         reached = (
@@ -187,7 +193,12 @@ class CoMentions:
                 if state.where(F.abs(implied - previous) > tolerance * base).isEmpty():
                     return state.select("node", "strength", implied.alias("score"))
 
-    def communities(self, tolerance: float = MODULARITY_TOLERANCE, seed: int = 0) -> DataFrame:
+    def communities(
+        self,
+        tolerance: float = MODULARITY_TOLERANCE,
+        seed: int = 0,
+        block_size: int = MEMBERSHIPS_PER_BLOCK,
+    ) -> DataFrame:
         """The ``strength`` and ``community`` of each node, by label propagation over the lists.
 
         Each list offers a member two communities: its own, and the largest other one in the list.
@@ -196,60 +207,141 @@ class CoMentions:
         Neighbours that moved together would merely swap, so moves towards a community with a
         weaker founder are open to only half of the nodes in a sweep. Sweeps go on until two in a
         row raise modularity by less than ``tolerance``, and the best division is returned.
+
+        The lists are packed once into blocks of about ``block_size`` memberships, which has no
+        effect on the result. A sweep sends a node's community to each of its blocks, not to each
+        of its lists, and gets the offers back added up per block.
         """
-        (total_strength,) = self.nodes.agg(F.sum("strength")).first()
-        strength, own, offer = F.col("strength"), F.col("own"), F.col("offer")
-        in_list = Window.partitionBy("list_id")
-        tally = F.struct(
-            F.count("*").over(Window.partitionBy("list_id", own)).alias("n"), own.alias("offer")
+        ship_library(self.nodes.sparkSession)
+        totals = self.nodes.agg(F.sum("strength"), F.sum("n_lists")).first()
+        total_strength, n_memberships = (total or 1 for total in totals)
+        # Ranks rise with strength and then with the name, so one number tells the stronger founder.
+        ranked = materialize(
+            self.nodes.select("node", "strength", "salts")
+            .orderBy("strength", "node")
+            .withColumn("rank", F.monotonically_increasing_id())
         )
-        leads = F.col("tally") == F.col("leader")
-        runner_up = F.max(F.when(~leads, F.col("tally"))).over(in_list)
-        offers = F.array(
-            F.col("tally").withField("n", F.col("tally.n") - 1),
-            F.when(leads, runner_up).otherwise(F.col("leader")),
+        blocks = materialize(self._blocks(ranked, math.ceil(n_memberships / block_size)))
+        nodes = materialize(
+            blocks.select("block", F.explode(F.array_distinct("ranks")).alias("rank"))
+            .groupBy("rank")
+            .agg(F.collect_list("block").alias("blocks"))
+            .join(ranked.drop("salts"), "rank")
         )
-        others_volume = offer["volume"] - F.when(offer == own, strength).otherwise(0)
-        gain = F.col("links") - strength / (total_strength or 1) * others_volume
 
-        state = self.nodes.withColumn("founder", F.struct(strength, "node"))
-        fit = F.sum(F.when(offer == own, gain - strength * strength / (total_strength or 1)))
+        strength, own, offer, best = map(F.col, ("strength", "own", "offer", "best"))
+        others_volume = F.col("volume") - F.when(offer == own, strength).otherwise(0)
+        gain = F.col("links") - strength / total_strength * others_volume
+        fit = F.sum(F.when(offer == own, gain - strength * strength / total_strength))
+
+        state = nodes.withColumn("founder", F.col("rank"))
         highest, best_state = [-math.inf] * 2, state
-        for sweep in count():
-            volumes = state.groupBy("founder").agg(F.sum(strength).alias("volume"))
-            best = F.max(F.struct(gain, offer))["offer"]["founder"]
-            has_turn = F.pmod(F.hash(F.lit(seed + sweep // 2), "node"), 2) == sweep % 2
-            may_move = (best > own["founder"]) | (has_turn & F.lit(sweep > 0))
-            state = materialize(
-                self._on_memberships(salted_join(state, volumes, ["founder"], spread_by="node"))
-                .withColumn("own", F.struct("founder", "volume"))
-                .withColumn("tally", tally)
-                .withColumn("leader", F.max("tally").over(in_list))
-                .withColumn("offers", F.array_compact(offers))
-                .select("node", "salt", strength, own, "weight", F.inline("offers"))
-                .groupBy("node", strength, own, offer)
-                .agg(
-                    F.sum(F.col("weight") * F.col("n")).alias("links"),
-                    F.collect_set("salt").alias("salts"),
-                )
-                .groupBy("node", strength, own)
-                .agg(
-                    F.max(F.when(offer == own, F.col("salts"))).alias("salts"),
-                    F.when(may_move, best).otherwise(own["founder"]).alias("founder"),
-                    own["founder"]["node"].alias("community"),
-                    fit.alias("fit"),
+        try:
+            for sweep in count():
+                has_turn = F.pmod(F.hash(F.lit(seed + sweep // 2), "node"), 2) == sweep % 2
+                may_move = (best > own) | (has_turn & F.lit(sweep > 0))
+                swept = materialize(
+                    _offers(blocks, state)
+                    .groupBy("rank")
+                    .agg(
+                        F.max(F.struct(gain, offer))["offer"].alias("best"),
+                        F.first(own).alias("own"),
+                        fit.alias("fit"),
+                    )
+                    .join(nodes, "rank")
+                    .withColumn("founder", F.when(may_move, best).otherwise(own))
                 )
-                .drop("own")
+                # The state is read four times, and once cached it tells the joins its real size.
+                state.unpersist()
+                state = swept.persist()
+                # A sweep measures the communities that it started from.
+                modularity = (state.agg(F.sum("fit")).first()[0] or 0) / total_strength
+                if modularity > highest[-1]:
+                    best_state = state
+                highest.append(max(highest[-1], modularity))
+                if highest[-1] - highest[-3] <= tolerance:
+                    break
+        finally:
+            state.unpersist()
+        founders = ranked.select(F.col("rank").alias("own"), F.col("node").alias("community"))
+        named = salted_join(best_state, founders, ["own"], spread_by="rank")
+        return named.select("node", strength, "community")
+
+    def _blocks(self, ranked: DataFrame, n_blocks: int) -> DataFrame:
+        """One row per block of whole lists, with its memberships as three parallel arrays."""
+        return (
+            self._join_memberships(ranked)
+            .withColumn("block", F.pmod(F.xxhash64("list_id"), n_blocks))
+            .repartition(n_blocks, "block")
+            .groupBy("block")
+            .agg(F.collect_list(F.struct("list_id", "weight", "rank")).alias("members"))
+            .select(
+                "block",
+                F.col("members.list_id").alias("list_ids"),
+                F.col("members.weight").alias("weights"),
+                F.col("members.rank").alias("ranks"),
             )
-            # A sweep measures the communities that it started from.
-            modularity = (state.agg(F.sum("fit")).first()[0] or 0) / (total_strength or 1)
-            if modularity > highest[-1]:
-                best_state = state
-            highest.append(max(highest[-1], modularity))
-            if highest[-1] - highest[-3] <= tolerance:
-                return best_state.select("node", strength, "community")
+        )
 
     def _on_memberships(self, values: DataFrame) -> DataFrame:
         """Per-node values on each of the node's memberships, with every list in one partition."""
+        return self._join_memberships(values).repartition("list_id")
+
+    def _join_memberships(self, values: DataFrame) -> DataFrame:
         salted = values.withColumn("salt", F.explode("salts")).drop("salts")
-        return self.memberships.join(salted, ["node", "salt"]).repartition("list_id")
+        return self.memberships.join(salted, ["node", "salt"])
+
+
+def _offers(blocks: DataFrame, state: DataFrame) -> DataFrame:
+    """Each community that a node's lists offer it, with its ``volume`` and the ``links`` to it."""
+    volumes = state.groupBy("founder").agg(F.sum("strength").alias("volume"))
+    labels = salted_join(state, volumes, ["founder"], spread_by="rank").select(
+        F.explode("blocks").alias("block"), "rank", "strength", "founder", "volume"
+    )
+    return (
+        blocks.groupBy("block")
+        .cogroup(labels.groupBy("block"))
+        .applyInArrow(_block_offers, _OFFERS)
+        .groupBy("rank", "strength", "own", "offer", "volume")
+        .agg(F.sum("links").alias("links"))
+    )
+
+
+def _block_offers(block: pa.Table, labels: pa.Table) -> pa.Table:
+    """The offers of one block's lists, added up per node and community."""
+    list_ids, weights, ranks = (
+        pc.list_flatten(block[name]).to_numpy() for name in ("list_ids", "weights", "ranks")
+    )
+    labels = labels.sort_by("rank")
+    rank, strength, founder, volume = (
+        labels[name].to_numpy() for name in ("rank", "strength", "founder", "volume")
+    )
+    node = np.searchsorted(rank, ranks)
+    _, in_list = np.unique(list_ids, return_inverse=True)
+    founders, first_member, community = np.unique(founder, return_index=True, return_inverse=True)
+    width = len(founders)
+
+    # A tally counts the members of one community in one list.
+    tallies, own, n = np.unique(
+        in_list * width + community[node], return_inverse=True, return_counts=True
+    )
+    tally_list, tally_community = np.divmod(tallies, width)
+    rising = np.lexsort((tally_community, n, tally_list))
+    n_tallies = np.bincount(tally_list)
+    last = n_tallies.cumsum()[in_list] - 1
+    other = np.where(own == rising[last], rising[last - 1], rising[last])
+    has_other = n_tallies[in_list] > 1
+
+    offered = tally_community[np.append(own, other[has_other])]
+    pairs, pair = np.unique(np.append(node, node[has_other]) * width + offered, return_inverse=True)
+    links = np.zeros(len(pairs), np.int64)
+    np.add.at(links, pair, np.append(weights * (n[own] - 1), (weights * n[other])[has_other]))
+    taker, offer = np.divmod(pairs, width)
+    return pa.table({
+        "rank": rank[taker],
+        "strength": strength[taker],
+        "own": founder[taker],
+        "offer": founders[offer],
+        "volume": volume[first_member[offer]],
+        "links": links,
+    })

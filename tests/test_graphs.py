@@ -2,14 +2,24 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, permutations
+from itertools import combinations, count, permutations
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
-
-from newstone.analytics.organisations import organisation_centrality, organisation_communities
+from pyspark.sql import functions as F
+
+from newstone.analytics.organisations import (
+    MEMBERSHIPS_PER_BLOCK,
+    MODULARITY_TOLERANCE,
+    CoMentions,
+    organisation_centrality,
+    organisation_communities,
+)
 from newstone.analytics.syndication import outlet_networks
 from newstone.operators.components import connected_components
+from newstone.session import materialize
 from tests.support import article, ask, rows
 
 
@@ -95,6 +105,80 @@ def test_communities_hold_far_more_links_than_chance(spark, sample_dir):
     assert inside / total - sum((volume / total) ** 2 for volume in volumes.values()) > 0.3
 
 
+def network_of(spark, lists: list[list[str]]) -> CoMentions:
+    return CoMentions(spark.createDataFrame(pa.table({"names": lists})), F.col("names"))
+
+
+def plain_communities(spark, lists: list[list[str]]) -> dict[str, str]:
+    """Label propagation that looks at one list and one name at a time."""
+    strength = Counter(name for names in lists for name, _ in permutations(names, 2))
+    total = strength.total()
+    nodes = spark.createDataFrame(pa.table({"node": list(strength)}))
+    own = {name: (strength[name], name) for name in strength}
+    highest = [-np.inf] * 2
+    for sweep in count():
+        volume, links = Counter(), defaultdict(Counter)
+        for name, founder in own.items():
+            volume[founder] += strength[name]
+        for names in lists:
+            tally = Counter(own[name] for name in names)
+            for name in names:
+                others = sorted((n, offer) for offer, n in tally.items() if offer != own[name])
+                for n, offer in [(tally[own[name]] - 1, own[name]), *others[-1:]]:
+                    links[name][offer] += n
+        inside = sum(links[name][founder] for name, founder in own.items())
+        modularity = (inside * total - sum(size**2 for size in volume.values())) / total**2
+        if modularity > highest[-1]:
+            division = {name: founder for name, (_, founder) in own.items()}
+        highest.append(max(highest[-1], modularity))
+        if highest[-1] - highest[-3] <= MODULARITY_TOLERANCE:
+            return division
+        for name, draw in nodes.select("node", F.hash(F.lit(sweep // 2), "node")).collect():
+            share, mine = strength[name] / total, {own[name]: strength[name]}
+            _, best = max(
+                (n - share * (volume[offer] - mine.get(offer, 0)), offer)
+                for offer, n in links[name].items()
+            )
+            if best > own[name] or (sweep > 0 and draw % 2 == sweep % 2):
+                own[name] = best
+
+
+@pytest.mark.parametrize("block_size", [150, MEMBERSHIPS_PER_BLOCK])
+def test_communities_equal_plain_label_propagation_in_blocks_of_any_size(spark, block_size):
+    chance, lists = random.Random(1), [["Apart", "Aside"], [f"Z{n}" for n in range(200)]]
+    for number in range(400):
+        sector = chance.choice("AZaİş")
+        names = [f"{sector}{n}" for n in chance.sample(range(60), chance.randint(2, 5))]
+        lists += [names + ["Agency"] * (number % 3 == 0)] * chance.choice([1, 1, 3])
+    found = network_of(spark, lists).communities(block_size=block_size)
+    assert rows(found, "node", "community") == sorted(plain_communities(spark, lists).items())
+
+
+def test_names_that_never_meet_form_no_community(spark):
+    assert rows(network_of(spark, [["Alone"], []]).communities()) == []
+
+
+def test_community_sweeps_neither_shuffle_every_membership_nor_inflate_size_estimates(spark):
+    def shuffled(plan) -> int:
+        if plan.nodeName().endswith("QueryStage"):
+            return shuffled(plan.plan())
+        children, n_rows = plan.children(), 0
+        if plan.nodeName() == "Exchange":
+            n_rows = plan.metrics().apply("shuffleRecordsWritten").value()
+        return n_rows + sum(shuffled(children.apply(at)) for at in range(children.size()))
+
+    sectors = "abcdefghijkl", "mnopqrstuvwx"
+    lists = [list(names) for sector in sectors for names in combinations(sector, 5)]
+    network = network_of(spark, lists)
+    with mock.patch("newstone.analytics.organisations.materialize", wraps=materialize) as stored:
+        network.communities()
+    steps = [call.args[0]._jdf.queryExecution() for call in stored.call_args_list]
+    n_rows = [shuffled(step.executedPlan().executedPlan()) for step in steps]
+    assert sum(n >= len(lists) for n in n_rows) == 1
+    before, last = (len(str(step.optimizedPlan().stats().sizeInBytes())) for step in steps[-2:])
+    assert last <= before + 1
+
+
 def test_components_follow_a_long_chain(spark):
     links = [(f"c{n:03}", f"c{n + 1:03}") for n in range(60)]
     links += [("hub", f"s{n}") for n in range(20)] + [("x", "y"), ("y", "x"), ("z", "z")]
